@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.times import seconds_between, utc_day
+from quayside.operators.skew import merge_task
 from quayside.operators.words import tokenize
 from quayside.storage import materialize
 
@@ -15,8 +16,6 @@ PERSON_SKETCH_BITS = 14
 # An intersection adds up the errors of three estimates, so these get 32 KB and 0.4%.
 VOCABULARY_SKETCH_BITS = 16
 
-_MERGE_TASKS = 64
-
 
 def person_sketches(feed: DataFrame) -> DataFrame:
     """A summary of the ids of each producer and day of arrival, for storing and merging later."""
@@ -58,12 +57,11 @@ def frequent_words(lines: DataFrame, min_share: float = 0.001) -> DataFrame:
 
     Spark's frequent-items summary overcounts by at most 3.5 / counters of all words. With these
     counters that is under a quarter of the share, so a cut at three quarters keeps both promises.
-    The tasks' summaries are merged in two steps, so that no task has to take all of them.
     """
     counters = math.ceil(16 / min_share)
     summary = (
         tokenize(lines)
-        .withColumn("merge_task", F.pmod(F.spark_partition_id(), F.lit(_MERGE_TASKS)))
+        .select("word", merge_task(lines.sparkSession))
         .groupBy("merge_task")
         .agg(F.expr(f"approx_top_k_accumulate(word, {counters})").alias("summary"), F.count("*").alias("n_words"))
         .agg(F.expr(f"approx_top_k_combine(summary, {counters})").alias("summary"), F.sum("n_words").alias("n_words"))
@@ -81,7 +79,8 @@ def vocabulary_overlap(files: DataFrame, lines: DataFrame) -> DataFrame:
     The text is reduced to one summary per folder. Only those are paired, once per row of the result.
     """
     filed = lines.join(files.select("text_id", "folder").dropna(), "text_id")
-    sketches = materialize(tokenize(filed).groupBy("folder").agg(F.hll_sketch_agg("word", VOCABULARY_SKETCH_BITS).alias("sketch")))
+    sketch = F.hll_sketch_agg("word", VOCABULARY_SKETCH_BITS)
+    sketches = materialize(tokenize(filed).groupBy("folder").agg(sketch.alias("sketch")))
     folders_so_far = F.collect_list("folder").over(Window.orderBy("folder"))
     pairs = sketches.select(folders_so_far.alias("earlier"), "folder").select(F.explode("earlier"), "folder")
 

@@ -89,6 +89,9 @@ def merge_history(history: BucketedTable, exports: BucketedTable, delivery: Data
     exports.create(dated.schema)
     history.create(_HISTORY)
     exports.append(dated)
+    if not history.current().pieces:
+        history.append(versions_of(exports.read()))
+        return
 
     # Stored, the ids have a known size: Spark broadcasts few, and splits hot partitions for many.
     touched = materialize(dated.select("id").distinct())
@@ -99,10 +102,10 @@ def merge_history(history: BucketedTable, exports: BucketedTable, delivery: Data
 def versions_of(exports: DataFrame) -> DataFrame:
     """One row for each period in which a person's name, age and gender stayed the same."""
     timeline = Timeline(exports, "id", "exported_at")
-    state = F.struct("name", "age", "gender")
+    state, start = F.struct("name", "age", "gender"), F.col("exported_at")
     changes = timeline.scan(latest_exports(exports), before=previous(state)).where(~state.eqNullSafe(F.col("before")))
-    periods = timeline.scan(changes.drop("before"), version_no=running_sum(F.lit(1)), valid_to=following(F.col("exported_at")))
-    return periods.select("id", "version_no", "name", "age", "gender", F.col("exported_at").alias("valid_from"), "valid_to")
+    periods = timeline.scan(changes.drop("before"), version_no=running_sum(F.lit(1)), valid_to=following(start))
+    return periods.select("id", "version_no", "name", "age", "gender", start.alias("valid_from"), "valid_to")
 
 
 def dedupe(table: VersionedTable) -> None:

@@ -1,6 +1,6 @@
 """Models that recover what the loads would otherwise lose: missing ages and missing headers."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.csv_fields import STAGED_CSV
@@ -47,22 +47,20 @@ def describe_columns(files: DataFrame, lines: DataFrame) -> DataFrame:
         .count()
         .where(value != "")
     )
-    shape = F.when(value.rlike(r"\p{L}.*[\s,].*\p{L}"), "words").when(value.rlike(r"\p{L}"), "word").otherwise("digits")
+    shape = F.when(~value.rlike(r"\p{L}"), "digits").when(F.trim(value).contains(" "), "words").otherwise("word")
     length = F.least(F.length(F.substring_index(F.trim(value), ".", 1)), F.lit(12))
-    features = F.array(_feature("length", shape, length), _feature("recurs", shape, F.least(count, F.lit(3))))
-    # The features are few and fixed, which bounds the list that each column gathers.
-    per_column = (
-        values.withColumn("feature", F.explode(features))
+    features = [_feature("length", shape, length), _feature("recurs", shape, F.least(count, F.lit(3)))]
+    # The features are few and fixed, which bounds the rows of each column in the window.
+    share = count / F.sum(count).over(Window.partitionBy(*column))
+    named = F.try_element_at("names", "column_no")
+    return materialize(
+        values.withColumn("feature", F.explode(F.array(*features)))
         .groupBy(*column, "feature")
         .agg(F.sum(count).alias("count"))
-        .groupBy(*column)
-        .agg(F.collect_list(F.struct("feature", count)).alias("features"), F.sum(count).alias("total"))
-    )
-    named = F.try_element_at("names", "column_no")
-    described = per_column.join(header_names(lines), "file_id", "left").select(
-        *column, F.when(named.isin(*PEOPLE_COLUMNS), named).alias("header_role"), "total", F.inline("features")
+        .withColumn("weight", len(features) * share)
+        .join(header_names(lines), "file_id", "left")
+        .select(*column, F.when(named.isin(*PEOPLE_COLUMNS), named).alias("header_role"), "feature", "weight")
     )
-    return materialize(described.select(*column, "header_role", "feature", (2 * count / F.col("total")).alias("weight")))
 
 
 def train_role_model(columns: DataFrame) -> NaiveBayes:

@@ -72,7 +72,8 @@ def profile_columns(objects: DataFrame, records: DataFrame) -> DataFrame:
 def gate_for_people(objects: DataFrame, records: DataFrame) -> DataFrame:
     """Whether each object suits the people stream, and how many ids and ages it would read as null."""
 
-    def lost(value: Column) -> Column:
+    def lost(name: str) -> Column:
+        value = F.col(name)
         # Staging writes every value of a double column with a point, which no integer has.
         readable = F.when(inferred_type(value) == "double", 0).otherwise(F.count(strict_integer(value)))
         return F.count(value) - readable
@@ -80,7 +81,7 @@ def gate_for_people(objects: DataFrame, records: DataFrame) -> DataFrame:
     losses = (
         _by_position(records)
         .groupBy("object_id")
-        .agg(F.count("*").alias("n_records"), lost(F.col("id")).alias("lost_ids"), lost(F.col("age")).alias("lost_ages"))
+        .agg(F.count("*").alias("n_records"), lost("id").alias("lost_ids"), lost("age").alias("lost_ages"))
     )
     names_match = F.slice(comparable_names(F.col("names")), 1, len(PEOPLE_COLUMNS)) == F.lit(list(PEOPLE_COLUMNS))
     return (
@@ -95,11 +96,11 @@ def gate_for_people(objects: DataFrame, records: DataFrame) -> DataFrame:
 def union_people_by_name(objects: DataFrame, records: DataFrame) -> DataFrame:
     """Typed people rows from every object that has id, name and age, in whichever columns."""
     names = comparable_names(F.col("names"))
-    places = [(F.nullif(F.array_position(names, name), F.lit(0)) - 1).cast("int").alias(name) for name in PEOPLE_COLUMNS]
+    places = [F.nullifzero(F.array_position(names, name)).cast("int").alias(name) for name in PEOPLE_COLUMNS]
     layouts = _headers(objects, records).select("object_id", *places).dropna(subset=["id", "name", "age"])
 
     def value(name: str) -> Column:
-        return null_if_missing(OBJECT_CSV.field(F.col("raw_fields"), F.col(name))).alias(name)
+        return null_if_missing(OBJECT_CSV.field(F.col("raw_fields"), F.col(name) - 1)).alias(name)
 
     def whole_number(name: str, integer_type: str) -> Column:
         """Spreadsheets pad numbers and write 30 as 30.0."""
@@ -122,14 +123,15 @@ def diff_exports(old_records: DataFrame, new_records: DataFrame) -> DataFrame:
     old, new = _by_position(old_records), _by_position(new_records)
     both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
     n_old, n_new = F.col("n_old"), F.col("n_new")
+    # Missing ids are passed over here: filtering on them would make Spark split each record twice.
+    one_sided = F.col("id").isNotNull() & (F.least(n_old, n_new) == 0)
     change = F.when(n_old == 0, "added").when(n_new == 0, "removed").otherwise("changed")
     return (
-        both.where(F.col("id").isNotNull())
-        .groupBy(*PEOPLE_COLUMNS)
+        both.groupBy(*PEOPLE_COLUMNS)
         .agg(F.count_if(~F.col("is_new")).alias("n_old"), F.count_if("is_new").alias("n_new"))
         .groupBy("id")
-        .agg(F.sum(n_old).alias("n_old"), F.sum(n_new).alias("n_new"), F.min(F.least(n_old, n_new)).alias("fewest"))
-        .where(F.col("fewest") == 0)
+        .agg(F.sum(n_old).alias("n_old"), F.sum(n_new).alias("n_new"), F.bool_or(one_sided).alias("differs"))
+        .where("differs")
         .select("id", change.alias("change_type"), "n_old", "n_new")
     )
 
@@ -150,7 +152,7 @@ def _header_columns(objects: DataFrame, records: DataFrame) -> DataFrame:
 
 def _cells(records: DataFrame) -> DataFrame:
     raw = _data_records(records).select("object_id", F.posexplode(OBJECT_CSV.raw_fields(F.col("record_text"))))
-    return raw.select("object_id", (F.col("pos") + 1).alias("column_no"), OBJECT_CSV.unquote(F.col("col")).alias("value"))
+    return raw.select("object_id", F.col("pos") + 1, OBJECT_CSV.unquote(F.col("col"))).toDF(*_COLUMN, "value")
 
 
 def _by_position(records: DataFrame) -> DataFrame:

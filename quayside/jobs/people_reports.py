@@ -74,7 +74,9 @@ def band_transitions(feed: DataFrame, rules: AgeRules = STANDARD_AGES) -> DataFr
     steps = Timeline(aged, "id", "exported_at").scan(latest_exports(aged), earlier_age=previous(F.col("age")))
     return (
         steps.dropna(subset=["earlier_age"])
-        .groupBy(rules.band_of_any(F.col("earlier_age")).alias("from_band"), rules.band_of_any(F.col("age")).alias("to_band"))
+        .withColumn("from_band", rules.band_of_any(F.col("earlier_age")))
+        .withColumn("to_band", rules.band_of_any(F.col("age")))
+        .groupBy("from_band", "to_band")
         .agg(F.count("*").alias("n_steps"), F.count_distinct("id").alias("n_ids"))
     )
 
@@ -131,26 +133,28 @@ def daily_growth(feed: DataFrame, window_days: int = 7) -> DataFrame:
     Adding up those entries and exits gives the moving distinct count without a range join. Both
     windows run over one row per day, so the calendar bounds them.
     """
-    day, person = F.col("arrival_day"), F.col("id").isNotNull()
-    visits = (
+    day, is_person, is_entry = F.col("arrival_day"), F.col("id").isNotNull(), F.col("exit") == 0
+    own_days, all_days = Window.partitionBy("id").orderBy(day), Window.orderBy(day)
+    stays = (
         feed.groupBy("id", utc_day(F.col("arrived_at")).alias("arrival_day"))
         .agg(F.count_distinct("row_id").alias("n_rows"))
+        .withColumn("is_first", F.lag(day).over(own_days).isNull())
+        .withColumn("until", F.least(F.lead(day).over(own_days), day + window_days))
     )
-    own_days = Window.partitionBy("id").orderBy(day)
-    visits = visits.withColumns(
-        {"is_first": F.lag(day).over(own_days).isNull(), "until": F.least(F.lead(day).over(own_days), day + window_days)}
-    )
-    events = visits.select("id", "n_rows", "is_first", F.posexplode(F.array(day, "until")).alias("exit", "arrival_day"))
-    entry = F.col("exit") == 0
-    per_day = events.groupBy(day).agg(
-        F.sum(F.when(entry, F.col("n_rows"))).alias("n_rows"),
-        F.count_if(entry & person).alias("n_ids"),
-        F.count_if(entry & person & F.col("is_first")).alias("new_ids"),
-        F.count_if(~entry & person).alias("n_exits"),
+    return (
+        stays.select("id", "n_rows", "is_first", F.posexplode(F.array(day, "until")).alias("exit", "arrival_day"))
+        .groupBy(day)
+        .agg(
+            F.sum(F.when(is_entry, F.col("n_rows"))).alias("n_rows"),
+            F.count_if(is_entry & is_person).alias("n_ids"),
+            F.count_if(is_entry & is_person & F.col("is_first")).alias("new_ids"),
+            F.count_if(~is_entry & is_person).alias("n_exits"),
+        )
+        .withColumn("total_ids", F.sum("new_ids").over(all_days))
+        .withColumn("week_ids", F.sum(F.col("n_ids") - F.col("n_exits")).over(all_days))
+        .dropna(subset=["n_rows"])
+        .drop("n_exits")
     )
-    so_far = Window.orderBy(day)
-    running = {"total_ids": F.sum("new_ids").over(so_far), "week_ids": F.sum(F.col("n_ids") - F.col("n_exits")).over(so_far)}
-    return per_day.withColumns(running).dropna(subset=["n_rows"]).drop("n_exits")
 
 
 def records_as_of(feed: DataFrame, requests: DataFrame) -> DataFrame:
@@ -159,18 +163,23 @@ def records_as_of(feed: DataFrame, requests: DataFrame) -> DataFrame:
     Arrivals and requests go on one timeline per person, along which the row count and the latest
     record are carried forward. So the work is rows plus requests, where a join would multiply them.
     """
-    record = F.struct("exported_at", "row_id", "name", "age", "gender")
-    arrivals = feed.join(requests, "id", "left_semi").select("id", F.col("arrived_at").alias("at"), record.alias("record"))
+    record = F.struct("exported_at", "row_id", "name", "age", "gender").alias("record")
+    arrivals = feed.join(requests, "id", "left_semi").select("id", F.col("arrived_at").alias("at"), record)
     asked = requests.select("request_id", "id", F.col("requested_at").alias("at"))
     events = arrivals.unionByName(asked.select("id", "at").dropna(), allowMissingColumns=True)
     moments = (
         events.distinct()
         .groupBy("id", "at")
-        .agg(F.count("record").alias("n_rows"), F.max("record").alias("record"), F.bool_or(F.isnull("record")).alias("asked"))
+        .agg(
+            F.count("record").alias("n_rows"),
+            F.max("record").alias("record"),
+            F.bool_or(F.isnull("record")).alias("has_request"),
+        )
     )
-    held = Timeline(events, "id", "at").scan(moments, n_held=running_sum(F.col("n_rows")), held=running_max(F.col("record")))
+    timeline = Timeline(events, "id", "at")
+    held = timeline.scan(moments, n_held=running_sum(F.col("n_rows")), held=running_max(F.col("record")))
     return (
-        asked.join(held.where("asked"), ["id", "at"], "left")
+        asked.join(held.where("has_request"), ["id", "at"], "left")
         .select("request_id", "id", "n_held", "held.row_id", "held.name", "held.age", "held.gender")
         .fillna({"n_held": 0})
     )
@@ -186,4 +195,5 @@ def identity_groups(feed: DataFrame) -> DataFrame:
     folded = feed.select("id", *traits).withColumns({name: fold_name(F.col(name)) for name in ("name", "gender")})
     links = with_key_totals(materialize(folded.dropna().distinct()), traits, lowest_id=F.min("id"))
     ids = feed.select(F.col("id").alias("node")).dropna().distinct()
-    return connected_components(ids, links.select("id", "lowest_id").toDF("a", "b")).toDF("id", "group_id", "group_size")
+    groups = connected_components(ids, links.select("id", "lowest_id").toDF("a", "b"))
+    return groups.toDF("id", "group_id", "group_size")

@@ -57,10 +57,10 @@ def audit_load(files: DataFrame, lines: DataFrame, rules: AgeRules = STANDARD_AG
 def find_duplicate_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     """The visible files that hold the same data lines, in any order, as one that arrived earlier.
 
-    A file's fingerprint is the sum of its lines' SHA-256 digests, in four parts of 60 bits. A sum
-    ignores order but not repeats, and tasks can add up their share of a file independently.
+    A file's fingerprint is the sum of its lines' SHA-256 digests, folded to three times 64 bits.
+    A sum ignores order but not repeats, and tasks can add up their share of a file independently.
     """
-    parts = {f"sum_{no}": F.conv(F.substring("digest", 15 * no + 1, 15), 16, 10).cast("decimal(19)") for no in range(4)}
+    parts = {f"sum_{no}": F.xxhash64(F.substring("digest", 21 * no + 1, 21)).cast("decimal(20)") for no in range(3)}
     fingerprints = (
         body_lines(lines)
         .withColumn("digest", F.sha2("line_text", 256))
@@ -84,16 +84,16 @@ def reconcile(staged: DataFrame, feed: DataFrame) -> DataFrame:
         return people.select(F.col("id").cast("bigint"), name.alias("name"), F.lit(in_feed).alias("in_feed"))
 
     n_staged, n_feed = F.col("n_staged"), F.col("n_feed")
-    name_is_shared = F.col("name").isNotNull() & (n_staged > 0) & (n_feed > 0)
+    # Null ids pass as agreeing: filtering on them would make Spark parse each staged line twice.
+    agrees = F.col("id").isNull() | (F.col("name").isNotNull() & (n_staged > 0) & (n_feed > 0))
     finding = F.when(n_feed == 0, "staging_only").when(n_staged == 0, "feed_only").otherwise("name_mismatch")
     return (
         side(staged, in_feed=False)
         .unionByName(side(feed, in_feed=True))
-        .where(F.col("id").isNotNull())
         .groupBy("id", "name")
         .agg(F.count_if(~F.col("in_feed")).alias("n_staged"), F.count_if("in_feed").alias("n_feed"))
         .groupBy("id")
-        .agg(F.sum(n_staged).alias("n_staged"), F.sum(n_feed).alias("n_feed"), F.bool_or(name_is_shared).alias("agree"))
+        .agg(F.sum(n_staged).alias("n_staged"), F.sum(n_feed).alias("n_feed"), F.bool_or(agrees).alias("agree"))
         .where(~F.col("agree"))
         .select("id", finding.alias("finding"), "n_staged", "n_feed")
     )

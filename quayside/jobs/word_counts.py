@@ -70,4 +70,5 @@ def latest_additions(totals: BucketedTable) -> DataFrame:
     """Every stored total, divided into what the latest delivery added and what was there before."""
     latest = totals.current().notes["deliveries"][-1]
     added = F.when(F.col("last_delivery") == latest, F.col("last_added")).otherwise(0)
-    return totals.read().select("word", (F.col("count") - added).alias("old_count"), added.alias("added_count"), "count")
+    old = F.col("count") - added
+    return totals.read().select("word", old.alias("old_count"), added.alias("added_count"), "count")

@@ -1,18 +1,11 @@
 """Iterative graph algorithms. Every iteration is written to shared storage, which cuts lineage."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.skew import LANE, HotKeys, with_key_totals
 from quayside.session import task_count
-from quayside.storage import materialize
-
-
-def _materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, float]:
-    """Store rows, and take one aggregate of them during the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, aggregate.alias("value")))
-    return stored, observation.get.get("value") or 0
+from quayside.storage import materialize, materialize_and_measure
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -24,7 +17,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     merges = []
     while True:
-        edges, n_edges = _materialize_and_measure(_distinct_links(edges), F.count("*"))
+        edges, n_edges = materialize_and_measure(_distinct_links(edges), F.count("*"))
         if n_edges == 0:
             break
         merges.append(materialize(_choose_leaders(edges, seed=len(merges))))
@@ -74,7 +67,7 @@ def page_rank(links: DataFrame, iterations: int = 10, damping: float = 0.85) ->
     links = materialize(links)
     has_target = F.col("target").isNotNull()
     out_weights = links.groupBy("node").agg(F.sum(F.when(has_target, F.col("weight"))).alias("out_weight"))
-    nodes, n_nodes = _materialize_and_measure(out_weights.withColumn("received", F.lit(0.0)), F.count("*"))
+    nodes, n_nodes = materialize_and_measure(out_weights.withColumn("received", F.lit(0.0)), F.count("*"))
 
     hubs = HotKeys.find(links, ["node"])
     placed = hubs.scatter(links.where(has_target), F.hash("target"))
@@ -97,7 +90,7 @@ def page_rank(links: DataFrame, iterations: int = 10, damping: float = 0.85) ->
                 .groupBy("node")
                 .agg(F.max("out_weight").alias("out_weight"), F.sum("received").alias("received"))
             )
-            state, total = _materialize_and_measure(gathered, F.sum("received"))
+            state, total = materialize_and_measure(gathered, F.sum("received"))
     finally:
         placed.unpersist()
     return state.select("node", score(total).alias("score"))

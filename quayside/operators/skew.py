@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.session import task_count
@@ -27,11 +28,25 @@ def broadcast_if_small(narrow: DataFrame, bounded_by: DataFrame, max_rows: int =
     return F.broadcast(narrow) if bounded_by.count() <= max_rows else narrow
 
 
+def merge_task(spark: SparkSession) -> Column:
+    """A group for each reading task, to merge the tasks' summaries in two steps rather than in one task."""
+    return F.pmod(F.spark_partition_id(), F.lit(math.isqrt(task_count(spark)))).alias("merge_task")
+
+
 def share_boundaries(rows: DataFrame, *values: Column) -> list[list[float]]:
-    """For each numeric value, the quantiles that cut the rows into shares smaller than a task's."""
+    """For each non-null number, the quantiles that cut the rows into shares smaller than a task's."""
     shares = min(_SHARES_PER_TASK * task_count(rows.sparkSession), _MAX_SHARES)
-    numbers = rows.select(*(value.alias(f"value_{no}") for no, value in enumerate(values)))
-    return numbers.approxQuantile(numbers.columns, [no / shares for no in range(shares + 1)], 0.25 / shares)
+    fractions = F.expr(f"array({', '.join(f'{no / shares}D' for no in range(shares + 1))})")
+    names = [f"value_{no}" for no in range(len(values))]
+    quantiles = [F.percentile_approx(name, fractions, 4 * shares).alias(name) for name in names]
+    per_group = (
+        rows.select(merge_task(rows.sparkSession), *(value.alias(name) for value, name in zip(values, names)))
+        .groupBy("merge_task")
+        .agg(F.count("*").alias("n_rows"), *quantiles)
+        .select("n_rows", F.inline(F.arrays_zip(*names)))
+    )
+    (boundaries,) = per_group.agg(*(F.percentile(name, fractions, F.col("n_rows")) for name in names)).collect()
+    return [found or [] for found in boundaries]
 
 
 @dataclass(frozen=True)

@@ -31,4 +31,5 @@ def weigh_by_rarity(counts: DataFrame) -> DataFrame:
     """Add to each ``text_id`` and ``word`` the word's ``n_files`` and ``rarity``: ln(all files / those)."""
     counts = materialize(counts)
     n_texts = counts.select("text_id").distinct().count()
-    return with_key_totals(counts, ["word"], n_files=F.count("*")).withColumn("rarity", F.ln(n_texts / F.col("n_files")))
+    spread = with_key_totals(counts, ["word"], n_files=F.count("*"))
+    return spread.withColumn("rarity", F.ln(n_texts / F.col("n_files")))

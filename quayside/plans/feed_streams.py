@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.plans.shared_sql import LATEST_RECORDS_SQL, curated_sql
 from quayside.plans.workspace import MARCH, MONTHLY, Workspace
 from quayside.streaming import feed as streams
+from quayside.streaming.alerts import start_erased_alerts
 from quayside.streaming.people import start_people_etl
 from quayside.streaming.run import wait_for
 
@@ -61,7 +62,8 @@ def stream_resend_bursts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 BURSTS_SQL = """
-WITH exports AS (SELECT DISTINCT row_id, id, exported_at FROM people_feed WHERE id IS NOT NULL AND exported_at IS NOT NULL),
+WITH exports AS (
+    SELECT DISTINCT row_id, id, exported_at FROM people_feed WHERE id IS NOT NULL AND exported_at IS NOT NULL),
 paused AS (
     SELECT *, exported_at > lag(exported_at) OVER (PARTITION BY id ORDER BY exported_at) + INTERVAL 30 MINUTES AS pause
     FROM exports),
@@ -74,10 +76,10 @@ FROM numbered GROUP BY id, burst_no HAVING count(*) >= 2
 def stream_erased_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that delivered a person in the week after they asked to be removed."""
     work = Workspace(spark, folder)
-    alerts = work.warehouse.table(work.name("alerts"))
+    seen, alerts = (work.warehouse.versioned(work.name(table)) for table in ("seen", "alerts"))
     request_deliveries = work.deliver("requests", work.archive.table("erase_requests"), *MONTHLY, by="requested_at")
     for feed, requests in zip(work.deliver_feed(*MONTHLY), request_deliveries):
-        wait_for(streams.start_erased_alerts(feed.stream(), requests.stream(), alerts, work.run))
+        wait_for(start_erased_alerts(feed.stream(), requests.stream(), seen, alerts, work.run))
     return alerts.read()
 
 

@@ -21,7 +21,9 @@ from quayside.streaming.people import start_people_etl
 from quayside.streaming.run import wait_for
 
 _PEOPLE_AS_TEXT = "id string, name string, age string, gender string"
-_CONTROL_TOTALS = "object_id bigint, column_no int, column_type string, n_rows bigint, n_null bigint, control_total double"
+_CONTROL_TOTALS = (
+    "object_id bigint, column_no int, column_type string, n_rows bigint, n_null bigint, control_total double"
+)
 _PREVIOUS_BUCKET = "archive"
 
 

@@ -98,7 +98,8 @@ WITH bearers AS (
     SELECT {BAND_SQL} AS band, lower(gender) AS gender, lower(regexp_extract(name, '[^ ]+')) AS given_name,
            count(DISTINCT id) AS n_ids
     FROM people_feed WHERE id IS NOT NULL AND age >= 25 AND given_name <> '' GROUP BY 1, 2, 3)
-SELECT band, gender, CAST(row_number() OVER (PARTITION BY band, gender ORDER BY n_ids DESC, given_name) AS INT) AS place,
+SELECT band, gender,
+       CAST(row_number() OVER (PARTITION BY band, gender ORDER BY n_ids DESC, given_name) AS INT) AS place,
        given_name, n_ids
 FROM bearers QUALIFY place <= 10
 """

@@ -6,7 +6,10 @@ FEBRUARY_SQL = "TIMESTAMPTZ '2025-02-01 00:00:00+00'"
 MARCH_SQL = "TIMESTAMPTZ '2025-03-01 00:00:00+00'"
 END_SQL = "TIMESTAMPTZ 'infinity'"
 
-BAND_SQL = "CASE WHEN age < 25 THEN 'under-25' WHEN age < 35 THEN 'young' WHEN age < 50 THEN 'middle-aged' WHEN age >= 50 THEN 'senior' END"
+BAND_SQL = """
+CASE WHEN age < 25 THEN 'under-25' WHEN age < 35 THEN 'young'
+     WHEN age < 50 THEN 'middle-aged' WHEN age >= 50 THEN 'senior' END
+"""
 MARKERS_SQL = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
 
 
@@ -19,7 +22,8 @@ def utc_day_sql(instant: str) -> str:
 
 
 def curated_sql(people: str, more_columns: str = "") -> str:
-    return f"SELECT id, name, {BAND_SQL} AS age, lower(gender) AS gender {more_columns} FROM {people} p WHERE p.age >= 25"
+    columns = f"id, name, {BAND_SQL} AS age, lower(gender) AS gender {more_columns}"
+    return f"SELECT {columns} FROM {people} p WHERE p.age >= 25"
 
 
 OBJECT_CELLS_SQL = f"""

@@ -135,8 +135,8 @@ def staging_feed_reconcile(spark: SparkSession, folder: str) -> DataFrame:
 
 RECONCILIATION_SQL = f"""
 WITH {STAGED_PEOPLE_SQL},
-s AS (SELECT id, count(*) AS n, list(DISTINCT nullif(lower(trim(name, ' ')), '')) AS names FROM staged_people GROUP BY id),
-f AS (SELECT id, count(*) AS n, list(DISTINCT nullif(lower(trim(name, ' ')), '')) AS names FROM people_feed GROUP BY id)
+s AS (SELECT id, count(*) AS n, list(nullif(lower(trim(name, ' ')), '')) AS names FROM staged_people GROUP BY id),
+f AS (SELECT id, count(*) AS n, list(nullif(lower(trim(name, ' ')), '')) AS names FROM people_feed GROUP BY id)
 SELECT CAST(id AS BIGINT) AS id,
        CASE WHEN f.n IS NULL THEN 'staging_only' WHEN s.n IS NULL THEN 'feed_only' ELSE 'name_mismatch' END AS finding,
        coalesce(s.n, 0) AS n_staged, coalesce(f.n, 0) AS n_feed

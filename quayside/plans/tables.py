@@ -18,7 +18,6 @@ from quayside.plans.shared_sql import (
     utc_day_sql,
 )
 from quayside.plans.workspace import MARCH, MONTHLY, Workspace, instalments
-from quayside.session import run_together
 from quayside.sources.staging import PEOPLE_COLUMNS
 from quayside.streaming.people import start_people_etl
 from quayside.streaming.run import wait_for
@@ -134,7 +133,8 @@ FROM people_feed GROUP BY producer
 def warehouse_sql_join(spark: SparkSession, folder: str) -> DataFrame:
     """SQL that joins five tables by name: revenue by region, nation and year."""
     work = Workspace(spark, folder)
-    run_together(spark, lambda table: work.warehouse.register(work.name(table), work.archive.path(table)), _SALES_TABLES)
+    for table in _SALES_TABLES:
+        work.warehouse.register(work.name(table), work.archive.path(table))
     return work.warehouse.sql(_REVENUE, {table: work.name(table) for table in _SALES_TABLES})
 
 

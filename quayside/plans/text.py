@@ -134,8 +134,10 @@ def word_count_folded(spark: SparkSession, folder: str) -> DataFrame:
 
 FOLDED_COUNTS_SQL = rf"""
 WITH {WORDS_SQL},
-folded AS (SELECT word AS spelling, lower(regexp_replace(word, '^[^\pL\pM\pN]+|[^\pL\pM\pN]+$', '', 'g')) AS core FROM words)
-SELECT core AS word, count(*) AS "count", count(DISTINCT spelling) AS n_spellings FROM folded WHERE core <> '' GROUP BY core
+folded AS (
+    SELECT word AS spelling, lower(regexp_replace(word, '^[^\pL\pM\pN]+|[^\pL\pM\pN]+$', '', 'g')) AS core FROM words)
+SELECT core AS word, count(*) AS "count", count(DISTINCT spelling) AS n_spellings
+FROM folded WHERE core <> '' GROUP BY core
 """
 
 
@@ -209,7 +211,8 @@ def text_grep(spark: SparkSession, folder: str) -> DataFrame:
 
 
 LOG_CODES_SQL = f"""
-SELECT matched_text, count(*) AS "count", count(DISTINCT (text_id, line_no)) AS n_lines, count(DISTINCT text_id) AS n_files
+SELECT matched_text, count(*) AS "count", count(DISTINCT (text_id, line_no)) AS n_lines,
+       count(DISTINCT text_id) AS n_files
 FROM (SELECT *, unnest(regexp_extract_all(line_text, '{LOG_CODE_PATTERN}')) AS matched_text FROM text_lines) GROUP BY 1
 """
 
@@ -232,7 +235,8 @@ WITH {WORDS_SQL}
 SELECT text_id, coalesce(l.n, 0) AS n_lines, coalesce(w.n, 0) AS n_words, coalesce(different, 0) AS n_distinct,
        CAST(coalesce(bytes, 0) AS BIGINT) AS n_bytes, CAST(coalesce(longest, 0) AS INT) AS longest_word
 FROM text_files
-LEFT JOIN (SELECT text_id, count(*) AS n, sum(strlen(line_text) + 1) AS bytes FROM text_lines GROUP BY 1) l USING (text_id)
+LEFT JOIN (SELECT text_id, count(*) AS n, sum(strlen(line_text) + 1) AS bytes
+           FROM text_lines GROUP BY 1) l USING (text_id)
 LEFT JOIN (SELECT text_id, count(*) AS n, count(DISTINCT word) AS different, max(length(word)) AS longest
            FROM words GROUP BY 1) w USING (text_id)
 """

@@ -82,7 +82,9 @@ class Workspace:
         """A staging folder with all of the archive's CSV files."""
         return next(self.deliver_staged_files())
 
-    def deliver(self, name: str, rows: DataFrame, *cut_offs: datetime, by: str = "arrived_at") -> Iterator[StagingFolder]:
+    def deliver(
+        self, name: str, rows: DataFrame, *cut_offs: datetime, by: str = "arrived_at"
+    ) -> Iterator[StagingFolder]:
         """Add typed rows to a staging folder as Parquet, yielding it after each instalment."""
         staging = StagingFolder(self.spark, self.path(name), rows.schema, "parquet")
         for instalment in instalments(rows, *cut_offs, by=by):

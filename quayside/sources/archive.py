@@ -23,7 +23,7 @@ LAYOUTS = {
 }
 
 _SPREAD_BYTES_PER_TASK = 256 * 2**10
-_ROW_GROUP_BYTES = 128 * 2**20
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -47,9 +47,10 @@ class Archive:
     def spread(self, name: str) -> DataFrame:
         """The table for work that is costly per row.
 
-        Parquet splits only between row groups, so a small table would leave most cores idle and is
-        dealt out among them. A large one is read as it lies, without a shuffle.
+        Spark does not cut files into pieces of under 4 MB, so a small table would leave most cores
+        idle and is dealt out among them. Any other is read as it lies, without a shuffle.
         """
-        size, cores = self.size(name), self.spark.sparkContext.defaultParallelism
-        tasks = min(cores, size // _SPREAD_BYTES_PER_TASK)
-        return self.table(name).repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else self.table(name)
+        size = self.size(name)
+        tasks = min(self.spark.sparkContext.defaultParallelism, size // _SPREAD_BYTES_PER_TASK)
+        worthwhile = tasks >= 2 * (size // _SMALLEST_SPLIT_BYTES + 1)
+        return self.table(name).repartition(tasks) if worthwhile else self.table(name)

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.errors import UnreadableObject
-from quayside.functions.csv_fields import OBJECT_CSV, is_blank, without_byte_order_mark
+from quayside.functions.csv_fields import OBJECT_CSV, is_blank, null_if_empty, without_byte_order_mark
+from quayside.sources.large_csv import read_split_records
 from quayside.storage import SharedPath, literal_path
 
 DEFAULT_BUCKET = "mybucket"
 DEFAULT_KEY = "people.csv"
+SPLIT_ABOVE_BYTES = 512 * 2**20
 
 
 @dataclass(frozen=True)
@@ -35,13 +37,21 @@ def folder_name(bucket: str, key: str) -> str:
     return f"{readable}-{hashlib.sha256(repr((bucket, key)).encode()).hexdigest()[:16]}"
 
 
-def read_object(spark: SparkSession, path: str) -> DataFrame:
+def read_object(spark: SparkSession, path: str, split_above_bytes: int = SPLIT_ABOVE_BYTES) -> DataFrame:
     """An object's records as string columns named by its header.
 
     Quotes are doubled and quoted fields may span lines. Blank records are skipped, fields beyond
-    the header are ignored, and empty or absent fields are null.
+    the header are ignored, and empty or absent fields are null. Each file is read by one task,
+    unless the files average more than ``split_above_bytes``.
     """
     names = column_names(_read_header(spark, path))
+    usage = SharedPath(spark, path).usage()
+    texts = read_split_records(spark, path) if usage.n_bytes > usage.n_files * split_above_bytes else None
+    if texts is not None:
+        split = texts.select(OBJECT_CSV.raw_fields(F.col("record_text")).alias("raw_fields"))
+        values = (null_if_empty(OBJECT_CSV.field(F.col("raw_fields"), no)) for no in range(len(names)))
+        return split.select(*values).toDF(*names)
+
     # A record keeps its raw text only if its field count is off, so a blank one's must always be.
     records = _read_records(spark, path, max(len(names), 2), header=True)
     blank = F.coalesce(is_blank(F.col("field_0")) & is_blank(F.col("raw_text")), F.lit(False))

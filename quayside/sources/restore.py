@@ -7,13 +7,12 @@ back as many parts and a mass of tiny ones as a few, and nothing has to be shuff
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.csv_fields import BYTE_ORDER_MARK
 from quayside.operators.sorting import row_in_task
-from quayside.session import task_count
 from quayside.sources.objects import ObjectStore, folder_name
 from quayside.sources.staging import PEOPLE_COLUMNS
 
 _PEOPLE_HEADER = ",".join(PEOPLE_COLUMNS)
-_LINES_PER_PART = 100_000
 
 
 class RestoredStore(ObjectStore):
@@ -34,31 +33,23 @@ def restore_staged_lines(data_lines: DataFrame, folder: str) -> None:
     _write_parts(data_lines, F.col("line_text"), _PEOPLE_HEADER, folder)
 
 
-def restore_staged_files(data_lines: DataFrame, folder: str) -> None:
-    """Like ``restore_staged_lines``, but a file's lines keep to files under ``file_id=<n>``."""
-    parts = data_lines.select("file_id", F.floor(F.col("line_no") / _LINES_PER_PART).alias("part"), "line_text")
-    placed = parts.withColumn("task", F.pmod(F.hash("file_id", "part"), F.lit(task_count(parts.sparkSession))))
-    headers = placed.select("file_id", "task").distinct().withColumn("line_text", F.lit(_PEOPLE_HEADER))
-    (
-        placed.unionByName(headers, allowMissingColumns=True)
-        .repartitionById(task_count(parts.sparkSession), "task")
-        .sortWithinPartitions("file_id", F.col("part").asc_nulls_first())
-        .select("file_id", "line_text")
-        .write.partitionBy("file_id")
-        .option("maxRecordsPerFile", 0)
-        .mode("append")
-        .text(folder)
-    )
+def restore_with_file_ids(data_lines: DataFrame, folder: str) -> None:
+    """Like ``restore_staged_lines``, with a first field that tells which archived file a line is from."""
+    _write_parts(data_lines, F.concat_ws(",", "file_id", "line_text"), f"file_id,{_PEOPLE_HEADER}", folder)
 
 
-def restored_file_id(file_path: Column) -> Column:
-    """The ``file_id`` of a file that ``restore_staged_files`` wrote."""
-    return F.regexp_extract(file_path, r"/file_id(?:=|%3D)(-?[0-9]+)/[^/]*\z", 1).cast("bigint")
+def split_off_file_ids(lines: DataFrame) -> DataFrame:
+    """The ``file_id`` and original ``line_text`` of lines that ``restore_with_file_ids`` wrote."""
+    parts = F.split("line_text", ",", 2)
+    return lines.select(parts[0].cast("bigint").alias("file_id"), parts[1].alias("line_text"))
 
 
 def restore_tally_runs(tally_lines: DataFrame, folder: str) -> None:
     """Write the tally lines of each ``run_id`` to a subfolder of its own."""
-    tally_lines.select("run_id", "line_text").write.partitionBy("run_id").text(folder)
+    line = F.col("line_text")
+    # Readers drop a byte order mark that starts a file, so a word with one goes after an empty line.
+    text = F.when(line.startswith(BYTE_ORDER_MARK), F.concat(F.lit("\n"), line)).otherwise(line)
+    tally_lines.select("run_id", text).write.partitionBy("run_id").text(folder)
 
 
 def _write_parts(rows: DataFrame, line: Column, header: str, folder: str) -> None:

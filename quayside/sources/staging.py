@@ -88,7 +88,7 @@ class StagingFolder:
         """Like ``stream``, but unparsed: ``file_path`` and ``line_text`` of each CSV data line."""
         # No line holds a carriage return, so the CSV reader skips headers but finds nothing to split.
         reader = self._stream_reader().options(header=True, sep="\r\r", quote="\r", escape="\r")
-        lines = reader.schema("line_text string").option("recursiveFileLookup", True).load(literal_path(self.path))
+        lines = reader.schema("line_text string").load(literal_path(self.path))
         return lines.select(F.col("_metadata.file_path"), "line_text")
 
     @property

@@ -12,7 +12,7 @@ import uuid
 from functools import cached_property
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from quayside.errors import ConcurrentWrite, QuaysideError
 
@@ -134,3 +134,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_and_measure(rows: DataFrame, total: Column) -> tuple[DataFrame, float]:
+    """Like ``materialize``, and take one count or sum of the rows during the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, total.alias("total")))
+    return stored, observation.get.get("total") or 0

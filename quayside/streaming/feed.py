@@ -12,15 +12,12 @@ from quayside.functions.times import micros, micros_between, period_no, utc_hour
 from quayside.operators.grouping import latest_records
 from quayside.operators.rows import replace_columns
 from quayside.streaming.run import StreamRun
-from quayside.warehouse import Table, UpsertTable, VersionedTable
+from quayside.warehouse import UpsertTable, VersionedTable
 from quayside.warehouse.versioned import Notes
 
 EXPORT_COLUMNS = ("id", "name", "age", "gender", "producer", "exported_at")
 BURST_GAP = timedelta(minutes=30)
 
-# Lanes are part of the join's state, so their number must stay the same for a checkpoint's life.
-ALERT_LANES = 32
-
 
 def start_dedupe(feed: DataFrame, exports: VersionedTable, run: StreamRun) -> StreamingQuery:
     """Append each export once, however often and however late it is delivered again.
@@ -77,14 +74,18 @@ def start_hourly_intake(
         )
 
     def add_counts(batch: DataFrame, notes: Notes) -> None:
-        sums = [F.sum(name).alias(name) for name in ("n_rows", "n_kept")]
-        counts.rewrite(lambda old: old.unionByName(as_counts(batch)).groupBy("hour_start", "producer").agg(*sums), notes)
+        def add(stored: DataFrame) -> DataFrame:
+            hours = stored.unionByName(as_counts(batch)).groupBy("hour_start", "producer")
+            return hours.agg(F.sum("n_rows").alias("n_rows"), F.sum("n_kept").alias("n_kept"))
+
+        counts.rewrite(add, notes)
+
+    def keep_late_rows(batch: DataFrame, notes: Notes) -> None:
+        set_aside.append(batch.where(~on_time), notes)
 
     counts.create(as_counts(feed).schema)
     set_aside.create(feed.schema)
-    return run.commit_batches(
-        feed, {counts: add_counts, set_aside: lambda batch, notes: set_aside.append(batch.where(~on_time), notes)}
-    )
+    return run.commit_batches(feed, {counts: add_counts, set_aside: keep_late_rows})
 
 
 def start_export_spans(
@@ -100,7 +101,11 @@ def start_export_spans(
         dated.select("row_id", "id", "exported_at")
         .dropDuplicates(["row_id"])
         .groupBy("id", period_no(F.col("exported_at"), gap).alias("period_no"))
-        .agg(F.min("exported_at").alias("first_at"), F.max("exported_at").alias("last_at"), F.count("*").alias("n_rows"))
+        .agg(
+            F.min("exported_at").alias("first_at"),
+            F.max("exported_at").alias("last_at"),
+            F.count("*").alias("n_rows"),
+        )
     )
     spans.create(per_period.schema, keys=["id", "period_no"])
     return run.commit_batches(per_period, {spans: spans.upsert}, "update")
@@ -121,38 +126,3 @@ def bursts_of(spans: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
         .where(F.col("n_rows") >= 2)
         .drop("burst_no")
     )
-
-
-def start_erased_alerts(
-    feed: DataFrame,
-    requests: DataFrame,
-    alerts: Table,
-    run: StreamRun,
-    watch_hours: int = 168,
-    disorder: str = "1 day",
-    lanes: int = ALERT_LANES,
-) -> StreamingQuery:
-    """Raise an alert for each row that delivers a person soon after they asked to be removed.
-
-    Each stream must come in time order, to within ``disorder``, which lets the join forget what can
-    no longer match. Either may run ahead of the other. A person's rows are dealt over lanes and
-    each request is put in all of them, so a person with very many rows does not fill one task.
-    """
-    delivered = (
-        feed.where(F.col("id").isNotNull())
-        .select("row_id", "id", "producer", "arrived_at")
-        .withWatermark("arrived_at", disorder)
-        .dropDuplicates(["row_id", "arrived_at"])
-        .withColumn("lane", F.pmod(F.hash("row_id"), F.lit(lanes)))
-    )
-    asked = (
-        requests.where(F.col("id").isNotNull())
-        .withWatermark("requested_at", disorder)
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    )
-    same_person = (delivered["id"] == asked["id"]) & (delivered["lane"] == asked["lane"])
-    soon_after = F.expr(f"arrived_at > requested_at AND arrived_at <= requested_at + INTERVAL {watch_hours:d} HOURS")
-    matches = delivered.join(asked, same_person & soon_after)
-    return run.append(
-        matches.select("request_id", "row_id", delivered["id"], "producer", "requested_at", "arrived_at"), alerts
-    )

@@ -43,31 +43,34 @@ def rebuild_people_table(
 
 
 def start_with_quarantine(
-    staging: StagingFolder,
+    lines: DataFrame,
     people: VersionedTable,
     quarantine: VersionedTable,
     run: StreamRun,
     rules: AgeRules = STANDARD_AGES,
 ) -> StreamingQuery:
-    """Load the sound lines, and keep each faulty one with its file and the first reason that applies."""
+    """Load the sound lines of a stream of ``line_text``, and keep the faulty ones in a second table.
+
+    A faulty line keeps the columns that say where it came from, and gains the first reason that applies.
+    """
     reason = (
         F.when(F.col("n_fields") != len(PEOPLE_COLUMNS), "field_count")
         .when(~F.col("has_age"), "missing_age")
         .when(F.col("age").isNull(), "bad_age")
         .when(F.col("id").isNull(), "bad_id")
     )
-    lines = parse_people(staging.stream_lines()).withColumn("reason", reason)
+    judged = parse_people(lines).withColumn("reason", reason)
 
     def sound(rows: DataFrame) -> DataFrame:
         return curate_people(rows.where(F.col("reason").isNull()).select(*PEOPLE_COLUMNS), rules)
 
     def faulty(rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("reason").isNotNull()).select("file_path", "line_text", "reason")
+        return rows.where(F.col("reason").isNotNull()).select(*lines.columns, "reason")
 
-    people.create(sound(lines).schema)
-    quarantine.create(faulty(lines).schema)
+    people.create(sound(judged).schema)
+    quarantine.create(faulty(judged).schema)
     return run.commit_batches(
-        lines,
+        judged,
         {
             people: lambda batch, notes: people.append(sound(batch), notes),
             quarantine: lambda batch, notes: quarantine.append(faulty(batch), notes),

@@ -23,8 +23,8 @@ _STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No stream here holds results back for a watermark, so a batch without input has nothing to do.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Counting the rows of the state, which only feeds a metric, costs a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -97,9 +97,8 @@ class StreamRun:
         spark, checkpoint = tables[0].spark, self.checkpoint_of(tables[0])
         _require_in_step(checkpoint, tables)
         trigger = {"availableNow": True} if self.drain else {"processingTime": f"{self.interval_seconds} seconds"}
-        widths = ["spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism"]
         # A query takes its own copy of the settings when it starts.
-        with session_defaults(spark, _STREAM_DEFAULTS | dict.fromkeys(widths, str(task_count(spark)))):
+        with session_defaults(spark, _STREAM_DEFAULTS | {"spark.sql.shuffle.partitions": str(task_count(spark))}):
             return start(writer.option("checkpointLocation", checkpoint.uri).trigger(**trigger))
 
 

@@ -17,7 +17,11 @@ def start_word_totals(lines: DataFrame, totals: UpsertTable, run: StreamRun) ->
     per_word = (
         tokenize(lines)
         .groupBy("word")
-        .agg(F.count("*").alias("count"), F.min("arrived_at").alias("first_seen"), F.max("arrived_at").alias("last_seen"))
+        .agg(
+            F.count("*").alias("count"),
+            F.min("arrived_at").alias("first_seen"),
+            F.max("arrived_at").alias("last_seen"),
+        )
     )
     totals.create(per_word.schema, keys=["word"])
     return run.commit_batches(per_word, {totals: totals.upsert}, "update")

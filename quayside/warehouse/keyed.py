@@ -1,5 +1,6 @@
 """Versioned tables that change key by key, at a cost that follows the change and not the table."""
 
+import math
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -66,12 +67,16 @@ class UpsertTable(VersionedTable):
     """For streams: one row per key, where even a small batch would touch every bucket.
 
     A batch writes only its changed rows and removal marks, and the table's name shows each key as
-    its newest load has it. The changes are folded into the first load whenever they have grown to
-    its size, so on average a batch costs a small multiple of its own size.
+    its newest load has it. The changes are folded into the first load once they outweigh both it
+    and ``fold_above_bytes``, so on average a batch costs a small multiple of its own size.
     """
 
     KIND = "upsert"
 
+    def __init__(self, root: SharedPath, name: TableName, fold_above_bytes: int = TARGET_FILE_BYTES):
+        super().__init__(root, name)
+        self._fold_above_bytes = fold_above_bytes
+
     def create(self, schema: StructType | str, keys: Sequence[str] = ("id",)) -> None:
         self._create(as_schema(schema), [StructField(_REMOVED, BooleanType())], {"keys": list(keys)})
 
@@ -84,24 +89,31 @@ class UpsertTable(VersionedTable):
 
         version = self.current()
         first, *changes = (self._folder(version, piece).usage().n_bytes for piece in version.pieces)
-        return self.compact() if sum(changes) >= first else version.number
+        if sum(changes) < max(first, self._fold_above_bytes):
+            return version.number
+        return self.rewrite(lambda current: current)
 
     def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> int:
-        """Fold all changes in, which leaves one stored row per key and no removal marks."""
+        """Merge the loads of changes into one. The first load, which is the large one, stays."""
         base = self.current()
-        n_bytes = sum(self._folder(base, piece).usage().n_bytes for piece in base.pieces)
-        n_files = max(n_bytes // target_file_bytes, self.spark.sparkContext.defaultParallelism)
-        return self._rewrite(base, base.pieces, lambda rows: rows.coalesce(n_files))
+        first, changes = base.pieces[:1], base.pieces[1:]
+        if len(changes) < 2:
+            return base.number
+        n_files = math.ceil(sum(self._folder(base, piece).usage().n_bytes for piece in changes) / target_file_bytes)
+        merged = self.spark.sql(self._newest(base, changes)).repartition(n_files)
+        return self._commit(base, first + self._write(base, merged))
 
     def _prepare(self, version: Version, rows: DataFrame) -> DataFrame:
         return super()._prepare(version, rows).withColumn(_REMOVED, F.lit(False))
 
     def _select(self, version: Version, pieces: Collection[Piece]) -> str:
-        marks = [StructField(_REMOVED, BooleanType()), StructField(LOAD_NO, IntegerType())]
-        stored = super()._select(version._replace(schema=StructType([*version.schema, *marks])), pieces)
-        if len(pieces) > 1:
-            keys = ", ".join(map(quote_name, version.notes["keys"]))
-            age = f"row_number() OVER (PARTITION BY {keys} ORDER BY {LOAD_NO} DESC)"
-            stored = f"SELECT * FROM (SELECT *, {age} AS load_age FROM ({stored})) WHERE load_age = 1"
-        columns = ", ".join(map(quote_name, version.schema.names))
-        return f"SELECT {columns} FROM ({stored}) WHERE NOT {_REMOVED}"
+        return f"SELECT * EXCEPT ({_REMOVED}) FROM ({self._newest(version, pieces)}) WHERE NOT {_REMOVED}"
+
+    def _newest(self, version: Version, pieces: Collection[Piece]) -> str:
+        """A query for each key's row or removal mark from the newest of these loads that has the key."""
+        columns = ", ".join(map(quote_name, [*version.schema.names, _REMOVED]))
+        if len(pieces) < 2:
+            return f"SELECT {columns} FROM {self._source(version, pieces)}"
+        keys = ", ".join(map(quote_name, version.notes["keys"]))
+        rank = f"row_number() OVER (PARTITION BY {keys} ORDER BY {LOAD_NO} DESC) AS load_rank"
+        return f"SELECT {columns} FROM (SELECT *, {rank} FROM {self._source(version, pieces)}) WHERE load_rank = 1"

@@ -202,8 +202,10 @@ class VersionedTable:
 
     def _select(self, version: Version, pieces: Collection[Piece]) -> str:
         """The query that shows pieces to readers."""
-        columns = ", ".join(map(quote_name, version.schema.names))
-        return f"SELECT {columns} FROM {self._loads.name} WHERE {_among(pieces, version.partition_by)}"
+        return f"SELECT {', '.join(map(quote_name, version.schema.names))} FROM {self._source(version, pieces)}"
+
+    def _source(self, version: Version, pieces: Collection[Piece]) -> str:
+        return f"{self._loads.name} WHERE {_among(pieces, version.partition_by)}"
 
     def _rows(self, version: Version, pieces: Collection[Piece]) -> DataFrame:
         self._register(version, pieces)
