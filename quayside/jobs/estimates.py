@@ -64,13 +64,12 @@ def frequent_words(lines: DataFrame, min_share: float = 0.001) -> DataFrame:
         .select("word", merge_task(lines.sparkSession))
         .groupBy("merge_task")
         .agg(F.expr(f"approx_top_k_accumulate(word, {counters})").alias("summary"), F.count("*").alias("n_words"))
+        # With a key, even a constant one, text without words gives no row instead of a null summary.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(summary, {counters})").alias("summary"), F.sum("n_words").alias("n_words"))
     )
-    tracked = F.when(F.col("n_words") > 0, F.expr(f"approx_top_k_estimate(summary, {counters})"))
-    return (
-        summary.select(F.inline(tracked).alias("word", "approx_count"), "n_words")
-        .where(F.col("approx_count") >= 0.75 * min_share * F.col("n_words"))
-    )
+    tracked = F.inline(F.expr(f"approx_top_k_estimate(summary, {counters})")).alias("word", "approx_count")
+    return summary.select(tracked, "n_words").where(F.col("approx_count") >= 0.75 * min_share * F.col("n_words"))
 
 
 def vocabulary_overlap(files: DataFrame, lines: DataFrame) -> DataFrame:

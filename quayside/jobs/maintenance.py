@@ -115,10 +115,11 @@ def dedupe(table: VersionedTable) -> None:
     table.rewrite(lambda stored: stored.groupBy(*stored.drop("n_copies").columns).agg(copies).select(*stored.columns))
 
 
-def erase(table: BucketedTable, requests: DataFrame) -> None:
-    """Delete the rows of a person that had arrived by the time of their last request.
+def erase(table: VersionedTable, requests: DataFrame) -> None:
+    """Delete from a table of feed rows those that had arrived by the time of their person's last request.
 
     The rows leave the table's current files. Earlier versions hold them until those are dropped.
+    If the table is bucketed by id, the buckets without a request are not read.
     """
     last_requests = requests.dropna(subset=["id"]).groupBy("id").agg(F.max("requested_at").alias("erase_until"))
 
@@ -126,7 +127,10 @@ def erase(table: BucketedTable, requests: DataFrame) -> None:
         stays = F.col("erase_until").isNull() | (F.col("arrived_at") > F.col("erase_until"))
         return salted_join(stored, last_requests, ["id"], "left").where(stays).select(*stored.columns)
 
-    table.rewrite_around(last_requests, survivors)
+    if isinstance(table, BucketedTable):
+        table.rewrite_around(last_requests, survivors)
+    else:
+        table.rewrite(survivors)
 
 
 def backfill_days(table: VersionedTable, delivery: DataFrame) -> None:

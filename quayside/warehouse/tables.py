@@ -4,6 +4,7 @@ import json
 import uuid
 from collections.abc import Sequence
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -42,7 +43,7 @@ def create_namespace(root: SharedPath, namespace: str) -> None:
     spark, folder = root.spark, root / f"{namespace}.db"
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {SESSION_CATALOG}.{namespace} LOCATION {sql_string(folder)}")
     details = dict(spark.sql(f"DESCRIBE NAMESPACE {SESSION_CATALOG}.{namespace}").collect())
-    if details["Location"] != folder.uri:
+    if unquote(details["Location"]) != folder.uri:
         raise TableError(f"the namespace {namespace} lies at {details['Location']}, not under {root}")
 
 
