@@ -65,12 +65,13 @@ def null_if_empty(value: Column) -> Column:
 
 
 def is_marker(value: Column) -> Column:
-    return value.isin(*MISSING_MARKERS)
+    """Whether a value is one of the missing markers, none of which holds a comma."""
+    return F.find_in_set(value, F.lit(",".join(MISSING_MARKERS))) > 0
 
 
 def null_if_missing(value: Column) -> Column:
     """The value, or null if it is empty or a missing marker."""
-    return F.when(~value.isin("", *MISSING_MARKERS), value)
+    return F.when((value != "") & ~is_marker(value), value)
 
 
 def strict_integer(value: Column, integer_type: str = "int") -> Column:

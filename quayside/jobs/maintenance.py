@@ -95,13 +95,15 @@ def merge_history(history: BucketedTable, exports: BucketedTable, delivery: Data
 
     # Stored, the ids have a known size: Spark broadcasts few, and splits hot partitions for many.
     touched = materialize(dated.select("id").distinct())
-    versions = versions_of(exports.read_around(touched).join(touched, "id", "left_semi"))
+    versions = versions_of(exports.read_around(touched), only_ids=touched)
     history.rewrite_around(touched, lambda stored: stored.join(touched, "id", "left_anti").unionByName(versions))
 
 
-def versions_of(exports: DataFrame) -> DataFrame:
+def versions_of(exports: DataFrame, only_ids: DataFrame | None = None) -> DataFrame:
     """One row for each period in which a person's name, age and gender stayed the same."""
     timeline = Timeline(exports, "id", "exported_at")
+    if only_ids is not None:
+        exports = timeline.hot_keys.join(exports, only_ids, "left_semi")
     state, start = F.struct("name", "age", "gender"), F.col("exported_at")
     changes = timeline.scan(latest_exports(exports), before=previous(state)).where(~state.eqNullSafe(F.col("before")))
     periods = timeline.scan(changes.drop("before"), version_no=running_sum(F.lit(1)), valid_to=following(start))

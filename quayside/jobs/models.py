@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quayside.functions.csv_fields import STAGED_CSV
 from quayside.functions.people import STANDARD_AGES, AgeRules, fold_name, given_name
 from quayside.operators.naive_bayes import NaiveBayes
-from quayside.operators.staged_lines import data_lines, header_names
+from quayside.operators.staged_lines import body_lines, header_names, visible_files
 from quayside.sources.staging import PEOPLE_COLUMNS
 from quayside.storage import materialize
 
@@ -41,7 +41,7 @@ def describe_columns(files: DataFrame, lines: DataFrame) -> DataFrame:
     column, value, count = ["file_id", "column_no"], F.col("value"), F.col("count")
     first_fields = F.slice(STAGED_CSV.raw_fields(F.col("line_text")), 1, len(PEOPLE_COLUMNS))
     values = (
-        data_lines(files, lines)
+        body_lines(lines)
         .select("file_id", F.posexplode(first_fields))
         .groupBy("file_id", (F.col("pos") + 1).alias("column_no"), STAGED_CSV.unquote(F.col("col")).alias("value"))
         .count()
@@ -58,6 +58,7 @@ def describe_columns(files: DataFrame, lines: DataFrame) -> DataFrame:
         .groupBy(*column, "feature")
         .agg(F.sum(count).alias("count"))
         .withColumn("weight", len(features) * share)
+        .join(visible_files(files), "file_id", "left_semi")
         .join(header_names(lines), "file_id", "left")
         .select(*column, F.when(named.isin(*PEOPLE_COLUMNS), named).alias("header_role"), "feature", "weight")
     )

@@ -3,9 +3,8 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
 
 from quayside.errors import FolderInUse
 from quayside.operators.inference import apply_schema, clear_missing, infer_schema
@@ -61,19 +60,12 @@ def control_totals(staged: DataFrame) -> DataFrame:
 
     ``control_total`` adds the absolute values of numbers, 1 for each true, and the lengths of strings.
     """
-
-    def measure(field: StructField) -> Column:
-        value = F.col(quote_name(field.name))
-        return F.abs((F.length(value) if field.dataType == StringType() else value).cast("double"))
-
-    per_column = [
-        F.struct(
-            F.lit(column_no).alias("column_no"),
-            F.lit(field.dataType.simpleString()).alias("column_type"),
-            F.count("*").alias("n_rows"),
-            (F.count("*") - F.count(quote_name(field.name))).alias("n_null"),
-            F.coalesce(F.sum(measure(field)), F.lit(0.0)).alias("control_total"),
+    totals = []
+    for column_no, (name, column_type) in enumerate(staged.dtypes, start=1):
+        value = quote_name(name)
+        measure = f"length({value})" if column_type == "string" else value
+        totals.append(
+            f"struct({column_no} AS column_no, '{column_type}' AS column_type, count(*) AS n_rows, "
+            f"count_if({value} IS NULL) AS n_null, coalesce(sum(abs(double({measure}))), 0) AS control_total)"
         )
-        for column_no, field in enumerate(staged.schema, start=1)
-    ]
-    return staged.agg(F.array(*per_column).alias("columns")).select(F.inline("columns"))
+    return staged.selectExpr(f"array({', '.join(totals)}) AS totals").select(F.inline("totals"))

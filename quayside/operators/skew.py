@@ -79,18 +79,20 @@ class HotKeys:
         last_lane = F.when(self.match(), task_count(lookup.sparkSession) - 1).otherwise(0)
         return lookup.withColumn(LANE, F.explode(F.sequence(F.lit(0), last_lane)))
 
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+        """Join lane by lane. The salt includes the task that reads a row, so identical rows split too."""
+        if how not in ("inner", "left", "left_semi", "left_anti"):
+            raise ValueError(f"a {how} join would repeat the lookup's unmatched rows")
+        scattered = self.scatter(rows, F.hash(F.spark_partition_id(), *rows.columns))
+        return scattered.join(self.replicate(lookup), [*self.keys, LANE], how).drop(LANE)
+
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a lookup that has one row per key, splitting the rows of hot keys.
 
-    ``rows`` is read twice, so it should be stored or cheap. The salt is the task that reads a
-    row rather than its content, which also splits a mass of identical rows.
+    The keys of ``rows`` are read once beforehand, so the rows should be stored or cheap.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would repeat the lookup's unmatched rows")
-    hot = HotKeys.find(rows, keys)
-    scattered = hot.scatter(rows, F.spark_partition_id())
-    return scattered.join(hot.replicate(lookup), [*keys, LANE], how).drop(LANE)
+    return HotKeys.find(rows, keys).join(rows, lookup, how)
 
 
 def with_key_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:

@@ -16,7 +16,7 @@ from quayside.plans.shared_sql import OBJECT_CELLS_SQL, curated_sql, integer_sql
 from quayside.plans.workspace import Workspace, is_object
 from quayside.sources.archive import Archive
 from quayside.sources.objects import DEFAULT_BUCKET, DEFAULT_KEY, read_object
-from quayside.sources.staging import StagingFolder
+from quayside.sources.staging import PEOPLE_SCHEMA, StagingFolder
 from quayside.streaming.people import start_people_etl
 from quayside.streaming.run import wait_for
 
@@ -47,6 +47,19 @@ SELECT staged[1] AS id, staged[2] AS name, staged[3] AS age, staged[4] AS gender
 """
 
 
+def csv_typed_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the default object, and read the staged files under the people stream's declared schema."""
+    work = Workspace(spark, folder)
+    if not work.restore_objects(is_object()):
+        return no_rows(spark, PEOPLE_SCHEMA)
+    staging = StagingFolder(spark, work.path("staging"))
+    stage_object(work.store, staging)
+    return staging.read()
+
+
+STAGED_OBJECT_ROWS_SQL = f"WITH {OBJECT_CELLS_SQL} SELECT id, name, age, gender FROM default_people"
+
+
 def people_object_to_table(spark: SparkSession, folder: str) -> DataFrame:
     """Both jobs end to end: stage the default object, then stream what was staged into the people table."""
     work = Workspace(spark, folder)

@@ -73,6 +73,13 @@ def warehouse_table_load(spark: SparkSession, folder: str) -> DataFrame:
 FEED_SQL = "SELECT * FROM people_feed"
 
 
+def warehouse_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the feed as an ORC table, and read it back through SQL."""
+    work = Workspace(spark, folder)
+    work.warehouse.table(work.name("feed"), "orc").append(work.archive.table("people_feed"))
+    return work.warehouse.sql("SELECT * FROM IDENTIFIER(:feed)", {"feed": work.name("feed")})
+
+
 def warehouse_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Store the feed in the warehouse, and find it again by catalog, namespace and name alone."""
     work = Workspace(spark, folder)

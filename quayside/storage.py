@@ -52,9 +52,6 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def is_file(self) -> bool:
-        return self._fs.isFile(self._path)
-
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -64,11 +61,6 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name inside this folder that matches a glob pattern."""
-        matches = self._fs.globStatus(SharedPath(self.spark, f"{literal_path(self.uri)}/{pattern}")._path)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
-
     def usage(self) -> Usage:
         summary = self._fs.getContentSummary(self._path)
         return Usage(summary.getLength(), summary.getFileCount())

@@ -12,7 +12,7 @@ from quayside.functions.times import micros, micros_between, period_no, utc_hour
 from quayside.operators.grouping import latest_records
 from quayside.operators.rows import replace_columns
 from quayside.streaming.run import StreamRun
-from quayside.warehouse import UpsertTable, VersionedTable
+from quayside.warehouse import BucketedTable, UpsertTable, VersionedTable
 from quayside.warehouse.versioned import Notes
 
 EXPORT_COLUMNS = ("id", "name", "age", "gender", "producer", "exported_at")
@@ -52,7 +52,7 @@ def start_upsert(
 
 def start_hourly_intake(
     feed: DataFrame,
-    counts: VersionedTable,
+    counts: BucketedTable,
     set_aside: VersionedTable,
     run: StreamRun,
     max_delay: timedelta = timedelta(hours=24),
@@ -78,12 +78,12 @@ def start_hourly_intake(
             hours = stored.unionByName(as_counts(batch)).groupBy("hour_start", "producer")
             return hours.agg(F.sum("n_rows").alias("n_rows"), F.sum("n_kept").alias("n_kept"))
 
-        counts.rewrite(add, notes)
+        counts.rewrite_around(as_counts(batch), add, notes)
 
     def keep_late_rows(batch: DataFrame, notes: Notes) -> None:
         set_aside.append(batch.where(~on_time), notes)
 
-    counts.create(as_counts(feed).schema)
+    counts.create(as_counts(feed).schema, key="hour_start")
     set_aside.create(feed.schema)
     return run.commit_batches(feed, {counts: add_counts, set_aside: keep_late_rows})
 

@@ -1,20 +1,25 @@
 """A folder of numbered JSON notes, for what a session without a metastore would forget."""
 
+from bisect import bisect_left
 from typing import Any
 
 from quayside.storage import SharedPath
 
+_ENTRIES_PER_FOLDER = 10_000
+
 
 class Journal:
-    """Entries are only ever added, and of two writers of the same number the second fails."""
+    """Entries are numbered from 0 without gaps, and of two writers of one number the second fails."""
 
     def __init__(self, folder: SharedPath):
         self._folder = folder
 
     def last_number(self) -> int:
-        """The number of the newest entry; -1 if there is none."""
-        name = self._folder.last_name("*.json")
-        return int(name.removesuffix(".json")) if name else -1
+        """The number of the newest entry, or -1. It is searched for, as a stream leaves too many to list."""
+        limit = 1
+        while self._file(limit - 1).exists():
+            limit *= 2
+        return bisect_left(range(limit - 1), True, lo=limit // 2, key=lambda no: not self._file(no).exists()) - 1
 
     def read(self, number: int) -> dict[str, Any]:
         return self._file(number).read_json()
@@ -23,4 +28,4 @@ class Journal:
         self._file(number).create_json(entry)
 
     def _file(self, number: int) -> SharedPath:
-        return self._folder / f"{number:012d}.json"
+        return self._folder / str(number // _ENTRIES_PER_FOLDER) / f"{number}.json"

@@ -84,11 +84,11 @@ class VersionedTable:
 
     def refresh(self) -> None:
         """Publish the newest version, if another session committed it or its writer died halfway."""
-        number = self._journal.last_number()
-        if number < 0:
-            raise TableError(f"there is no table {self.name}")
-        if self._published is None or self._published.number != number:
+        while (number := self._journal.last_number()) >= 0:
+            if self._published is not None and self._published.number == number:
+                return
             self._publish(self._load(number))
+        raise TableError(f"there is no table {self.name}")
 
     def current(self) -> Version:
         self.refresh()
@@ -284,11 +284,12 @@ def _among(pieces: Collection[Piece], partition_by: str | None) -> str:
     """A condition on partition columns alone, so that Spark lists only the files of these pieces."""
     if not pieces:
         return "false"
-    if partition_by is None:
-        return f"{LOAD_NO} IN ({', '.join(str(piece.load_no) for piece in pieces)})"
     partitions = defaultdict(list)
     for piece in pieces:
         partitions[piece.load_no].append(sql_string(piece.partition))
+    loads = f"{LOAD_NO} IN ({', '.join(map(str, partitions))})"
+    if partition_by is None:
+        return loads
     name = f"coalesce(CAST({quote_name(partition_by)} AS STRING), '{_NULL_PARTITION}')"
     cases = " ".join(f"WHEN {load_no} THEN {name} IN ({', '.join(names)})" for load_no, names in partitions.items())
-    return f"CASE {LOAD_NO} {cases} ELSE false END"
+    return f"{loads} AND CASE {LOAD_NO} {cases} END"

@@ -51,7 +51,7 @@ def test_an_older_row_neither_replaces_a_newer_one_nor_undoes_a_removal(warehous
 
 
 def test_every_row_is_counted_or_set_aside(warehouse, db, play):
-    counts, set_aside = warehouse.versioned(f"{db}.counts"), warehouse.versioned(f"{db}.set_aside")
+    counts, set_aside = warehouse.bucketed(f"{db}.counts"), warehouse.versioned(f"{db}.set_aside")
     late = [feed_row(1, arrived=at(hours=24, microseconds=1)), feed_row(2, exported=None)]
     play(
         start_hourly_intake,

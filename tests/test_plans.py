@@ -14,6 +14,7 @@ PLANS = {
     objects.csv_object_scan: objects.SPLIT_RECORDS_SQL,
     objects.csv_missing_values: objects.CLEARED_TEXT_SQL,
     objects.csv_infer_schema: objects.COLUMN_TYPES_SQL,
+    objects.csv_typed_scan: objects.STAGED_OBJECT_ROWS_SQL,
     objects.csv_column_profile: objects.COLUMN_PROFILES_SQL,
     objects.csv_schema_gate: objects.SCHEMA_GATE_SQL,
     objects.csv_union_by_name: objects.PEOPLE_BY_NAME_SQL,
@@ -44,6 +45,7 @@ PLANS = {
     feed_streams.stream_append: people_stream.CURATED_FEED_SQL,
     feed_streams.stream_trigger: people_stream.CURATED_FEED_SQL,
     tables.warehouse_table_load: tables.FEED_SQL,
+    tables.warehouse_table: tables.FEED_SQL,
     tables.warehouse_catalog: tables.FEED_SQL,
     tables.create_namespace: tables.REQUESTS_SQL,
     tables.create_table: people_stream.CURATED_FEED_SQL,
