@@ -105,8 +105,9 @@ def versions_of(exports: DataFrame, only_ids: DataFrame | None = None) -> DataFr
     if only_ids is not None:
         exports = timeline.hot_keys.join(exports, only_ids, "left_semi")
     state, start = F.struct("name", "age", "gender"), F.col("exported_at")
-    changes = timeline.scan(latest_exports(exports), before=previous(state)).where(~state.eqNullSafe(F.col("before")))
-    periods = timeline.scan(changes.drop("before"), version_no=running_sum(F.lit(1)), valid_to=following(start))
+    compared = timeline.scan(latest_exports(exports), before=previous(state))
+    changes = materialize(compared.where(~state.eqNullSafe(F.col("before"))).drop("before", "row_id"))
+    periods = timeline.scan(changes, version_no=running_sum(F.lit(1)), valid_to=following(start))
     return periods.select("id", "version_no", "name", "age", "gender", start.alias("valid_from"), "valid_to")
 
 

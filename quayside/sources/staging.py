@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from quayside.errors import FolderInUse
+from quayside.errors import FolderInUse, QuaysideError
 from quayside.functions.csv_fields import STAGED_CSV
 from quayside.storage import SharedPath, literal_path
 
@@ -63,7 +63,7 @@ class StagingFolder:
         new, empty, or was started by this class.
         """
         if not self._is_ours():
-            raise FolderInUse(f"{self.path} holds files but was not created as a staging folder")
+            raise FolderInUse(f"{self.path} holds files but was not created by staging: name a new or empty one")
         self._writer(rows).mode("overwrite").save(self.path)
         self._mark()
 
@@ -86,6 +86,8 @@ class StagingFolder:
 
     def stream_lines(self) -> DataFrame:
         """Like ``stream``, but unparsed: ``file_path`` and ``line_text`` of each CSV data line."""
+        if self.file_format != "csv":
+            raise QuaysideError(f"{self.file_format} files have no lines to read")
         # No line holds a carriage return, so the CSV reader skips headers but finds nothing to split.
         reader = self._stream_reader().options(header=True, sep="\r\r", quote="\r", escape="\r")
         lines = reader.schema("line_text string").load(literal_path(self.path))

@@ -5,6 +5,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.errors import TableError
 from quayside.session import task_count
 from quayside.storage import SharedPath
 from quayside.warehouse.keyed import BucketedTable, UpsertTable
@@ -29,6 +30,8 @@ class Warehouse:
         """A plain table. Formats other than Parquet and ORC need their runtime on the class path."""
         parsed = TableName.parse(name)
         if table_format in FILE_FORMATS:
+            if self.versioned(name).exists():
+                raise TableError(f"{parsed} exists, but as a versioned table")
             return FileTable(self.root, parsed, table_format)
         if table_format == "iceberg":
             self._declare_iceberg_catalog(parsed.catalog)

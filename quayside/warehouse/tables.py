@@ -133,11 +133,13 @@ class FileTable(Table):
         super().__init__(root.spark, name, table_format)
         self.folder = root / name.namespace / name.table
         self._definitions = Journal(root / name.namespace / DEFINITIONS / name.table)
-        create_namespace(root, name.namespace)
+        self._root = root
+        self._namespace_ready = False
 
     def exists(self) -> bool:
         """Whether the table exists. One that an earlier session left is entered in the catalog."""
         if super().exists():
+            self._prepare_namespace()
             return True
         if not self.folder.exists():
             return False
@@ -167,15 +169,22 @@ class FileTable(Table):
         return batch
 
     def _create(self, definition: dict[str, Any]) -> None:
+        self._prepare_namespace()
         self._definitions.write(self._definitions.last_number() + 1, definition)
         self.folder.make_folder()
         self._register(definition)
 
     def _register(self, definition: dict[str, Any]) -> None:
         """Naming the folder in CREATE would make the table external, and DROP would keep its rows."""
+        self._prepare_namespace()
         super()._register(definition)
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_string(self.folder)}")
 
+    def _prepare_namespace(self) -> None:
+        if not self._namespace_ready:
+            create_namespace(self._root, self.name.namespace)
+            self._namespace_ready = True
+
     def _location(self) -> SharedPath:
         """Where the catalog has the files, which is not ``folder`` if plain SQL created the table."""
         (details,) = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").collect()

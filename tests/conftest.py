@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
     """The time zone is far from UTC and off the whole hour, so that results cannot depend on it unseen."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("default-warehouse")))

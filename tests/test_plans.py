@@ -1,5 +1,7 @@
 """Every plan that has SQL gives the same columns and rows as DuckDB does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from quayside.plans import feed_streams, objects, people, people_stream, staging, tables, text
@@ -95,8 +97,6 @@ PLANS = {
     text.text_keywords: text.KEYWORDS_SQL,
 }
 
-each_plan = pytest.mark.parametrize("plan", PLANS, ids=lambda plan: plan.__name__)
-
 
 @pytest.fixture(scope="module")
 def sample(data_dir) -> str:
@@ -104,28 +104,27 @@ def sample(data_dir) -> str:
 
 
 @pytest.fixture(scope="module")
-def awkward(spark, tmp_path_factory) -> str:
-    return write_archive(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
-
-
-@pytest.fixture(scope="module")
-def empty(spark, tmp_path_factory) -> str:
-    return write_archive(tmp_path_factory.mktemp("empty"), {})
-
-
-@each_plan
-def test_sample_archive(spark, sample, plan):
-    assert_matches_sql(plan(spark, sample), PLANS[plan], sample)
-
-
-@each_plan
-def test_awkward_archive(spark, awkward, plan):
-    assert_matches_sql(plan(spark, awkward), PLANS[plan], awkward)
-
-
-@each_plan
-def test_empty_archive(spark, empty, plan):
-    assert_matches_sql(plan(spark, empty), PLANS[plan], empty)
+def comparisons(request, spark, sample, tmp_path_factory):
+    """The selected comparisons, run four at a time because one small plan leaves most cores idle."""
+    folders = {
+        "sample": sample,
+        "awkward": write_archive(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1)),
+        "empty": write_archive(tmp_path_factory.mktemp("empty"), {}),
+    }
+
+    def compare(plan, archive: str) -> None:
+        assert_matches_sql(plan(spark, folders[archive]), PLANS[plan], folders[archive])
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {item: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("archive", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("plan", PLANS, ids=lambda plan: plan.__name__)
+def test_plan_matches_its_sql(request, comparisons, plan, archive):
+    comparisons[request.node].result()
 
 
 def test_typed_object(spark, sample):

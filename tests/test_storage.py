@@ -21,6 +21,12 @@ def test_a_cluster_must_name_its_shared_folder():
         checkpoint_root(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_local_session_may_do_without_one():
+    chosen = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    assert [checkpoint_root(SimpleNamespace(conf={}, sparkContext=context))] == chosen
+
+
 def test_a_note_is_written_only_once(spark, tmp_path):
     note = SharedPath(spark, str(tmp_path)) / "note.json"
     note.create_json({"é": 1})

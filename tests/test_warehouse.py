@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 import quayside
 from quayside.errors import ConcurrentWrite, SchemaMismatch, TableError
 from quayside.warehouse import Table, UpsertTable, VersionedTable, Warehouse
+from quayside.warehouse.journal import Journal
 from quayside.warehouse.names import TableName
 from tests.compare import assert_rows
 from tests.helpers import data_files, frame, write_file
@@ -78,9 +79,27 @@ def test_dropping_takes_the_data_and_nothing_else(spark, warehouse, db, any_tabl
 
 
 def test_a_namespace_of_another_warehouse_is_refused(spark, warehouse, db, tmp_path):
-    warehouse.create_namespace(db)
+    warehouse.table(f"{db}.t").append(spark.range(1))
+    elsewhere = Warehouse(spark, str(tmp_path / "elsewhere"))
     with pytest.raises(TableError):
-        Warehouse(spark, str(tmp_path / "elsewhere")).table(f"{db}.t")
+        elsewhere.table(f"{db}.t").drop()
+    with pytest.raises(TableError):
+        elsewhere.table(f"{db}.other").append(spark.range(1))
+
+
+def test_a_name_belongs_to_one_kind_of_table(spark, warehouse, db):
+    kinds = [warehouse.table, warehouse.versioned, warehouse.bucketed]
+    for no, (first, second) in enumerate(zip(kinds, [*kinds[1:], kinds[0]])):
+        first(f"{db}.t{no}").append(spark.range(1))
+        with pytest.raises(TableError):
+            second(f"{db}.t{no}").append(spark.range(1))
+
+
+def test_the_journal_finds_its_last_entry(warehouse):
+    journal = Journal(warehouse.root)
+    for number in range(20):
+        assert journal.last_number() == number - 1
+        journal.write(number, {})
 
 
 def test_a_foreign_folder_is_not_taken_for_a_table(warehouse, db, tmp_path):
