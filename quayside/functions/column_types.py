@@ -17,10 +17,12 @@ def inferred_type(value: Column) -> Column:
 
     Any other column is a string, and so is one without values.
     """
+    # Cheap tests spare most text the patterns: signs, the point and the digits sort from + to :.
+    may_be_number, may_be_boolean = value.between("+", ":"), F.octet_length(value) <= len("false")
     fits = (
-        F.when(strict_integer(value, "bigint").isNotNull(), _BIGINT | _DOUBLE)
-        .when(value.rlike(NUMBER_PATTERN), _DOUBLE)
-        .when(value.rlike(BOOLEAN_PATTERN), _BOOLEAN)
+        F.when(may_be_number & strict_integer(value, "bigint").isNotNull(), _BIGINT | _DOUBLE)
+        .when(may_be_number & value.rlike(NUMBER_PATTERN), _DOUBLE)
+        .when(may_be_boolean & value.rlike(BOOLEAN_PATTERN), _BOOLEAN)
         .when(value.isNotNull(), 0)
     )
     all_fit = F.bit_and(fits)

@@ -65,8 +65,8 @@ def null_if_empty(value: Column) -> Column:
 
 
 def is_marker(value: Column) -> Column:
-    """Whether a value is one of the missing markers, none of which holds a comma."""
-    return F.find_in_set(value, F.lit(",".join(MISSING_MARKERS))) > 0
+    """Whether a value is a missing marker. The list goes to Spark as one text, since columns may be many."""
+    return F.array_contains(F.split(F.lit(",".join(MISSING_MARKERS)), ","), value)
 
 
 def null_if_missing(value: Column) -> Column:

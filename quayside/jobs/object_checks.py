@@ -25,10 +25,8 @@ _COLUMN = ["object_id", "column_no"]
 
 def split_records(objects: DataFrame, records: DataFrame) -> DataFrame:
     """Each data record's ``fields``, and whether it is ``ragged``: not as wide as its header."""
-    widths = _headers(objects, records, "left").select("object_id", F.array_size("names").alias("width"))
     return (
-        _data_records(records)
-        .join(broadcast_if_small(widths, bounded_by=objects), "object_id")
+        _with_header_width(objects, records)
         .withColumn("fields", OBJECT_CSV.fields(F.col("record_text")))
         .select("object_id", "record_no", "fields", (F.size("fields") != F.col("width")).alias("ragged"))
     )
@@ -36,7 +34,8 @@ def split_records(objects: DataFrame, records: DataFrame) -> DataFrame:
 
 def infer_schemas(objects: DataFrame, records: DataFrame) -> DataFrame:
     """The name and type of every column, as staging would choose it from all records."""
-    types = _cells(records).groupBy(*_COLUMN).agg(inferred_type(null_if_missing(F.col("value"))).alias("column_type"))
+    values = _cells(records).withColumn("value", null_if_missing(F.col("value")))
+    types = values.groupBy(*_COLUMN).agg(inferred_type(F.col("value")).alias("column_type"))
     return _header_columns(objects, records).join(types, _COLUMN, "left").fillna({"column_type": "string"})
 
 
@@ -79,7 +78,7 @@ def gate_for_people(objects: DataFrame, records: DataFrame) -> DataFrame:
         return F.count(value) - readable
 
     losses = (
-        _by_position(records)
+        _by_position(objects, records)
         .groupBy("object_id")
         .agg(F.count("*").alias("n_records"), lost("id").alias("lost_ids"), lost("age").alias("lost_ages"))
     )
@@ -115,20 +114,21 @@ def union_people_by_name(objects: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def diff_exports(old_records: DataFrame, new_records: DataFrame) -> DataFrame:
+def diff_exports(objects: DataFrame, records: DataFrame, old_id: int | None, new_id: int | None) -> DataFrame:
     """The ids that were added, removed or changed from one people export to the next.
 
+    The exports are given by their ``object_id``, None standing for an empty one.
     Two aggregations take the place of a join, so an id with very many records does not multiply.
     """
-    old, new = _by_position(old_records), _by_position(new_records)
-    both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    is_old, is_new = F.col("object_id") == F.lit(old_id), F.col("object_id") == F.lit(new_id)
+    both = _by_position(objects.where(is_old | is_new), records.where(is_old | is_new))
     n_old, n_new = F.col("n_old"), F.col("n_new")
     # Missing ids are passed over here: filtering on them would make Spark split each record twice.
     one_sided = F.col("id").isNotNull() & (F.least(n_old, n_new) == 0)
     change = F.when(n_old == 0, "added").when(n_new == 0, "removed").otherwise("changed")
     return (
         both.groupBy(*PEOPLE_COLUMNS)
-        .agg(F.count_if(~F.col("is_new")).alias("n_old"), F.count_if("is_new").alias("n_new"))
+        .agg(F.count_if(is_old).alias("n_old"), F.count_if(is_new).alias("n_new"))
         .groupBy("id")
         .agg(F.sum(n_old).alias("n_old"), F.sum(n_new).alias("n_new"), F.bool_or(one_sided).alias("differs"))
         .where("differs")
@@ -155,11 +155,17 @@ def _cells(records: DataFrame) -> DataFrame:
     return raw.select("object_id", F.col("pos") + 1, OBJECT_CSV.unquote(F.col("col"))).toDF(*_COLUMN, "value")
 
 
-def _by_position(records: DataFrame) -> DataFrame:
-    """The first four fields of each data record under the people names, as text or null."""
-    split = _data_records(records).withColumn("raw_fields", OBJECT_CSV.raw_fields(F.col("record_text")))
+def _with_header_width(objects: DataFrame, records: DataFrame) -> DataFrame:
+    """The data records of listed objects, with the ``width`` of their header if they have one."""
+    widths = _headers(objects, records, "left").select("object_id", F.array_size("names").alias("width"))
+    return _data_records(records).join(broadcast_if_small(widths, bounded_by=objects), "object_id")
+
+
+def _by_position(objects: DataFrame, records: DataFrame) -> DataFrame:
+    """The first four fields of each data record under the people names; null if beyond the header."""
+    raw_fields = F.slice(OBJECT_CSV.raw_fields(F.col("record_text")), 1, F.col("width"))
     values = [
         null_if_missing(OBJECT_CSV.field(F.col("raw_fields"), position)).alias(name)
         for position, name in enumerate(PEOPLE_COLUMNS)
     ]
-    return split.select("object_id", *values)
+    return _with_header_width(objects, records).withColumn("raw_fields", raw_fields).select("object_id", *values)

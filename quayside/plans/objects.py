@@ -222,11 +222,9 @@ FROM named GROUP BY ALL HAVING count(*) FILTER (role IN ('id', 'name', 'age')) =
 def csv_export_diff(spark: SparkSession, folder: str) -> DataFrame:
     """What changed between the archived people export and the current one."""
     objects, records = _objects_and_records(spark, folder)
-    old, new = (
-        records.join(objects.where(is_object(bucket)), "object_id", "left_semi")
-        for bucket in (_PREVIOUS_BUCKET, DEFAULT_BUCKET)
-    )
-    return object_checks.diff_exports(old, new)
+    exports = objects.where(is_object(_PREVIOUS_BUCKET) | is_object(DEFAULT_BUCKET))
+    ids = dict(exports.select("bucket_name", "object_id").collect())
+    return object_checks.diff_exports(objects, records, ids.get(_PREVIOUS_BUCKET), ids.get(DEFAULT_BUCKET))
 
 
 EXPORT_DIFF_SQL = f"""

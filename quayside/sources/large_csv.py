@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quayside.functions.csv_fields import OBJECT_CSV, is_blank
 from quayside.storage import literal_path, materialize_and_measure
 
-_FIELD = rf'(?:{OBJECT_CSV.quoted_field}|[^",\r]*+)'
+_FIELD = rf'(?:{OBJECT_CSV.quoted_field}|[^",]*+)'
 _WELL_QUOTED = rf"^{_FIELD}(?:,{_FIELD})*+\r?\z"
 
 
@@ -25,7 +25,7 @@ def read_split_records(spark: SparkSession, path: str) -> DataFrame | None:
     ends_inside = (F.col("n_before") + F.col("is_odd")) % 2 == 1
     closed = F.concat_ws("", F.when(starts_inside, '"'), "line", F.when(ends_inside, '"'))
     doubtful = (
-        ~closed.rlike(_WELL_QUOTED)
+        (F.col("line").contains('"') & ~closed.rlike(_WELL_QUOTED))
         | (F.col("n_in_file") % 2 == 1)
         | (F.col("is_header") & is_blank(_without_return(F.col("line"))))
     )

@@ -20,7 +20,7 @@ OBJECTS = {
         f'10,"{LONG_TEXT}",26,x', '-0,"\\""",0026,""""',
     ],
     ("archive", "people.csv"): [
-        "ID,Name,Age,Gender", '1,"Ray, ""Jo""",030,F', '"4",back\\slash,25,NULL', "7,short,,", "7,short", "11,gone,1,F",
+        "ID,Name,Age", '1,"Ray, ""Jo""",030', '"4",back\\slash,25,beyond', "7,short,NULL", "7,short", "11,gone,1",
     ],
     ("mybucket", "sheet [1]*.csv"): ["id,name,age,gender", "1,a,30.0,F", "2,b,31,M", "3,c,,M"],
     ("mybucket", "a"): ['Age," ID ",name,id,gender', "40,26,27,9,F", "x, 30.00 ,28,9", "99999999999,1.5,29"],
@@ -32,7 +32,7 @@ OBJECTS = {
         '1,-.5,T,1d,2025-01-01,"7\n",5.,1 ,9223372036854775807,1,NA',
         "2,1E3,F,2,2025-01-02,8,+6,2,9223372036854775808,x,",
     ],
-    ("exports", "one column"): ["only", "a", '""', "  ", '" "', "NA", "b,c", "\t"],
+    ("exports", "one column"): ["only", "a", '""', "  ", '" "', "NA", "b,c,d", "\t"],
     ("exports", "blank header"): ["", "1", "2,3"],
     ("exports", "header only"): ["id,name,age,gender"],
     ("exports", "no records"): [],
