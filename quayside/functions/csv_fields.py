@@ -36,6 +36,14 @@ class Dialect:
         quoted = F.regexp_extract_all(F.concat(F.lit(","), text), pattern, 1)
         return F.when(text.contains('"'), quoted).otherwise(F.split(text, ","))
 
+    def raw_fields_once(self, text: Column) -> Column:
+        """``raw_fields`` as a generator of one row, for a column of its own.
+
+        Spark copies an ordinary column's expression into every later filter on it, which would
+        split each record several times. It does not push filters through a generator.
+        """
+        return F.explode(F.array(self.raw_fields(text)))
+
     def unquote(self, raw: Column) -> Column:
         """The value of one raw field."""
         inner = raw.substr(F.lit(2), F.length(raw) - 2)
@@ -79,6 +87,16 @@ def strict_integer(value: Column, integer_type: str = "int") -> Column:
     return F.when(value.rlike(INTEGER_PATTERN), value.try_cast(integer_type))
 
 
+def lenient_integer(value: Column, integer_type: str = "int") -> Column:
+    """Like ``strict_integer``, but allowing for spreadsheets, which pad numbers and write 30 as 30.0."""
+    return strict_integer(F.regexp_replace(F.trim(value), r"\.0++\z", ""), integer_type)
+
+
+def position_of(names: Column, name: str) -> Column:
+    """Where a name first stands in a header, counted from 0; null if it does not."""
+    return F.nullifzero(F.array_position(names, name)).cast("int") - 1
+
+
 def comparable_names(names: Column) -> Column:
     """Header names, lower-cased and trimmed of spaces."""
     return F.transform(names, lambda name: F.lower(F.trim(name)))

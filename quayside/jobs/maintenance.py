@@ -111,8 +111,15 @@ def versions_of(exports: DataFrame, only_ids: DataFrame | None = None) -> DataFr
     return periods.select("id", "version_no", "name", "age", "gender", start.alias("valid_from"), "valid_to")
 
 
-def dedupe(table: VersionedTable) -> None:
-    """Keep one of each set of identical rows, with ``n_copies`` saying how many it stands for."""
+def dedupe(table: VersionedTable, count_copies: bool = False) -> None:
+    """Keep one of each set of identical rows.
+
+    ``count_copies`` adds ``n_copies``, the number of rows that each stands for. A stream that does
+    not write that column can then no longer append to the table.
+    """
+    if not count_copies and "n_copies" not in table.current().schema.names:
+        table.rewrite(lambda stored: stored.distinct())
+        return
     table.add_column("n_copies", "bigint")
     copies = F.sum(F.coalesce("n_copies", F.lit(1))).alias("n_copies")
     table.rewrite(lambda stored: stored.groupBy(*stored.drop("n_copies").columns).agg(copies).select(*stored.columns))

@@ -14,7 +14,9 @@ from quayside.functions.csv_fields import (
     comparable_names,
     is_blank,
     is_marker,
+    lenient_integer,
     null_if_missing,
+    position_of,
     strict_integer,
 )
 from quayside.operators.skew import broadcast_if_small
@@ -95,22 +97,18 @@ def gate_for_people(objects: DataFrame, records: DataFrame) -> DataFrame:
 def union_people_by_name(objects: DataFrame, records: DataFrame) -> DataFrame:
     """Typed people rows from every object that has id, name and age, in whichever columns."""
     names = comparable_names(F.col("names"))
-    places = [F.nullifzero(F.array_position(names, name)).cast("int").alias(name) for name in PEOPLE_COLUMNS]
+    places = [position_of(names, name).alias(name) for name in PEOPLE_COLUMNS]
     layouts = _headers(objects, records).select("object_id", *places).dropna(subset=["id", "name", "age"])
 
     def value(name: str) -> Column:
-        return null_if_missing(OBJECT_CSV.field(F.col("raw_fields"), F.col(name) - 1)).alias(name)
-
-    def whole_number(name: str, integer_type: str) -> Column:
-        """Spreadsheets pad numbers and write 30 as 30.0."""
-        return strict_integer(F.regexp_replace(F.trim(name), r"\.0++\z", ""), integer_type)
+        return null_if_missing(OBJECT_CSV.field(F.col("raw_fields"), F.col(name))).alias(name)
 
     return (
         _data_records(records)
         .join(broadcast_if_small(layouts, bounded_by=objects), "object_id")
         .withColumn("raw_fields", OBJECT_CSV.raw_fields(F.col("record_text")))
         .select("object_id", "record_no", *map(value, PEOPLE_COLUMNS))
-        .withColumns({"id": whole_number("id", "bigint"), "age": whole_number("age", "int")})
+        .withColumns({"id": lenient_integer(F.col("id"), "bigint"), "age": lenient_integer(F.col("age"))})
     )
 
 
@@ -123,11 +121,11 @@ def diff_exports(objects: DataFrame, records: DataFrame, old_id: int | None, new
     is_old, is_new = F.col("object_id") == F.lit(old_id), F.col("object_id") == F.lit(new_id)
     both = _by_position(objects.where(is_old | is_new), records.where(is_old | is_new))
     n_old, n_new = F.col("n_old"), F.col("n_new")
-    # Missing ids are passed over here: filtering on them would make Spark split each record twice.
-    one_sided = F.col("id").isNotNull() & (F.least(n_old, n_new) == 0)
+    one_sided = (n_old == 0) | (n_new == 0)
     change = F.when(n_old == 0, "added").when(n_new == 0, "removed").otherwise("changed")
     return (
-        both.groupBy(*PEOPLE_COLUMNS)
+        both.dropna(subset=["id"])
+        .groupBy(*PEOPLE_COLUMNS)
         .agg(F.count_if(is_old).alias("n_old"), F.count_if(is_new).alias("n_new"))
         .groupBy("id")
         .agg(F.sum(n_old).alias("n_old"), F.sum(n_new).alias("n_new"), F.bool_or(one_sided).alias("differs"))
@@ -163,9 +161,13 @@ def _with_header_width(objects: DataFrame, records: DataFrame) -> DataFrame:
 
 def _by_position(objects: DataFrame, records: DataFrame) -> DataFrame:
     """The first four fields of each data record under the people names; null if beyond the header."""
-    raw_fields = F.slice(OBJECT_CSV.raw_fields(F.col("record_text")), 1, F.col("width"))
     values = [
         null_if_missing(OBJECT_CSV.field(F.col("raw_fields"), position)).alias(name)
         for position, name in enumerate(PEOPLE_COLUMNS)
     ]
-    return _with_header_width(objects, records).withColumn("raw_fields", raw_fields).select("object_id", *values)
+    return (
+        _with_header_width(objects, records)
+        .withColumn("raw_fields", OBJECT_CSV.raw_fields_once(F.col("record_text")))
+        .withColumn("raw_fields", F.slice("raw_fields", 1, F.col("width")))
+        .select("object_id", *values)
+    )

@@ -167,7 +167,7 @@ def records_as_of(feed: DataFrame, requests: DataFrame) -> DataFrame:
     arrivals = feed.join(requests, "id", "left_semi").select("id", F.col("arrived_at").alias("at"), record)
     asked = requests.select("request_id", "id", F.col("requested_at").alias("at"))
     events = arrivals.unionByName(asked.select("id", "at").dropna(), allowMissingColumns=True)
-    moments = (
+    moments = materialize(
         events.distinct()
         .groupBy("id", "at")
         .agg(
@@ -176,7 +176,7 @@ def records_as_of(feed: DataFrame, requests: DataFrame) -> DataFrame:
             F.bool_or(F.isnull("record")).alias("has_request"),
         )
     )
-    timeline = Timeline(events, "id", "at")
+    timeline = Timeline(moments, "id", "at")
     held = timeline.scan(moments, n_held=running_sum(F.col("n_rows")), held=running_max(F.col("record")))
     return (
         asked.join(held.where("has_request"), ["id", "at"], "left")

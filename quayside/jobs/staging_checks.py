@@ -8,8 +8,9 @@ they meet the listing, so a bulk file is no hot key.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.csv_fields import null_if_empty
+from quayside.functions.csv_fields import STAGED_CSV, lenient_integer, null_if_empty, position_of
 from quayside.functions.people import STANDARD_AGES, AgeRules
+from quayside.operators.rows import curate_people
 from quayside.operators.skew import with_key_totals
 from quayside.operators.staged_lines import body_lines, header_names, is_hidden, parse_people, visible_files
 from quayside.sources.staging import PEOPLE_COLUMNS
@@ -54,6 +55,47 @@ def audit_load(files: DataFrame, lines: DataFrame, rules: AgeRules = STANDARD_AG
     return visible_files(files).select("file_id").join(fates, "file_id", "left").fillna(0)
 
 
+def producer_quality(files: DataFrame, lines: DataFrame, rules: AgeRules = STANDARD_AGES) -> DataFrame:
+    """The audit per ``producer`` of the listing, to know whom to ask for better files.
+
+    A line is lost if its age is missing or unreadable, and a file is wasted if all its lines are.
+    """
+    n_lines, n_lost = F.col("n_lines"), F.col("n_no_age") + F.col("n_bad_age")
+    return (
+        audit_load(files, lines, rules)
+        .join(files.select("file_id", "producer"), "file_id")
+        .groupBy("producer")
+        .agg(
+            F.count("*").alias("n_files"),
+            F.count_if((n_lines > 0) & (n_lost == n_lines)).alias("n_wasted_files"),
+            F.sum(n_lines).alias("n_lines"),
+            F.sum(n_lost).alias("n_lost"),
+            F.try_divide(F.sum(n_lost), F.sum(n_lines)).alias("lost_share"),
+        )
+    )
+
+
+def recover_lost_rows(files: DataFrame, lines: DataFrame, rules: AgeRules = STANDARD_AGES) -> DataFrame:
+    """The people whom the stream dropped for want of an age, though their line does give one.
+
+    Such lines are read again, by header name if the header names an age, and allowing ages such as
+    30.0. The rows are curated like the stream's, so appending them repeats nothing that it loaded.
+    """
+    names = F.when(F.array_contains("names", "age"), F.col("names")).otherwise(F.lit(list(PEOPLE_COLUMNS)))
+    places = [position_of(names, name).alias(name) for name in PEOPLE_COLUMNS]
+    layouts = visible_files(files).join(header_names(lines), "file_id", "left").select("file_id", *places)
+    values = [null_if_empty(STAGED_CSV.field(F.col("raw_fields"), F.col(name))).alias(name) for name in PEOPLE_COLUMNS]
+    lost = parse_people(body_lines(lines)).where(F.col("age").isNull()).select(*lines.columns)
+    # Stored, the layouts have a known size: Spark broadcasts few, and splits hot partitions for many.
+    reread = (
+        lost.join(materialize(layouts), "file_id")
+        .withColumn("raw_fields", STAGED_CSV.raw_fields_once(F.col("line_text")))
+        .select("file_id", "line_no", *values)
+        .withColumns({name: lenient_integer(F.col(name)) for name in ("id", "age")})
+    )
+    return curate_people(reread, rules)
+
+
 def find_duplicate_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     """The visible files that hold the same data lines, in any order, as one that arrived earlier.
 
@@ -84,12 +126,12 @@ def reconcile(staged: DataFrame, feed: DataFrame) -> DataFrame:
         return people.select(F.col("id").cast("bigint"), name.alias("name"), F.lit(in_feed).alias("in_feed"))
 
     n_staged, n_feed = F.col("n_staged"), F.col("n_feed")
-    # Null ids pass as agreeing: filtering on them would make Spark parse each staged line twice.
-    agrees = F.col("id").isNull() | (F.col("name").isNotNull() & (n_staged > 0) & (n_feed > 0))
+    agrees = F.col("name").isNotNull() & (n_staged > 0) & (n_feed > 0)
     finding = F.when(n_feed == 0, "staging_only").when(n_staged == 0, "feed_only").otherwise("name_mismatch")
     return (
         side(staged, in_feed=False)
         .unionByName(side(feed, in_feed=True))
+        .dropna(subset=["id"])
         .groupBy("id", "name")
         .agg(F.count_if(~F.col("in_feed")).alias("n_staged"), F.count_if("in_feed").alias("n_feed"))
         .groupBy("id")

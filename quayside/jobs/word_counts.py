@@ -52,6 +52,9 @@ def add_word_counts(totals: BucketedTable, counts: DataFrame, delivery: str) ->
     applied = totals.current().notes.get("deliveries", [])
     if delivery in applied:
         return
+    if totals.current().pieces:
+        # They are read twice, to find the touched buckets and to merge, but should be counted only once.
+        counts = materialize(counts)
 
     def add(stored: DataFrame) -> DataFrame:
         added = counts.select("word", "count", F.col("count").alias("last_added"))

@@ -46,7 +46,7 @@ def parse_people(lines: DataFrame) -> DataFrame:
     """
     raw = F.col("_raw_fields")
     id_text, name, age_text, gender = (STAGED_CSV.field(raw, position) for position in range(4))
-    return lines.withColumn("_raw_fields", STAGED_CSV.raw_fields(F.col("line_text"))).select(
+    return lines.withColumn("_raw_fields", STAGED_CSV.raw_fields_once(F.col("line_text"))).select(
         *lines.columns,
         strict_integer(id_text).alias("id"),
         null_if_empty(name).alias("name"),

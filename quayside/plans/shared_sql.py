@@ -76,7 +76,7 @@ split_lines AS (
     FROM staged_lines WHERE trim(line_text, ' ') <> ''),
 visible_files AS (SELECT * FROM staged_files WHERE file_name[1] NOT IN ('_', '.')),
 staged_people AS (
-    SELECT file_id, arrived_at, line_text, fields, {integer_sql("fields[1]")} AS id,
+    SELECT file_id, line_no, arrived_at, line_text, fields, {integer_sql("fields[1]")} AS id,
            nullif(fields[2], '') AS name, {integer_sql("fields[3]")} AS age, nullif(fields[4], '') AS gender
     FROM split_lines JOIN visible_files USING (file_id) WHERE line_no > 0)
 """

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.jobs import staging_checks
 from quayside.operators.staged_lines import data_lines, parse_people
-from quayside.plans.shared_sql import MARCH_SQL, STAGED_PEOPLE_SQL
+from quayside.plans.shared_sql import MARCH_SQL, STAGED_PEOPLE_SQL, curated_sql, integer_sql
 from quayside.plans.workspace import MARCH, Workspace, instalments
 from quayside.session import run_together
 from quayside.sources.archive import Archive
@@ -113,6 +113,49 @@ FROM visible_files LEFT JOIN staged_people USING (file_id) GROUP BY file_id
 """
 
 
+def staging_producer_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each producer's staged data the people stream loses."""
+    return staging_checks.producer_quality(*_files_and_lines(spark, folder))
+
+
+PRODUCER_QUALITY_SQL = f"""
+WITH {STAGED_PEOPLE_SQL},
+per_file AS (
+    SELECT producer, count(fields) AS n, count(fields) - count(age) AS lost
+    FROM visible_files LEFT JOIN staged_people USING (file_id) GROUP BY producer, file_id)
+SELECT producer, count(*) AS n_files, count(*) FILTER (n > 0 AND lost = n) AS n_wasted_files,
+       CAST(sum(n) AS BIGINT) AS n_lines, CAST(sum(lost) AS BIGINT) AS n_lost, n_lost / nullif(n_lines, 0) AS lost_share
+FROM per_file GROUP BY producer
+"""
+
+
+def staging_recover_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The people rows that the stream dropped but a more careful reading saves."""
+    return staging_checks.recover_lost_rows(*_files_and_lines(spark, folder))
+
+
+def _by_name_sql(name: str) -> str:
+    return f"nullif(fields[list_position(names, '{name}')], '')"
+
+
+def _lenient_sql(name: str) -> str:
+    return integer_sql(f"regexp_replace(trim({_by_name_sql(name)}, ' '), '[.]0+$', '')")
+
+
+RECOVERED_ROWS_SQL = f"""
+WITH {STAGED_PEOPLE_SQL},
+headers AS (
+    SELECT file_id, list_transform(fields, lambda f: lower(trim(f, ' '))) AS own_names
+    FROM split_lines WHERE line_no = 0 AND list_contains(own_names, 'age')),
+reread AS (
+    SELECT file_id, line_no, coalesce(own_names, ['id', 'name', 'age', 'gender']) AS names,
+           {_lenient_sql("id")} AS id, {_by_name_sql("name")} AS name,
+           {_lenient_sql("age")} AS age, {_by_name_sql("gender")} AS gender
+    FROM staged_people p LEFT JOIN headers USING (file_id) WHERE p.age IS NULL)
+SELECT file_id, line_no, id, name, age, gender FROM ({curated_sql("reread", ", file_id, line_no")})
+"""
+
+
 def staging_duplicate_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files that were staged again under a new name."""
     return staging_checks.find_duplicate_files(*_files_and_lines(spark, folder))

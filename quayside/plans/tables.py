@@ -220,7 +220,7 @@ def people_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     work = Workspace(spark, folder)
     people = work.warehouse.versioned(work.name("people"))
     wait_for(start_people_etl(work.staged_files(), people, work.run))
-    maintenance.dedupe(people)
+    maintenance.dedupe(people, count_copies=True)
     return people.read()
 
 

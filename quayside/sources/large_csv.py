@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quayside.functions.csv_fields import OBJECT_CSV, is_blank
 from quayside.storage import literal_path, materialize_and_measure
 
+_UNSPLITTABLE = (".deflate", ".gz", ".lz4", ".snappy", ".zst")
 _FIELD = rf'(?:{OBJECT_CSV.quoted_field}|[^",]*+)'
 _WELL_QUOTED = rf"^{_FIELD}(?:,{_FIELD})*+\r?\z"
 
@@ -20,7 +21,10 @@ def read_split_records(spark: SparkSession, path: str) -> DataFrame | None:
 
     None if a quote stands where it delimits no field, as in ``5" disk``, or is never closed. Counting
     then proves nothing, and only a reader that starts at the top can tell where records end.
+    Also None for a file that is compressed in a way that does not split.
     """
+    if path.endswith(_UNSPLITTABLE):
+        return None
     starts_inside = F.col("n_before") % 2 == 1
     ends_inside = (F.col("n_before") + F.col("is_odd")) % 2 == 1
     closed = F.concat_ws("", F.when(starts_inside, '"'), "line", F.when(ends_inside, '"'))

@@ -59,7 +59,7 @@ def start_with_quarantine(
         .when(F.col("age").isNull(), "bad_age")
         .when(F.col("id").isNull(), "bad_id")
     )
-    judged = parse_people(lines).withColumn("reason", reason)
+    checked = parse_people(lines).withColumn("reason", reason)
 
     def sound(rows: DataFrame) -> DataFrame:
         return curate_people(rows.where(F.col("reason").isNull()).select(*PEOPLE_COLUMNS), rules)
@@ -67,10 +67,10 @@ def start_with_quarantine(
     def faulty(rows: DataFrame) -> DataFrame:
         return rows.where(F.col("reason").isNotNull()).select(*lines.columns, "reason")
 
-    people.create(sound(judged).schema)
-    quarantine.create(faulty(judged).schema)
+    people.create(sound(checked).schema)
+    quarantine.create(faulty(checked).schema)
     return run.commit_batches(
-        judged,
+        checked,
         {
             people: lambda batch, notes: people.append(sound(batch), notes),
             quarantine: lambda batch, notes: quarantine.append(faulty(batch), notes),

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Mapping
+from datetime import datetime, timezone
 from itertools import count
 from typing import Any, NamedTuple
 
@@ -94,6 +95,10 @@ class VersionedTable:
         self.refresh()
         return self._published
 
+    def recent_versions(self, how_many: int) -> list[Version]:
+        """The last versions, newest first."""
+        return [self._load(number) for number in range(self.current().number, 0, -1)[:how_many]]
+
     def version(self, number: int) -> Version:
         """An earlier version whose files are all still there."""
         if not 0 <= number <= self.current().number:
@@ -103,6 +108,15 @@ class VersionedTable:
             raise TableError(f"the files of version {number} of {self.name} have been released")
         return version
 
+    def unused_folders(self) -> list[SharedPath]:
+        """The folders that only earlier versions or failed jobs use, for a retention policy to act on."""
+        version = self.current()
+        in_use = {self._folder(version, piece).uri for piece in version.pieces}
+        folders = [self._loads.folder]
+        for _ in range(2 if version.partition_by else 1):
+            folders = [folder / name for folder in folders for name in folder.names() if "=" in name]
+        return [folder for folder in folders if folder.uri not in in_use]
+
     def read(self, version: int | None = None) -> DataFrame:
         """The current rows, found by the table's name, or those of an earlier version."""
         if version is not None:
@@ -237,7 +251,12 @@ class VersionedTable:
     def _commit(self, base: Version, pieces: tuple[Piece, ...], notes: Notes | None = None) -> int:
         last_load = base.notes.get("last_load", 0)
         written = [piece for piece in pieces if piece.load_no > last_load]
-        notes = {**base.notes, **(notes or {}), "last_load": written[0].load_no if written else last_load}
+        notes = {
+            **base.notes,
+            **(notes or {}),
+            "last_load": written[0].load_no if written else last_load,
+            "committed_at": datetime.now(timezone.utc).isoformat(timespec="seconds"),
+        }
         version = Version(base.number + 1, base.schema, pieces, notes)
         self._save(version)
         self._own_last_used.update(dict.fromkeys(written, version.number))

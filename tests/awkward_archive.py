@@ -56,6 +56,7 @@ STAGED = {
     "no line 0.csv": [None, "30,Ada,40,F"],
     "blank line 0.csv": [" ", "31, ADA ,40,F"],
     "headerless.csv": ["32,first,40,F", "33,second,40,F"],
+    "swapped.csv": ["id,name,gender,age", "34,Jo,F,40", "35.0,Al,M, 51.00", "36,Kid,M,9"],
     "header only.csv": ["id,name"],
     "no lines.csv": [],
 }

@@ -60,7 +60,7 @@ def test_deduplicating_twice_keeps_the_number_of_copies(spark, warehouse, db):
     table = warehouse.versioned(f"{db}.people")
     table.append(frame(spark, "id int", [(None,), (None,), (1,)]))
     for _ in range(2):
-        maintenance.dedupe(table)
+        maintenance.dedupe(table, count_copies=True)
         assert_rows(table.read(), [(None, 2), (1, 1)])
 
 

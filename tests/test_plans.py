@@ -27,6 +27,8 @@ PLANS = {
     staging.staging_typed_scan: staging.STAGED_ROWS_SQL,
     staging.staging_header_check: staging.HEADER_STATUS_SQL,
     staging.staging_load_audit: staging.LOAD_AUDIT_SQL,
+    staging.staging_producer_quality: staging.PRODUCER_QUALITY_SQL,
+    staging.staging_recover_rows: staging.RECOVERED_ROWS_SQL,
     staging.staging_duplicate_files: staging.DUPLICATE_FILES_SQL,
     staging.staging_feed_reconcile: staging.RECONCILIATION_SQL,
     people_stream.people_etl: people_stream.CURATED_PEOPLE_SQL,
