@@ -12,7 +12,6 @@ from quayside.functions.column_types import inferred_type
 from quayside.functions.csv_fields import (
     OBJECT_CSV,
     comparable_names,
-    is_blank,
     is_marker,
     lenient_integer,
     null_if_missing,
@@ -20,6 +19,7 @@ from quayside.functions.csv_fields import (
     strict_integer,
 )
 from quayside.operators.skew import broadcast_if_small
+from quayside.sources.objects import data_records
 from quayside.sources.staging import PEOPLE_COLUMNS
 
 _COLUMN = ["object_id", "column_no"]
@@ -104,7 +104,7 @@ def union_people_by_name(objects: DataFrame, records: DataFrame) -> DataFrame:
         return null_if_missing(OBJECT_CSV.field(F.col("raw_fields"), F.col(name))).alias(name)
 
     return (
-        _data_records(records)
+        data_records(records)
         .join(broadcast_if_small(layouts, bounded_by=objects), "object_id")
         .withColumn("raw_fields", OBJECT_CSV.raw_fields(F.col("record_text")))
         .select("object_id", "record_no", *map(value, PEOPLE_COLUMNS))
@@ -134,10 +134,6 @@ def diff_exports(objects: DataFrame, records: DataFrame, old_id: int | None, new
     )
 
 
-def _data_records(records: DataFrame) -> DataFrame:
-    return records.where((F.col("record_no") > 0) & ~is_blank(F.col("record_text")))
-
-
 def _headers(objects: DataFrame, records: DataFrame, how: str = "inner") -> DataFrame:
     headers = objects.join(records.where(F.col("record_no") == 0), "object_id", how)
     return headers.select("object_id", OBJECT_CSV.fields(F.col("record_text")).alias("names"))
@@ -149,14 +145,14 @@ def _header_columns(objects: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def _cells(records: DataFrame) -> DataFrame:
-    raw = _data_records(records).select("object_id", F.posexplode(OBJECT_CSV.raw_fields(F.col("record_text"))))
+    raw = data_records(records).select("object_id", F.posexplode(OBJECT_CSV.raw_fields(F.col("record_text"))))
     return raw.select("object_id", F.col("pos") + 1, OBJECT_CSV.unquote(F.col("col"))).toDF(*_COLUMN, "value")
 
 
 def _with_header_width(objects: DataFrame, records: DataFrame) -> DataFrame:
     """The data records of listed objects, with the ``width`` of their header if they have one."""
     widths = _headers(objects, records, "left").select("object_id", F.array_size("names").alias("width"))
-    return _data_records(records).join(broadcast_if_small(widths, bounded_by=objects), "object_id")
+    return data_records(records).join(broadcast_if_small(widths, bounded_by=objects), "object_id")
 
 
 def _by_position(objects: DataFrame, records: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from quayside.operators.grouping import top_per_key
 from quayside.operators.skew import with_key_totals
 from quayside.operators.sorting import sort_and_number
 from quayside.operators.words import count_successions, count_words, tokenize, weigh_by_rarity
-from quayside.sources.text import require_absent, write_lines
-from quayside.storage import materialize
+from quayside.sources.text import write_lines
+from quayside.storage import materialize, require_absent
 
 
 def folded_counts(lines: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from quayside.functions.text import is_tally
 from quayside.operators.words import count_words
-from quayside.sources.text import parse_tallies, read_lines, require_absent, write_lines, write_tallies
-from quayside.storage import materialize
+from quayside.sources.text import parse_tallies, read_lines, write_lines, write_tallies
+from quayside.storage import materialize, require_absent
 from quayside.warehouse import BucketedTable
 
 _TOTALS = "word string, count bigint, last_added bigint, last_delivery string"
@@ -27,7 +27,7 @@ def merge_word_counts(
 ) -> DataFrame:
     """Add up the tally files of earlier counts, each of which has a folder of its own.
 
-    The totals are written as tally files and returned with ``n_runs``, the number of folders that
+    The totals are written as tally files in one order, and returned with ``n_runs``, the number of folders that
     had the word. Lines that are no tally go unchanged to the rejects folder.
     """
     require_absent(spark, output_folder, rejects_folder)
@@ -39,7 +39,7 @@ def merge_word_counts(
         .agg(F.sum("count").alias("count"), F.count_distinct("run").alias("n_runs"))
     )
     write_lines(lines.where(~is_tally(F.col("line_text"))), rejects_folder)
-    write_tallies(totals, output_folder)
+    write_tallies(totals, output_folder, total_order=True)
     return totals
 
 

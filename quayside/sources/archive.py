@@ -1,10 +1,12 @@
 """An archive of deliveries: a folder of Parquet tables in which raw files are kept as rows of text."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.storage import SharedPath
+from quayside.operators.rows import as_schema
+from quayside.storage import SharedPath, require_absent
 
 LAYOUTS = {
     "csv_objects": "object_id bigint, bucket_name string, object_key string, uploaded_at timestamp",
@@ -44,6 +46,12 @@ class Archive:
         reader = self.spark.read.schema(LAYOUTS[name]) if name in LAYOUTS else self.spark.read
         return reader.parquet(self.path(name))
 
+    def save(self, tables: Mapping[str, DataFrame]) -> None:
+        """Add tables, each cut to its layout. One that the archive has already is an error."""
+        require_absent(self.spark, *map(self.path, tables))
+        for name, rows in tables.items():
+            rows.to(as_schema(LAYOUTS[name])).write.parquet(self.path(name))
+
     def spread(self, name: str) -> DataFrame:
         """The table for work that is costly per row.
 

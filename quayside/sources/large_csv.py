@@ -2,75 +2,49 @@
 
 Spark gives such a file to a single task, because a task that starts in the middle cannot know
 whether it is inside a quoted field. But that depends only on whether the number of quotes before
-it is odd, and that number is a running sum, which splits.
+it is odd, and that number is a running total, which splits.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.csv_fields import OBJECT_CSV, is_blank
-from quayside.storage import literal_path, materialize_and_measure
+from quayside.sources.numbered_lines import number_lines
+from quayside.storage import literal_path
 
-_UNSPLITTABLE = (".deflate", ".gz", ".lz4", ".snappy", ".zst")
 _FIELD = rf'(?:{OBJECT_CSV.quoted_field}|[^",]*+)'
 _WELL_QUOTED = rf"^{_FIELD}(?:,{_FIELD})*+\r?\z"
 
 
 def read_split_records(spark: SparkSession, path: str) -> DataFrame | None:
-    """The ``record_text`` of every non-blank record after the header.
+    """The ``record_text`` of every record, and as ``record_no`` the line of its file on which it starts.
 
     None if a quote stands where it delimits no field, as in ``5" disk``, or is never closed. Counting
     then proves nothing, and only a reader that starts at the top can tell where records end.
-    Also None for a file that is compressed in a way that does not split.
     """
-    if path.endswith(_UNSPLITTABLE):
-        return None
-    starts_inside = F.col("n_before") % 2 == 1
-    ends_inside = (F.col("n_before") + F.col("is_odd")) % 2 == 1
-    closed = F.concat_ws("", F.when(starts_inside, '"'), "line", F.when(ends_inside, '"'))
-    doubtful = (
-        (F.col("line").contains('"') & ~closed.rlike(_WELL_QUOTED))
-        | (F.col("n_in_file") % 2 == 1)
-        | (F.col("is_header") & is_blank(_without_return(F.col("line"))))
-    )
-    lines, n_doubtful = materialize_and_measure(_count_odd_lines(spark, path), F.count_if(doubtful))
-    if n_doubtful:
+    line = F.col("line_text")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    scan = spark.read.schema("line_text string").text(literal_path(path), lineSep="\n")
+    lines = number_lines(scan, odd_lines_before=quotes % 2)
+
+    starts_inside = F.col("odd_lines_before") % 2 == 1
+    ends_inside = (F.col("odd_lines_before") + quotes) % 2 == 1
+    closed = F.concat_ws("", F.when(starts_inside, '"'), line, F.when(ends_inside, '"'))
+    misquoted = line.contains('"') & ~closed.rlike(_WELL_QUOTED)
+    blank_header = (F.col("line_no") == 0) & is_blank(_without_return(line))
+    doubtful = F.bool_or(misquoted | blank_header) | (F.sum(quotes) % 2 == 1)
+    if not lines.groupBy("file_path").agg(doubtful.alias("doubtful")).where("doubtful").isEmpty():
         return None
 
     # The lines from one odd line up to the next make a record. Only these are shuffled again.
-    in_order = F.sort_array(F.collect_list(F.struct("block", "position", "line"))).line
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", line))).line_text
     joined = (
         lines.where(starts_inside | ends_inside)
-        .groupBy("file", F.shiftright("n_before", 1))
-        .agg(F.array_join(in_order, "\n").alias("line"), F.bool_or("is_header").alias("is_header"))
-    )
-    whole = lines.where(~starts_inside & ~ends_inside)
-    records = whole.unionByName(joined, allowMissingColumns=True).where(~F.col("is_header"))
-    return records.select(_without_return(F.col("line")).alias("record_text")).where(~is_blank(F.col("record_text")))
-
-
-def _count_odd_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line, and how many lines with an odd number of quotes precede it and are in its file."""
-    lines = spark.read.text(literal_path(path), lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line"),
-        ((F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2).alias("is_odd"),
-    )
-    in_file, in_block = Window.partitionBy("file"), Window.partitionBy("file", "block").orderBy("position")
-    blocks = (
-        lines.groupBy("file", "block")
-        .agg(F.sum("is_odd").alias("n_odd"))
-        .withColumn("n_before_block", F.sum("n_odd").over(in_file.orderBy("block")) - F.col("n_odd"))
-        .withColumn("n_in_file", F.sum("n_odd").over(in_file))
-    )
-    return lines.join(blocks, ["file", "block"]).select(
-        *lines.columns,
-        "n_in_file",
-        (F.col("n_before_block") + F.sum("is_odd").over(in_block) - F.col("is_odd")).alias("n_before"),
-        ((F.col("block") == 0) & (F.row_number().over(in_block) == 1)).alias("is_header"),
+        .groupBy("file_path", F.shiftright("odd_lines_before", 1))
+        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order, "\n").alias("line_text"))
     )
+    records = lines.where(~starts_inside & ~ends_inside).unionByName(joined, allowMissingColumns=True)
+    return records.select(F.col("line_no").alias("record_no"), _without_return(line).alias("record_text"))
 
 
 def _without_return(line: Column) -> Column:

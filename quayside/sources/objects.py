@@ -17,6 +17,8 @@ DEFAULT_BUCKET = "mybucket"
 DEFAULT_KEY = "people.csv"
 SPLIT_ABOVE_BYTES = 512 * 2**20
 
+_UNSPLITTABLE = (".deflate", ".gz", ".lz4", ".snappy", ".zst")
+
 
 @dataclass(frozen=True)
 class ObjectStore:
@@ -46,9 +48,10 @@ def read_object(spark: SparkSession, path: str, split_above_bytes: int = SPLIT_A
     """
     names = column_names(_read_header(spark, path))
     usage = SharedPath(spark, path).usage()
-    texts = read_split_records(spark, path) if usage.n_bytes > usage.n_files * split_above_bytes else None
+    splits = usage.n_bytes > usage.n_files * split_above_bytes and not path.endswith(_UNSPLITTABLE)
+    texts = read_split_records(spark, path) if splits else None
     if texts is not None:
-        split = texts.select(OBJECT_CSV.raw_fields(F.col("record_text")).alias("raw_fields"))
+        split = data_records(texts).select(OBJECT_CSV.raw_fields_once(F.col("record_text")).alias("raw_fields"))
         values = (null_if_empty(OBJECT_CSV.field(F.col("raw_fields"), no)) for no in range(len(names)))
         return split.select(*values).toDF(*names)
 
@@ -58,6 +61,11 @@ def read_object(spark: SparkSession, path: str, split_above_bytes: int = SPLIT_A
     return records.where(~blank).select(*records.columns[: len(names)]).toDF(*names)
 
 
+def data_records(records: DataFrame) -> DataFrame:
+    """Of raw records with ``record_no`` and ``record_text``, the non-blank ones after the header."""
+    return records.where((F.col("record_no") > 0) & ~is_blank(F.col("record_text")))
+
+
 def column_names(header: list[str]) -> list[str]:
     """Usable names, formed as in pandas: ``Unnamed: 3`` for an empty one, ``tag.1`` for a repeat."""
     names, seen = [], Counter()

@@ -5,18 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.errors import FolderInUse
 from quayside.functions.csv_fields import BYTE_ORDER_MARK
 from quayside.functions.text import is_tally, tally_line
 from quayside.operators.sorting import row_in_task, sort_by_key
-from quayside.storage import SharedPath
-
-
-def require_absent(spark: SparkSession, *folders: str) -> None:
-    """Fail before any work is done if an output folder exists."""
-    for folder in folders:
-        if SharedPath(spark, folder).exists():
-            raise FolderInUse(f"the output folder {folder} exists already")
+from quayside.storage import require_absent
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -24,6 +16,12 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return spark.read.schema("line_text string").text(paths, recursiveFileLookup=True)
 
 
+def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``read_lines`` for files that keep coming, with the time each was written as ``arrived_at``."""
+    lines = spark.readStream.schema("line_text string").text(folder, recursiveFileLookup=True)
+    return lines.select("line_text", F.col("_metadata.file_modification_time").alias("arrived_at"))
+
+
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Write ``line_text`` to a new folder, one file per task and in the order of the rows."""
     require_absent(lines.sparkSession, folder)
@@ -34,9 +32,12 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     guarded.write.option("maxRecordsPerFile", 0).text(folder)
 
 
-def write_tallies(counts: DataFrame, folder: str) -> None:
-    """Write ``word`` and ``count`` to a new folder of tally files that each ascend by word."""
-    in_order = sort_by_key(counts, "word", total=False)
+def write_tallies(counts: DataFrame, folder: str, total_order: bool = False) -> None:
+    """Write ``word`` and ``count`` to a new folder of tally files that each ascend by word.
+
+    With ``total_order``, which costs a shuffle, the order also runs on from one file to the next.
+    """
+    in_order = sort_by_key(counts, "word", total=total_order)
     write_lines(in_order.select(tally_line(F.col("word"), F.col("count")).alias("line_text")), folder)
 
 

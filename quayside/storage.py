@@ -14,7 +14,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from quayside.errors import ConcurrentWrite, QuaysideError
+from quayside.errors import ConcurrentWrite, FolderInUse, QuaysideError
 
 
 class Usage(NamedTuple):
@@ -52,6 +52,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -96,6 +99,13 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def require_absent(spark: SparkSession, *folders: str) -> None:
+    """Fail before any work is done if an output folder exists."""
+    for folder in folders:
+        if SharedPath(spark, folder).exists():
+            raise FolderInUse(f"the output folder {folder} exists already")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``, made ready for ``checkpoint()``.
 

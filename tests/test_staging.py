@@ -78,7 +78,7 @@ def test_a_large_file_is_split_inside_quoted_fields(spark, tmp_path):
     csv.writer(out).writerows([("a", "two\nlines", "c"), *records])
     path = str(write_file(tmp_path / "large.csv", out.getvalue()))
     with configured(spark, TINY_SPLITS):
-        assert read_split_records(spark, path).count() == len(records)
+        assert read_split_records(spark, path).count() == 1 + len(records)
         assert_rows(read_object(spark, path, split_above_bytes=0), records)
 
 
