@@ -88,7 +88,7 @@ def build_parser() -> ArgumentParser:
     upserting = table_command(commands.upsert, "input")
     upserting.add_argument("--summary", metavar="TABLE", help="also refresh this head count by band and gender")
     for merging in (counting, upserting, table_command(commands.history, "input")):
-        merging.add_argument("--buckets", type=int, help="for a new table: about one per 128 MB that it will hold")
+        merging.add_argument("--buckets", type=int, help="for a new table: one per 128 MB, up to about 16,000")
     table_command(commands.backfill, "input")
     table_command(commands.erase, "input")
     table_command(commands.dedupe).add_argument("--count-copies", action="store_true", help="add n_copies")

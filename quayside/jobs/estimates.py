@@ -15,6 +15,8 @@ from quayside.storage import materialize
 PERSON_SKETCH_BITS = 14
 # An intersection adds up the errors of three estimates, so these get 32 KB and 0.4%.
 VOCABULARY_SKETCH_BITS = 16
+# A KLL summary of about 100 KB, whose rank error stays under 0.07% in 99 cases of 100.
+DELAY_SKETCH_SIZE = 4096
 
 
 def person_sketches(feed: DataFrame) -> DataFrame:
@@ -39,15 +41,19 @@ def distinct_persons(sketches: DataFrame) -> DataFrame:
     )
 
 
-def delay_quantiles(feed: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 10_000) -> DataFrame:
-    """How many seconds after their export each producer's rows arrive, to a rank error of 1 / accuracy."""
-    delay = seconds_between(F.col("exported_at"), F.col("arrived_at"))
-    quantiles = F.percentile_approx(delay, [percent / 100 for percent in percents], accuracy)
+def delay_quantiles(feed: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """How many seconds after their export each producer's rows arrive. Each figure is a real delay."""
+    delay = seconds_between(F.col("exported_at"), F.col("arrived_at")).alias("delay")
+    quantiles = F.kll_sketch_get_quantile_double("sketch", F.lit([percent / 100 for percent in percents]))
+    by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), quantiles)).alias("pct", "delay_seconds")
     return (
         feed.dropna(subset=["exported_at"])
+        .select("producer", delay, merge_task(feed.sparkSession))
+        .groupBy("producer", "merge_task")
+        .agg(F.kll_sketch_agg_double("delay", DELAY_SKETCH_SIZE).alias("sketch"))
         .groupBy("producer")
-        .agg(F.count("*").alias("n_rows"), F.map_from_arrays(F.lit(list(percents)), quantiles).alias("delays"))
-        .select("producer", "n_rows", F.explode("delays").alias("pct", "delay_seconds"))
+        .agg(F.kll_merge_agg_double("sketch", DELAY_SKETCH_SIZE).alias("sketch"))
+        .select("producer", F.kll_sketch_get_n_double("sketch").alias("n_rows"), by_percent)
         .select("producer", "pct", "n_rows", "delay_seconds")
     )
 
@@ -78,8 +84,14 @@ def vocabulary_overlap(files: DataFrame, lines: DataFrame) -> DataFrame:
     The text is reduced to one summary per folder. Only those are paired, once per row of the result.
     """
     filed = lines.join(files.select("text_id", "folder").dropna(), "text_id")
-    sketch = F.hll_sketch_agg("word", VOCABULARY_SKETCH_BITS)
-    sketches = materialize(tokenize(filed).groupBy("folder").agg(sketch.alias("sketch")))
+    sketches = materialize(
+        tokenize(filed)
+        .select("folder", "word", merge_task(lines.sparkSession))
+        .groupBy("folder", "merge_task")
+        .agg(F.hll_sketch_agg("word", VOCABULARY_SKETCH_BITS).alias("sketch"))
+        .groupBy("folder")
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
+    )
     folders_so_far = F.collect_list("folder").over(Window.orderBy("folder"))
     pairs = sketches.select(folders_so_far.alias("earlier"), "folder").select(F.explode("earlier"), "folder")
 

@@ -18,7 +18,7 @@ from quayside.sources.staging import StagingFolder
 from quayside.storage import scratch_folder
 from quayside.streaming.run import StreamRun
 from quayside.warehouse import BucketedTable, Warehouse
-from quayside.warehouse.versioned import TARGET_FILE_BYTES
+from quayside.warehouse.keyed import buckets_for
 
 # Where the archive's three months are cut into successive deliveries.
 FEBRUARY = datetime(2025, 2, 1, tzinfo=timezone.utc)
@@ -55,7 +55,7 @@ class Workspace:
 
     def bucketed(self, table: str, sized_for: str) -> BucketedTable:
         """A bucketed table with enough buckets for the rows of one of the archive's tables."""
-        buckets = max(task_count(self.spark), self.archive.size(sized_for) // TARGET_FILE_BYTES)
+        buckets = max(task_count(self.spark), buckets_for(self.archive.size(sized_for)))
         return self.warehouse.bucketed(self.name(table), buckets)
 
     def restore_objects(self, wanted: Column) -> list[Row]:

@@ -15,12 +15,18 @@ from quayside.warehouse.versioned import LOAD_NO, TARGET_FILE_BYTES, Change, Not
 
 _BUCKET = "key_bucket"
 _REMOVED = "is_removed"
+_MAX_BUCKETS = 16_384
+
+
+def buckets_for(n_bytes: int) -> int:
+    """A bucket per file of the target size, up to as many partitions as a catalog handles well."""
+    return min(math.ceil(n_bytes / TARGET_FILE_BYTES), _MAX_BUCKETS)
 
 
 class BucketedTable(VersionedTable):
     """For batch merges: rows are divided by a hash of their key, and only touched buckets are rewritten.
 
-    The number of buckets is fixed when the table is created. About one per 128 MB suits.
+    The number of buckets is fixed when the table is created. See ``buckets_for``.
     """
 
     KIND = "bucketed"

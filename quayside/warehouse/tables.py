@@ -164,7 +164,7 @@ class FileTable(Table):
     def last_stream_batch(self) -> int:
         location = self._location()
         batch = last_batch_in(location / _STREAM_LOG)
-        if batch < 0 and not self.read().isEmpty():
+        if batch < 0 and location.usage().n_files > 0 and not self.read().isEmpty():
             raise TableError(f"{self.name} holds batch loads, which a stream's log would hide")
         return batch
 

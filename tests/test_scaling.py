@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.jobs.maintenance import versions_of
+from quayside.operators.sorting import sort_and_number
 from quayside.operators.timeline import Timeline, running_sum
 from quayside.operators.words import count_words
 from quayside.plans import estimates, objects, people, staging, tables, text
@@ -84,3 +85,15 @@ def test_a_hot_key_is_sliced_even_if_its_rows_already_lie_together(spark, export
 def test_the_history_of_a_hot_person_is_built_by_many_tasks(spark, exports):
     with configured(spark, AS_ON_A_CLUSTER):
         assert largest_task(versions_of(exports, only_ids=spark.range(24_000))) < 6000
+
+
+def test_row_numbers_survive_the_loss_of_all_shuffle_files_and_cached_blocks(spark):
+    with configured(spark, AS_ON_A_CLUSTER):
+        numbered = sort_and_number(spark.range(50_000).select(F.xxhash64("id").alias("key")), "key", number="no")
+    before = numbered.collect()
+
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd_id, True)
+    assert numbered.select("*").collect() == before
