@@ -7,14 +7,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from quayside.errors import UnreadableObject
 from quayside.functions.csv_fields import OBJECT_CSV, is_blank, null_if_empty, without_byte_order_mark
 from quayside.sources.large_csv import read_split_records
 from quayside.storage import SharedPath, literal_path
 
+# The object that is staged when none is named.
 DEFAULT_BUCKET = "mybucket"
 DEFAULT_KEY = "people.csv"
+
 SPLIT_ABOVE_BYTES = 512 * 2**20
 
 _UNSPLITTABLE = (".deflate", ".gz", ".lz4", ".snappy", ".zst")
@@ -56,7 +59,7 @@ def read_object(spark: SparkSession, path: str, split_above_bytes: int = SPLIT_A
         return split.select(*values).toDF(*names)
 
     # A record keeps its raw text only if its field count is off, so a blank one's must always be.
-    records = _read_records(spark, path, max(len(names), 2), header=True)
+    records = _read_records(spark, path, names if len(names) > 1 else [*names, "padding"], header=True)
     blank = F.coalesce(is_blank(F.col("field_0")) & is_blank(F.col("raw_text")), F.lit(False))
     return records.where(~blank).select(*records.columns[: len(names)]).toDF(*names)
 
@@ -84,18 +87,21 @@ def _read_header(spark: SparkSession, path: str) -> list[str]:
         raise UnreadableObject(f"there is no object at {path}")
     several = OBJECT_CSV.fields(without_byte_order_mark(F.col("raw_text")))
     single = F.array(without_byte_order_mark(F.col("field_0")))
-    first = _read_records(spark, path, 1, header=False).select(F.coalesce(several, single)).first()
+    first = _read_records(spark, path, ["first"], header=False).select(F.coalesce(several, single)).first()
     if first is None:
         raise UnreadableObject(f"the object at {path} has no header")
     return first[0]
 
 
-def _read_records(spark: SparkSession, path: str, width: int, header: bool) -> DataFrame:
-    return spark.read.csv(
+def _read_records(spark: SparkSession, path: str, names: list[str], header: bool) -> DataFrame:
+    """The columns ``field_0`` and up, one per name, and the ``raw_text`` of records of another width."""
+    columns = column_names([*names, "raw_text"])
+    records = spark.read.csv(
         literal_path(path),
-        schema=", ".join([*(f"field_{no} string" for no in range(width)), "raw_text string"]),
-        columnNameOfCorruptRecord="raw_text",
+        schema=StructType([StructField(name, StringType()) for name in columns]),
+        columnNameOfCorruptRecord=columns[-1],
         header=header,
         escape=OBJECT_CSV.escape,
         multiLine=True,
     )
+    return records.toDF(*(f"field_{no}" for no in range(len(names))), "raw_text")

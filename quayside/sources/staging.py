@@ -11,6 +11,7 @@ from quayside.errors import FolderInUse, QuaysideError
 from quayside.functions.csv_fields import STAGED_CSV
 from quayside.storage import SharedPath, literal_path
 
+# The fields of a staged people row, in the order in which they bind.
 PEOPLE_COLUMNS = ("id", "name", "age", "gender")
 PEOPLE_SCHEMA = "id int, name string, age int, gender string"
 

@@ -11,6 +11,7 @@ from quayside.sources.staging import PEOPLE_COLUMNS, StagingFolder
 from quayside.streaming.run import StreamRun
 from quayside.warehouse import Table, UpsertTable, VersionedTable
 
+# The table that the stream fills when none is named.
 PEOPLE_TABLE = "people_db.people"
 
 

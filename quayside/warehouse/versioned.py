@@ -31,6 +31,7 @@ STREAM_BATCH = "stream_batch"
 TARGET_FILE_BYTES = 128 * 2**20
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 Change = Callable[[DataFrame], DataFrame]
 Notes = Mapping[str, Any]
@@ -49,6 +50,7 @@ class Version(NamedTuple):
     number: int
     schema: StructType
     pieces: tuple[Piece, ...]
+    last_load: int
     notes: Notes
 
     @property
@@ -109,13 +111,14 @@ class VersionedTable:
         return version
 
     def unused_folders(self) -> list[SharedPath]:
-        """The folders that only earlier versions or failed jobs use, for a retention policy to act on."""
+        """The folders that only earlier versions or failed jobs use, for a retention policy to act on.
+
+        Loads after the last committed one are left out, since a job may still be writing them.
+        """
         version = self.current()
-        in_use = {self._folder(version, piece).uri for piece in version.pieces}
-        folders = [self._loads.folder]
-        for _ in range(2 if version.partition_by else 1):
-            folders = [folder / name for folder in folders for name in folder.names() if "=" in name]
-        return [folder for folder in folders if folder.uri not in in_use]
+        loads = [Piece(int(no)) for no in _partition_values(self._loads.folder) if int(no) <= version.last_load]
+        stored = {piece for load in loads for piece in self._pieces_in(version, load.load_no)}
+        return [self._folder(version, piece) for piece in sorted(stored - set(version.pieces))]
 
     def read(self, version: int | None = None) -> DataFrame:
         """The current rows, found by the table's name, or those of an earlier version."""
@@ -156,8 +159,13 @@ class VersionedTable:
         return self._rewrite(base, small, lambda rows: rows if base.partition_by else rows.repartition(n_files))
 
     def roll_back(self, version: int) -> int:
-        """Make a new version with the rows of an earlier one. No file is copied or changed."""
-        return self._commit(self.current(), self.version(version).pieces)
+        """Make a new version with the rows and notes of an earlier one. No file is copied or changed.
+
+        A stream keeps its position, so that it does not load the undone batches again.
+        """
+        base, earlier = self.current(), self.version(version)
+        position = {STREAM_BATCH: self.last_stream_batch()}
+        return self._commit(base._replace(notes=earlier.notes), earlier.pieces, position)
 
     def add_column(self, column: str, column_type: str) -> None:
         """Add a column, which is null in the rows already stored. No file is rewritten."""
@@ -202,7 +210,7 @@ class VersionedTable:
             return
         if self._plain_folder.exists() or self.spark.catalog.tableExists(str(self.name)):
             raise TableError(f"{self.name} exists, but not as a {self.KIND} table")
-        first = Version(0, schema, (), {"kind": self.KIND, **layout})
+        first = Version(number=0, schema=schema, pieces=(), last_load=0, notes={"kind": self.KIND, **layout})
         partition_by = [LOAD_NO, first.partition_by] if first.partition_by else [LOAD_NO]
         stored = StructType([*schema, *hidden, StructField(LOAD_NO, LongType())])
         names = [name for name in stored.names if name not in partition_by] + partition_by
@@ -229,6 +237,11 @@ class VersionedTable:
         names = {_NULL_PARTITION if value is None else str(value) for value in values}
         return [piece for piece in version.pieces if piece.partition in names]
 
+    def _pieces_in(self, version: Version, load_no: int) -> tuple[Piece, ...]:
+        if not version.partition_by:
+            return (Piece(load_no),)
+        return tuple(Piece(load_no, value) for value in _partition_values(self._folder(version, Piece(load_no))))
+
     def _rewrite(self, base: Version, pieces: Collection[Piece], change: Change, notes: Notes | None = None) -> int:
         written = self._write(base, self._prepare(base, change(self._rows(base, pieces))))
         replaced = set(pieces)
@@ -236,35 +249,30 @@ class VersionedTable:
 
     def _write(self, base: Version, rows: DataFrame) -> tuple[Piece, ...]:
         """Write a load, past any that failed jobs left behind. No reader sees it yet."""
-        first_free = base.notes.get("last_load", 0) + 1
-        load_no = next(no for no in count(first_free) if not self._folder(base, Piece(no)).exists())
-        folder = self._folder(base, Piece(load_no))
-        no_marker = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-        if not base.partition_by:
-            rows.write.options(**no_marker).parquet(folder.uri)
-            return (Piece(load_no),)
-        # Rebalancing gathers small partitions into few files and splits a huge one over many tasks.
-        balanced = rows.hint("rebalance", base.partition_by)
-        balanced.write.options(**no_marker).partitionBy(base.partition_by).parquet(folder.uri)
-        return tuple(Piece(load_no, name.partition("=")[2]) for name in folder.names() if "=" in name)
+        load_no = next(no for no in count(base.last_load + 1) if not self._folder(base, Piece(no)).exists())
+        if base.partition_by:
+            # Rebalancing gathers small partitions into few files and splits a huge one over many tasks.
+            writer = rows.hint("rebalance", base.partition_by).write.partitionBy(base.partition_by)
+        else:
+            writer = rows.write
+        writer.option(_SUCCESS_MARKER, False).parquet(self._folder(base, Piece(load_no)).uri)
+        return self._pieces_in(base, load_no)
 
     def _commit(self, base: Version, pieces: tuple[Piece, ...], notes: Notes | None = None) -> int:
-        last_load = base.notes.get("last_load", 0)
-        written = [piece for piece in pieces if piece.load_no > last_load]
-        notes = {
-            **base.notes,
-            **(notes or {}),
-            "last_load": written[0].load_no if written else last_load,
-            "committed_at": datetime.now(timezone.utc).isoformat(timespec="seconds"),
-        }
-        version = Version(base.number + 1, base.schema, pieces, notes)
+        written = [piece for piece in pieces if piece.load_no > base.last_load]
+        now = datetime.now(timezone.utc).isoformat(timespec="seconds")
+        version = base._replace(
+            number=base.number + 1,
+            pieces=pieces,
+            last_load=written[0].load_no if written else base.last_load,
+            notes={**base.notes, **(notes or {}), "committed_at": now},
+        )
         self._save(version)
         self._own_last_used.update(dict.fromkeys(written, version.number))
         return version.number
 
     def _save(self, version: Version) -> None:
-        entry = {"schema": version.schema.jsonValue(), "pieces": version.pieces, "notes": version.notes}
-        self._journal.write(version.number, entry)
+        self._journal.write(version.number, version._asdict() | {"schema": version.schema.jsonValue()})
         self._publish(version)
 
     def _load(self, number: int) -> Version:
@@ -272,7 +280,7 @@ class VersionedTable:
         if entry["notes"]["kind"] != self.KIND or not self._loads.exists():
             raise TableError(f"{self.name} exists, but not as a {self.KIND} table")
         pieces = tuple(Piece(*piece) for piece in entry["pieces"])
-        return Version(number, StructType.fromJson(entry["schema"]), pieces, entry["notes"])
+        return Version(**entry | {"schema": StructType.fromJson(entry["schema"]), "pieces": pieces})
 
     def _publish(self, version: Version) -> None:
         self._register(version, version.pieces)
@@ -299,6 +307,10 @@ class VersionedTable:
         return load if piece.partition is None else load / f"{version.partition_by}={piece.partition}"
 
 
+def _partition_values(folder: SharedPath) -> list[str]:
+    return [name.partition("=")[2] for name in folder.names() if "=" in name]
+
+
 def _among(pieces: Collection[Piece], partition_by: str | None) -> str:
     """A condition on partition columns alone, so that Spark lists only the files of these pieces."""
     if not pieces:

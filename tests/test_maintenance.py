@@ -94,3 +94,7 @@ def test_a_text_delivery_counts_once(spark, warehouse, db):
     for name in ("first", "second", "second", "first"):
         add_word_counts(totals, frame(spark, "word string, count bigint", deliveries[name]), name)
     assert_rows(latest_additions(totals), [("a", 2**40, 0, 2**40), ("b", 1, 2, 3), ("c", 0, 3, 3)])
+
+    totals.roll_back(1)
+    add_word_counts(totals, frame(spark, "word string, count bigint", [("b", 5)]), "second")
+    assert_rows(latest_additions(totals), [("a", 2**40, 0, 2**40), ("b", 1, 5, 6)])

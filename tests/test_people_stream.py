@@ -199,9 +199,20 @@ def test_progress_shows_the_backlog_shrinking(staging, people, run):
     for person in range(5):
         deliver(staging, f"file {person}.csv", f"{person},a,30,F", f"{person},b,20,F")
     etl = start_watched_etl(replace(staging, max_files_per_batch=2), people, replace(run, interval_seconds=600))
-    (report,) = etl.follow()
+    assert [batch.batch_id for batch in etl.follow()] == [0, 1, 2]
+    report = etl.report()
     assert_rows(
         report.select("batch_id", "n_files", "n_read", "n_loaded", "backlog_files", "backlog_bytes", "keeps_up"),
         [(0, 2, 4, 2, 3, 111, False), (1, 2, 4, 2, 1, 37, False), (2, 1, 2, 1, 0, 0, True)],
     )
     assert all(0 < row.batch_seconds <= row.delay_seconds for row in report.collect())
+
+
+def test_the_stream_does_not_reload_a_batch_that_was_rolled_back(staging, warehouse, db, run):
+    people = warehouse.versioned(f"{db}.people")
+    for person in (1, 2):
+        deliver_ids(staging, f"{person}.csv", person)
+        load(staging, people, run)
+    people.roll_back(1)
+    deliver_ids(staging, "3.csv", 3)
+    assert load(staging, people, run) == [1, 3]
