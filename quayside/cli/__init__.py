@@ -1,5 +1,6 @@
 """The command line: one subcommand per job."""
 
+import signal
 import sys
 from collections.abc import Sequence
 
@@ -11,9 +12,15 @@ from quayside.session import get_session
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a subcommand and return the exit status, which is 1 if its job refused to go on."""
     args = build_parser().parse_args(argv)
+    spark = get_session(f"quayside {args.job.__name__}")
+    # PySpark's own handler calls the JVM in the middle of the interrupted call, and so fails.
+    signal.signal(signal.SIGINT, signal.default_int_handler)
     try:
-        args.job(get_session(f"quayside {args.job.__name__}"), args)
+        args.job(spark, args)
     except QuaysideError as error:
         print(f"quayside: {error}", file=sys.stderr)
         return 1
+    except KeyboardInterrupt:
+        print("quayside: stopped", file=sys.stderr)
+        return 128 + signal.SIGINT
     return 0

@@ -1,6 +1,6 @@
 """The arguments of each subcommand."""
 
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
@@ -62,6 +62,20 @@ def _add_result_options(parser: ArgumentParser) -> None:
     parser.add_argument("--rows", type=int, default=50, help="how many rows to print otherwise")
 
 
+def _add_sql_options(parser: ArgumentParser) -> None:
+    _add_result_options(parser)
+    parser.add_argument("--iceberg-catalog", metavar="NAME", help="find the warehouse's Iceberg tables under this name")
+
+
+def _add_plan_options(parser: ArgumentParser) -> None:
+    _add_result_options(parser)
+    plans = commands.plans()
+    parser.add_argument("name", choices=plans, metavar="name", help="one of the plans below")
+    parser.add_argument("archive", help="the folder that holds the archive's tables")
+    parser.formatter_class = RawDescriptionHelpFormatter
+    parser.epilog = "\n".join(f"{name:27}{plan.__doc__.splitlines()[0]}" for name, plan in plans.items())
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="quayside", description="Land raw CSV and text files in queryable tables.")
     subparsers = parser.add_subparsers(required=True, metavar="command")
@@ -80,7 +94,7 @@ def build_parser() -> ArgumentParser:
     _add_stage_options(command(commands.stage))
     _add_etl_options(command(commands.people_etl, "--warehouse"))
     _add_stream_options(command(commands.stream, "--input", "--table", "--warehouse"))
-    _add_result_options(command(commands.sql, "text", "--warehouse"))
+    _add_sql_options(command(commands.sql, "text", "--warehouse"))
     command(commands.word_count, "input", "output")
     command(commands.merge_counts, "--output", "--rejects").add_argument("runs", nargs="+")
 
@@ -98,8 +112,5 @@ def build_parser() -> ArgumentParser:
     table_command(commands.drop)
 
     _add_archive_options(command(commands.archive, "archive"))
-    planning = command(commands.plan)
-    planning.add_argument("name", choices=sorted(commands.plans()), metavar="name", help="one of: %(choices)s")
-    planning.add_argument("archive", help="the folder that holds the archive's tables")
-    _add_result_options(planning)
+    _add_plan_options(command(commands.plan))
     return parser

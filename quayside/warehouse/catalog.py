@@ -34,7 +34,7 @@ class Warehouse:
                 raise TableError(f"{parsed} exists, but as a versioned table")
             return FileTable(self.root, parsed, table_format)
         if table_format == "iceberg":
-            self._declare_iceberg_catalog(parsed.catalog)
+            self.declare_iceberg_catalog(parsed.catalog)
         return Table(self.spark, parsed, identifier(table_format))
 
     def versioned(self, name: str) -> VersionedTable:
@@ -79,7 +79,7 @@ class Warehouse:
             table.refresh()
         return self.spark.sql(text, args=dict(parameters or {}))
 
-    def _declare_iceberg_catalog(self, catalog: str) -> None:
+    def declare_iceberg_catalog(self, catalog: str) -> None:
         """Unless the session knows the catalog, make it one that keeps its tables in this folder."""
         setting = f"spark.sql.catalog.{catalog}"
         if self.spark.conf.get(setting, None) is None:
