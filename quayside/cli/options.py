@@ -46,7 +46,7 @@ def _add_etl_options(parser: ArgumentParser) -> None:
     variant = parser.add_mutually_exclusive_group()
     variant.add_argument("--keep-years", action="store_true", help="also store the numeric age, in age_years")
     variant.add_argument("--rebuild", action="store_true", help="drop the table and load all staged files again")
-    variant.add_argument("--quarantine", metavar="TABLE", help="keep faulty lines there; both tables are versioned")
+    variant.add_argument("--quarantine", metavar="TABLE", help="keep faulty lines there (implies versioned)")
     variant.add_argument("--progress", action="store_true", help="print rows, backlog and delay of every batch")
 
 

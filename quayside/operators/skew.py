@@ -83,6 +83,8 @@ class HotKeys:
         """Join lane by lane. The salt includes the task that reads a row, so identical rows split too."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join would repeat the lookup's unmatched rows")
+        # A hash depends on the type as well as the value, so both sides must have the same.
+        lookup = lookup.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in self.keys})
         scattered = self.scatter(rows, F.hash(F.spark_partition_id(), *rows.columns))
         return scattered.join(self.replicate(lookup), [*self.keys, LANE], how).drop(LANE)
 

@@ -29,9 +29,10 @@ def start_people_etl(
     """
     people = staging.stream().select(*PEOPLE_COLUMNS)
     if keep_years:
-        people = people.withColumn("age_years", F.col("age"))
-        if table.exists():
+        if not table.exists() or "age_years" not in table.read().columns:
+            table.create(curate_people(people, rules).schema)
             table.add_column("age_years", people.schema["age"].dataType.simpleString())
+        people = people.withColumn("age_years", F.col("age"))
     return run.append(curate_people(people, rules), table)
 
 

@@ -50,7 +50,7 @@ class Warehouse:
         """A table of the warehouse folder as the kind that it was created as; plain if it is absent."""
         versioned = self.versioned(name)
         if not versioned.exists():
-            return self.table(name)
+            return self.table(name, FileTable(self.root, versioned.name).stored_format())
         openers = {BucketedTable.KIND: self.bucketed, UpsertTable.KIND: self.upserted}
         return openers.get(versioned.kind(), self.versioned)(name)
 

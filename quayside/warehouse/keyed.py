@@ -36,7 +36,8 @@ class BucketedTable(VersionedTable):
         self._buckets = buckets
 
     def create(self, schema: StructType | str, key: str = "id") -> None:
-        layout = {"partition_by": _BUCKET, "key": key, "buckets": self._buckets}
+        buckets = self.current().notes["buckets"] if self.exists() else self._buckets
+        layout = {"partition_by": _BUCKET, "key": key, "buckets": buckets}
         self._create(as_schema(schema), [StructField(_BUCKET, IntegerType())], layout)
 
     def read_around(self, keys: DataFrame) -> DataFrame:
@@ -66,7 +67,9 @@ class BucketedTable(VersionedTable):
 
 
 def _bucket(version: Version) -> Column:
-    return F.pmod(F.xxhash64(version.notes["key"]), F.lit(version.notes["buckets"])).cast("int")
+    """A hash depends on the type as well as the value, so keys are taken in the stored type."""
+    key = version.schema[version.notes["key"]]
+    return F.pmod(F.xxhash64(F.col(key.name).try_cast(key.dataType)), F.lit(version.notes["buckets"])).cast("int")
 
 
 class UpsertTable(VersionedTable):

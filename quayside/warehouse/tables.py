@@ -149,6 +149,10 @@ class FileTable(Table):
         self._register(self._definitions.read(number))
         return True
 
+    def stored_format(self) -> str:
+        """The format that the table has, or will have once it is created."""
+        return self._details()["provider"] if self.exists() else self.table_format
+
     def append(self, rows: DataFrame) -> None:
         if self.exists() and (self._location() / _STREAM_LOG).exists():
             raise TableError(f"{self.name} is written by a stream, whose readers would not see a batch load")
@@ -187,5 +191,7 @@ class FileTable(Table):
 
     def _location(self) -> SharedPath:
         """Where the catalog has the files, which is not ``folder`` if plain SQL created the table."""
-        (details,) = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").collect()
-        return SharedPath(self.spark, json.loads(details[0])["location"])
+        return SharedPath(self.spark, self._details()["location"])
+
+    def _details(self) -> dict[str, Any]:
+        return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").collect()[0][0])

@@ -206,7 +206,10 @@ class VersionedTable:
     def _create(self, schema: StructType, hidden: list[StructField], layout: Notes) -> None:
         """Create a table that stores the ``hidden`` columns next to those that readers see."""
         if self.exists():
-            require_columns(self.name, self.current().schema, schema)
+            existing = self.current()
+            require_columns(self.name, existing.schema, schema)
+            if any(existing.notes[aspect] != wanted for aspect, wanted in layout.items()):
+                raise TableError(f"{self.name} exists, but was not created with {layout}")
             return
         if self._plain_folder.exists() or self.spark.catalog.tableExists(str(self.name)):
             raise TableError(f"{self.name} exists, but not as a {self.KIND} table")

@@ -98,3 +98,10 @@ def test_a_text_delivery_counts_once(spark, warehouse, db):
     totals.roll_back(1)
     add_word_counts(totals, frame(spark, "word string, count bigint", [("b", 5)]), "second")
     assert_rows(latest_additions(totals), [("a", 2**40, 0, 2**40), ("b", 1, 5, 6)])
+
+
+def test_requests_with_narrower_ids_erase_all_the_same(spark, warehouse, db, delivery):
+    table = warehouse.bucketed(f"{db}.feed", buckets=64)
+    table.append(delivery(*(feed_row(no) for no in range(50)), feed_row(50, 2)))
+    maintenance.erase(table, frame(spark, "id int, requested_at timestamp", [(1, at())]))
+    assert_rows(table.read(), [feed_row(50, 2)])

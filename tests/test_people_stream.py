@@ -126,10 +126,12 @@ def test_a_rebuilt_table_replays_all_input(staging, people, run):
     assert_rows(people.read(), [(1, "Ada", "working", "f"), (2, "Jo", "retired", "m")])
 
 
-def test_a_table_with_other_columns_is_refused(spark, staging, people, run):
+@pytest.mark.parametrize("keep_years", [False, True])
+def test_a_table_with_other_columns_is_refused_and_left_alone(spark, staging, people, run, keep_years):
     people.append(spark.range(1))
     with pytest.raises(SchemaMismatch):
-        start_people_etl(staging, people, run)
+        start_people_etl(staging, people, run, keep_years=keep_years)
+    assert_rows(people.read(), [(0,)])
 
 
 def test_a_plain_table_takes_a_stream_or_batches_but_not_both(spark, staging, warehouse, db, run):

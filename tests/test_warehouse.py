@@ -95,6 +95,11 @@ def test_a_name_belongs_to_one_kind_of_table(spark, warehouse, db):
             second(f"{db}.t{no}").append(spark.range(1))
 
 
+def test_a_table_is_opened_in_the_format_that_it_has(spark, warehouse, db):
+    warehouse.table(f"{db}.t", "orc").append(spark.range(1))
+    assert warehouse.open(f"{db}.t").table_format == "orc"
+
+
 def test_the_journal_finds_its_last_entry(warehouse):
     journal = Journal(warehouse.root)
     for number in range(20):
@@ -219,3 +224,13 @@ def test_upserts_insert_update_and_remove(spark, warehouse, db, fold_above_bytes
         expected = {key: value for key, value in (expected | changes).items() if value}
         assert_rows(table.read(), expected.items())
         assert len(table.current().pieces) <= 2
+
+
+def test_a_table_that_is_divided_otherwise_is_refused(warehouse, db, versioned):
+    versioned.create("id int, day date")
+    with pytest.raises(TableError):
+        versioned.create("id int, day date", partition_by="day")
+    warehouse.bucketed(f"{db}.bucketed", 4).create("id int, other int", key="id")
+    warehouse.bucketed(f"{db}.bucketed", 8).create("id int, other int", key="id")
+    with pytest.raises(TableError):
+        warehouse.bucketed(f"{db}.bucketed").create("id int, other int", key="other")
