@@ -55,7 +55,7 @@ FROM people_feed WHERE arrived_at <= exported_at + INTERVAL 24 HOURS GROUP BY AL
 def stream_resend_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """The bursts in which a person's record was exported again and again."""
     work = Workspace(spark, folder)
-    spans = work.warehouse.upserted(work.name("export_spans"))
+    spans = work.warehouse.versioned(work.name("export_spans"))
     for feed in work.deliver_feed(*MONTHLY):
         wait_for(streams.start_export_spans(feed.stream(), spans, work.run))
     return streams.bursts_of(spans.read())

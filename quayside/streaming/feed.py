@@ -19,18 +19,24 @@ EXPORT_COLUMNS = ("id", "name", "age", "gender", "producer", "exported_at")
 BURST_GAP = timedelta(minutes=30)
 
 
-def start_dedupe(feed: DataFrame, exports: VersionedTable, run: StreamRun) -> StreamingQuery:
-    """Append each export once, however often and however late it is delivered again.
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, however late its copies come. For the update output mode.
 
-    ``dropDuplicates`` would shuffle every copy of an export to one task. An aggregate merges the
-    copies first; an export is new if the first batch that held it is also the last.
+    ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregate merges the copies
+    first; a row is new if the first batch that held it is also the last.
     """
-    sightings = (
-        feed.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*EXPORT_COLUMNS)
+    return (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
     )
-    new_exports = sightings.where("is_new").drop("is_new")
+
+
+def start_dedupe(feed: DataFrame, exports: VersionedTable, run: StreamRun) -> StreamingQuery:
+    """Append each export once, although retries and restaging deliver it again."""
+    new_exports = first_sightings(feed.select(*EXPORT_COLUMNS))
     exports.create(new_exports.schema)
     return run.commit_batches(new_exports, {exports: exports.append}, "update")
 
@@ -89,26 +95,26 @@ def start_hourly_intake(
 
 
 def start_export_spans(
-    feed: DataFrame, spans: UpsertTable, run: StreamRun, gap: timedelta = BURST_GAP
+    feed: DataFrame, spans: VersionedTable, run: StreamRun, gap: timedelta = BURST_GAP
 ) -> StreamingQuery:
-    """Keep each person's first export, last export and row count in every period of length ``gap``.
+    """Reduce each batch's new rows to a span per person and period of length ``gap``, and append those.
 
     Rows of one period always belong to one burst, so this is all that ``bursts_of`` needs. Unlike a
     session window it needs no watermark, and it divides a person with very many rows by period.
     """
-    dated = feed.where(F.col("id").isNotNull() & F.col("exported_at").isNotNull())
-    per_period = (
-        dated.select("row_id", "id", "exported_at")
-        .dropDuplicates(["row_id"])
-        .groupBy("id", period_no(F.col("exported_at"), gap).alias("period_no"))
-        .agg(
-            F.min("exported_at").alias("first_at"),
-            F.max("exported_at").alias("last_at"),
-            F.count("*").alias("n_rows"),
-        )
+    new_rows = first_sightings(feed.select("row_id", "id", "exported_at").dropna()).select(
+        "id",
+        period_no(F.col("exported_at"), gap).alias("period_no"),
+        F.col("exported_at").alias("first_at"),
+        F.col("exported_at").alias("last_at"),
+        F.lit(1).cast("bigint").alias("n_rows"),
     )
-    spans.create(per_period.schema, keys=["id", "period_no"])
-    return run.commit_batches(per_period, {spans: spans.upsert}, "update")
+
+    def append_spans(batch: DataFrame, notes: Notes) -> None:
+        spans.append(_merge_spans(batch, "period_no"), notes)
+
+    spans.create(new_rows.schema)
+    return run.commit_batches(new_rows, {spans: append_spans}, "update")
 
 
 def bursts_of(spans: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
@@ -118,11 +124,15 @@ def bursts_of(spans: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
     """
     in_order = Window.partitionBy("id").orderBy("period_no")
     after_pause = micros_between(F.lag("last_at").over(in_order), F.col("first_at")) > micros(gap)
-    return (
-        spans.withColumn("after_pause", after_pause)
+    numbered = (
+        _merge_spans(spans, "period_no")
+        .withColumn("after_pause", after_pause)
         .withColumn("burst_no", F.count_if("after_pause").over(in_order))
-        .groupBy("id", "burst_no")
-        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("n_rows").alias("n_rows"))
-        .where(F.col("n_rows") >= 2)
-        .drop("burst_no")
+    )
+    return _merge_spans(numbered, "burst_no").where(F.col("n_rows") >= 2).drop("burst_no")
+
+
+def _merge_spans(spans: DataFrame, within: str) -> DataFrame:
+    return spans.groupBy("id", within).agg(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("n_rows").alias("n_rows")
     )

@@ -64,7 +64,7 @@ def test_every_row_is_counted_or_set_aside(warehouse, db, play):
 
 
 def test_a_late_row_joins_two_bursts(warehouse, db, play):
-    spans = warehouse.upserted(f"{db}.spans")
+    spans = warehouse.versioned(f"{db}.spans")
     rows = [feed_row(minute, exported=at(minutes=minute)) for minute in (0, 10, 70, 80, 111)]
     play(start_export_spans, [spans], rows)
     assert bursts_of(spans.read()).count() == 2
