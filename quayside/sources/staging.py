@@ -89,8 +89,8 @@ class StagingFolder:
         """Like ``stream``, but unparsed: ``file_path`` and ``line_text`` of each CSV data line."""
         if self.file_format != "csv":
             raise QuaysideError(f"{self.file_format} files have no lines to read")
-        # No line holds a carriage return, so the CSV reader skips headers but finds nothing to split.
-        reader = self._stream_reader().options(header=True, sep="\r\r", quote="\r", escape="\r")
+        # No line holds a line break, so the CSV reader skips headers but finds nothing to split or unquote.
+        reader = self._stream_reader().options(header=True, sep="\r", quote="\n", escape="\n")
         lines = reader.schema("line_text string").load(literal_path(self.path))
         return lines.select(F.col("_metadata.file_path"), "line_text")
 

@@ -12,6 +12,7 @@ from quayside.jobs.stage import read_typed, stage_object, stage_objects
 from quayside.sources.large_csv import read_split_records
 from quayside.sources.objects import ObjectStore, column_names, read_object
 from quayside.sources.staging import FORMAT_OPTIONS, StagingFolder
+from quayside.streaming.run import wait_for
 from tests.compare import assert_rows
 from tests.helpers import at, configured, data_files, frame, lines_of, write_file
 
@@ -150,3 +151,12 @@ def test_fields_bind_by_position_unless_headers_are_checked(tmp_path, staging):
     assert_rows(staging.read(), [(40, "Ada", 7, "F")])
     with pytest.raises(Exception, match="header does not conform"):
         replace(staging, check_header=True).read().collect()
+
+
+def test_raw_lines_are_streamed_unchanged(tmp_path, staging, warehouse, db, run):
+    pick = random.Random(1)
+    lines = [awkward_text(pick, 'aé",\\ #\0') + "x" + awkward_text(pick, '",\\ \t') for _ in range(2000)]
+    write_file(tmp_path / "staging/a.csv", "\r\n".join(["id,name,age,gender", *lines, "", " "]))
+    table = warehouse.table(f"{db}.lines")
+    wait_for(run.append(staging.stream_lines(), table))
+    assert_rows(table.read().select("line_text"), [(line,) for line in lines])
