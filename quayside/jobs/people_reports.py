@@ -13,7 +13,7 @@ from quayside.functions.times import utc_day
 from quayside.operators.graphs import connected_components
 from quayside.operators.grouping import latest_exports, top_per_key
 from quayside.operators.rows import banded_people
-from quayside.operators.skew import with_key_totals
+from quayside.operators.skew import salted_join, with_key_totals
 from quayside.operators.timeline import Timeline, previous, running_max, running_sum
 from quayside.storage import materialize
 
@@ -164,7 +164,8 @@ def records_as_of(feed: DataFrame, requests: DataFrame) -> DataFrame:
     record are carried forward. So the work is rows plus requests, where a join would multiply them.
     """
     record = F.struct("exported_at", "row_id", "name", "age", "gender").alias("record")
-    arrivals = feed.join(requests, "id", "left_semi").select("id", F.col("arrived_at").alias("at"), record)
+    all_arrivals = feed.select("id", F.col("arrived_at").alias("at"), record)
+    arrivals = salted_join(all_arrivals, requests.select("id").distinct(), ["id"], "left_semi")
     asked = requests.select("request_id", "id", F.col("requested_at").alias("at"))
     events = arrivals.unionByName(asked.select("id", "at").dropna(), allowMissingColumns=True)
     moments = materialize(

@@ -33,9 +33,14 @@ def merge_task(spark: SparkSession) -> Column:
     return F.pmod(F.spark_partition_id(), F.lit(math.isqrt(task_count(spark)))).alias("merge_task")
 
 
+def _share_count(rows: DataFrame) -> int:
+    """Several shares per task, so that the load stays even when hashing gives one task a few more."""
+    return min(_SHARES_PER_TASK * task_count(rows.sparkSession), _MAX_SHARES)
+
+
 def share_boundaries(rows: DataFrame, *values: Column) -> list[list[float]]:
     """For each non-null number, the quantiles that cut the rows into shares smaller than a task's."""
-    shares = min(_SHARES_PER_TASK * task_count(rows.sparkSession), _MAX_SHARES)
+    shares = _share_count(rows)
     fractions = F.expr(f"array({', '.join(f'{no / shares}D' for no in range(shares + 1))})")
     names = [f"value_{no}" for no in range(len(values))]
     quantiles = [F.percentile_approx(name, fractions, 4 * shares).alias(name) for name in names]
@@ -70,13 +75,13 @@ class HotKeys:
         return F.hash(*self.keys).isin(*self.hashes)
 
     def scatter(self, rows: DataFrame, salt: Column) -> DataFrame:
-        """Deal the rows of hot keys over as many lanes as there are tasks. Others take lane 0."""
-        lane = F.pmod(salt, F.lit(task_count(rows.sparkSession)))
+        """Deal the rows of hot keys over as many lanes as there are shares. Others take lane 0."""
+        lane = F.pmod(salt, F.lit(_share_count(rows)))
         return rows.withColumn(LANE, F.when(self.match(), lane).otherwise(0))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Copy the rows of hot keys into every lane, to meet the rows that ``scatter`` dealt."""
-        last_lane = F.when(self.match(), task_count(lookup.sparkSession) - 1).otherwise(0)
+        last_lane = F.when(self.match(), _share_count(lookup) - 1).otherwise(0)
         return lookup.withColumn(LANE, F.explode(F.sequence(F.lit(0), last_lane)))
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
