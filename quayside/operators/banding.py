@@ -10,6 +10,8 @@ from quayside.storage import materialize
 
 INLINE_RULES = 256
 
+_LAST_BLOCK = 32
+
 
 def band_by_rules(rows: DataFrame, rules: DataFrame, inline_rules: int = INLINE_RULES) -> DataFrame:
     """Each row once per ``scheme``, with the ``rule_no`` and ``band`` that its ``age`` has there.
@@ -61,9 +63,6 @@ def _matches_per_age(rows: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-_LAST_BLOCK = 32
-
-
 def _block(age: Column, if_null: int) -> Column:
     """The signed number of an age's binary digits: narrow blocks where ages are common."""
     digits = F.length(F.bin(F.abs(age.cast("bigint"))))

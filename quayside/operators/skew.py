@@ -15,6 +15,7 @@ from quayside.session import task_count
 BROADCAST_ROWS = 500_000
 LANE = "_lane"
 
+# Several, so that the load stays even when hashing gives one task a few more than another.
 _SHARES_PER_TASK = 4
 _MAX_SHARES = 4096
 
@@ -33,14 +34,9 @@ def merge_task(spark: SparkSession) -> Column:
     return F.pmod(F.spark_partition_id(), F.lit(math.isqrt(task_count(spark)))).alias("merge_task")
 
 
-def _share_count(rows: DataFrame) -> int:
-    """Several shares per task, so that the load stays even when hashing gives one task a few more."""
-    return min(_SHARES_PER_TASK * task_count(rows.sparkSession), _MAX_SHARES)
-
-
 def share_boundaries(rows: DataFrame, *values: Column) -> list[list[float]]:
     """For each non-null number, the quantiles that cut the rows into shares smaller than a task's."""
-    shares = _share_count(rows)
+    shares = min(_SHARES_PER_TASK * task_count(rows.sparkSession), _MAX_SHARES)
     fractions = F.expr(f"array({', '.join(f'{no / shares}D' for no in range(shares + 1))})")
     names = [f"value_{no}" for no in range(len(values))]
     quantiles = [F.percentile_approx(name, fractions, 4 * shares).alias(name) for name in names]
@@ -60,6 +56,7 @@ class HotKeys:
 
     keys: tuple[str, ...]
     hashes: tuple[int, ...]
+    lanes: int
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -69,19 +66,20 @@ class HotKeys:
     @classmethod
     def from_boundaries(cls, keys: Sequence[str], boundaries: Sequence[float]) -> HotKeys:
         """A key whose hash lies on two boundaries fills the whole share between them."""
-        return cls(tuple(keys), tuple(int(value) for value, n in Counter(boundaries).items() if n > 1))
+        hashes = tuple(int(value) for value, times in Counter(boundaries).items() if times > 1)
+        return cls(tuple(keys), hashes, lanes=max(len(boundaries) - 1, 1))
 
     def match(self) -> Column:
         return F.hash(*self.keys).isin(*self.hashes)
 
     def scatter(self, rows: DataFrame, salt: Column) -> DataFrame:
-        """Deal the rows of hot keys over as many lanes as there are shares. Others take lane 0."""
-        lane = F.pmod(salt, F.lit(_share_count(rows)))
+        """Deal the rows of hot keys over the lanes. Others take lane 0."""
+        lane = F.pmod(salt, F.lit(self.lanes))
         return rows.withColumn(LANE, F.when(self.match(), lane).otherwise(0))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Copy the rows of hot keys into every lane, to meet the rows that ``scatter`` dealt."""
-        last_lane = F.when(self.match(), _share_count(lookup) - 1).otherwise(0)
+        last_lane = F.when(self.match(), self.lanes - 1).otherwise(0)
         return lookup.withColumn(LANE, F.explode(F.sequence(F.lit(0), last_lane)))
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
