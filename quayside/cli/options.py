@@ -95,6 +95,7 @@ def build_parser() -> ArgumentParser:
     _add_etl_options(command(commands.people_etl, "--warehouse"))
     _add_stream_options(command(commands.stream, "--input", "--table", "--warehouse"))
     _add_sql_options(command(commands.sql, "text", "--warehouse"))
+    _add_result_options(table_command(commands.bursts))
     command(commands.word_count, "input", "output")
     command(commands.merge_counts, "--output", "--rejects").add_argument("runs", nargs="+")
 

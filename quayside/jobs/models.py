@@ -10,7 +10,12 @@ from quayside.operators.staged_lines import body_lines, header_names, visible_fi
 from quayside.sources.staging import PEOPLE_COLUMNS
 from quayside.storage import materialize
 
+# How much evidence a feature needs before it outweighs the priors: in persons, and in whole columns.
 _NAME_SMOOTHING = 2.0
+_COLUMN_SMOOTHING = 0.1
+
+# From this many characters on, values count as equally long.
+_LONG_VALUE = 12
 
 
 def train_age_model(persons: DataFrame, rules: AgeRules = STANDARD_AGES) -> NaiveBayes:
@@ -40,21 +45,23 @@ def describe_columns(files: DataFrame, lines: DataFrame) -> DataFrame:
     """
     column, value, count = ["file_id", "column_no"], F.col("value"), F.col("count")
     first_fields = F.slice(STAGED_CSV.raw_fields(F.col("line_text")), 1, len(PEOPLE_COLUMNS))
-    values = (
+    shape = F.when(~value.rlike(r"\p{L}"), "digits").when(F.trim(value).contains(" "), "words").otherwise("word")
+    length = F.least(F.length(F.substring_index(F.trim(value), ".", 1)), F.lit(_LONG_VALUE))
+    forms = (
         body_lines(lines)
         .select("file_id", F.posexplode(first_fields))
-        .groupBy("file_id", (F.col("pos") + 1).alias("column_no"), STAGED_CSV.unquote(F.col("col")).alias("value"))
-        .count()
+        .select("file_id", (F.col("pos") + 1).alias("column_no"), STAGED_CSV.unquote(F.col("col")).alias("value"))
         .where(value != "")
+        .groupBy(*column, shape.alias("shape"), length.alias("length"))
+        .agg(F.count("*").alias("count"), F.approx_count_distinct(value, rsd=0.2).alias("n_distinct"))
     )
-    shape = F.when(~value.rlike(r"\p{L}"), "digits").when(F.trim(value).contains(" "), "words").otherwise("word")
-    length = F.least(F.length(F.substring_index(F.trim(value), ".", 1)), F.lit(12))
-    features = [_feature("length", shape, length), _feature("recurs", shape, F.least(count, F.lit(3)))]
+    recurs = count >= 2 * F.col("n_distinct")
+    features = [_feature("length", F.col("shape"), F.col("length")), _feature("recurs", F.col("shape"), recurs)]
     # The features are few and fixed, which bounds the rows of each column in the window.
     share = count / F.sum(count).over(Window.partitionBy(*column))
     named = F.try_element_at("names", "column_no")
     return materialize(
-        values.withColumn("feature", F.explode(F.array(*features)))
+        forms.withColumn("feature", F.explode(F.array(*features)))
         .groupBy(*column, "feature")
         .agg(F.sum(count).alias("count"))
         .withColumn("weight", len(features) * share)
@@ -66,7 +73,7 @@ def describe_columns(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 def train_role_model(columns: DataFrame) -> NaiveBayes:
     """Learn what ids, names, ages and genders look like from described columns that a header names."""
-    return NaiveBayes.train(columns.withColumnRenamed("header_role", "label"), PEOPLE_COLUMNS, smoothing=0.1)
+    return NaiveBayes.train(columns.withColumnRenamed("header_role", "label"), PEOPLE_COLUMNS, _COLUMN_SMOOTHING)
 
 
 def predict_column_roles(model: NaiveBayes, columns: DataFrame) -> DataFrame:

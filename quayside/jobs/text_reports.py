@@ -40,12 +40,17 @@ def top_words(files: DataFrame, lines: DataFrame, places: int = 20) -> DataFrame
 
 def inverted_index(lines: DataFrame) -> DataFrame:
     """For each word and file: how often it occurs there, where first, and how many files have it."""
+    # One number per position lets Spark aggregate in a hash table, where a struct would make it sort.
+    position = F.col("line_no").cast("decimal(19)") * 2**31 + F.col("word_no")
     postings = (
         tokenize(lines)
+        .withColumn("position", position)
         .groupBy("word", "text_id")
-        .agg(F.count("*").alias("count"), F.min(F.struct("line_no", "word_no")).alias("first"))
-        .select("word", "text_id", "count", "first.*")
-        .withColumnsRenamed({"line_no": "first_line_no", "word_no": "first_word_no"})
+        .agg(
+            F.count("*").alias("count"),
+            F.min("line_no").alias("first_line_no"),
+            F.min_by("word_no", "position").alias("first_word_no"),
+        )
     )
     return with_key_totals(materialize(postings), ["word"], n_files=F.count("*"))
 
