@@ -43,7 +43,7 @@ def create_namespace(root: SharedPath, namespace: str) -> None:
     spark, folder = root.spark, root / f"{namespace}.db"
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {SESSION_CATALOG}.{namespace} LOCATION {sql_string(folder)}")
     details = dict(spark.sql(f"DESCRIBE NAMESPACE {SESSION_CATALOG}.{namespace}").collect())
-    if unquote(details["Location"]) != folder.uri:
+    if SharedPath(spark, unquote(details["Location"])).qualified().uri != folder.uri:
         raise TableError(f"the namespace {namespace} lies at {details['Location']}, not under {root}")
 
 

@@ -31,6 +31,7 @@ def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
 
 
 def feed_row(row_id, person=1, name="Ada", age=30, gender="F", producer="desk", exported=NEW_YEAR, arrived=NEW_YEAR):
+    """A row of the people feed about a made-up person."""
     return (row_id, person, name, age, gender, producer, exported, arrived)
 
 

@@ -27,6 +27,7 @@ def test_lines_are_numbered_across_the_splits_of_their_file(spark, tmp_path):
 
 def test_records_keep_their_raw_text(spark, tmp_path):
     write_file(tmp_path / "bucket/sound.csv", 'a,b\r\n1,"x\r\n""y"""\r\n\r\n2,z')
+    # The cut-off file is made up for the test.
     write_file(tmp_path / "bucket/unclosed.csv", 'a,b\n1,"x\n')
     store = ObjectStore(str(tmp_path))
     records = capture_objects(spark, store, [("bucket", "sound.csv")])["csv_records"]

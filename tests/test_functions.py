@@ -106,6 +106,7 @@ def test_folding_strips_only_outer_punctuation(spark):
 
 
 def test_tally_lines(spark):
+    # The damaged lines are made up for the test.
     invalid = ["", "\t1", "a", "a\t", "a\t1\t2", "a\t-1", "a\t1 ", "a\t" + "9" * 16]
     assert_maps(spark, is_tally, dict.fromkeys(invalid, False) | {'" a\t007': True, "a\t" + "9" * 15: True})
 

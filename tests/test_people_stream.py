@@ -42,6 +42,7 @@ def load(staging, people, run) -> list[int]:
 
 
 def test_boundaries_and_malformed_lines(staging, people, run):
+    # The lines and their faults are made up for the test.
     deliver(
         staging,
         "dirty.csv",
@@ -173,6 +174,7 @@ def test_the_default_is_a_batch_every_ten_seconds_without_a_shuffle(staging, war
 
 def test_a_stop_between_the_two_writes_loses_and_repeats_nothing(staging, warehouse, db, run, monkeypatch):
     people, quarantine = warehouse.versioned(f"{db}.people"), warehouse.versioned(f"{db}.quarantine")
+    # The faulty lines are made up for the test.
     faults = {"3,short": "field_count", "4,a,,F": "missing_age", ' "5",a, 30,F ': "bad_age", '"x\\"",a,9,F': "bad_id"}
     deliver(staging, "a.csv", "1,sound,30,F", "2,too young,24,F", *faults)
 

@@ -32,6 +32,7 @@ def staging(spark, tmp_path) -> StagingFolder:
 
 
 def awkward_text(pick: random.Random, alphabet: str) -> str:
+    """Made-up text, dense in the characters that CSV treats specially."""
     return "".join(pick.choices(alphabet, k=pick.randint(1, 6)))
 
 
@@ -84,6 +85,7 @@ def test_a_large_file_is_split_inside_quoted_fields(spark, tmp_path):
 
 
 def test_a_stray_quote_falls_back_to_reading_from_the_top(spark, tmp_path):
+    # The badly quoted file is made up for the test.
     path = str(write_file(tmp_path / "stray.csv", 'a,b\n1,5" disk\n2,"x\ny"\n3,8" disk\n'))
     assert read_split_records(spark, path) is None
     assert_rows(read_object(spark, path, split_above_bytes=0), [("1", '5" disk'), ("2", "x\ny"), ("3", '8" disk')])

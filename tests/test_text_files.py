@@ -16,6 +16,7 @@ MANY_FILES = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
 
 def random_words(count: int) -> list[str]:
+    """Made-up words with quotes, odd spaces and characters that sort differently as bytes."""
     pick = random.Random(1)
     return ["".join(pick.choices('aZé"#\\0ｚ😀\u00a0\v', k=pick.randint(1, 3))) for _ in range(count)]
 
@@ -42,6 +43,7 @@ def test_an_existing_output_folder_is_refused_even_if_empty(spark, tmp_path):
 
 
 def test_merging_sets_invalid_lines_aside_unchanged(spark, tmp_path):
+    # The tally files and their damaged lines are made up for the test.
     write_file(tmp_path / "runs/one/part-0", '"b\t1\nno tab \n')
     write_file(tmp_path / "runs/one/part 1 (é)", '"b\t4294967296\na\t1\n')
     write_file(tmp_path / "runs/two/part-0", "a\t2\n\na\t1\t1\n")
