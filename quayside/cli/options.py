@@ -108,6 +108,7 @@ def build_parser() -> ArgumentParser:
     table_command(commands.erase, "input")
     table_command(commands.dedupe).add_argument("--count-copies", action="store_true", help="add n_copies")
     table_command(commands.compact).add_argument("--target-mb", type=int, default=128)
+    table_command(commands.make_versioned, "new_table")
     table_command(commands.versions).add_argument("--last", type=int, default=20)
     table_command(commands.roll_back).add_argument("version", type=int)
     table_command(commands.drop)

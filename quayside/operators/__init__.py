@@ -1 +1 @@
-"""DataFrame operators that know nothing about files, tables or streams."""
+"""DataFrame operators, which do not care where their rows come from or go."""

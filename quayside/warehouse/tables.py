@@ -58,14 +58,14 @@ class Table:
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(str(self.name))
 
-    def create(self, schema: StructType, partition_by: Sequence[str] = ()) -> None:
+    def create(self, schema: StructType, partition_by: Sequence[str] = (), identity: str | None = None) -> None:
         """Create namespace and table if absent. An existing table keeps its rows but must match."""
         if self.exists():
             require_columns(self.name, self.spark.table(str(self.name)).schema, schema)
             return
         self._create(
             {
-                "id": uuid.uuid4().hex,
+                "id": uuid.uuid4().hex if identity is None else identity,
                 "format": self.table_format,
                 "columns": column_list(schema),
                 "partition_by": list(partition_by),
@@ -153,8 +153,11 @@ class FileTable(Table):
         """The format that the table has, or will have once it is created."""
         return self._details()["provider"] if self.exists() else self.table_format
 
+    def is_streamed(self) -> bool:
+        return self.exists() and (self._location() / _STREAM_LOG).exists()
+
     def append(self, rows: DataFrame) -> None:
-        if self.exists() and (self._location() / _STREAM_LOG).exists():
+        if self.is_streamed():
             raise TableError(f"{self.name} is written by a stream, whose readers would not see a batch load")
         super().append(rows)
 

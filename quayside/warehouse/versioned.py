@@ -85,6 +85,18 @@ class VersionedTable:
             raise ValueError(f"the partition column {partition_by} is neither a date nor an integer")
         self._create(as_schema(schema), [], {"partition_by": partition_by})
 
+    def take_over(self, plain: FileTable) -> None:
+        """Create the table as a copy of a plain one, which is left as it is.
+
+        The plain table's stream, which must be stopped, can then resume here from its checkpoint.
+        """
+        if self.exists():
+            raise TableError(f"{self.name} exists already")
+        position = {STREAM_BATCH: plain.last_stream_batch() if plain.is_streamed() else -1}
+        rows = plain.read()
+        self._create(rows.schema, [], {"partition_by": None}, plain.identity())
+        self.append(rows, position)
+
     def refresh(self) -> None:
         """Publish the newest version, if another session committed it or its writer died halfway."""
         while (number := self._journal.last_number()) >= 0:
@@ -203,7 +215,9 @@ class VersionedTable:
     def last_stream_batch(self) -> int:
         return self.current().notes.get(STREAM_BATCH, -1)
 
-    def _create(self, schema: StructType, hidden: list[StructField], layout: Notes) -> None:
+    def _create(
+        self, schema: StructType, hidden: list[StructField], layout: Notes, identity: str | None = None
+    ) -> None:
         """Create a table that stores the ``hidden`` columns next to those that readers see."""
         if self.exists():
             existing = self.current()
@@ -217,7 +231,7 @@ class VersionedTable:
         partition_by = [LOAD_NO, first.partition_by] if first.partition_by else [LOAD_NO]
         stored = StructType([*schema, *hidden, StructField(LOAD_NO, LongType())])
         names = [name for name in stored.names if name not in partition_by] + partition_by
-        self._loads.create(StructType([stored[name] for name in names]), partition_by)
+        self._loads.create(StructType([stored[name] for name in names]), partition_by, identity)
         self._save(first)
 
     def _prepare(self, version: Version, rows: DataFrame) -> DataFrame:
