@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from quayside.errors import CheckpointMismatch, SchemaMismatch, TableError
 from quayside.functions.people import AgeRules
 from quayside.sources.staging import StagingFolder
+from quayside.streaming import progress
 from quayside.streaming.people import rebuild_people_table, start_band_counts, start_people_etl, start_with_quarantine
 from quayside.streaming.progress import start_watched_etl
 from quayside.streaming.run import StreamRun, wait_for
@@ -220,3 +221,14 @@ def test_the_stream_does_not_reload_a_batch_that_was_rolled_back(staging, wareho
     people.roll_back(1)
     deliver_ids(staging, "3.csv", 3)
     assert load(staging, people, run) == [1, 3]
+
+
+@pytest.mark.parametrize("n_batches", [4, 99], ids=["all finished", "out of files"])
+def test_a_watched_stream_is_not_stopped_between_batches(staging, warehouse, db, run, monkeypatch, n_batches):
+    monkeypatch.setattr(progress, "_POLL_SECONDS", 0.001)
+    people = warehouse.table(f"{db}.people")
+    for person in range(4):
+        deliver_ids(staging, f"{person}.csv", person)
+    on_timer = replace(run, drain=False, interval_seconds=1)
+    start_watched_etl(replace(staging, max_files_per_batch=1), people, on_timer).stop_after(n_batches)
+    assert people.read().count() == 4
