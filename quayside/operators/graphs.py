@@ -7,6 +7,8 @@ from quayside.operators.skew import LANE, HotKeys, with_key_totals
 from quayside.session import task_count
 from quayside.storage import materialize, materialize_and_measure
 
+_ITERATIONS_PER_ORDER = 3
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` with the ``lowest`` node and the ``size`` of its component.
@@ -14,13 +16,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``edges`` links nodes ``a`` and ``b``. This is randomised contraction (Bögeholz, Brand and
     Todor, 2020): every node merges into its first neighbour in a random order, and the graph
     shrinks by a constant factor each time, so a chain of n nodes takes about log n iterations.
+    Each order is kept for a few iterations, in which a star of any size collapses, and the first
+    is that of the nodes themselves, which settles stars around their lowest node at once.
     """
     merges = []
     while True:
         edges, n_edges = materialize_and_measure(_distinct_links(edges), F.count("*"))
         if n_edges == 0:
             break
-        merges.append(materialize(_choose_leaders(edges, seed=len(merges))))
+        merges.append(materialize(_choose_leaders(edges, seed=len(merges) // _ITERATIONS_PER_ORDER)))
         edges = _follow(_follow(edges, "a", merges[-1]), "b", merges[-1])
 
     labelled = nodes.select("node", F.col("node").alias("leader"))
@@ -41,7 +45,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the one that comes first among itself and its neighbours."""
 
     def rank(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+        return F.xxhash64(F.lit(seed), node) if seed else F.col(node)
 
     first_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("leader"))

@@ -1,6 +1,6 @@
 """Paths on the cluster's shared file system, and scratch space on it.
 
-Only listings and small JSON notes go through this module. Rows are read and written by Spark.
+Only listings and small files go through this module. Rows are read and written by Spark.
 """
 
 from __future__ import annotations
@@ -76,11 +76,14 @@ class SharedPath:
             stream.close()
 
     def create_json(self, content: Any) -> None:
+        self.create(json.dumps(content).encode())
+
+    def create(self, content: bytes) -> None:
         """Write a new file that appears whole or not at all. An existing one is never replaced."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._fs.rename(draft, self._path):
