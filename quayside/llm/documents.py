@@ -11,6 +11,11 @@ def enclose(docs: DataFrame) -> DataFrame:
     return docs.toDF(*(_enclosed_name(no, name) for no, name in enumerate(docs.columns)))
 
 
+def enclosed_column(docs: DataFrame, name: str) -> str:
+    """What one of the documents' columns is called in ``enclose(docs)``."""
+    return _enclosed_name(docs.columns.index(name), name)
+
+
 def release(enclosed: DataFrame, docs: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     """Undo ``enclose(docs)`` and add results, each in the place of a column of its name if there is one."""
     pending = dict(results)
