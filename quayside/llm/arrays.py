@@ -44,6 +44,15 @@ def lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds_of(sizes), pa.int32()), values)
 
 
+def rows_as_lists(matrix: np.ndarray) -> pa.Array:
+    return lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+
+
+def matrix_of(rows: pa.Array, width: int) -> np.ndarray:
+    """Arrow lists of one length as the rows of a matrix."""
+    return rows.flatten().to_numpy().reshape(len(rows), width)
+
+
 def is_blank(data: np.ndarray) -> np.ndarray:
     """Which bytes are a space, or lie from tab to carriage return."""
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
