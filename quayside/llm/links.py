@@ -70,6 +70,10 @@ class Forest:
             while not np.array_equal(higher := self._roots[self._roots], self._roots):
                 self._roots = higher
 
+    def lowest(self) -> np.ndarray:
+        """For each position, the lowest id that it is connected to."""
+        return self._ids[self._roots[self._slots]]
+
     def edges(self) -> tuple[np.ndarray, np.ndarray]:
         """The ids that are connected to a lower one, and the lowest for each."""
         lowest = self._ids[self._roots]
