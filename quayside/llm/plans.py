@@ -8,9 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.bpe import BytePairCodec
+from quayside.llm.embedding_dedup import near_duplicate_vectors
 from quayside.llm.language import LanguageModel
 from quayside.llm.lines import drop_repeated_lines
+from quayside.llm.main_text import extract_main_text
+from quayside.llm.neighbours import nearest_neighbours
 from quayside.llm.packing import pack_documents, with_checksums
+from quayside.llm.quality import score_documents
 from quayside.llm.simhash import near_duplicate_groups
 from quayside.llm.substrings import remove_repeated_passages
 from quayside.llm.tokens import ID_TYPE
@@ -36,6 +40,12 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def neighbour_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest of all embeddings, by inner product, for the query set of every twentieth id."""
+    embeddings = Archive(spark, folder).table("embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), k=20)
+
+
 def language_id(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language, by prototypes learned from those that are not held out."""
     docs = Archive(spark, folder).table("documents").select("doc_id", "text", "lang", is_held_out().alias("held_out"))
@@ -43,6 +53,11 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
     return model.identify(docs).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(Archive(spark, folder).table("pages")).select("page_id", "url", "text", "n_chars")
+
+
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages of 35 words or more that recur."""
     cleaned = remove_repeated_passages(_texts(spark, folder))
@@ -65,11 +80,33 @@ FROM texts LEFT JOIN judged USING (doc_id) GROUP BY doc_id
 """
 
 
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's group of near duplicates, at a cosine of 0.95 or more."""
+    return near_duplicate_vectors(Archive(spark, folder).table("embeddings"))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The pieces, of up to 2,048 tokens and each a sequence, into which the documents are decomposed."""
     return with_checksums(pack_documents(_texts(spark, folder))).drop("ids")
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chances of being good and of being toxic, and whether to keep it.
+
+    Documents have no URL, so a source stands for the host and its section in a language for the path.
+    """
+    corpus = Archive(spark, folder)
+    labels = corpus.table("labels").where(~is_held_out())
+    scored = score_documents(corpus.table("documents"), labels, F.col("source"), F.col("lang"), ("quality", "toxic"))
+    return scored.select(
+        "doc_id",
+        F.expr("quality_score >= 0.5 AND toxic_score <= 0.5").alias("keep"),
+        *(f"{target}_{level}" for target in ("quality", "toxic") for level in ("score", "text", "host", "path")),
+        *("host", "path"),
+        is_held_out().alias("held_out"),
+    )
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded with the multilingual vocabulary, and decoded again."""
     codec = BytePairCodec(spark)
