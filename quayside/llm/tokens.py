@@ -43,9 +43,11 @@ def chunk_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Where texts can be cut into chunks that ``SPLIT_PATTERN`` splits just as it does the whole."""
     kinds = _SAFE_CUTS[data[:-1].astype(np.uint16) << 8 | data[1:]]
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[: len(kinds)] = kinds == 1
-    is_cut[1 : len(kinds) + 1] |= kinds == 2
     is_cut[text_bounds] = True
+    # Two bytes of different texts say nothing about either.
+    kinds[is_cut[1:-1]] = 0
+    is_cut[: len(kinds)] |= kinds == 1
+    is_cut[1:-1] |= kinds == 2
     return np.flatnonzero(is_cut)
 
 
