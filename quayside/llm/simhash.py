@@ -89,6 +89,9 @@ class ByteIndex:
         short_lists, found = [], []
         for tally in range(1, self.min_shared + 1):
             entries = self._intersect(entries, tally)
+            if tally == 1 < self.min_shared:
+                # The lists of single bytes are long in any real corpus, so they are not worth counting.
+                continue
             sizes = entries.groupBy("cell").count().where(F.col("count") > self.short_list)
             long_lists, n_long = materialize_and_measure(sizes.select("cell"), F.count("*"))
             if not n_long:
@@ -96,9 +99,9 @@ class ByteIndex:
                 break
             long_lists = broadcast_if_small(long_lists, long_lists)
             short_lists.append(entries.join(long_lists, "cell", "left_anti"))
-            entries = entries.join(long_lists, "cell", "left_semi")
+            entries = materialize(entries.join(long_lists, "cell", "left_semi"))
         else:
-            crowds = materialize(entries.drop("position"))
+            crowds = entries.drop("position")
             found.append(map_tiles(crowds, crowds, self._link_tile, _EDGES, self.block_rows))
         postings = reduce(DataFrame.unionByName, short_lists).drop("position")
         found.append(map_small_groups(postings, "cell", self._link_lists, _EDGES, at_once=2**16))
