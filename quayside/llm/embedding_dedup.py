@@ -9,7 +9,7 @@ with its own error, which widens the cut-off for it, so the table lookups never
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,6 @@ BLOCK_ROWS = 2048
 _SUBSPACE_WIDTH = 8
 _CODEWORDS = 256
 _SAMPLE_ROWS_PER_LIST = 32
-_TRIAL_PAIRS = 32_768
 _STRIP_ROWS = 2048
 # Covers the rounding of distances in single precision.
 _SLACK = 2e-3
@@ -66,41 +65,30 @@ def _subspaces(points: np.ndarray) -> list[np.ndarray]:
 
 @dataclass(frozen=True)
 class Quantiser:
-    """Coarse centroids, a codebook for each subspace, and how far from a list's border a vector still visits it."""
+    """Coarse centroids and a codebook for each subspace, for finding the links at one threshold."""
 
-    threshold: float
     centroids: np.ndarray
     codebooks: list[np.ndarray]
-    reach: float = 0.0
+    threshold: float
+    reach_share: float
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, n_lists: int, threshold: float, reach_share: float) -> Quantiser:
+        random, points = np.random.default_rng(0), unit_rows(sample)
+        centroids = _k_means(points, n_lists, random)
+        residuals = points - centroids[_nearest_centre(points, centroids)]
+        codebooks = [_k_means(part, _CODEWORDS, random) for part in _subspaces(residuals)]
+        return cls(centroids, codebooks, threshold, reach_share)
 
     @property
     def radius(self) -> float:
         """The distance between unit vectors whose cosine is the threshold."""
         return math.sqrt(2 - 2 * self.threshold)
 
-    @classmethod
-    def fit(cls, sample: np.ndarray, n_lists: int, threshold: float, certain: bool) -> Quantiser:
-        """Learn from a sample, and choose the reach.
-
-        Of two linked vectors in different lists, one is within half the radius of their border, so that
-        reach is ``certain``. In many dimensions far less suffices: otherwise it is the least that brings
-        together every one of many trial pairs, made to lie exactly at the threshold.
-        """
-        random, points = np.random.default_rng(0), unit_rows(sample)
-        centroids = _k_means(points, n_lists, random)
-        residuals = points - centroids[_nearest_centre(points, centroids)]
-        fitted = cls(threshold, centroids, [_k_means(part, _CODEWORDS, random) for part in _subspaces(residuals)])
-        trials = (fitted._reach_for_trial_pairs(points, random) for _ in range(_TRIAL_PAIRS // _STRIP_ROWS))
-        return replace(fitted, reach=(fitted.radius / 2 if certain else max(trials)) + _SLACK)
-
-    def _reach_for_trial_pairs(self, points: np.ndarray, random: np.random.Generator) -> float:
-        origins, heads, tails = points[random.integers(len(points), size=(3, _STRIP_ROWS))]
-        moves = heads - tails + random.normal(scale=1e-3, size=origins.shape)
-        moves -= origins * (moves * origins).sum(axis=1, keepdims=True)
-        moves *= math.sqrt(1 - self.threshold**2) / np.linalg.norm(moves, axis=1, keepdims=True).clip(1e-12)
-        (homes, gaps), (other_homes, other_gaps) = map(self._borders, (origins, self.threshold * origins + moves))
-        pairs = np.arange(_STRIP_ROWS)
-        return float(np.minimum(gaps[pairs, other_homes], other_gaps[pairs, homes]).max())
+    @property
+    def reach(self) -> float:
+        """Of two linked vectors in different lists, at least one is within half the radius of their border."""
+        return self.reach_share * self.radius / 2 + _SLACK
 
     def _borders(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each point's own list, and its distance to the plane halfway to every other list's centroid."""
@@ -152,30 +140,33 @@ class Quantiser:
         return ids[n_links > 0], n_links[n_links > 0], forest.lowest()[n_links > 0]
 
 
-def _tally_links(distinct: Vectors, threshold: float, certain: bool, sample_rows: int, block_rows: int) -> DataFrame:
+def _tally_links(
+    distinct: Vectors, threshold: float, reach_share: float, sample_rows: int, block_rows: int
+) -> DataFrame:
     if not distinct.size:
         return distinct.rows.sparkSession.createDataFrame([], _TALLIES)
     sample = values_of(collect_sample(distinct.rows, sample_rows))
     n_lists = max(min(math.isqrt(distinct.size) // 2, len(sample) // _SAMPLE_ROWS_PER_LIST), 1)
-    quantiser = Quantiser.fit(sample, n_lists, threshold, certain)
+    quantiser = Quantiser.fit(sample, n_lists, threshold, reach_share)
     layout = f"{distinct.layout}, n_copies long, home int, probes array<int>, codes array<byte>, error double"
     coded = materialize(map_batches(distinct.rows, quantiser.encode, layout))
     visitors = coded.select("id", "vector", "n_copies", "home", F.explode("probes").alias("cell"))
-    return materialize(map_tiles(coded.withColumnRenamed("home", "cell"), visitors, quantiser.link, _TALLIES, block_rows))
+    members = coded.withColumnRenamed("home", "cell")
+    return materialize(map_tiles(members, visitors, quantiser.link, _TALLIES, block_rows))
 
 
 def near_duplicate_vectors(
     embeddings: DataFrame,
     threshold: float = THRESHOLD,
-    certain: bool = False,
+    reach_share: float = 1.0,
     sample_rows: int = SAMPLE_ROWS,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Link the vectors whose cosine, in double precision, is at least ``threshold``.
 
     The result has a row for each ``vec_id`` with ``n_links``, the ``component_id`` that is the lowest id it
-    is connected to, and ``kept`` if that is its own. No link is false. With ``certain`` none is missed
-    either, at the price of more probes; without, about one in 30,000 of those right at the threshold is.
+    is connected to, and ``kept`` if that is its own. No link is false and none is missed. A
+    ``reach_share`` below 1 saves probes, and gives up a few of the links that are close to the threshold.
     The quantiser is fitted on at most ``sample_rows`` vectors, and all are indexed, exact copies once.
 
     Vectors that ``usable_vectors`` leaves out link with nothing. Rows with one id give one row, those
@@ -187,7 +178,7 @@ def near_duplicate_vectors(
     vectors = usable_vectors(embeddings).rows.withColumns(value)
     merged = F.min("id").alias("id"), F.first("vector").alias("vector"), F.count("*").alias("n_copies")
     distinct, size = materialize_and_measure(vectors.groupBy(*value).agg(*merged), F.count("*"))
-    tallies = _tally_links(Vectors(distinct.drop(*value), size), threshold, certain, sample_rows, block_rows)
+    tallies = _tally_links(Vectors(distinct.drop(*value), size), threshold, reach_share, sample_rows, block_rows)
 
     described = with_components(distinct.drop("vector"), tallies.selectExpr("id AS a", "lowest AS b"))
     described = described.join(tallies.groupBy("id").agg(F.sum("n_links").alias("n_links")), "id", "left").selectExpr(
