@@ -85,20 +85,25 @@ def combine_with_sites(rows: DataFrame, target: str) -> DataFrame:
     """Add ``<target>_host``, ``<target>_path`` and ``<target>_score`` to stored rows with ``host`` and ``path``.
 
     A row's outcome is its label ``<target>`` or, failing that, its text's probability ``<target>_text``.
-    The posteriors of its host and path leave that outcome out, so no document vouches for itself.
+    The host's posterior rests on its other paths, and the path's on that and on its other documents,
+    so nothing counts twice and no document vouches for itself.
     """
     by_text = F.col(f"{target}_text")
     outcome = F.coalesce(F.col(target), by_text)
     sums = F.count("*").alias("n"), F.sum(outcome).alias("total"), F.sum(outcome * outcome).alias("squares")
     paths = materialize(rows.groupBy(*_SITE).agg(*sums))
     priors = estimate_priors(paths)
-    hosts = materialize(paths.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("total").alias("host_total")))
 
-    def posterior(total: str, n: str, prior: Column, strength: float) -> Column:
-        return (F.col(total) - outcome + strength * prior) / (F.col(n) - 1 + strength)
+    def as_evidence(n: Column) -> Column:
+        """How many documents' worth ``n`` of them say about another level: never more than paths are alike."""
+        return 1 / (1 / n + 1 / priors.path_strength)
 
-    by_host = posterior("host_total", "host_n", F.lit(priors.rate), priors.host_strength)
-    by_path = posterior("total", "n", by_host, priors.path_strength)
+    n, total = F.col("n"), F.col("total")
+    weight, weighted_rate = as_evidence(n), as_evidence(n) * total / n
+    hosts = materialize(paths.groupBy("host").agg(F.sum(weight).alias("weights"), F.sum(weighted_rate).alias("rates")))
+    host_weight = F.col("weights") - weight + priors.host_strength
+    by_host = (F.col("rates") - weighted_rate + priors.host_strength * priors.rate) / host_weight
+    by_path = (total - outcome + as_evidence(host_weight) * by_host) / (n - 1 + as_evidence(host_weight))
     log_odds = _log_odds(by_text) - _log_odds(F.lit(priors.rate)) + _log_odds(by_path)
     return salted_join(rows, paths.join(hosts, "host"), _SITE).select(
         *rows.columns,
