@@ -66,12 +66,13 @@ class _Page:
         is_wrapper = holds_title and node.tag not in FURNITURE_TAGS and 2 * node.chars > self.nodes[0].chars
         return node.furniture and not is_wrapper
 
-    def _content_roots(self) -> set[int]:
+    def _content_roots(self) -> tuple[set[int], float]:
+        """The nodes whose subtrees hold the content, and the threshold."""
         readable = [no for no, node in enumerate(self.nodes) if node.chars and not self.excluded[no]]
         scope = [no for no in readable if self.in_main[no]] or readable
         articles = [no for no in scope if self.article[no]]
         if not scope:
-            return set()
+            return set(), 0.0
         peak = max(articles or scope, key=self.density_sum.__getitem__)
         threshold, no = self.density[peak], peak
         while no:
@@ -87,7 +88,7 @@ class _Page:
             densest[parent] = max(densest[parent], densest[no], key=self.density_sum.__getitem__)
         least_sum = _LEAST_SHARE_OF_PEAK * self.density_sum[peak]
         chosen = {densest[no] for no in articles or scope if reached[no]}
-        return {self._whole_text(no) for no in chosen if self.density_sum[no] >= least_sum}
+        return {self._whole_text(no) for no in chosen if self.density_sum[no] >= least_sum}, threshold
 
     def _whole_text(self, no: int) -> int:
         """The element that holds all of the text of which a node may be only a part."""
@@ -99,10 +100,13 @@ class _Page:
 
     def content(self) -> list[Node]:
         """The text nodes under the content roots, with the headline that stands just ahead or in the article's header."""
-        roots, until, kept, ahead = self._content_roots(), 0, [], []
+        (roots, threshold), until, skip_until, kept, ahead = self._content_roots(), 0, 0, [], []
         for no, node in enumerate(self.nodes):
             until = max(until, self.end[no] if no in roots else 0)
-            if node.tag != TEXT or not node.chars:
+            is_link_box = node.tag == "div" and 2 * node.link_chars > node.chars and self.density[no] < threshold
+            if is_link_box and no < until and no not in roots:
+                skip_until = max(skip_until, self.end[no])
+            if node.tag != TEXT or not node.chars or no < skip_until:
                 continue
             holder = self.nodes[node.parent].tag
             if self.excluded[no]:
