@@ -6,7 +6,7 @@ class QuaysideError(Exception):
 
 
 class UnreadableObject(QuaysideError):
-    """A CSV object is absent or has no header."""
+    """A CSV object is absent, has no header, or ends inside a quoted field."""
 
 
 class FolderInUse(QuaysideError):
@@ -25,5 +25,9 @@ class ConcurrentWrite(TableError):
     """Another writer changed a table while this change was being prepared."""
 
 
+class StatementFailed(QuaysideError):
+    """A statement of an SQL script failed, and those after it were not run."""
+
+
 class CheckpointMismatch(QuaysideError):
     """A stream's checkpoint and its table disagree on which batches were loaded."""

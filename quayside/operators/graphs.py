@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.skew import LANE, HotKeys, with_key_totals
 from quayside.session import task_count
-from quayside.storage import materialize, materialize_and_measure
+from quayside.storage import discard, materialize, materialize_and_measure
 
 _ITERATIONS_PER_ORDER = 3
 
@@ -20,12 +20,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     is that of the nodes themselves, which settles stars around their lowest node at once.
     """
     merges = []
-    while True:
-        edges, n_edges = materialize_and_measure(_distinct_links(edges), F.count("*"))
-        if n_edges == 0:
-            break
-        merges.append(materialize(_choose_leaders(edges, seed=len(merges) // _ITERATIONS_PER_ORDER)))
-        edges = _follow(_follow(edges, "a", merges[-1]), "b", merges[-1])
+    links, n_links = materialize_and_measure(_distinct_links(edges), F.count("*"))
+    while n_links:
+        merges.append(materialize(_choose_leaders(links, seed=len(merges) // _ITERATIONS_PER_ORDER)))
+        contracted = _follow(_follow(links, "a", merges[-1]), "b", merges[-1])
+        earlier, (links, n_links) = links, materialize_and_measure(_distinct_links(contracted), F.count("*"))
+        discard(earlier)
 
     labelled = nodes.select("node", F.col("node").alias("leader"))
     if merges:
@@ -94,7 +94,9 @@ def page_rank(links: DataFrame, iterations: int = 10, damping: float = 0.85) ->
                 .groupBy("node")
                 .agg(F.max("out_weight").alias("out_weight"), F.sum("received").alias("received"))
             )
-            state, total = materialize_and_measure(gathered, F.sum("received"))
+            earlier, (state, total) = state, materialize_and_measure(gathered, F.sum("received"))
+            if earlier is not nodes:
+                discard(earlier)
     finally:
         placed.unpersist()
     return state.select("node", score(total).alias("score"))

@@ -1,13 +1,19 @@
 """Ordering rows across many tasks. Text sorts by its UTF-8 bytes."""
 
+from collections.abc import Iterator
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.session import task_count
 from quayside.storage import checkpoint_root
 
 _ROW_BITS = 33
+# Spark pads the numbers of part files to five digits, so any more would not sort by name.
+_MAX_RANGES = 100_000
 
 
 def row_in_task() -> Column:
@@ -15,6 +21,24 @@ def row_in_task() -> Column:
     return F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
 
 
+def first_in_task(key: Column) -> Column:
+    """Whether a row is the first with its 64-bit key among the rows of its task.
+
+    A window would need a shuffle and could not run on a stream. Only the key leaves the JVM.
+    """
+
+    def mark(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        seen = np.zeros(0, np.int64)
+        for keys in batches:
+            distinct, places = np.unique(keys.to_numpy(), return_index=True)
+            is_first = np.zeros(len(keys), bool)
+            is_first[places] = ~np.isin(distinct, seen)
+            seen = np.union1d(seen, distinct)
+            yield pa.array(is_first)
+
+    return F.arrow_udf(mark, "boolean").asNondeterministic()(key)
+
+
 def sort_by_key(rows: DataFrame, *keys: str, total: bool = True) -> DataFrame:
     """Sort all rows into one order, or, which needs no shuffle, only those within each task."""
     return rows.orderBy(*keys) if total else rows.sortWithinPartitions(*keys)
@@ -27,7 +51,8 @@ def sort_and_number(rows: DataFrame, *keys: str, number: str) -> DataFrame:
     before it. The ranges come from a sample, so a checkpoint fixes them before they are counted.
     """
     checkpoint_root(rows.sparkSession)
-    ranges = sort_by_key(rows, *keys).checkpoint()
+    n_ranges = min(task_count(rows.sparkSession), _MAX_RANGES)
+    ranges = rows.repartitionByRange(n_ranges, *keys).sortWithinPartitions(*keys).checkpoint()
     sizes = dict(ranges.groupBy(F.spark_partition_id()).count().collect())
     starts = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=1)
     start = F.lit(list(starts)).cast("array<bigint>")[F.spark_partition_id()]

@@ -1,5 +1,6 @@
 """Helpers around the Spark session. Cores, memory and the master are left to spark-submit."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -13,6 +14,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _SETTINGS_LOCK = RLock()
+_LOCAL_PARTITIONS = 8
 
 
 def get_session(app_name: str = "quayside") -> SparkSession:
@@ -33,6 +35,16 @@ def task_count(spark: SparkSession) -> int:
     return int(configured) if configured else spark.sparkContext.defaultParallelism
 
 
+def lasting_partition_count(spark: SparkSession) -> int:
+    """How many ways to divide state that outlives the session. The cores of the moment have no say in it."""
+    key = "spark.sql.shuffle.partitions"
+    return int(spark.conf.get(key, str(_LOCAL_PARTITIONS)) if is_local(spark) else spark.conf.get(key))
+
+
+def is_local(spark: SparkSession) -> bool:
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings inside the block, except those that the session's owner has chosen."""

@@ -9,12 +9,15 @@ import json
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 from functools import cached_property
 from typing import Any, NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from quayside.errors import ConcurrentWrite, FolderInUse, QuaysideError
+from quayside.session import is_local
 
 
 class Usage(NamedTuple):
@@ -68,10 +71,16 @@ class SharedPath:
         summary = self._fs.getContentSummary(self._path)
         return Usage(summary.getLength(), summary.getFileCount())
 
+    def set_modified(self, epoch_millis: int) -> None:
+        self._fs.setTimes(self._path, epoch_millis, -1)
+
     def read_json(self) -> Any:
+        return json.loads(self.read_start(2**31 - 1))
+
+    def read_start(self, n_bytes: int) -> bytes:
         stream = self._fs.open(self._path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readNBytes(n_bytes))
         finally:
             stream.close()
 
@@ -80,14 +89,32 @@ class SharedPath:
 
     def create(self, content: bytes) -> None:
         """Write a new file that appears whole or not at all. An existing one is never replaced."""
-        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+        draft = self._draft()
+        stream = self._fs.create(draft._path, False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self.exists() or not self._fs.rename(draft, self._path):
-            raise ConcurrentWrite(f"another writer created {self} first")
+        draft.rename(self)
+
+    def create_folder(self, write: Callable[[str], None]) -> None:
+        """Have ``write`` fill a new folder, which appears whole or not at all where renaming is atomic."""
+        draft = self._draft()
+        write(draft.uri)
+        draft.rename(self)
+
+    def rename(self, target: SharedPath) -> None:
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise ConcurrentWrite(f"another writer created {target} first")
+
+    def beside(self, pattern: str) -> SharedPath:
+        """A place in the same folder, named by a pattern in which ``{}`` stands for this one's name."""
+        parent, _, name = self.qualified().uri.rpartition("/")
+        return SharedPath(self.spark, f"{parent}/{pattern.format(name)}")
+
+    def _draft(self) -> SharedPath:
+        """A new name that Spark's readers pass over."""
+        return self.beside(f".{{}}.{uuid.uuid4().hex}.draft")
 
     def new_scratch_folder(self) -> SharedPath:
         """Make a uniquely named folder in this one, which lasts until the application exits."""
@@ -97,6 +124,9 @@ class SharedPath:
         return folder
 
 
+_MATERIALIZED: WeakKeyDictionary[DataFrame, SharedPath] = WeakKeyDictionary()
+
+
 def literal_path(path: str) -> str:
     """Escape a path so that Spark's readers do not take parts of it for a glob pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -117,7 +147,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise QuaysideError("set spark.checkpoint.dir to a folder that all executors share")
         root = f"file:{tempfile.mkdtemp(prefix='quayside-')}"
     if context.getCheckpointDir() is None:
@@ -136,9 +166,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result has no lineage, outlives lost executors, and tells the planner its true size.
     """
     spark = rows.sparkSession
-    folder = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = scratch_folder(spark)
+    rows.write.parquet(f"{folder}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _MATERIALIZED[stored] = SharedPath(spark, folder)
+    return stored
+
+
+def discard(*stored: DataFrame) -> None:
+    """Free the scratch folders that ``materialize`` made for these very frames, which nothing may read again."""
+    for folder in map(_MATERIALIZED.pop, stored):
+        folder._fs.delete(folder._path, True)
+        folder._fs.cancelDeleteOnExit(folder._path)
 
 
 def materialize_and_measure(rows: DataFrame, total: Column) -> tuple[DataFrame, float]:
