@@ -10,7 +10,14 @@ from quayside.errors import FolderInUse
 from quayside.operators.inference import apply_schema, clear_missing, infer_schema
 from quayside.operators.rows import quote_name
 from quayside.session import run_together
-from quayside.sources.objects import DEFAULT_BUCKET, DEFAULT_KEY, ObjectStore, folder_name, read_object
+from quayside.sources.objects import (
+    DEFAULT_BUCKET,
+    DEFAULT_KEY,
+    ObjectStore,
+    folder_name,
+    read_object,
+    reporting_unreadable,
+)
 from quayside.sources.staging import StagingFolder
 from quayside.storage import SharedPath
 
@@ -18,7 +25,8 @@ from quayside.storage import SharedPath
 def read_typed(spark: SparkSession, path: str) -> DataFrame:
     """An object's records with missing values as nulls and each column in its inferred type."""
     text_rows = read_object(spark, path)
-    return apply_schema(clear_missing(text_rows), infer_schema(text_rows))
+    with reporting_unreadable(path):
+        return apply_schema(clear_missing(text_rows), infer_schema(text_rows))
 
 
 def stage_object(

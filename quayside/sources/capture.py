@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from quayside.errors import UnreadableObject
 from quayside.functions.csv_fields import null_if_empty
 from quayside.operators.sorting import sort_and_number
-from quayside.sources.large_csv import read_split_records
+from quayside.sources.csv_records import read_ordered_records
 from quayside.sources.numbered_lines import number_lines
-from quayside.sources.objects import ObjectStore
+from quayside.sources.objects import ObjectStore, reporting_unreadable
 from quayside.sources.text import read_lines
 from quayside.storage import SharedPath, literal_path, materialize
 
@@ -35,13 +35,15 @@ def capture_text(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 def capture_objects(
     spark: SparkSession, store: ObjectStore, addresses: Sequence[tuple[str, str]]
 ) -> dict[str, DataFrame]:
-    """The CSV objects at each (bucket, key), which must be single files with sound quoting."""
+    """The CSV objects at each (bucket, key), which must be single files that close their quotes."""
     listings, contents = [], []
     for object_id, (bucket, key) in enumerate(addresses, start=1):
         path = SharedPath(spark, store.locate(bucket, key))
-        records = read_split_records(spark, path.uri) if path.is_file() else None
-        if records is None:
-            raise UnreadableObject(f"{path} is not a CSV file with a header and sound quoting")
+        if not path.is_file():
+            raise UnreadableObject(f"{path} is not a file")
+        with reporting_unreadable(path.uri):
+            numbered = sort_and_number(read_ordered_records(spark, path.uri), "line_no", "place", number="number")
+        records = numbered.select((F.col("number") - 1).alias("record_no"), "record_text")
         entry = {"object_id": F.lit(object_id), "bucket_name": F.lit(bucket), "object_key": F.lit(key)}
         listings.append(_list_files(spark, path.uri).withColumns(entry).withColumnRenamed("arrived_at", "uploaded_at"))
         contents.append(records.withColumn("object_id", F.lit(object_id)))

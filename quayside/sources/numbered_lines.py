@@ -3,9 +3,16 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.operators.sorting import first_in_task
 from quayside.storage import materialize
 
 
+def is_first_line() -> Column:
+    """Whether a row of a text scan is line 0 of its file. It must be selected before any line is filtered out."""
+    block_start = F.col("_metadata.file_block_start")
+    return first_in_task(F.xxhash64("_metadata.file_path", block_start)) & (block_start == 0)
+
+
 def number_lines(scan: DataFrame, **amounts: Column) -> DataFrame:
     """The ``file_path``, ``line_no`` and ``line_text`` of a text scan, lines being counted from 0.
 

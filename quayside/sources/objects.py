@@ -3,25 +3,24 @@
 import hashlib
 import re
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from quayside.errors import UnreadableObject
-from quayside.functions.csv_fields import OBJECT_CSV, is_blank, null_if_empty, without_byte_order_mark
-from quayside.sources.large_csv import read_split_records
-from quayside.storage import SharedPath, literal_path
+from quayside.functions.csv_fields import OBJECT_CSV, is_blank, null_if_empty
+from quayside.sources.csv_records import SPLIT_ABOVE_BYTES, UNCLOSED_QUOTE, read_records
+from quayside.storage import SharedPath
 
 # The object that is staged when none is named.
 DEFAULT_BUCKET = "mybucket"
 DEFAULT_KEY = "people.csv"
 
-SPLIT_ABOVE_BYTES = 512 * 2**20
-
-_UNSPLITTABLE = (".deflate", ".gz", ".lz4", ".snappy", ".zst")
-
 
 @dataclass(frozen=True)
 class ObjectStore:
@@ -45,23 +44,34 @@ def folder_name(bucket: str, key: str) -> str:
 def read_object(spark: SparkSession, path: str, split_above_bytes: int = SPLIT_ABOVE_BYTES) -> DataFrame:
     """An object's records as string columns named by its header.
 
-    Quotes are doubled and quoted fields may span lines. Blank records are skipped, fields beyond
-    the header are ignored, and empty or absent fields are null. Each file is read by one task,
-    unless the files average more than ``split_above_bytes``.
+    Quotes are doubled, quoted fields may span lines, and records end at LF, CRLF or CR. Blank records
+    are skipped, fields beyond the header are ignored, and empty or absent fields are null. Files of more
+    than ``split_above_bytes`` are shared among tasks, which does not change the rows.
     """
-    names = column_names(_read_header(spark, path))
-    usage = SharedPath(spark, path).usage()
-    splits = usage.n_bytes > usage.n_files * split_above_bytes and not path.endswith(_UNSPLITTABLE)
-    texts = read_split_records(spark, path) if splits else None
-    if texts is not None:
-        split = data_records(texts).select(OBJECT_CSV.raw_fields_once(F.col("record_text")).alias("raw_fields"))
-        values = (null_if_empty(OBJECT_CSV.field(F.col("raw_fields"), no)) for no in range(len(names)))
-        return split.select(*values).toDF(*names)
+    if not SharedPath(spark, path).exists():
+        raise UnreadableObject(f"there is no object at {path}")
+    text = F.col("record_text")
+    with reporting_unreadable(path):
+        records = read_records(spark, path, split_above_bytes)
+        header = records.where("is_header").select(OBJECT_CSV.fields(text)).first()
+    if header is None:
+        raise UnreadableObject(f"the object at {path} has no header")
+    names = column_names(header[0])
+    split = records.where(~records.is_header & ~is_blank(text)).select(OBJECT_CSV.raw_fields_once(text).alias("raw"))
+    return split.select(*(null_if_empty(OBJECT_CSV.field(split.raw, no)) for no in range(len(names)))).toDF(*names)
+
 
-    # A record keeps its raw text only if its field count is off, so a blank one's must always be.
-    records = _read_records(spark, path, names if len(names) > 1 else [*names, "padding"], header=True)
-    blank = F.coalesce(is_blank(F.col("field_0")) & is_blank(F.col("raw_text")), F.lit(False))
-    return records.where(~blank).select(*records.columns[: len(names)]).toDF(*names)
+@contextmanager
+def reporting_unreadable(path: str) -> Iterator[None]:
+    """Raise ``UnreadableObject`` if a job inside the block finds the object cut off or damaged."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        if UNCLOSED_QUOTE in str(error):
+            raise UnreadableObject(f"in the object at {path}, {UNCLOSED_QUOTE}") from error
+        if "FAILED_READ_FILE" in str(error):
+            raise UnreadableObject(f"the object at {path} cannot be read") from error
+        raise
 
 
 def data_records(records: DataFrame) -> DataFrame:
@@ -80,28 +90,3 @@ def column_names(header: list[str]) -> list[str]:
         seen[name.lower()] += 1
         names.append(name)
     return names
-
-
-def _read_header(spark: SparkSession, path: str) -> list[str]:
-    if not SharedPath(spark, path).exists():
-        raise UnreadableObject(f"there is no object at {path}")
-    several = OBJECT_CSV.fields(without_byte_order_mark(F.col("raw_text")))
-    single = F.array(without_byte_order_mark(F.col("field_0")))
-    first = _read_records(spark, path, ["first"], header=False).select(F.coalesce(several, single)).first()
-    if first is None:
-        raise UnreadableObject(f"the object at {path} has no header")
-    return first[0]
-
-
-def _read_records(spark: SparkSession, path: str, names: list[str], header: bool) -> DataFrame:
-    """The columns ``field_0`` and up, one per name, and the ``raw_text`` of records of another width."""
-    columns = column_names([*names, "raw_text"])
-    records = spark.read.csv(
-        literal_path(path),
-        schema=StructType([StructField(name, StringType()) for name in columns]),
-        columnNameOfCorruptRecord=columns[-1],
-        header=header,
-        escape=OBJECT_CSV.escape,
-        multiLine=True,
-    )
-    return records.toDF(*(f"field_{no}" for no in range(len(names))), "raw_text")

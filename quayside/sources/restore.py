@@ -1,45 +1,73 @@
 """Turning archived lines back into files, for the jobs that read files.
 
-Each task writes the lines that it happens to hold under a copy of the header. So a huge file comes
-back as many parts and a mass of tiny ones as a few, and nothing has to be shuffled.
+Each task writes the lines that it happens to hold under a copy of their own header. So a huge file
+comes back as many parts and a mass of tiny ones as a few, and the lines need not be brought together.
 """
 
+import hashlib
+import time
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.csv_fields import BYTE_ORDER_MARK
-from quayside.operators.sorting import row_in_task
-from quayside.sources.objects import ObjectStore, folder_name
-from quayside.sources.staging import PEOPLE_COLUMNS
-
-_PEOPLE_HEADER = ",".join(PEOPLE_COLUMNS)
+from quayside.functions.csv_fields import BYTE_ORDER_MARK, is_blank
+from quayside.operators.sorting import first_in_task
+from quayside.operators.staged_lines import is_hidden
+from quayside.sources.objects import ObjectStore
+from quayside.storage import SharedPath, materialize
 
 
 class RestoredStore(ObjectStore):
     """An object store in a folder, where keys such as ``a`` and ``a/b`` could not be paths."""
 
     def locate(self, bucket: str, key: str) -> str:
-        return f"{self.root}/{folder_name(bucket, key)}"
-
-    def restore(self, bucket: str, key: str, header: str, records: DataFrame) -> None:
-        """Write one object from its header and its rows of ``record_no`` and ``record_text``."""
-        # Record 0 stays in as a null line, so that an object without data still gets a file.
-        line = F.when(F.col("record_no") > 0, F.col("record_text"))
-        _write_parts(records, line, header if header.strip(" ") else f'"{header}"', self.locate(bucket, key))
-
-
-def restore_staged_lines(data_lines: DataFrame, folder: str) -> None:
-    """Add CSV files with these ``line_text`` values to a staging folder."""
-    _write_parts(data_lines, F.col("line_text"), _PEOPLE_HEADER, folder)
-
-
-def restore_with_file_ids(data_lines: DataFrame, folder: str) -> None:
-    """Like ``restore_staged_lines``, with a first field that tells which archived file a line is from."""
-    _write_parts(data_lines, F.concat_ws(",", "file_id", "line_text"), f"file_id,{_PEOPLE_HEADER}", folder)
+        address = f"{len(bucket)}/{bucket}/{key}"
+        return f"{self.root}/address={hashlib.sha256(address.encode()).hexdigest()}"
+
+    def restore(self, objects: DataFrame, records: DataFrame) -> DataFrame:
+        """Write the listed objects that have a header, all in one pass, and return their listing."""
+        headers = records.where("record_no = 0").select("object_id", F.col("record_text").alias("header"))
+        address = F.sha2(F.concat_ws("/", F.length("bucket_name"), "bucket_name", "object_key"), 256)
+        listing = materialize(objects.join(headers, "object_id").withColumn("address", address))
+        body = F.when(F.col("record_no") > 0, F.col("record_text"))
+        _write_parts(records.join(listing, "object_id"), body, ["address"], self.root)
+        return listing.select(*objects.columns)
+
+
+def restore_staged_lines(files: DataFrame, lines: DataFrame, folder: str) -> None:
+    """Deliver the listed files to a staging folder with their own headers and blank lines; hidden ones stay hidden."""
+    header_key = F.sha2("header", 256).alias("layout")
+    described = materialize(_with_headers(files, lines).select("file_id", "hidden", "header", header_key))
+    draft = _draft_in(files, folder)
+    body = F.when(F.col("line_no") > 0, F.col("line_text"))
+    _write_parts(lines.join(described, "file_id"), body, ["hidden", "layout"], draft.uri)
+    _deliver(draft, folder)
+
+
+def restore_staged_files(files: DataFrame, lines: DataFrame, folder: str) -> None:
+    """Like ``restore_staged_lines``, but file for file, stamped in the order of arrival. Each takes one task."""
+    draft = _draft_in(files, folder)
+    listed = lines.join(materialize(_with_headers(files, lines)), "file_id").repartition("file_id")
+    _write_parts(listed, F.when(F.col("line_no") > 0, F.col("line_text")), ["hidden", "file_id"], draft.uri)
+
+    written = files.sparkSession.read.format("binaryFile").load(draft.uri, recursiveFileLookup=True)
+    paths = written.select("path", F.regexp_extract("path", r"file_id=(-?\d+)/[^/]*\z", 1).cast("long").alias("file_id"))
+    first_stamp = time.time_ns() // 10**6 - written.count()
+    in_order = paths.join(files, "file_id").orderBy("arrived_at", "file_id").select("path")
+    for stamp, (path,) in enumerate(in_order.toLocalIterator(), first_stamp):
+        SharedPath(files.sparkSession, path).set_modified(stamp)
+    _deliver(draft, folder)
+
+
+def tag_with_file_ids(lines: DataFrame) -> DataFrame:
+    """Give every line that is not blank a first field, which tells the archived file that it is from."""
+    line = F.col("line_text")
+    return lines.withColumn("line_text", F.when(is_blank(line), line).otherwise(F.concat_ws(",", "file_id", line)))
 
 
 def split_off_file_ids(lines: DataFrame) -> DataFrame:
-    """The ``file_id`` and original ``line_text`` of lines that ``restore_with_file_ids`` wrote."""
+    """The ``file_id`` and original ``line_text`` of lines that ``tag_with_file_ids`` made."""
     parts = F.split("line_text", ",", 2)
     return lines.select(parts[0].cast("bigint").alias("file_id"), parts[1].alias("line_text"))
 
@@ -52,6 +80,26 @@ def restore_tally_runs(tally_lines: DataFrame, folder: str) -> None:
     tally_lines.select("run_id", text).write.partitionBy("run_id").text(folder)
 
 
-def _write_parts(rows: DataFrame, line: Column, header: str, folder: str) -> None:
-    text = F.concat_ws("\n", F.when(row_in_task() == 0, header), line)
-    rows.select(text).write.option("maxRecordsPerFile", 0).mode("append").text(folder)
+def _with_headers(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each ``file_id`` with its ``header``, which is empty if it has no line 0, and whether it is ``hidden``."""
+    return files.join(lines.where("line_no = 0"), "file_id", "left").select(
+        "file_id", is_hidden(F.col("file_name")).alias("hidden"), F.coalesce("line_text", F.lit("")).alias("header")
+    )
+
+
+def _write_parts(rows: DataFrame, body: Column, subfolders: list[str], folder: str) -> None:
+    """Write a part for each task and subfolder. A row with a null body adds nothing but sees that there is one."""
+    marked = rows.withColumn("opens_part", first_in_task(F.xxhash64(*subfolders)))
+    text = F.concat_ws("\n", F.when(F.col("opens_part"), F.col("header")), body)
+    ordered = marked.select(*subfolders, "opens_part", text).sortWithinPartitions(*subfolders, F.desc("opens_part"))
+    ordered.drop("opens_part").write.option("maxRecordsPerFile", 0).partitionBy(*subfolders).text(folder)
+
+
+def _draft_in(rows: DataFrame, folder: str) -> SharedPath:
+    return SharedPath(rows.sparkSession, folder) / f"_{uuid.uuid4().hex}"
+
+
+def _deliver(draft: SharedPath, folder: str) -> None:
+    if (hidden := draft / "hidden=true").exists():
+        hidden.rename(draft / "_hidden")
+    draft.rename(SharedPath(draft.spark, folder) / uuid.uuid4().hex)

@@ -1,14 +1,17 @@
 """The staging folder: where batch jobs and producers put files, and where streams pick them up."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from quayside.errors import FolderInUse, QuaysideError
-from quayside.functions.csv_fields import STAGED_CSV
+from quayside.functions.csv_fields import STAGED_CSV, comparable_names, is_blank, null_if_empty, strict_integer
+from quayside.operators.rows import as_schema, quote_name
+from quayside.sources.numbered_lines import is_first_line
 from quayside.storage import SharedPath, literal_path
 
 # The fields of a staged people row, in the order in which they bind.
@@ -29,8 +32,10 @@ FORMAT_OPTIONS = {
     "parquet": {},
 }
 
-_MARKER = "_STAGING"
 _LEFT_BY_SPARK = {"_SUCCESS", "_temporary"}
+_NAMED_BY_SPARK = r"^part-[0-9]+-[0-9a-f-]{36}[-.]c[0-9]+\.csv"
+
+NewReader = Callable[[], DataFrameReader | DataStreamReader]
 
 
 @dataclass(frozen=True)
@@ -39,17 +44,17 @@ class StagingFolder:
 
     CSV fields bind to the schema by position, unless ``check_header`` makes a differing header an
     error. A field that is empty, absent or unparsable is null, and extra fields are ignored. Files
-    whose names start with ``_`` or a dot are not read.
+    and subfolders whose names start with ``_`` or a dot are not read.
 
-    ``multi_line`` lets quoted values span lines, at the price of one task per file. That suits what
-    this class writes, a file per task. Turn it off for producers' bulk files, which then split.
+    In a producer's file every line after the first that is not blank is a row, so a bulk file is shared
+    among tasks. Only in the part files that Spark writes, which are as large as one task made them,
+    may a quoted value span lines.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | str = PEOPLE_SCHEMA
     file_format: str = "csv"
-    multi_line: bool = True
     check_header: bool = False
     max_files_per_batch: int | None = None
 
@@ -65,45 +70,73 @@ class StagingFolder:
         """
         if not self._is_ours():
             raise FolderInUse(f"{self.path} holds files but was not created by staging: name a new or empty one")
-        self._writer(rows).mode("overwrite").save(self.path)
         self._mark()
+        self._writer(rows).mode("overwrite").save(self.path)
 
     def append(self, rows: DataFrame) -> None:
         """Add files and keep the others, so that a stream which is behind misses nothing."""
-        ours = self._is_ours()
-        self._writer(rows).mode("append").save(self.path)
-        if ours:
+        if self._is_ours():
             self._mark()
+        self._writer(rows).mode("append").save(self.path)
 
     def read(self) -> DataFrame:
         """The rows that are staged now."""
-        reader = self.spark.read.format(self.file_format).options(**self._read_options())
-        return reader.schema(self.schema).load(literal_path(self.path))
+        return self._rows(lambda: self.spark.read)
 
     def stream(self) -> DataFrame:
         """The rows of every file that is staged now or later, each file being read once."""
-        reader = self._stream_reader().options(**self._read_options())
-        return reader.schema(self.schema).load(literal_path(self.path))
+        return self._rows(self._stream_reader)
 
     def stream_lines(self) -> DataFrame:
-        """Like ``stream``, but unparsed: ``file_path`` and ``line_text`` of each CSV data line."""
+        """Like ``stream``, but unparsed and line by line: ``file_path`` and ``line_text`` of each CSV data line."""
         if self.file_format != "csv":
             raise QuaysideError(f"{self.file_format} files have no lines to read")
-        # No line holds a line break, so the CSV reader skips headers but finds nothing to split or unquote.
-        reader = self._stream_reader().options(header=True, sep="\r", quote="\n", escape="\n")
-        lines = reader.schema("line_text string").load(literal_path(self.path))
-        return lines.select(F.col("_metadata.file_path"), "line_text")
+        return self._data_lines(self._load(self._stream_reader, "text", "line_text string"))
+
+    def _load(self, new_reader: NewReader, file_format: str, schema: StructType | str, **options: object) -> DataFrame:
+        options |= FORMAT_OPTIONS.get(file_format, {})
+        return new_reader().load(literal_path(self.path), file_format, schema, recursiveFileLookup=True, **options)
+
+    def _rows(self, new_reader: NewReader) -> DataFrame:
+        if self.file_format != "csv":
+            return self._load(new_reader, self.file_format, self.schema)
+        schema = as_schema(self.schema)
+        by_spark = F.col("_metadata.file_name").rlike(_NAMED_BY_SPARK)
+        lines = self._data_lines(self._load(new_reader, "text", "line_text string").where(~by_spark))
+        split = lines.select(STAGED_CSV.raw_fields_once(lines.line_text).alias("raw"))
+        delivered = split.select(*(_typed(STAGED_CSV.field(split.raw, no), field) for no, field in enumerate(schema)))
+
+        as_text = StructType([StructField(name, StringType()) for name in schema.names])
+        parts = self._load(new_reader, "csv", as_text, multiLine=True, enforceSchema=not self.check_header)
+        written = parts.where(by_spark).select(*(_typed(F.col(quote_name(field.name)), field) for field in schema))
+        return delivered.union(written)
+
+    def _data_lines(self, scan: DataFrame) -> DataFrame:
+        lines = scan.select(F.col("_metadata.file_path"), "line_text", is_first_line().alias("is_header"))
+        header_stays = F.lit(False)
+        if self.check_header:
+            expected = F.lit([name.lower() for name in as_schema(self.schema).names])
+            complaint = F.concat(F.lit("CSV header does not conform to the schema in "), "file_path")
+            conforms = comparable_names(STAGED_CSV.fields(lines.line_text)) == expected
+            header_stays = F.when(conforms, False).otherwise(F.raise_error(complaint))
+        stays = F.when(lines.is_header, header_stays).otherwise(~is_blank(lines.line_text))
+        return lines.where(stays).drop("is_header")
 
     @property
     def _folder(self) -> SharedPath:
         return SharedPath(self.spark, self.path)
 
+    @property
+    def _marker(self) -> SharedPath:
+        """It lies beside the folder, where an overwrite that is cut off cannot take it along."""
+        return self._folder.beside(".{}.staging")
+
     def _is_ours(self) -> bool:
-        return (self._folder / _MARKER).exists() or set(self._folder.names()) <= _LEFT_BY_SPARK
+        return self._marker.exists() or set(self._folder.names()) <= _LEFT_BY_SPARK
 
     def _mark(self) -> None:
-        if not (self._folder / _MARKER).exists():
-            (self._folder / _MARKER).create_json({"format": self.file_format})
+        if not self._marker.exists():
+            self._marker.create_json({"format": self.file_format})
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         options = FORMAT_OPTIONS[self.file_format]
@@ -113,13 +146,14 @@ class StagingFolder:
             options = options | {"quoteAll": True}
         return rows.write.format(self.file_format).options(**options)
 
-    def _read_options(self) -> dict[str, object]:
-        if self.file_format != "csv":
-            return FORMAT_OPTIONS[self.file_format]
-        return FORMAT_OPTIONS["csv"] | {"multiLine": self.multi_line, "enforceSchema": not self.check_header}
-
     def _stream_reader(self) -> DataStreamReader:
         """A stream may start before the first delivery, but only on a folder that exists."""
         self._folder.make_folder()
-        reader = self.spark.readStream.format(self.file_format)
+        reader = self.spark.readStream
         return reader.option("maxFilesPerTrigger", self.max_files_per_batch) if self.max_files_per_batch else reader
+
+
+def _typed(value: Column, field: StructField) -> Column:
+    if isinstance(field.dataType, IntegralType):
+        return strict_integer(value, field.dataType.simpleString()).alias(field.name)
+    return null_if_empty(value).try_cast(field.dataType).alias(field.name)

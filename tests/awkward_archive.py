@@ -44,6 +44,7 @@ DIRTY_LINES = [
     "13,long,41,F,extra", "x,bad id,60,M", ",NA,61,null", "-2147483648,least,62,M", "2147483648,wide id,63,M",
     '14,"Ray, \\"Jo\\"",26,F', '15,"c\\\\o\\\\",27,F', "16,back\\slash,28,F", "#17,hash,29,F", "", "  ", ",,,",
     "id,name,age,gender", "2,lowest,25,FEMALE", "18;semi;30;F", f'19,"{LONG_TEXT}",31,F', '20,"",32,""', "21",
+    "\t", "22,other digits,\u0663\u0660,F",
 ]
 HEADER = "id,name,age,gender"
 STAGED = {

@@ -31,7 +31,7 @@ def test_records_keep_their_raw_text(spark, tmp_path):
     write_file(tmp_path / "bucket/unclosed.csv", 'a,b\n1,"x\n')
     store = ObjectStore(str(tmp_path))
     records = capture_objects(spark, store, [("bucket", "sound.csv")])["csv_records"]
-    assert_rows(records.drop("object_id"), [(0, "a,b"), (1, '1,"x\r\n""y"""'), (3, ""), (4, "2,z")])
+    assert_rows(records.drop("object_id"), [(0, "a,b"), (1, '1,"x\r\n""y"""'), (2, ""), (3, "2,z")])
     for key in ("unclosed.csv", "absent.csv"):
         with pytest.raises(UnreadableObject):
             capture_objects(spark, store, [("bucket", key)])

@@ -1,20 +1,21 @@
 """Reading CSV objects, and staging them without changing a value."""
 
 import csv
+import gzip
 import io
 import random
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.errors import FolderInUse, UnreadableObject
 from quayside.jobs.stage import read_typed, stage_object, stage_objects
-from quayside.sources.large_csv import read_split_records
 from quayside.sources.objects import ObjectStore, column_names, read_object
 from quayside.sources.staging import FORMAT_OPTIONS, StagingFolder
 from quayside.streaming.run import wait_for
 from tests.compare import assert_rows
-from tests.helpers import at, configured, data_files, frame, lines_of, write_file
+from tests.helpers import at, configured, data_files, frame, lines_of, plan_of, write_file
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": 2000}
 
@@ -80,15 +81,39 @@ def test_a_large_file_is_split_inside_quoted_fields(spark, tmp_path):
     csv.writer(out).writerows([("a", "two\nlines", "c"), *records])
     path = str(write_file(tmp_path / "large.csv", out.getvalue()))
     with configured(spark, TINY_SPLITS):
-        assert read_split_records(spark, path).count() == 1 + len(records)
         assert_rows(read_object(spark, path, split_above_bytes=0), records)
 
 
-def test_a_stray_quote_falls_back_to_reading_from_the_top(spark, tmp_path):
-    # The badly quoted file is made up for the test.
-    path = str(write_file(tmp_path / "stray.csv", 'a,b\n1,5" disk\n2,"x\ny"\n3,8" disk\n'))
-    assert read_split_records(spark, path) is None
-    assert_rows(read_object(spark, path, split_above_bytes=0), [("1", '5" disk'), ("2", "x\ny"), ("3", '8" disk')])
+@pytest.mark.parametrize("split_above_bytes", [0, 10**9], ids=["split", "whole"])
+@pytest.mark.parametrize("line_ends", [["\n"], ["\r\n"], ["\r"], ["\n", "\r\n", "\r"]], ids=repr)
+def test_records_are_those_of_pythons_reader_at_any_size(spark, tmp_path, line_ends, split_above_bytes):
+    pick = random.Random(1)
+
+    def field() -> str:
+        """A made-up field, quoted around anything or bare with stray quotes."""
+        quoted = '"' + awkward_text(pick, 'a", \n\r').replace('"', '""') + '"'
+        return pick.choice([quoted, "x" + awkward_text(pick, 'b" ')])
+
+    text = "".join(f"{field()},{field()}{pick.choice(line_ends)}" for _ in range(600))
+    path = str(write_file(tmp_path / "object.csv", text))
+    with configured(spark, TINY_SPLITS):
+        assert_rows(read_object(spark, path, split_above_bytes), list(csv.reader(io.StringIO(text, newline="")))[1:])
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"], ids=repr)
+def test_a_large_file_of_single_lines_is_split_without_a_shuffle(spark, tmp_path, line_end):
+    lines = ["id,name", *(f'{no},"Ray, Jo"' for no in range(1000)), "id,name"]
+    path = write_file(tmp_path / "large.csv", line_end.join(lines))
+    with configured(spark, TINY_SPLITS):
+        rows = read_object(spark, str(path), split_above_bytes=0)
+        assert "Exchange" not in plan_of(rows) and rows.inputFiles() == [path.as_uri()]
+        assert rows.select(F.spark_partition_id()).distinct().count() > 5
+        assert_rows(rows, [*((str(no), "Ray, Jo") for no in range(1000)), ("id", "name")])
+
+
+def test_a_compressed_object_is_read(spark, tmp_path):
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b'a,b\r\n1,"x\r\ny"\r\n'))
+    assert_rows(read_object(spark, str(tmp_path / "a.csv.gz")), [("1", "x\r\ny")])
 
 
 @pytest.mark.parametrize("file_format", FORMAT_OPTIONS)
@@ -117,9 +142,12 @@ def test_staging_replaces_unless_asked_to_append(store, staging):
     assert stage_object(store, staging, append=True).read().count() == 3
 
 
-@pytest.mark.parametrize("key", ["absent.csv", "empty.csv"])
+@pytest.mark.parametrize("key", ["absent.csv", "empty.csv", "cut off.csv", "damaged.csv.gz"])
 def test_an_unreadable_object_leaves_staging_untouched(tmp_path, store, staging, key):
     write_file(tmp_path / "store/mybucket/empty.csv", "")
+    # The broken files are made up for the test.
+    write_file(tmp_path / "store/mybucket/cut off.csv", 'a,b\n1,x\n2,"y')
+    write_file(tmp_path / "store/mybucket/damaged.csv.gz", "not gzip")
     stage_object(store, staging)
     before = data_files(staging.path)
     with pytest.raises(UnreadableObject):
@@ -127,6 +155,23 @@ def test_an_unreadable_object_leaves_staging_untouched(tmp_path, store, staging,
     assert data_files(staging.path) == before
 
 
+def test_staging_works_again_after_an_overwrite_that_was_cut_off(spark, tmp_path, store, staging):
+    stage_object(store, staging)
+    with pytest.raises(Exception, match="made to fail"):
+        staging.replace(spark.range(2).select("id", F.raise_error("made to fail").cast("string")))
+    write_file(tmp_path / "staging/part-left-behind.csv", "id\n9\n")
+    assert_rows(stage_object(store, staging, "other").read(), [(3, "Jo", 40, "X")])
+
+
+def test_a_bulk_file_is_shared_among_tasks_next_to_staged_parts(spark, tmp_path, staging):
+    staging.append(frame(spark, staging.schema, [(-1, "two\nlines", 30, "F")]))
+    lines = [f"{no},Ada,30,F" for no in range(2000)]
+    write_file(tmp_path / "staging/desk/bulk.csv", "\n".join(["7,header,30,F", *lines]))
+    with configured(spark, TINY_SPLITS):
+        assert staging.read().select(F.spark_partition_id()).distinct().count() > 10
+        assert_rows(staging.read(), [(-1, "two\nlines", 30, "F"), *((no, "Ada", 30, "F") for no in range(2000))])
+
+
 def test_a_folder_with_other_files_is_never_replaced(tmp_path, store, staging):
     keepsake = write_file(tmp_path / "staging/notes.txt", "mine")
     stage_object(store, staging, append=True)
