@@ -10,6 +10,7 @@ from quayside.sources.objects import DEFAULT_BUCKET, DEFAULT_KEY, ObjectStore
 from quayside.sources.staging import FORMAT_OPTIONS, PEOPLE_SCHEMA
 from quayside.streaming.people import PEOPLE_TABLE
 from quayside.streaming.run import StreamRun
+from quayside.warehouse.catalog import FILE_FORMATS
 
 
 def _add_stage_options(parser: ArgumentParser) -> None:
@@ -40,7 +41,6 @@ def _add_etl_options(parser: ArgumentParser) -> None:
     parser.add_argument("--table-format", help="for a new table: parquet (default), orc, versioned or iceberg")
     parser.add_argument("--format", choices=FORMAT_OPTIONS, default="csv", help="the format of the staged files")
     parser.add_argument("--schema", default=PEOPLE_SCHEMA, help="of the staged files (default: %(default)s)")
-    parser.add_argument("--single-line", action="store_true", help="no value spans lines, so bulk files may be split")
     parser.add_argument("--check-header", action="store_true", help="fail on a header that differs from the schema")
     parser.add_argument("--max-files", type=int, help="the most files that one batch takes")
     variant = parser.add_mutually_exclusive_group()
@@ -64,6 +64,10 @@ def _add_result_options(parser: ArgumentParser) -> None:
 
 def _add_sql_options(parser: ArgumentParser) -> None:
     _add_result_options(parser)
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("text", nargs="?", help="statements, separated by semicolons")
+    source.add_argument("--file", help="a script to run instead")
+    parser.add_argument("--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="fills :NAME")
     parser.add_argument("--iceberg-catalog", metavar="NAME", help="find the warehouse's Iceberg tables under this name")
 
 
@@ -94,16 +98,17 @@ def build_parser() -> ArgumentParser:
     _add_stage_options(command(commands.stage))
     _add_etl_options(command(commands.people_etl, "--warehouse"))
     _add_stream_options(command(commands.stream, "--input", "--table", "--warehouse"))
-    _add_sql_options(command(commands.sql, "text", "--warehouse"))
+    _add_sql_options(command(commands.sql, "--warehouse"))
     _add_result_options(table_command(commands.bursts))
     command(commands.word_count, "input", "output")
     command(commands.merge_counts, "--output", "--rejects").add_argument("runs", nargs="+")
 
-    counting = table_command(commands.update_counts, "input", "--delivery")
+    table_command(commands.register, "folder").add_argument("--format", choices=FILE_FORMATS, default="parquet")
+    table_command(commands.export, "bucket").add_argument("--store", default=ObjectStore.root)
+    table_command(commands.update_counts, "input", "--delivery")
     upserting = table_command(commands.upsert, "input")
     upserting.add_argument("--summary", metavar="TABLE", help="also refresh this head count by band and gender")
-    for merging in (counting, upserting, table_command(commands.history, "input")):
-        merging.add_argument("--buckets", type=int, help="for a new table: one per 128 MB, up to about 16,000")
+    table_command(commands.history, "input")
     table_command(commands.backfill, "input")
     table_command(commands.erase, "input")
     table_command(commands.dedupe).add_argument("--count-copies", action="store_true", help="add n_copies")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.times import seconds_between, utc_day
+from quayside.jobs.text_reports import with_folders
 from quayside.operators.skew import merge_task
 from quayside.operators.words import tokenize
 from quayside.storage import materialize
@@ -83,7 +84,7 @@ def vocabulary_overlap(files: DataFrame, lines: DataFrame) -> DataFrame:
 
     The text is reduced to one summary per folder. Only those are paired, once per row of the result.
     """
-    filed = lines.join(files.select("text_id", "folder").dropna(), "text_id")
+    filed = with_folders(files.dropna(subset=["folder"]), lines)
     sketches = materialize(
         tokenize(filed)
         .select("folder", "word", merge_task(lines.sparkSession))

@@ -1,7 +1,7 @@
 """Changing stored people tables: merging, correcting, deduplicating and erasing.
 
 Each change is published in one step, so a failure leaves the table as it was. Each can be repeated
-without harm, and rewrites only the buckets or days that its input touches.
+without harm. A delivery of any size has persons all over a table, so a merge is one plain rewrite.
 """
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from quayside.operators.rows import banded_people
 from quayside.operators.skew import salted_join
 from quayside.operators.timeline import Timeline, following, previous, running_sum
 from quayside.storage import materialize
-from quayside.warehouse import BucketedTable, VersionedTable
+from quayside.warehouse import VersionedTable
 
 _HISTORY = (
     "id bigint, version_no bigint, name string, age int, gender string, valid_from timestamp, valid_to timestamp"
@@ -22,7 +22,7 @@ _HISTORY = (
 _SUMMARY = "band string, gender string, n_before bigint, n_entered bigint, n_left bigint, n_after bigint"
 
 
-def upsert_people(persons: BucketedTable, delivery: DataFrame) -> None:
+def upsert_people(persons: VersionedTable, delivery: DataFrame) -> None:
     """Merge a delivery into the table of each person's latest record.
 
     ``outcome`` tells how a record came to be there: ``kept`` since the first load, ``inserted`` by a
@@ -42,20 +42,19 @@ def upsert_people(persons: BucketedTable, delivery: DataFrame) -> None:
         unpacked = merged.select("id", "latest.*", "change")
         return unpacked.withColumn("outcome", F.coalesce("outcome", "change")).select(*stored.columns)
 
-    persons.rewrite_around(offered, merge)
+    persons.rewrite(merge)
 
 
-def refresh_summary(summary: VersionedTable, persons: BucketedTable, rules: AgeRules = STANDARD_AGES) -> None:
+def refresh_summary(summary: VersionedTable, persons: VersionedTable, rules: AgeRules = STANDARD_AGES) -> None:
     """Move the persons who changed band or gender since the last refresh within the stored head count.
 
-    The summary notes which version of ``persons`` it reflects, so no change is missed or counted
-    twice, and only the buckets rewritten since then are compared.
+    The summary notes which version of ``persons`` it reflects, so no change is missed or counted twice.
     """
     summary.create(_SUMMARY)
     since, until = summary.current().notes.get("persons_version", 0), persons.current().number
     if since == until:
         return
-    before, after = persons.read_changed(since, until)
+    before, after = persons.read(since), persons.read(until)
     steps = before.withColumn("step", F.lit(-1)).unionByName(after.withColumn("step", F.lit(1)))
     moves = banded_people(steps, rules).groupBy("id", "band", "gender").agg(F.sum("step").alias("step"))
 
@@ -76,7 +75,7 @@ def refresh_summary(summary: VersionedTable, persons: BucketedTable, rules: AgeR
     summary.rewrite(apply_moves, {"persons_version": until})
 
 
-def merge_history(history: BucketedTable, exports: BucketedTable, delivery: DataFrame) -> None:
+def merge_history(history: VersionedTable, exports: VersionedTable, delivery: DataFrame) -> None:
     """Fit a delivery into the history of each person's versions, correcting past periods.
 
     A late row can split a period in two, and only the exports that changed nothing at the time say
@@ -95,8 +94,8 @@ def merge_history(history: BucketedTable, exports: BucketedTable, delivery: Data
 
     # Stored, the ids have a known size: Spark broadcasts few, and splits hot partitions for many.
     touched = materialize(dated.select("id").distinct())
-    versions = versions_of(exports.read_around(touched), only_ids=touched)
-    history.rewrite_around(touched, lambda stored: stored.join(touched, "id", "left_anti").unionByName(versions))
+    versions = versions_of(exports.read(), only_ids=touched)
+    history.rewrite(lambda stored: stored.join(touched, "id", "left_anti").unionByName(versions))
 
 
 def versions_of(exports: DataFrame, only_ids: DataFrame | None = None) -> DataFrame:
@@ -120,16 +119,18 @@ def dedupe(table: VersionedTable, count_copies: bool = False) -> None:
     if not count_copies and "n_copies" not in table.current().schema.names:
         table.rewrite(lambda stored: stored.distinct())
         return
-    table.add_column("n_copies", "bigint")
-    copies = F.sum(F.coalesce("n_copies", F.lit(1))).alias("n_copies")
-    table.rewrite(lambda stored: stored.groupBy(*stored.drop("n_copies").columns).agg(copies).select(*stored.columns))
+
+    def merge_copies(stored: DataFrame) -> DataFrame:
+        copies = F.sum(F.coalesce("n_copies", F.lit(1))).alias("n_copies")
+        return stored.groupBy(*stored.drop("n_copies").columns).agg(copies).select(*stored.columns)
+
+    table.add_column("n_copies", "bigint", merge_copies)
 
 
 def erase(table: VersionedTable, requests: DataFrame) -> None:
     """Delete from a table of feed rows those that had arrived by the time of their person's last request.
 
     The rows leave the table's current files. Earlier versions hold them until those are dropped.
-    If the table is bucketed by id, the buckets without a request are not read.
     """
     last_requests = requests.dropna(subset=["id"]).groupBy("id").agg(F.max("requested_at").alias("erase_until"))
 
@@ -137,10 +138,7 @@ def erase(table: VersionedTable, requests: DataFrame) -> None:
         stays = F.col("erase_until").isNull() | (F.col("arrived_at") > F.col("erase_until"))
         return salted_join(stored, last_requests, ["id"], "left").where(stays).select(*stored.columns)
 
-    if isinstance(table, BucketedTable):
-        table.rewrite_around(last_requests, survivors)
-    else:
-        table.rewrite(survivors)
+    table.rewrite(survivors)
 
 
 def backfill_days(table: VersionedTable, delivery: DataFrame) -> None:

@@ -27,9 +27,14 @@ def folded_counts(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_folders(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """The listed files' lines with their ``folder``. Spark splits the partition of a huge file as it runs."""
+    return lines.join(files.select("text_id", "folder"), "text_id")
+
+
 def top_words(files: DataFrame, lines: DataFrame, places: int = 20) -> DataFrame:
     """The commonest words of each folder, with their share of all its words."""
-    counts = count_words(lines.join(files.select("text_id", "folder"), "text_id"), "folder")
+    counts = count_words(with_folders(files, lines), "folder")
     sizes = counts.groupBy(F.col("folder").alias("sized_folder")).agg(F.sum("count").alias("n_words"))
     return (
         top_per_key(counts, ["folder"], [F.desc("count"), F.asc("word")], places)

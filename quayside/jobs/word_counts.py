@@ -9,9 +9,9 @@ from quayside.functions.text import is_tally
 from quayside.operators.words import count_words
 from quayside.sources.text import parse_tallies, read_lines, write_lines, write_tallies
 from quayside.storage import materialize, require_absent
-from quayside.warehouse import BucketedTable
+from quayside.warehouse import VersionedTable
 
-_TOTALS = "word string, count bigint, last_added bigint, last_delivery string"
+_TOTALS = "word string, count bigint, last_added bigint"
 
 
 def run_word_count(spark: SparkSession, input_folder: str, output_folder: str) -> None:
@@ -43,18 +43,15 @@ def merge_word_counts(
     return totals
 
 
-def add_word_counts(totals: BucketedTable, counts: DataFrame, delivery: str) -> None:
+def add_word_counts(totals: VersionedTable, counts: DataFrame, delivery: str) -> None:
     """Add rows of ``word`` and ``count`` to stored totals, unless this delivery was added before.
 
     The delivery's name is committed together with the new totals, so a retry cannot count it twice.
     """
-    totals.create(_TOTALS, key="word")
+    totals.create(_TOTALS)
     applied = totals.current().notes.get("deliveries", [])
     if delivery in applied:
         return
-    if totals.current().pieces:
-        # They are read twice, to find the touched buckets and to merge, but should be counted only once.
-        counts = materialize(counts)
 
     def add(stored: DataFrame) -> DataFrame:
         added = counts.select("word", "count", F.col("count").alias("last_added"))
@@ -63,15 +60,11 @@ def add_word_counts(totals: BucketedTable, counts: DataFrame, delivery: str) ->
             .unionByName(added)
             .groupBy("word")
             .agg(F.sum("count").alias("count"), F.sum("last_added").alias("last_added"))
-            .withColumn("last_delivery", F.lit(delivery))
         )
 
-    totals.rewrite_around(counts, add, {"deliveries": [*applied, delivery]})
+    totals.rewrite(add, {"deliveries": [*applied, delivery]})
 
 
-def latest_additions(totals: BucketedTable) -> DataFrame:
+def latest_additions(totals: VersionedTable) -> DataFrame:
     """Every stored total, divided into what the latest delivery added and what was there before."""
-    latest = totals.current().notes["deliveries"][-1]
-    added = F.when(F.col("last_delivery") == latest, F.col("last_added")).otherwise(0)
-    old = F.col("count") - added
-    return totals.read().select("word", old.alias("old_count"), added.alias("added_count"), "count")
+    return totals.read().selectExpr("word", "count - last_added AS old_count", "last_added AS added_count", "count")

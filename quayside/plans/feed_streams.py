@@ -39,10 +39,10 @@ CURRENT_PEOPLE_SQL = f"WITH {LATEST_RECORDS_SQL} {curated_sql('latest', ', row_i
 def stream_hourly_intake(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that came on time, per hour of export and producer."""
     work = Workspace(spark, folder)
-    counts, set_aside = work.warehouse.bucketed(work.name("intake")), work.warehouse.versioned(work.name("set_aside"))
+    counts, set_aside = (work.warehouse.versioned(work.name(table)) for table in ("intake", "set_aside"))
     for feed in work.deliver_feed(*MONTHLY):
         wait_for(streams.start_hourly_intake(feed.stream(), counts, set_aside, work.run))
-    return counts.read()
+    return counts.read().drop("export_day")
 
 
 HOURLY_INTAKE_SQL = """

@@ -2,7 +2,6 @@
 
 from contextlib import suppress
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from quayside.operators.inference import clear_missing
 from quayside.operators.rows import no_rows
 from quayside.plans.shared_sql import OBJECT_CELLS_SQL, curated_sql, integer_sql
 from quayside.plans.workspace import Workspace, is_object
+from quayside.session import run_together
 from quayside.sources.archive import Archive
 from quayside.sources.objects import DEFAULT_BUCKET, DEFAULT_KEY, read_object
 from quayside.sources.staging import PEOPLE_SCHEMA, StagingFolder
@@ -102,11 +102,15 @@ def stage_all_objects(spark: SparkSession, folder: str) -> DataFrame:
     objects = work.restore_objects(F.lit(True))
     addresses = [(entry.bucket_name, entry.object_key) for entry in objects]
     folders = stage_objects(work.store, StagingFolder(spark, work.path("staging")), addresses)
-    totals = (
-        control_totals(staged.read()).withColumn("object_id", F.lit(entry.object_id))
-        for entry, staged in zip(objects, folders)
-    )
-    return reduce(DataFrame.unionByName, totals, no_rows(spark, _CONTROL_TOTALS))
+    totals = StagingFolder(spark, work.path("totals"), _CONTROL_TOTALS, "parquet")
+    totals.append(no_rows(spark, _CONTROL_TOTALS))
+
+    def measure(no: int) -> None:
+        own = control_totals(folders[no].read()).withColumn("object_id", F.lit(objects[no].object_id).cast("bigint"))
+        own.write.parquet(f"{totals.path}/{no}")
+
+    run_together(spark, measure, range(len(objects)))
+    return totals.read()
 
 
 CONTROL_TOTALS_SQL = f"""

@@ -1,12 +1,14 @@
 """Plans that create, load, query and change stored tables."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.times import utc_day
 from quayside.jobs import maintenance
-from quayside.operators.rows import curate_people
+from quayside.operators.rows import curate_people, no_rows
 from quayside.plans.shared_sql import (
     BAND_SQL,
     END_SQL,
@@ -19,8 +21,11 @@ from quayside.plans.shared_sql import (
 )
 from quayside.plans.workspace import MARCH, MONTHLY, Workspace, instalments
 from quayside.sources.staging import PEOPLE_COLUMNS
+from quayside.storage import materialize
 from quayside.streaming.people import start_people_etl
 from quayside.streaming.run import wait_for
+from quayside.warehouse import Warehouse
+from quayside.warehouse.scripts import run_script
 
 _SALES_TABLES = ("lineitem", "orders", "customer", "nation", "region")
 
@@ -51,11 +56,47 @@ FROM IDENTIFIER(:feed)
 GROUP BY producer
 """
 
+_INSERT_LATE_FEED = """
+INSERT INTO IDENTIFIER(:people)
+SELECT try_cast(id AS INT), name,
+       CASE WHEN age < 35 THEN 'young' WHEN age < 50 THEN 'middle-aged' ELSE 'senior' END, lower(gender)
+FROM IDENTIFIER(:feed)
+WHERE age >= 25 AND arrived_at >= :cut_off
+"""
+
+_ARRIVALS_PER_DAY = """
+SELECT :phase AS phase, arrival_day, count(*) AS n_rows, count(DISTINCT id) AS n_ids,
+       coalesce(sum(length(name)), 0) AS name_chars
+FROM IDENTIFIER(:feed)
+GROUP BY arrival_day
+"""
+_DAY_TOTALS = "phase string, arrival_day date, n_rows bigint, n_ids bigint, name_chars bigint"
+
+_SET_UP_SUMMARIES = """
+USE IDENTIFIER(:namespace);
+CREATE TABLE base USING parquet AS SELECT * FROM people_feed WHERE arrived_at < :cut_off;
+CREATE VIEW live AS
+    SELECT producer, count(*) AS n_rows, count(DISTINCT id) AS n_ids, count_if(age >= 25) AS n_kept
+    FROM base GROUP BY producer;
+CREATE TABLE frozen (producer STRING, n_rows BIGINT, n_ids BIGINT, n_kept BIGINT) USING parquet;
+CREATE TABLE refreshed LIKE frozen;
+INSERT INTO frozen SELECT * FROM live;
+INSERT INTO refreshed SELECT * FROM live;
+"""
+_REFRESH_SUMMARIES = """
+USE IDENTIFIER(:namespace);
+INSERT INTO base SELECT * FROM people_feed WHERE arrived_at >= :cut_off;
+INSERT OVERWRITE refreshed SELECT * FROM live;
+SELECT 'live' AS summary_name, * FROM live
+UNION ALL SELECT 'frozen', * FROM frozen
+UNION ALL SELECT 'refreshed', * FROM refreshed;
+"""
+
 
-def _band_totals(states: dict[object, DataFrame], label: str, *more: Column) -> DataFrame:
+def _band_totals(states: dict[object, DataFrame], label: str, *more: Column, by: Sequence[str] = ()) -> DataFrame:
     """Rows and persons per band in each of several states of the people table."""
     labelled = reduce(DataFrame.unionByName, (rows.withColumn(label, F.lit(key)) for key, rows in states.items()))
-    bands = labelled.groupBy(label, F.col("age").alias("band"))
+    bands = labelled.groupBy(label, F.col("age").alias("band"), *by)
     return bands.agg(F.count("*").alias("n_rows"), F.count_distinct("id").alias("n_ids"), *more)
 
 
@@ -154,10 +195,96 @@ JOIN nation ON n_nationkey = c_nationkey JOIN region ON r_regionkey = n_regionke
 """
 
 
+def people_table_inserts(spark: SparkSession, folder: str) -> DataFrame:
+    """The people table's totals after a stream, a batch load, an SQL insert and the resumed stream wrote to it."""
+    work = Workspace(spark, folder)
+    people, deliveries = work.warehouse.table(work.name("people")), work.deliver_staged_files(MARCH)
+    feed = work.warehouse.register(work.name("feed"), work.archive.path("people_feed"))
+    early = feed.read().where(F.col("arrived_at") < MARCH).withColumn("id", F.col("id").try_cast("int"))
+    names = {"people": str(people.name), "feed": str(feed.name), "cut_off": MARCH.isoformat()}
+    writes = (
+        lambda: wait_for(start_people_etl(next(deliveries), people, work.run)),
+        lambda: people.append(curate_people(early.select(*PEOPLE_COLUMNS))),
+        lambda: work.warehouse.sql(_INSERT_LATE_FEED, names),
+        lambda: wait_for(start_people_etl(next(deliveries), people, work.run)),
+    )
+    totals = []
+    for write_no, write in enumerate(writes, start=1):
+        write()
+        totals.append(materialize(_band_totals({write_no: people.read()}, "write_no", by=["gender"])))
+    return reduce(DataFrame.unionByName, totals)
+
+
+TOTALS_PER_WRITE_SQL = f"""
+WITH {STAGED_PEOPLE_SQL},
+written AS (
+    SELECT CASE WHEN arrived_at < {MARCH_SQL} THEN 1 ELSE 4 END AS written_by, id, age, gender FROM staged_people
+    UNION ALL
+    SELECT CASE WHEN arrived_at < {MARCH_SQL} THEN 2 ELSE 3 END, TRY_CAST(id AS INT), age, gender FROM people_feed),
+writes(write_no) AS (VALUES (1), (2), (3), (4))
+SELECT write_no, {BAND_SQL} AS band, lower(gender) AS gender, count(*) AS n_rows, count(DISTINCT id) AS n_ids
+FROM writes JOIN written ON written_by <= write_no WHERE age >= 25 GROUP BY 1, 2, 3
+"""
+
+
+def warehouse_external_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily totals of the feed's own folders: once they have a name, once more are taken in, and once named anew."""
+    work = Workspace(spark, folder)
+    name, files, totals = work.name("feed"), work.path("feed"), [no_rows(spark, _DAY_TOTALS)]
+    dated = work.archive.table("people_feed").withColumn("arrival_day", utc_day(F.col("arrived_at")))
+    early, late = instalments(dated, MARCH)
+
+    def lay_out(rows: DataFrame) -> None:
+        rows.hint("rebalance", "arrival_day").write.mode("append").partitionBy("arrival_day").parquet(files)
+
+    def count(warehouse: Warehouse, phase: str) -> None:
+        totals.append(materialize(warehouse.sql(_ARRIVALS_PER_DAY, {"phase": phase, "feed": name})))
+
+    # A folder without files has no columns, and so cannot be registered.
+    lay_out(early)
+    if not early.isEmpty():
+        work.warehouse.register(name, files, "parquet")
+        count(work.warehouse, "registered")
+    lay_out(late)
+    if not dated.isEmpty():
+        later = work.later_warehouse()
+        (later.open(name) if len(totals) > 1 else later.register(name, files, "parquet")).take_in_partitions()
+        count(later, "extended")
+        later.open(name).drop()
+        later.register(name, files, "parquet")
+        count(later, "reattached")
+    return reduce(DataFrame.unionByName, totals)
+
+
+ARRIVALS_PER_PHASE_SQL = f"""
+WITH phases(phase, cut_off) AS (VALUES ('registered', {MARCH_SQL}), ('extended', {END_SQL}), ('reattached', {END_SQL}))
+SELECT phase, {utc_day_sql("arrived_at")} AS arrival_day, count(*) AS n_rows, count(DISTINCT id) AS n_ids,
+       CAST(coalesce(sum(length(name)), 0) AS BIGINT) AS name_chars
+FROM phases JOIN people_feed ON arrived_at < cut_off GROUP BY ALL
+"""
+
+
+def warehouse_sql_script(spark: SparkSession, folder: str) -> DataFrame:
+    """A view and two tables that one SQL script made, after another session's script refreshed one of them."""
+    work = Workspace(spark, folder)
+    work.warehouse.register(work.name("people_feed"), work.archive.path("people_feed"))
+    parameters = {"namespace": work.namespace, "cut_off": MARCH.isoformat()}
+    run_script(work.later_warehouse(), _SET_UP_SUMMARIES, parameters)
+    summaries = run_script(work.later_warehouse(), _REFRESH_SUMMARIES, parameters)
+    return no_rows(spark, summaries.schema).union(summaries)
+
+
+PRODUCER_SUMMARIES_SQL = f"""
+WITH summaries(summary_name, cut_off) AS (VALUES ('live', {END_SQL}), ('frozen', {MARCH_SQL}), ('refreshed', {END_SQL}))
+SELECT summary_name, producer, count(*) AS n_rows, count(DISTINCT id) AS n_ids, count(*) FILTER (age >= 25) AS n_kept
+FROM summaries JOIN people_feed ON arrived_at < cut_off GROUP BY ALL
+"""
+
+
 def people_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Each person's latest record, after March's delivery was merged into the earlier ones."""
     work = Workspace(spark, folder)
-    persons = work.bucketed("persons", sized_for="people_feed")
+    persons = work.warehouse.versioned(work.name("persons"))
     for delivery in instalments(work.archive.table("people_feed"), MARCH):
         maintenance.upsert_people(persons, delivery)
     return persons.read()
@@ -174,7 +301,7 @@ FROM latest a LEFT JOIN latest_before_march b USING (id)
 def people_summary_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The stored head count of persons, and how March's delivery moved them between its groups."""
     work = Workspace(spark, folder)
-    persons, summary = work.bucketed("persons", sized_for="people_feed"), work.warehouse.versioned(work.name("summary"))
+    persons, summary = (work.warehouse.versioned(work.name(table)) for table in ("persons", "summary"))
     for delivery in instalments(work.archive.table("people_feed"), MARCH):
         maintenance.upsert_people(persons, delivery)
         maintenance.refresh_summary(summary, persons)
@@ -194,7 +321,7 @@ FROM b FULL JOIN a ON a.id = b.id AND a.band = b.band AND a.gender IS NOT DISTIN
 def people_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each person's versions, after March's delivery was fitted into the earlier history."""
     work = Workspace(spark, folder)
-    history, exports = (work.bucketed(table, sized_for="people_feed") for table in ("history", "exports"))
+    history, exports = (work.warehouse.versioned(work.name(table)) for table in ("history", "exports"))
     for delivery in instalments(work.archive.table("people_feed"), MARCH):
         maintenance.merge_history(history, exports, delivery)
     return history.read()
@@ -232,9 +359,8 @@ WITH {STAGED_PEOPLE_SQL} SELECT *, count(*) AS n_copies FROM ({curated_sql("stag
 def people_erase(spark: SparkSession, folder: str) -> DataFrame:
     """The stored feed after all erase requests were carried out."""
     work = Workspace(spark, folder)
-    feed, table = work.archive.table("people_feed"), work.bucketed("feed", sized_for="people_feed")
-    table.create(feed.schema, key="id")
-    table.append(feed)
+    table = work.warehouse.versioned(work.name("feed"))
+    table.append(work.archive.table("people_feed"))
     maintenance.erase(table, work.archive.table("erase_requests"))
     return table.read()
 

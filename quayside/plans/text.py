@@ -96,7 +96,7 @@ SELECT word, CAST(sum("count") AS BIGINT) AS "count", count(DISTINCT run_id) AS
 def word_count_update(spark: SparkSession, folder: str) -> DataFrame:
     """The stored totals of the earlier runs, after the words of the collection were added to them."""
     work = Workspace(spark, folder)
-    totals = work.bucketed("word_totals", sized_for="tally_lines")
+    totals = work.warehouse.versioned(work.name("word_totals"))
     word_counts.add_word_counts(totals, parse_tallies(work.archive.table("tally_lines")), "earlier runs")
     word_counts.add_word_counts(totals, words.count_words(_lines(spark, folder)), "new text")
     return word_counts.latest_additions(totals)

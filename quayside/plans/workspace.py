@@ -9,16 +9,13 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.ranges import in_range
-from quayside.operators.staged_lines import data_lines
-from quayside.session import run_together, task_count
 from quayside.sources.archive import Archive
 from quayside.sources.objects import DEFAULT_BUCKET, DEFAULT_KEY
 from quayside.sources.restore import RestoredStore, restore_staged_lines
 from quayside.sources.staging import StagingFolder
 from quayside.storage import scratch_folder
 from quayside.streaming.run import StreamRun
-from quayside.warehouse import BucketedTable, Warehouse
-from quayside.warehouse.keyed import buckets_for
+from quayside.warehouse import Warehouse
 
 # Where the archive's three months are cut into successive deliveries.
 FEBRUARY = datetime(2025, 2, 1, tzinfo=timezone.utc)
@@ -53,29 +50,20 @@ class Workspace:
     def name(self, table: str) -> str:
         return f"{self.namespace}.{table}"
 
-    def bucketed(self, table: str, sized_for: str) -> BucketedTable:
-        """A bucketed table with enough buckets for the rows of one of the archive's tables."""
-        buckets = max(task_count(self.spark), buckets_for(self.archive.size(sized_for)))
-        return self.warehouse.bucketed(self.name(table), buckets)
+    def later_warehouse(self) -> Warehouse:
+        """The warehouse as another session finds it, given only its folder."""
+        return Warehouse(self.spark.newSession(), self.warehouse.root.uri)
 
     def restore_objects(self, wanted: Column) -> list[Row]:
-        """Put the wanted objects that have a header in ``store``; return their listing, oldest first."""
-        records = self.archive.table("csv_records")
-        listing = self.archive.table("csv_objects").where(wanted).join(records.where("record_no = 0"), "object_id")
-        objects = sorted(listing.collect(), key=lambda entry: (entry.uploaded_at.timestamp(), entry.object_id))
-
-        def restore(entry: Row) -> None:
-            own_records = self.archive.spread("csv_records").where(F.col("object_id") == entry.object_id)
-            self.store.restore(entry.bucket_name, entry.object_key, entry.record_text, own_records)
-
-        run_together(self.spark, restore, objects)
-        return objects
+        """Put the wanted objects that have a header in ``store``; return their addresses, oldest first."""
+        listing = self.store.restore(self.archive.table("csv_objects").where(wanted), self.archive.spread("csv_records"))
+        return sorted(listing.select(F.unix_micros("uploaded_at"), "object_id", "bucket_name", "object_key").collect())
 
     def deliver_staged_files(self, *cut_offs: datetime) -> Iterator[StagingFolder]:
         """Add the archive's CSV files to one staging folder, yielding it after each instalment."""
-        staging = StagingFolder(self.spark, self.path("staging"), multi_line=False)
+        staging = StagingFolder(self.spark, self.path("staging"))
         for files in instalments(self.archive.table("staged_files"), *cut_offs):
-            restore_staged_lines(data_lines(files, self.archive.spread("staged_lines")), staging.path)
+            restore_staged_lines(files, self.archive.spread("staged_lines"), staging.path)
             yield staging
 
     def staged_files(self) -> StagingFolder:

@@ -1,14 +1,13 @@
 """Alerts on producers who go on delivering a person who has asked to be removed."""
 
 from datetime import timedelta
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.times import micros, period_no
+from quayside.operators.skew import HotKeys
 from quayside.streaming.run import StreamRun
 from quayside.warehouse import VersionedTable
 from quayside.warehouse.versioned import STREAM_BATCH, Notes
@@ -18,9 +17,6 @@ WATCH = timedelta(hours=168)
 _SEEN = "id bigint, row_id bigint, producer string, at bigint, request_id bigint, period_no bigint, batch_id bigint"
 _ALERTS = "request_id bigint, row_id bigint, id bigint, producer string, requested_at timestamp, arrived_at timestamp"
 
-# The first and last microsecond of a stretch of time.
-Span = tuple[int, int]
-
 
 def start_erased_alerts(
     feed: DataFrame,
@@ -33,9 +29,9 @@ def start_erased_alerts(
     """Raise one alert for each request and each row of its person that arrives within ``watch`` of it.
 
     Both streams are remembered in ``seen``, and a pair is raised by the batch that completes it. So
-    either stream may run ahead and nothing comes too late. A batch reads back only the stretch of
-    time that it can affect. Spark's join of two streams would need a watermark to do that, and
-    would keep all rows of a person in one task.
+    either stream may run ahead and nothing comes too late. A batch reads back only the periods, each as
+    long as ``watch``, that it touches. Spark's join of two streams would need a watermark to do that,
+    and would keep all rows of a person in one task.
     """
     delivered = feed.select("id", "row_id", "producer", F.col("arrived_at").alias("at"))
     asked = requests.select("id", "request_id", F.col("requested_at").alias("at"))
@@ -49,7 +45,7 @@ def start_erased_alerts(
         seen.append(batch.withColumn("batch_id", F.lit(notes[STREAM_BATCH]).cast("bigint")), notes)
 
     def alert(batch: DataFrame, notes: Notes) -> None:
-        pairs = _pairs(seen.read(), _affected_arrivals(batch, micros(watch)), micros(watch))
+        pairs = alerts_in(seen.read(), _touched_periods(batch), watch)
         alerts.append(pairs.where(F.col("completed_by") == notes[STREAM_BATCH]).drop("completed_by"), notes)
 
     seen.create(_SEEN, partition_by="period_no")
@@ -57,36 +53,47 @@ def start_erased_alerts(
     return run.commit_batches(events, {seen: remember, alerts: alert})
 
 
-def _affected_arrivals(batch: DataFrame, watch: int) -> list[Span]:
+def _watched_periods() -> Column:
+    """The periods in which a row can meet a request: its own and the next."""
+    return F.array("period_no", F.col("period_no") + 1)
+
+
+def _touched_periods(batch: DataFrame) -> list[int]:
     """When the batch's own rows arrived, and when a row would have to arrive to meet its requests."""
-    is_request = F.col("request_id").isNotNull()
-    spans = batch.groupBy(is_request).agg(F.min("at"), F.max(F.col("at") + F.when(is_request, watch).otherwise(0)))
-    return [(first, last) for _, first, last in spans.collect()]
+    periods = F.when(F.col("request_id").isNull(), F.array("period_no")).otherwise(_watched_periods())
+    return [period for (period,) in batch.select(F.explode(periods)).distinct().collect()]
 
 
-def _pairs(seen: DataFrame, arrivals: list[Span], watch: int) -> DataFrame:
-    """The alerts on rows that arrived in the spans, with the first batch that had both halves of each."""
+def alerts_in(seen: DataFrame, periods: list[int], watch: timedelta = WATCH) -> DataFrame:
+    """The alerts on rows that arrived in some periods, with the first batch that had both halves of each.
 
-    def during(spans: list[Span], key: str) -> DataFrame:
-        inside = (
-            F.col("period_no").between(first // watch, last // watch) & F.col("at").between(first, last)
-            for first, last in spans
-        )
-        found = seen.where(reduce(or_, inside, F.lit(False))).dropna(subset=[key])
-        return found.groupBy(key, "id", "producer", "at").agg(F.min("batch_id").alias("batch_id"))
+    Rows meet requests by person and period, and those of a person who fills a period are salted.
+    """
+
+    def during(wanted: list[int], key: str) -> DataFrame:
+        return seen.where(F.col("period_no").isin(wanted)).dropna(subset=[key])
 
-    rows = during(arrivals, "row_id").alias("row")
-    requests = during([(first - watch, last) for first, last in arrivals], "request_id").alias("request")
+    def once(events: DataFrame, *keys: str) -> DataFrame:
+        return events.groupBy("id", "period_no", "at", *keys).agg(F.min("batch_id").alias("batch_id"))
+
+    rows = during(periods, "row_id")
+    requests = once(during([*periods, *(period - 1 for period in periods)], "request_id"), "request_id").select(
+        *("id", "request_id"),
+        F.explode(_watched_periods()).alias("period_no"),
+        F.col("at").alias("asked_at"),
+        F.col("batch_id").alias("asked_in"),
+    )
     return (
-        rows.join(requests, "id")
-        .where((F.col("row.at") - F.col("request.at")).between(1, watch))
+        HotKeys.find(rows, ["id", "period_no"])
+        .join(once(rows, "row_id", "producer"), requests, "inner")
+        .where((F.col("at") - F.col("asked_at")).between(1, micros(watch)))
         .select(
             "request_id",
             "row_id",
             "id",
-            "row.producer",
-            F.timestamp_micros("request.at").alias("requested_at"),
-            F.timestamp_micros("row.at").alias("arrived_at"),
-            F.greatest("row.batch_id", "request.batch_id").alias("completed_by"),
+            "producer",
+            F.timestamp_micros("asked_at").alias("requested_at"),
+            F.timestamp_micros("at").alias("arrived_at"),
+            F.greatest("batch_id", "asked_in").alias("completed_by"),
         )
     )

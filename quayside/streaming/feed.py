@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.people import STANDARD_AGES, AgeRules
-from quayside.functions.times import micros, micros_between, period_no, utc_hour
+from quayside.functions.times import micros, micros_between, period_no, utc_day, utc_hour
 from quayside.operators.grouping import latest_records
 from quayside.operators.rows import replace_columns
 from quayside.streaming.run import StreamRun
-from quayside.warehouse import BucketedTable, UpsertTable, VersionedTable
+from quayside.warehouse import UpsertTable, VersionedTable
 from quayside.warehouse.versioned import Notes
 
 EXPORT_COLUMNS = ("id", "name", "age", "gender", "producer", "exported_at")
@@ -58,7 +58,7 @@ def start_upsert(
 
 def start_hourly_intake(
     feed: DataFrame,
-    counts: BucketedTable,
+    counts: VersionedTable,
     set_aside: VersionedTable,
     run: StreamRun,
     max_delay: timedelta = timedelta(hours=24),
@@ -67,7 +67,7 @@ def start_hourly_intake(
     """Count rows per hour of export and producer; keep late and undated rows in a second table.
 
     A row is late by its own two stamps. A watermark would make that depend on the batch it fell in,
-    and would hold the last hours back.
+    and would hold the last hours back. The counts are divided by day, and a batch rewrites only its own days.
     """
     on_time = F.coalesce(micros_between(F.col("exported_at"), F.col("arrived_at")) <= micros(max_delay), F.lit(False))
 
@@ -77,19 +77,21 @@ def start_hourly_intake(
             "producer",
             F.lit(1).cast("bigint").alias("n_rows"),
             F.when(rules.admits(F.col("age")), 1).otherwise(0).cast("bigint").alias("n_kept"),
+            utc_day(F.col("exported_at")).alias("export_day"),
         )
 
     def add_counts(batch: DataFrame, notes: Notes) -> None:
         def add(stored: DataFrame) -> DataFrame:
-            hours = stored.unionByName(as_counts(batch)).groupBy("hour_start", "producer")
-            return hours.agg(F.sum("n_rows").alias("n_rows"), F.sum("n_kept").alias("n_kept"))
+            hours = stored.unionByName(as_counts(batch)).groupBy("export_day", "hour_start", "producer")
+            return hours.agg(F.sum("n_rows").alias("n_rows"), F.sum("n_kept").alias("n_kept")).select(*stored.columns)
 
-        counts.rewrite_around(as_counts(batch), add, notes)
+        days = [day for (day,) in as_counts(batch).select("export_day").distinct().collect()]
+        counts.rewrite_partitions(days, add, notes)
 
     def keep_late_rows(batch: DataFrame, notes: Notes) -> None:
         set_aside.append(batch.where(~on_time), notes)
 
-    counts.create(as_counts(feed).schema, key="hour_start")
+    counts.create(as_counts(feed).schema, partition_by="export_day")
     set_aside.create(feed.schema)
     return run.commit_batches(feed, {counts: add_counts, set_aside: keep_late_rows})
 

@@ -8,10 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quayside.errors import CheckpointMismatch
 from quayside.operators.rows import no_rows
-from quayside.session import session_defaults, task_count
+from quayside.session import lasting_partition_count, session_defaults
 from quayside.storage import SharedPath
-from quayside.warehouse import Table, VersionedTable
-from quayside.warehouse.tables import last_batch_in
+from quayside.warehouse import FileTable, Table, VersionedTable
 from quayside.warehouse.versioned import STREAM_BATCH, Notes
 
 # Writes one batch to one table as a single version that carries the given notes.
@@ -49,8 +48,12 @@ class StreamRun:
         table.create(rows.schema)
         if isinstance(table, VersionedTable):
             return self.commit_batches(rows, {table: table.append})
-        writer = rows.writeStream.outputMode("append").format(table.table_format)
-        return self._start(writer, [table], lambda ready: ready.toTable(str(table.name)))
+        writer = rows.writeStream.outputMode("append")
+        if isinstance(table, FileTable):
+            # Spark's own file sink keeps a log that would hide the files of every other writer.
+            table.admit_stream()
+            return self._start(writer.foreachBatch(table.append_stream_batch), [table], DataStreamWriter.start)
+        return self._start(writer, [table], lambda ready: ready.toTable(str(table.name), table.table_format))
 
     def commit_batches(
         self, rows: DataFrame, commits: Mapping[VersionedTable, Commit], output_mode: str = "append"
@@ -97,14 +100,20 @@ class StreamRun:
         spark, checkpoint = tables[0].spark, self.checkpoint_of(tables[0])
         _require_in_step(checkpoint, tables)
         trigger = {"availableNow": True} if self.drain else {"processingTime": f"{self.interval_seconds} seconds"}
+        state_layout = {"spark.sql.shuffle.partitions": str(lasting_partition_count(spark))}
         # A query takes its own copy of the settings when it starts.
-        with session_defaults(spark, _STREAM_DEFAULTS | {"spark.sql.shuffle.partitions": str(task_count(spark))}):
+        with session_defaults(spark, _STREAM_DEFAULTS | state_layout):
             return start(writer.option("checkpointLocation", checkpoint.uri).trigger(**trigger))
 
 
+def _last_batch_in(log: SharedPath) -> int:
+    """The newest batch in one of the logs of a checkpoint; -1 if there is none."""
+    return max((int(name) for name in log.names() if name.isdigit()), default=-1)
+
+
 def _require_in_step(checkpoint: SharedPath, tables: Sequence[Table | VersionedTable]) -> None:
     """A table ahead of its checkpoint would ignore new batches, and one behind it would lack old ones."""
-    finished, started = last_batch_in(checkpoint / "commits"), last_batch_in(checkpoint / "offsets")
+    finished, started = _last_batch_in(checkpoint / "commits"), _last_batch_in(checkpoint / "offsets")
     for table in tables:
         stored = table.last_stream_batch()
         if stored is not None and not finished <= stored <= started:

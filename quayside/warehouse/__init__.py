@@ -1,8 +1,8 @@
 """Named tables under one warehouse folder, known to Spark's catalog and to SQL."""
 
 from quayside.warehouse.catalog import Warehouse
-from quayside.warehouse.keyed import BucketedTable, UpsertTable
+from quayside.warehouse.keyed import UpsertTable
 from quayside.warehouse.tables import FileTable, Table
 from quayside.warehouse.versioned import VersionedTable
 
-__all__ = ["BucketedTable", "FileTable", "Table", "UpsertTable", "VersionedTable", "Warehouse"]
+__all__ = ["FileTable", "Table", "UpsertTable", "VersionedTable", "Warehouse"]

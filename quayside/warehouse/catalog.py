@@ -2,18 +2,32 @@
 
 from collections.abc import Mapping
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.errors import TableError
-from quayside.session import task_count
 from quayside.storage import SharedPath
-from quayside.warehouse.keyed import BucketedTable, UpsertTable
-from quayside.warehouse.names import TableName, identifier, sql_string
-from quayside.warehouse.tables import DEFINITIONS, FileTable, Table, create_namespace
-from quayside.warehouse.versioned import LOADS_SUFFIX, VersionedTable
-
-FILE_FORMATS = ("parquet", "orc")
+from quayside.warehouse.definitions import (
+    DEFAULT_NAMESPACE,
+    DEFINITIONS,
+    NAMESPACE_SUFFIX,
+    Definition,
+    create_namespace,
+    describe,
+    move_namespace,
+    words_in,
+)
+from quayside.warehouse.keyed import UpsertTable
+from quayside.warehouse.names import SESSION_CATALOG, TableName, identifier, sql_string
+from quayside.warehouse.tables import LOADS_SUFFIX, FileTable, Table
+from quayside.warehouse.versioned import VersionedTable
+
+FILE_FORMATS = ("parquet", "orc", "json", "csv", "text")
+
+# Statements that may concern tables which they do not name, and those that may change a definition.
+_SWEEPING_WORDS = {"show", "cascade"}
+_DEFINING_WORDS = {"create", "replace", "alter", "drop", "comment"}
 
 
 class Warehouse:
@@ -27,7 +41,7 @@ class Warehouse:
         create_namespace(self.root, identifier(namespace))
 
     def table(self, name: str, table_format: str = "parquet") -> Table:
-        """A plain table. Formats other than Parquet and ORC need their runtime on the class path."""
+        """A plain table. Formats that are not built into Spark need their runtime on the class path."""
         parsed = TableName.parse(name)
         if table_format in FILE_FORMATS:
             if self.versioned(name).exists():
@@ -40,9 +54,6 @@ class Warehouse:
     def versioned(self, name: str) -> VersionedTable:
         return VersionedTable(self.root, TableName.parse(name))
 
-    def bucketed(self, name: str, buckets: int | None = None) -> BucketedTable:
-        return BucketedTable(self.root, TableName.parse(name), buckets or task_count(self.spark))
-
     def upserted(self, name: str) -> UpsertTable:
         return UpsertTable(self.root, TableName.parse(name))
 
@@ -51,33 +62,91 @@ class Warehouse:
         versioned = self.versioned(name)
         if not versioned.exists():
             return self.table(name, FileTable(self.root, versioned.name).stored_format())
-        openers = {BucketedTable.KIND: self.bucketed, UpsertTable.KIND: self.upserted}
-        return openers.get(versioned.kind(), self.versioned)(name)
+        return self.upserted(name) if versioned.kind() == UpsertTable.KIND else versioned
 
-    def register(self, name: str, location: str) -> None:
-        """Give a name to Parquet files that lie elsewhere. They are neither copied nor ever dropped."""
-        parsed = TableName.parse(name)
-        self.create_namespace(parsed.namespace)
-        location = sql_string(SharedPath(self.spark, location).qualified())
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {parsed} USING parquet LOCATION {location}")
-
-    def tables(self) -> list[Table | VersionedTable]:
-        """The tables in the warehouse folder, whichever session created them."""
-        noted = {
-            f"{namespace}.{table.removesuffix(LOADS_SUFFIX)}"
-            for namespace in self.root.names()
-            for table in (self.root / namespace / DEFINITIONS).names()
-        }
-        return [table for table in map(self.open, sorted(noted)) if table.exists()]
+    def register(self, name: str, location: str, file_format: str = "parquet") -> FileTable:
+        """Give a lasting name to files that lie elsewhere. They are not copied, changed or ever dropped.
+
+        Subfolders named ``column=value`` become a column. CSV files are taken to have headers.
+        """
+        table = FileTable(self.root, TableName.parse(name), identifier(file_format))
+        folder = SharedPath(self.spark, location).qualified()
+        if table.exists():
+            if unquote(describe(self.spark, table.name).get("location", "")).replace(":///", ":/") != folder.uri:
+                raise TableError(f"{table.name} exists, but not for the files at {folder}")
+            return table
+        if not folder.exists():
+            raise TableError(f"there are no files at {folder}")
+        self.create_namespace(table.name.namespace)
+        options = "OPTIONS (header true, inferSchema true)" if table.table_format == "csv" else ""
+        self.spark.sql(f"CREATE TABLE {table.name} USING {table.table_format} {options} LOCATION {sql_string(folder)}")
+        definition = Definition(self.root, table.name)
+        definition.note()
+        if definition.last()["partitioned"]:
+            table.take_in_partitions()
+        return table
+
+    def hold_default_namespace(self) -> None:
+        """Keep in this warehouse the tables that the session's SQL creates without naming a namespace."""
+        move_namespace(DEFAULT_NAMESPACE, self.root / f"{DEFAULT_NAMESPACE}{NAMESPACE_SUFFIX}")
 
     def sql(self, text: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
-        """Answer Spark SQL over what the tables have committed so far.
+        """Run a statement of Spark SQL over what the tables have committed so far.
 
-        ``parameters`` fills ``:name`` markers, and table names through ``IDENTIFIER(:name)``.
+        ``parameters`` fills ``:name`` markers, and table names through ``IDENTIFIER(:name)``. Only the
+        tables whose names occur in either are looked at. What the statement creates, alters or drops
+        is noted for later sessions. Spark refuses an insert into a versioned table, which is a view.
         """
-        for table in self.tables():
-            table.refresh()
-        return self.spark.sql(text, args=dict(parameters or {}))
+        parameters = dict(parameters or {})
+        words = words_in(" ".join([text, *map(str, parameters.values())]))
+        self._bring_up_to_date(words, set())
+        if not words & _DEFINING_WORDS:
+            return self.spark.sql(text, args=parameters)
+        known = self._catalog_namespaces()
+        try:
+            return self.spark.sql(text, args=parameters)
+        finally:
+            for namespace in self._catalog_namespaces() - known & words:
+                move_namespace(namespace, self.root / f"{namespace}{NAMESPACE_SUFFIX}")
+            self._note_changes(words)
+
+    def _catalog_namespaces(self) -> set[str]:
+        return {namespace for (namespace,) in self.spark.sql(f"SHOW NAMESPACES IN {SESSION_CATALOG}").collect()}
+
+    def _namespaces_among(self, words: set[str]) -> set[str]:
+        """The namespaces of this warehouse, past or present, that a statement with these words may concern."""
+        own = {name.removesuffix(NAMESPACE_SUFFIX) for name in self.root.names()} | {DEFAULT_NAMESPACE}
+        return own if words & _SWEEPING_WORDS else own & {*words, self.spark.catalog.currentDatabase()}
+
+    def _noted_among(self, namespace: str, words: set[str]) -> set[str]:
+        noted = (self.root / namespace / DEFINITIONS).names()
+        return {table for table in noted if words & _SWEEPING_WORDS or table.removesuffix(LOADS_SUFFIX) in words}
+
+    def _bring_up_to_date(self, words: set[str], done: set[TableName]) -> None:
+        """Enter in the catalog, or refresh, the tables that are named, and first those that named views read."""
+        for namespace in self._namespaces_among(words):
+            if (self.root / f"{namespace}{NAMESPACE_SUFFIX}").exists():
+                self.create_namespace(namespace)
+            for table in self._noted_among(namespace, words):
+                name = TableName(SESSION_CATALOG, namespace, table)
+                if name in done or not (entry := Definition(self.root, name).last()):
+                    continue
+                done.add(name)
+                if entry["view_text"]:
+                    self._bring_up_to_date(words_in("{view_text} {view_catalog_and_namespace}".format(**entry)), done)
+                versioned = table.endswith(LOADS_SUFFIX)
+                (self.open(str(name).removesuffix(LOADS_SUFFIX)) if versioned else FileTable(self.root, name)).refresh()
+
+    def _note_changes(self, words: set[str]) -> None:
+        for namespace in self._namespaces_among(words):
+            present = set()
+            if namespace in self._catalog_namespaces():
+                listed = self.spark.sql(f"SHOW TABLES IN {SESSION_CATALOG}.{namespace}").collect()
+                present = {row.tableName for row in listed if not row.isTemporary}
+            for table in present & words | self._noted_among(namespace, words):
+                # The view of a versioned table is defined by that table's versions.
+                if table + LOADS_SUFFIX not in present:
+                    Definition(self.root, TableName(SESSION_CATALOG, namespace, table)).note()
 
     def declare_iceberg_catalog(self, catalog: str) -> None:
         """Unless the session knows the catalog, make it one that keeps its tables in this folder."""

@@ -1,6 +1,7 @@
 """A folder of numbered JSON notes, for what a session without a metastore would forget."""
 
 from bisect import bisect_left
+from collections.abc import Callable
 from typing import Any
 
 from quayside.storage import SharedPath
@@ -8,6 +9,14 @@ from quayside.storage import SharedPath
 _ENTRIES_PER_FOLDER = 10_000
 
 
+def last_of_series(place_of: Callable[[int], SharedPath]) -> int:
+    """The last of places numbered from 0 without gaps, or -1. It is searched for, as streams leave too many to list."""
+    limit = 1
+    while place_of(limit - 1).exists():
+        limit *= 2
+    return bisect_left(range(limit - 1), True, lo=limit // 2, key=lambda no: not place_of(no).exists()) - 1
+
+
 class Journal:
     """Entries are numbered from 0 without gaps, and of two writers of one number the second fails."""
 
@@ -15,11 +24,8 @@ class Journal:
         self._folder = folder
 
     def last_number(self) -> int:
-        """The number of the newest entry, or -1. It is searched for, as a stream leaves too many to list."""
-        limit = 1
-        while self._file(limit - 1).exists():
-            limit *= 2
-        return bisect_left(range(limit - 1), True, lo=limit // 2, key=lambda no: not self._file(no).exists()) - 1
+        """The number of the newest entry, or -1."""
+        return last_of_series(self._file)
 
     def read(self, number: int) -> dict[str, Any]:
         return self._file(number).read_json()

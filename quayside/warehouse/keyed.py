@@ -1,79 +1,23 @@
-"""Versioned tables that change key by key, at a cost that follows the change and not the table."""
+"""A versioned table that changes key by key, at a cost that follows the change and not the table."""
 
 import math
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from quayside.operators.rows import as_schema, quote_name
 from quayside.storage import SharedPath
 from quayside.warehouse.names import TableName
 from quayside.warehouse.tables import require_columns
-from quayside.warehouse.versioned import LOAD_NO, TARGET_FILE_BYTES, Change, Notes, Piece, Version, VersionedTable
+from quayside.warehouse.versioned import LOAD_NO, TARGET_FILE_BYTES, Notes, Piece, Version, VersionedTable
 
-_BUCKET = "key_bucket"
 _REMOVED = "is_removed"
-_MAX_BUCKETS = 16_384
-
-
-def buckets_for(n_bytes: int) -> int:
-    """A bucket per file of the target size, up to as many partitions as a catalog handles well."""
-    return min(math.ceil(n_bytes / TARGET_FILE_BYTES), _MAX_BUCKETS)
-
-
-class BucketedTable(VersionedTable):
-    """For batch merges: rows are divided by a hash of their key, and only touched buckets are rewritten.
-
-    The number of buckets is fixed when the table is created. See ``buckets_for``.
-    """
-
-    KIND = "bucketed"
-
-    def __init__(self, root: SharedPath, name: TableName, buckets: int):
-        super().__init__(root, name)
-        self._buckets = buckets
-
-    def create(self, schema: StructType | str, key: str = "id") -> None:
-        buckets = self.current().notes["buckets"] if self.exists() else self._buckets
-        layout = {"partition_by": _BUCKET, "key": key, "buckets": buckets}
-        self._create(as_schema(schema), [StructField(_BUCKET, IntegerType())], layout)
-
-    def read_around(self, keys: DataFrame) -> DataFrame:
-        """The rows of the buckets in which these keys lie."""
-        version = self.current()
-        return self._rows(version, self._pieces_around(version, keys))
-
-    def rewrite_around(self, keys: DataFrame, change: Change, notes: Notes | None = None) -> int:
-        """Replace the rows of the buckets in which these keys lie by what ``change`` makes of them."""
-        base = self.current()
-        return self._rewrite(base, self._pieces_around(base, keys), change, notes)
-
-    def read_changed(self, since: int, until: int) -> tuple[DataFrame, DataFrame]:
-        """The earlier and the later rows of the buckets that were rewritten between two versions."""
-        earlier, later = self.version(since), self.version(until)
-        unchanged = set(earlier.pieces) & set(later.pieces)
-        return self._rows(earlier, set(earlier.pieces) - unchanged), self._rows(later, set(later.pieces) - unchanged)
-
-    def _pieces_around(self, version: Version, keys: DataFrame) -> list[Piece]:
-        if not version.pieces:
-            return []
-        touched = keys.select(_bucket(version)).distinct().collect()
-        return self._pieces_of(version, (bucket for (bucket,) in touched))
-
-    def _prepare(self, version: Version, rows: DataFrame) -> DataFrame:
-        return super()._prepare(version, rows).withColumn(_BUCKET, _bucket(version))
-
-
-def _bucket(version: Version) -> Column:
-    """A hash depends on the type as well as the value, so keys are taken in the stored type."""
-    key = version.schema[version.notes["key"]]
-    return F.pmod(F.xxhash64(F.col(key.name).try_cast(key.dataType)), F.lit(version.notes["buckets"])).cast("int")
 
 
 class UpsertTable(VersionedTable):
-    """For streams: one row per key, where even a small batch would touch every bucket.
+    """For streams: one row per key, where rewriting the table for every batch would cost too much.
 
     A batch writes only its changed rows and removal marks, and the table's name shows each key as
     its newest load has it. The changes are folded into the first load once they outweigh both it

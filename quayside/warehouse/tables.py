@@ -1,9 +1,7 @@
 """Plain catalog tables: created if absent, checked against what is written, and appended to."""
 
-import json
 import uuid
 from collections.abc import Sequence
-from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +9,14 @@ from pyspark.sql.types import StructType
 
 from quayside.errors import SchemaMismatch, TableError
 from quayside.operators.rows import quote_name
-from quayside.storage import SharedPath
-from quayside.warehouse.journal import Journal
+from quayside.storage import SharedPath, literal_path
+from quayside.warehouse.definitions import Definition, create_namespace, describe
+from quayside.warehouse.journal import last_of_series
 from quayside.warehouse.names import SESSION_CATALOG, TableName, sql_string
 
-DEFINITIONS = "_definitions"
+LOADS_SUFFIX = "__loads"
 
 _ID_PROPERTY = "quayside.id"
-_STREAM_LOG = "_spark_metadata"
 
 
 def column_list(schema: StructType) -> str:
@@ -32,21 +30,6 @@ def require_columns(name: TableName, stored: StructType, offered: StructType) ->
         raise SchemaMismatch(f"{name} has the columns ({column_list(stored)}), not ({column_list(offered)})")
 
 
-def last_batch_in(log: SharedPath) -> int:
-    """The newest batch in one of the logs that Spark keeps for a stream; -1 if there is none."""
-    numbers = (name.removesuffix(".compact") for name in log.names())
-    return max((int(number) for number in numbers if number.isdigit()), default=-1)
-
-
-def create_namespace(root: SharedPath, namespace: str) -> None:
-    """Create a namespace under a warehouse folder if absent. Refuse one that lies elsewhere."""
-    spark, folder = root.spark, root / f"{namespace}.db"
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {SESSION_CATALOG}.{namespace} LOCATION {sql_string(folder)}")
-    details = dict(spark.sql(f"DESCRIBE NAMESPACE {SESSION_CATALOG}.{namespace}").collect())
-    if SharedPath(spark, unquote(details["Location"])).qualified().uri != folder.uri:
-        raise TableError(f"the namespace {namespace} lies at {details['Location']}, not under {root}")
-
-
 class Table:
     """A table whose catalog looks after its files and commits, as an Iceberg catalog does."""
 
@@ -63,13 +46,11 @@ class Table:
         if self.exists():
             require_columns(self.name, self.spark.table(str(self.name)).schema, schema)
             return
+        partitions = f"PARTITIONED BY ({', '.join(map(quote_name, partition_by))})" if partition_by else ""
+        identity = uuid.uuid4().hex if identity is None else identity
         self._create(
-            {
-                "id": uuid.uuid4().hex if identity is None else identity,
-                "format": self.table_format,
-                "columns": column_list(schema),
-                "partition_by": list(partition_by),
-            }
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({column_list(schema)}) USING {self.table_format} {partitions} "
+            f"TBLPROPERTIES ({sql_string(_ID_PROPERTY)} = {sql_string(identity)})"
         )
 
     def refresh(self) -> None:
@@ -106,25 +87,17 @@ class Table:
         """The last batch that a stream committed; None where the format keeps track of that itself."""
         return None
 
-    def _create(self, definition: dict[str, Any]) -> None:
+    def _create(self, statement: str) -> None:
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.name.catalog}.{self.name.namespace}")
-        self._register(definition)
-
-    def _register(self, definition: dict[str, Any]) -> None:
-        partitions = ", ".join(map(quote_name, definition["partition_by"]))
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({definition['columns']}) USING {definition['format']} "
-            + (f"PARTITIONED BY ({partitions}) " if partitions else "")
-            + f"TBLPROPERTIES ({sql_string(_ID_PROPERTY)} = {sql_string(definition['id'])})"
-        )
+        self.spark.sql(statement)
 
 
 class FileTable(Table):
-    """A table of the session's catalog with its files in ``<warehouse>/<namespace>/<table>``.
+    """A table of the session's catalog, with its files in ``<warehouse>/<namespace>/<table>`` if a job made it.
 
     Its definition is also noted in the warehouse, so that a later session finds it by name even
-    without a metastore. It takes either batch loads or one stream: once a stream has written,
-    readers see only the files in that stream's log.
+    without a metastore. Batch loads, SQL inserts and one stream may all write to it: each of the
+    stream's batches is a subfolder, which gets its name only when it is complete.
     """
 
     def __init__(self, root: SharedPath, name: TableName, table_format: str = "parquet"):
@@ -132,7 +105,7 @@ class FileTable(Table):
             raise ValueError(f"a {table_format} table belongs in {SESSION_CATALOG}, not in {name.catalog}")
         super().__init__(root.spark, name, table_format)
         self.folder = root / name.namespace / name.table
-        self._definitions = Journal(root / name.namespace / DEFINITIONS / name.table)
+        self._definition = Definition(root, name)
         self._root = root
         self._namespace_ready = False
 
@@ -141,51 +114,64 @@ class FileTable(Table):
         if super().exists():
             self._prepare_namespace()
             return True
-        if not self.folder.exists():
-            return False
-        number = self._definitions.last_number()
-        if number < 0:
+        # A versioned table enters just the partitions that it uses.
+        if self._definition.restore(find_partitions=not self.name.table.endswith(LOADS_SUFFIX)):
+            return True
+        if self.folder.names():
             raise TableError(f"{self.folder} exists but was not created as a table")
-        self._register(self._definitions.read(number))
-        return True
+        return False
 
     def stored_format(self) -> str:
         """The format that the table has, or will have once it is created."""
-        return self._details()["provider"] if self.exists() else self.table_format
-
-    def is_streamed(self) -> bool:
-        return self.exists() and (self._location() / _STREAM_LOG).exists()
-
-    def append(self, rows: DataFrame) -> None:
-        if self.is_streamed():
-            raise TableError(f"{self.name} is written by a stream, whose readers would not see a batch load")
-        super().append(rows)
+        return describe(self.spark, self.name).get("provider", "view") if self.exists() else self.table_format
 
     def add_column(self, column: str, column_type: str) -> None:
         super().add_column(column, column_type)
-        number = self._definitions.last_number()
-        if number >= 0:
-            columns = column_list(self.read().schema)
-            self._definitions.write(number + 1, self._definitions.read(number) | {"columns": columns})
+        self._definition.note()
+
+    def drop(self) -> None:
+        """Drop the table if there is one. The files go with it, unless they were only registered."""
+        super().drop()
+        self._definition.note()
+
+    def take_in_partitions(self) -> None:
+        """Let the table show the partition folders that others have added."""
+        self.refresh()
+        if describe(self.spark, self.name).get("partition_columns"):
+            self.spark.catalog.recoverPartitions(str(self.name))
+
+    def stream(self) -> DataFrame:
+        """The rows of every file that the table has now or gains later."""
+        reader = self.spark.readStream.schema(self.read().schema).format(self.stored_format())
+        details = describe(self.spark, self.name)
+        options = details.get("storage_properties", {}) | {"recursiveFileLookup": "partition_columns" not in details}
+        return reader.load(literal_path(self._location().uri), **options)
+
+    def admit_stream(self) -> None:
+        """Have readers look into the subfolders in which a stream's batches lie."""
+        details = describe(self.spark, self.name)
+        if details.get("partition_columns") or details.get("provider", "").lower() != self.table_format:
+            raise TableError(f"{self.name} is not an unpartitioned {self.table_format} table")
+        if "recursiveFileLookup" not in details.get("storage_properties", {}):
+            self.spark.sql(f"ALTER TABLE {self.name} SET SERDEPROPERTIES ('recursiveFileLookup' = 'true')")
+            self._definition.note()
+
+    def append_stream_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Add one of the stream's batches, unless the table has it already."""
+        folder = self._location() / f"batch-{batch_id}"
+        if not folder.exists():
+            folder.create_folder(rows.write.format(self.table_format).save)
+        self.spark.catalog.refreshTable(str(self.name))
 
     def last_stream_batch(self) -> int:
         location = self._location()
-        batch = last_batch_in(location / _STREAM_LOG)
-        if batch < 0 and location.usage().n_files > 0 and not self.read().isEmpty():
-            raise TableError(f"{self.name} holds batch loads, which a stream's log would hide")
-        return batch
+        return last_of_series(lambda batch_id: location / f"batch-{batch_id}")
 
-    def _create(self, definition: dict[str, Any]) -> None:
+    def _create(self, statement: str) -> None:
         self._prepare_namespace()
-        self._definitions.write(self._definitions.last_number() + 1, definition)
         self.folder.make_folder()
-        self._register(definition)
-
-    def _register(self, definition: dict[str, Any]) -> None:
-        """Naming the folder in CREATE would make the table external, and DROP would keep its rows."""
-        self._prepare_namespace()
-        super()._register(definition)
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_string(self.folder)}")
+        self._definition.create_managed(statement, self.folder.uri)
+        self._definition.note()
 
     def _prepare_namespace(self) -> None:
         if not self._namespace_ready:
@@ -194,7 +180,4 @@ class FileTable(Table):
 
     def _location(self) -> SharedPath:
         """Where the catalog has the files, which is not ``folder`` if plain SQL created the table."""
-        return SharedPath(self.spark, self._details()["location"])
-
-    def _details(self) -> dict[str, Any]:
-        return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").collect()[0][0])
+        return SharedPath(self.spark, unquote(describe(self.spark, self.name)["location"]))

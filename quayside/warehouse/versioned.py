@@ -23,9 +23,8 @@ from quayside.operators.rows import as_schema, quote_name
 from quayside.storage import SharedPath
 from quayside.warehouse.journal import Journal
 from quayside.warehouse.names import TableName, sql_string
-from quayside.warehouse.tables import FileTable, require_columns
+from quayside.warehouse.tables import LOADS_SUFFIX, FileTable, require_columns
 
-LOADS_SUFFIX = "__loads"
 LOAD_NO = "load_no"
 STREAM_BATCH = "stream_batch"
 TARGET_FILE_BYTES = 128 * 2**20
@@ -92,8 +91,7 @@ class VersionedTable:
         """
         if self.exists():
             raise TableError(f"{self.name} exists already")
-        position = {STREAM_BATCH: plain.last_stream_batch() if plain.is_streamed() else -1}
-        rows = plain.read()
+        rows, position = plain.read(), {STREAM_BATCH: plain.last_stream_batch()}
         self._create(rows.schema, [], {"partition_by": None}, plain.identity())
         self.append(rows, position)
 
@@ -179,13 +177,19 @@ class VersionedTable:
         position = {STREAM_BATCH: self.last_stream_batch()}
         return self._commit(base._replace(notes=earlier.notes), earlier.pieces, position)
 
-    def add_column(self, column: str, column_type: str) -> None:
-        """Add a column, which is null in the rows already stored. No file is rewritten."""
-        base = self.current()
+    def add_column(self, column: str, column_type: str, change: Change | None = None) -> None:
+        """Add a column if absent, which is null in the rows already stored. No file is rewritten.
+
+        With ``change``, all rows are rewritten as well, and the column appears only together with them.
+        """
+        base = widened = self.current()
         if column not in base.schema.names:
             self._loads.add_column(column, column_type)
-            schema = StructType([*base.schema, self._loads.read().schema[column]])
-            self._commit(base._replace(schema=schema), base.pieces)
+            widened = base._replace(schema=StructType([*base.schema, self._loads.read().schema[column]]))
+        if change:
+            self._rewrite(widened, base.pieces, change)
+        elif widened is not base:
+            self._commit(widened, base.pieces)
 
     def release_own_loads(self, keep_versions: int) -> None:
         """Drop the files that this very object wrote and that none of the last versions uses.

@@ -153,8 +153,9 @@ def test_a_single_file_is_a_single_topic(spark):
     assert_rows(topic_mixes(frame(spark, "text_lines", [(1, 0, "Word word.")])), [(1, 1, 1.0, ["word"])])
 
 
-def test_progress_accounts_for_every_row(spark, archive):
-    report = people_stream.people_etl_progress(spark, archive)
-    totals = report.agg(*map(F.zeroifnull, (F.sum("n_read"), F.sum("n_loaded"), F.max_by("backlog_files", "batch_id"))))
-    sql = f"WITH {STAGED_PEOPLE_SQL} SELECT count(*), count(*) FILTER (age >= 25), 0 FROM staged_people"
-    assert_rows(totals, exact(archive, sql))
+def test_progress_accounts_for_every_row_and_file(spark, archive):
+    report = people_stream.people_etl_progress(spark, archive, files_per_batch=400)
+    sums = [*map(F.sum, ("n_read", "n_loaded", "n_files")), F.max_by("backlog_files", "batch_id")]
+    files = "SELECT count(*) FROM staged_files SEMI JOIN staged_lines USING (file_id) WHERE file_name !~ '[_.].*'"
+    sql = f"WITH {STAGED_PEOPLE_SQL} SELECT count(*), count(*) FILTER (age >= 25), ({files}), 0 FROM staged_people"
+    assert_rows(report.agg(*map(F.zeroifnull, sums)), exact(archive, sql))

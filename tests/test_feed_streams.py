@@ -51,7 +51,7 @@ def test_an_older_row_neither_replaces_a_newer_one_nor_undoes_a_removal(warehous
 
 
 def test_every_row_is_counted_or_set_aside(warehouse, db, play):
-    counts, set_aside = warehouse.bucketed(f"{db}.counts"), warehouse.versioned(f"{db}.set_aside")
+    counts, set_aside = warehouse.versioned(f"{db}.counts"), warehouse.versioned(f"{db}.set_aside")
     late = [feed_row(1, arrived=at(hours=24, microseconds=1)), feed_row(2, exported=None)]
     play(
         start_hourly_intake,
@@ -59,7 +59,7 @@ def test_every_row_is_counted_or_set_aside(warehouse, db, play):
         [late[0], feed_row(3, producer=None, arrived=at(hours=24))],
         [late[1], feed_row(4, producer=None, age=24, exported=at(minutes=59))],
     )
-    assert_rows(counts.read(), [(at(), None, 2, 1)])
+    assert_rows(counts.read(), [(at(), None, 2, 1, at().date())])
     assert_rows(set_aside.read(), late)
 
 

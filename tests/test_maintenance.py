@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quayside.jobs import maintenance
 from quayside.jobs.word_counts import add_word_counts, latest_additions
 from tests.compare import assert_rows
-from tests.helpers import at, feed_row, frame
+from tests.helpers import at, configured, feed_row, frame
 
 
 @pytest.fixture
@@ -18,18 +18,18 @@ def current_files(table) -> set[str]:
     return {name for (name,) in table.read().select(F.input_file_name()).distinct().collect()}
 
 
-def test_a_merge_rewrites_one_bucket_and_can_be_repeated(warehouse, db, delivery):
-    persons = warehouse.bucketed(f"{db}.persons", buckets=4)
+def test_a_merge_can_be_repeated_and_its_files_ignore_the_shuffle_width(spark, warehouse, db, delivery):
+    persons = warehouse.versioned(f"{db}.persons")
     maintenance.upsert_people(persons, delivery(*(feed_row(person, person) for person in range(40))))
-    files = current_files(persons)
-    for _ in range(2):
-        maintenance.upsert_people(persons, delivery(feed_row(50, 7, "Jo"), feed_row(51, 7, "Old", exported=None)))
+    for shuffle_width in (8, 512):
+        with configured(spark, {"spark.sql.shuffle.partitions": shuffle_width}):
+            maintenance.upsert_people(persons, delivery(feed_row(50, 7, "Jo"), feed_row(51, 7, "Old", exported=None)))
         assert_rows(persons.read().where("outcome <> 'kept'"), [(7, "Jo", 30, "F", at(), 50, "updated")])
-    assert (len(files), len(files & current_files(persons)), persons.read().count()) == (4, 3, 40)
+        assert (len(current_files(persons)), len(persons.current().pieces), persons.read().count()) == (1, 1, 40)
 
 
 def test_the_summary_catches_up_with_several_merges_and_counts_none_twice(warehouse, db, delivery):
-    persons, summary = warehouse.bucketed(f"{db}.persons"), warehouse.versioned(f"{db}.summary")
+    persons, summary = warehouse.versioned(f"{db}.persons"), warehouse.versioned(f"{db}.summary")
     maintenance.upsert_people(persons, delivery(feed_row(1, 1), feed_row(2, 2), feed_row(3, 3, gender=None)))
     maintenance.refresh_summary(summary, persons)
     for row in (feed_row(4, 1, age=35), feed_row(5, 3, age=None), feed_row(4, 1, age=35)):
@@ -41,7 +41,7 @@ def test_the_summary_catches_up_with_several_merges_and_counts_none_twice(wareho
 
 
 def test_a_late_export_splits_a_past_period(warehouse, db, delivery):
-    history, exports = warehouse.bucketed(f"{db}.history", 1), warehouse.bucketed(f"{db}.exports", 2)
+    history, exports = warehouse.versioned(f"{db}.history"), warehouse.versioned(f"{db}.exports")
     maintenance.merge_history(history, exports, delivery(feed_row(1), feed_row(2, exported=at(days=2)), feed_row(3, 2)))
     for _ in range(2):
         maintenance.merge_history(history, exports, delivery(feed_row(4, name=None, exported=at(days=1))))
@@ -64,15 +64,27 @@ def test_deduplicating_twice_keeps_the_number_of_copies(spark, warehouse, db):
         assert_rows(table.read(), [(None, 2), (1, 1)])
 
 
+def test_a_failed_deduplication_leaves_columns_and_rows_as_they_were(spark, warehouse, db, monkeypatch):
+    table, rows = warehouse.versioned(f"{db}.people"), frame(spark, "id int", [(1,), (1,)])
+    table.append(rows)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(table, "_write", lambda base, rows: 1 / 0)
+        maintenance.dedupe(table, count_copies=True)
+    assert_rows(table.read(), [(1,), (1,)])
+    table.append(rows)
+    maintenance.dedupe(table, count_copies=True)
+    assert_rows(table.read(), [(1, 4)])
+
+
 def test_erased_rows_leave_the_current_files(spark, warehouse, db, delivery):
-    table = warehouse.bucketed(f"{db}.feed", buckets=4)
+    table = warehouse.versioned(f"{db}.feed")
     staying = [feed_row(1, arrived=at(microseconds=1)), feed_row(2, None), *(feed_row(no, no) for no in range(3, 30))]
     table.append(delivery(feed_row(0), *staying))
     files = current_files(table)
     for _ in range(2):
         maintenance.erase(table, frame(spark, "erase_requests", [(1, 1, at(days=-1)), (2, 1, at()), (3, None, at())]))
         assert_rows(spark.read.parquet(*current_files(table)), staying)
-    assert len(files & current_files(table)) == 3
+    assert not files & current_files(table)
 
 
 def test_a_backfill_leaves_the_files_of_other_days_alone(warehouse, db, delivery):
@@ -89,7 +101,7 @@ def test_a_backfill_leaves_the_files_of_other_days_alone(warehouse, db, delivery
 
 
 def test_a_text_delivery_counts_once(spark, warehouse, db):
-    totals = warehouse.bucketed(f"{db}.totals", buckets=64)
+    totals = warehouse.versioned(f"{db}.totals")
     deliveries = {"first": [("a", 2**40), ("b", 1)], "second": [("b", 2), ("c", 3)]}
     for name in ("first", "second", "second", "first"):
         add_word_counts(totals, frame(spark, "word string, count bigint", deliveries[name]), name)
@@ -101,7 +113,7 @@ def test_a_text_delivery_counts_once(spark, warehouse, db):
 
 
 def test_requests_with_narrower_ids_erase_all_the_same(spark, warehouse, db, delivery):
-    table = warehouse.bucketed(f"{db}.feed", buckets=64)
+    table = warehouse.versioned(f"{db}.feed")
     table.append(delivery(*(feed_row(no) for no in range(50)), feed_row(50, 2)))
     maintenance.erase(table, frame(spark, "id int, requested_at timestamp", [(1, at())]))
     assert_rows(table.read(), [feed_row(50, 2)])

@@ -9,12 +9,12 @@ from pyspark.errors import StreamingQueryException
 from quayside.errors import CheckpointMismatch, SchemaMismatch, TableError
 from quayside.functions.people import AgeRules
 from quayside.sources.staging import StagingFolder
-from quayside.streaming import progress
 from quayside.streaming.people import rebuild_people_table, start_band_counts, start_people_etl, start_with_quarantine
 from quayside.streaming.progress import start_watched_etl
 from quayside.streaming.run import StreamRun, wait_for
+from tests.awkward_archive import LONG_TEXT, STAGED
 from tests.compare import assert_rows
-from tests.helpers import cut_off_last_batch, frame, local, write_file
+from tests.helpers import configured, cut_off_last_batch, frame, local, write_file
 
 CURATED = "id int, name string, age string, gender string"
 
@@ -68,6 +68,33 @@ def test_boundaries_and_malformed_lines(staging, people, run):
     )
 
 
+def test_awkward_files_as_producers_leave_them(staging, people, run):
+    for name, lines in STAGED.items():
+        write_file(local(staging.path) / name, "".join(f"{line or ''}\n" for line in lines))
+    wait_for(start_people_etl(staging, people, run))
+    from_each_dirty_file = [
+        *[(2, "lowest", "young", "female")] * 2,
+        (3, "top", "young", "éf"),
+        (4, "low", "middle-aged", " f "),
+        (5, "q", "middle-aged", None),
+        (6, "senior", "senior", None),
+        (12, "short", "middle-aged", None),
+        (13, "long", "middle-aged", "f"),
+        (None, "bad id", "senior", "m"),
+        (None, "NA", "senior", "null"),
+        (-(2**31), "least", "senior", "m"),
+        (None, "wide id", "senior", "m"),
+        (14, 'Ray, "Jo"', "young", "f"),
+        (15, "c\\o\\", "young", "f"),
+        (16, "back\\slash", "young", "f"),
+        (None, "hash", "young", "f"),
+        (19, LONG_TEXT, "young", "f"),
+        (20, None, "young", None),
+    ]
+    after_odd_headers = [(30, "Ada"), (31, " ADA "), (33, "second")]
+    assert_rows(people.read(), 4 * from_each_dirty_file + [(*row, "middle-aged", "f") for row in after_odd_headers])
+
+
 def test_each_file_is_read_once_by_its_name(staging, people, run):
     assert load(staging, people, run) == []
     deliver_ids(staging, "a.csv", 1)
@@ -95,8 +122,7 @@ def test_a_batch_cut_off_before_its_commit_is_unseen_and_then_lands_once(staging
         deliver_ids(staging, f"{person}.csv", person)
         load(staging, people, run)
     cut_off_last_batch(run.checkpoint_of(people))
-    for name in ("1", ".1.crc"):
-        local(people.folder / "_spark_metadata" / name).unlink()
+    local(people.folder / "batch-1").rename(local(people.folder / ".batch-1.draft"))
     assert_rows(warehouse.sql(f"SELECT id FROM {people.name}"), [(1,)])
     assert load(staging, people, run) == [1, 2]
 
@@ -136,16 +162,22 @@ def test_a_table_with_other_columns_is_refused_and_left_alone(spark, staging, pe
     assert_rows(people.read(), [(0,)])
 
 
-def test_a_plain_table_takes_a_stream_or_batches_but_not_both(spark, staging, warehouse, db, run):
-    streamed, loaded = warehouse.table(f"{db}.streamed"), warehouse.table(f"{db}.loaded")
-    batch = frame(spark, CURATED, [(5, "Jo", "young", "m")])
-    deliver_ids(staging, "a.csv", 1)
-    load(staging, streamed, run)
-    loaded.append(batch)
-    with pytest.raises(TableError):
-        streamed.append(batch)
+def test_a_plain_table_shows_the_rows_of_stream_batch_and_sql(spark, staging, warehouse, db, run):
+    people = warehouse.table(f"{db}.people")
+    people.append(frame(spark, CURATED, [(1, "Jo", "young", "m")]))
+    deliver_ids(staging, "a.csv", 2)
+    assert load(staging, people, run) == [1, 2]
+    people.append(frame(spark, CURATED, [(3, "Jo", "young", "m")]))
+    warehouse.sql(f"INSERT INTO {people.name} VALUES (4, 'Al', 'senior', NULL)")
+    deliver_ids(staging, "b.csv", 5)
+    assert load(staging, people, run) == [1, 2, 3, 4, 5]
+
+
+def test_a_partitioned_plain_table_refuses_a_stream(spark, staging, warehouse, db, run):
+    people = warehouse.table(f"{db}.people")
+    people.create(frame(spark, CURATED, []).schema, partition_by=["gender"])
     with pytest.raises(TableError):
-        start_people_etl(staging, loaded, run)
+        start_people_etl(staging, people, run)
 
 
 def test_a_versioned_table_is_compacted_while_the_stream_runs(staging, warehouse, db, run):
@@ -223,12 +255,15 @@ def test_the_stream_does_not_reload_a_batch_that_was_rolled_back(staging, wareho
     assert load(staging, people, run) == [1, 3]
 
 
-@pytest.mark.parametrize("n_batches", [4, 99], ids=["all finished", "out of files"])
-def test_a_watched_stream_is_not_stopped_between_batches(staging, warehouse, db, run, monkeypatch, n_batches):
-    monkeypatch.setattr(progress, "_POLL_SECONDS", 0.001)
+def test_progress_covers_more_batches_than_spark_remembers_and_earlier_runs(spark, staging, warehouse, db, run):
     people = warehouse.table(f"{db}.people")
-    for person in range(4):
-        deliver_ids(staging, f"{person}.csv", person)
-    on_timer = replace(run, drain=False, interval_seconds=1)
-    start_watched_etl(replace(staging, max_files_per_batch=1), people, on_timer).stop_after(n_batches)
-    assert people.read().count() == 4
+    deliver_ids(staging, "unwatched.csv", 9)
+    load(staging, people, run)
+    for persons in (range(5), range(5, 7)):
+        for person in persons:
+            deliver_ids(staging, f"desk {person}/a.csv", person)
+        with configured(spark, {"spark.sql.streaming.numRecentProgressUpdates": 2}):
+            etl = start_watched_etl(replace(staging, max_files_per_batch=1), people, run)
+            etl.wait()
+    expected = [(batch_id, 1, backlog) for batch_id, backlog in enumerate([4, 3, 2, 1, 0, 1, 0], start=1)]
+    assert_rows(etl.report().select("batch_id", "n_files", "backlog_files"), expected)

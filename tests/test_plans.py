@@ -55,6 +55,10 @@ PLANS = {
     tables.create_table: people_stream.CURATED_FEED_SQL,
     tables.drop_table: tables.LAST_DELIVERY_SQL,
     tables.sql_query: tables.ADMITTED_PER_PRODUCER_SQL,
+    people_stream.people_table_export: people_stream.EXPORTED_PEOPLE_SQL,
+    tables.people_table_inserts: tables.TOTALS_PER_WRITE_SQL,
+    tables.warehouse_external_table: tables.ARRIVALS_PER_PHASE_SQL,
+    tables.warehouse_sql_script: tables.PRODUCER_SUMMARIES_SQL,
     tables.people_upsert: tables.MERGED_PERSONS_SQL,
     tables.people_summary_refresh: tables.SUMMARY_MOVES_SQL,
     tables.people_history: tables.HISTORY_SQL,

@@ -6,14 +6,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.jobs.maintenance import versions_of
+from quayside.jobs.text_reports import with_folders
 from quayside.operators.sorting import sort_and_number
+from quayside.operators.staged_lines import data_lines
 from quayside.operators.timeline import Timeline, running_sum
 from quayside.operators.words import count_words
 from quayside.plans import estimates, objects, people, staging, tables, text
 from quayside.sources.archive import Archive
-from tests.helpers import configured, plan_of
+from quayside.storage import materialize
+from quayside.streaming.alerts import alerts_in
+from tests.helpers import configured, local, plan_of
 
 AS_ON_A_CLUSTER = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
+SMALL_PARTITIONS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+}
 
 REPORTS = [
     objects.csv_object_scan,
@@ -87,6 +95,30 @@ def test_the_history_of_a_hot_person_is_built_by_many_tasks(spark, exports):
         assert largest_task(versions_of(exports, only_ids=spark.range(24_000))) < 6000
 
 
+def test_alerts_split_a_hot_person_and_read_only_the_touched_periods(spark, exports, warehouse, db):
+    rows = exports.selectExpr("id", "row_id", "name AS producer", "row_id + 1 AS at", "0L AS period_no", "0L AS batch_id")
+    request = spark.sql("SELECT 0L AS id, 0L AS at, 1L AS request_id, 0L AS period_no, 0L AS batch_id")
+    events = rows.union(rows.withColumn("period_no", F.lit(5))).unionByName(request, allowMissingColumns=True)
+    seen = warehouse.versioned(f"{db}.seen")
+    seen.create(events.schema, partition_by="period_no")
+    seen.append(events)
+    # The other period's files are damaged on purpose, so that reading them would fail.
+    for file in local(warehouse.root).rglob("period_no=5/part-*"):
+        file.write_bytes(b"unreadable")
+    with configured(spark, AS_ON_A_CLUSTER):
+        alerts = alerts_in(seen.read(), [0, 9])
+        assert alerts.count() == 12_000 and largest_task(alerts) < 4000
+
+
+@pytest.mark.parametrize("join", [data_lines, with_folders], ids=["staged files", "text files"])
+def test_the_lines_of_a_hot_file_meet_their_listing_in_many_tasks(spark, exports, join):
+    ids = "id AS file_id", "id AS text_id"
+    lines = materialize(exports.selectExpr(*ids, "row_id + 1 AS line_no", "sha1(name) AS line_text"))
+    files = materialize(spark.range(24_000).selectExpr(*ids, "'a.csv' AS file_name", "'a' AS folder"))
+    with configured(spark, AS_ON_A_CLUSTER | SMALL_PARTITIONS):
+        assert largest_task(join(files, lines)) < 4000
+
+
 def test_row_numbers_survive_the_loss_of_all_shuffle_files_and_cached_blocks(spark):
     with configured(spark, AS_ON_A_CLUSTER):
         numbered = sort_and_number(spark.range(50_000).select(F.xxhash64("id").alias("key")), "key", number="no")

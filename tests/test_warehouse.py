@@ -1,14 +1,10 @@
 """Tables: creating, finding, changing and dropping them."""
 
-import subprocess
-import sys
 from datetime import date
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-import quayside
 from quayside.errors import ConcurrentWrite, SchemaMismatch, TableError
 from quayside.warehouse import Table, UpsertTable, VersionedTable, Warehouse
 from quayside.warehouse.journal import Journal
@@ -88,7 +84,7 @@ def test_a_namespace_of_another_warehouse_is_refused(spark, warehouse, db, tmp_p
 
 
 def test_a_name_belongs_to_one_kind_of_table(spark, warehouse, db):
-    kinds = [warehouse.table, warehouse.versioned, warehouse.bucketed]
+    kinds = [warehouse.table, warehouse.versioned, warehouse.upserted]
     for no, (first, second) in enumerate(zip(kinds, [*kinds[1:], kinds[0]])):
         first(f"{db}.t{no}").append(spark.range(1))
         with pytest.raises(TableError):
@@ -127,23 +123,6 @@ def test_an_iceberg_catalog_is_declared_over_the_warehouse_folder(spark, tmp_pat
     assert warehouse.spark.conf.get("spark.sql.catalog.local.warehouse") == warehouse.root.uri
 
 
-def test_a_later_process_finds_every_kind_of_table_by_name(spark, warehouse, db):
-    plain, dropped = warehouse.table(f"{db}.plain"), warehouse.table(f"{db}.dropped")
-    for table in (plain, dropped, warehouse.versioned(f"{db}.versioned"), warehouse.bucketed(f"{db}.bucketed")):
-        table.append(spark.range(3))
-    plain.add_column("note", "string")
-    dropped.drop()
-    upserted = warehouse.upserted(f"{db}.upserted")
-    upserted.append(spark.range(3))
-    upserted.upsert(spark.range(4))
-
-    counts = " || ".join(f"(SELECT count(*) FROM {db}.{name})" for name in ("versioned", "bucketed", "upserted"))
-    sql = f"SELECT 'rows=' || count_if(note IS NULL) || max({counts}) FROM spark_catalog.{db}.plain"
-    command = [sys.executable, "-m", "quayside", "sql", "--warehouse", warehouse.root.uri, sql]
-    done = subprocess.run(command, cwd=Path(quayside.__file__).parents[1], capture_output=True, text=True, timeout=300)
-    assert "rows=3334" in done.stdout, done.stderr
-
-
 def test_rolling_back_keeps_every_version_and_copies_nothing(spark, warehouse, versioned):
     assert [versioned.append(rows) for rows in (spark.range(1), spark.range(0), spark.range(1, 2))] == [1, 2, 3]
     files = data_files(warehouse.root)
@@ -230,7 +209,6 @@ def test_a_table_that_is_divided_otherwise_is_refused(warehouse, db, versioned):
     versioned.create("id int, day date")
     with pytest.raises(TableError):
         versioned.create("id int, day date", partition_by="day")
-    warehouse.bucketed(f"{db}.bucketed", 4).create("id int, other int", key="id")
-    warehouse.bucketed(f"{db}.bucketed", 8).create("id int, other int", key="id")
+    warehouse.upserted(f"{db}.keyed").create("id int, other int", keys=["id"])
     with pytest.raises(TableError):
-        warehouse.bucketed(f"{db}.bucketed").create("id int, other int", key="other")
+        warehouse.upserted(f"{db}.keyed").create("id int, other int", keys=["other"])
