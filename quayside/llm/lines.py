@@ -24,7 +24,7 @@ from quayside.functions.ranges import in_range
 from quayside.llm.arrays import lists
 from quayside.llm.documents import enclose, release
 from quayside.llm.tasks import Columns, map_texts, text_function
-from quayside.session import task_count
+from quayside.session import lasting_partition_count
 from quayside.storage import SharedPath, materialize, scratch_folder
 
 _BLANKS = " \t\n\v\f\r"
@@ -82,7 +82,8 @@ class LineIndex:
             raise ValueError("a level must hold at least two runs")
         self.spark, self.rule, self.runs_per_level = spark, rule, runs_per_level
         self.folder = SharedPath(spark, folder).qualified()
-        self._manifest = {"rule": asdict(rule), "n_buckets": task_count(spark), "n_batches": 0, "levels": []}
+        n_buckets = lasting_partition_count(spark)
+        self._manifest = {"rule": asdict(rule), "n_buckets": n_buckets, "n_batches": 0, "levels": []}
         if written := [name for name in (self.folder / "manifests").names() if name.endswith(".json")]:
             self._manifest = (self.folder / "manifests" / written[-1]).read_json()
         if self._manifest["rule"] != asdict(rule):
