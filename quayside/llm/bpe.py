@@ -153,6 +153,11 @@ def _run(rank_file: bytes, method: Callable, *arguments: pa.Array) -> Columns:
     return (method(_coder(rank_file), *arguments),)
 
 
+def _round_trip(rank_file: bytes, texts: pa.Array) -> Columns:
+    ids = _coder(rank_file).encode(texts)
+    return ids, _coder(rank_file).decode(ids)
+
+
 class BytePairCodec:
     """Column functions for one vocabulary, which give the ids that ``tiktoken`` gives for ordinary text.
 
@@ -175,6 +180,10 @@ class BytePairCodec:
         """The bytes that ids stand for."""
         return self._call(PrefixCoder.decode, ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``ids`` and the bytes ``decoded`` from them, at the cost of one Python worker, not two."""
+        return text_function(self._spark, partial(_round_trip, self._rank_file), "ids binary, decoded binary")(text)
+
     def edit(self, ids: Column | str, start: Column | str, n_removed: Column | str, inserted: Column | str) -> Column:
         """The exact ids after ``n_removed`` bytes from byte ``start`` give way to the text ``inserted``.
 

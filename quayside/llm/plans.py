@@ -109,13 +109,12 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded with the multilingual vocabulary, and decoded again."""
-    codec = BytePairCodec(spark)
-    encoded = _texts(spark, folder).select("doc_id", codec.encode("text").alias("ids"))
+    encoded = _texts(spark, folder).withColumn("trip", BytePairCodec(spark).round_trip("text"))
     return encoded.select(
         "doc_id",
-        (F.octet_length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        (F.octet_length("trip.ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 
