@@ -56,7 +56,8 @@ class Workspace:
 
     def restore_objects(self, wanted: Column) -> list[Row]:
         """Put the wanted objects that have a header in ``store``; return their addresses, oldest first."""
-        listing = self.store.restore(self.archive.table("csv_objects").where(wanted), self.archive.spread("csv_records"))
+        objects = self.archive.table("csv_objects").where(wanted)
+        listing = self.store.restore(objects, self.archive.spread("csv_records"))
         return sorted(listing.select(F.unix_micros("uploaded_at"), "object_id", "bucket_name", "object_key").collect())
 
     def deliver_staged_files(self, *cut_offs: datetime) -> Iterator[StagingFolder]:

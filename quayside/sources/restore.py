@@ -52,7 +52,7 @@ def restore_staged_files(files: DataFrame, lines: DataFrame, folder: str) -> Non
     _write_parts(listed, F.when(F.col("line_no") > 0, F.col("line_text")), ["hidden", "file_id"], draft.uri)
 
     written = files.sparkSession.read.format("binaryFile").load(draft.uri, recursiveFileLookup=True)
-    paths = written.select("path", F.regexp_extract("path", r"file_id=(-?\d+)/[^/]*\z", 1).cast("long").alias("file_id"))
+    paths = written.withColumn("file_id", F.regexp_extract("path", r"file_id=(-?\d+)/[^/]*\z", 1).cast("long"))
     first_stamp = time.time_ns() // 10**6 - written.count()
     in_order = paths.join(files, "file_id").orderBy("arrived_at", "file_id").select("path")
     for stamp, (path,) in enumerate(in_order.toLocalIterator(), first_stamp):

@@ -156,6 +156,6 @@ def test_a_single_file_is_a_single_topic(spark):
 def test_progress_accounts_for_every_row_and_file(spark, archive):
     report = people_stream.people_etl_progress(spark, archive, files_per_batch=400)
     sums = [*map(F.sum, ("n_read", "n_loaded", "n_files")), F.max_by("backlog_files", "batch_id")]
-    files = "SELECT count(*) FROM staged_files SEMI JOIN staged_lines USING (file_id) WHERE file_name !~ '[_.].*'"
+    files = "SELECT count(*) FROM staged_files SEMI JOIN staged_lines USING (file_id) WHERE file_name[1] NOT IN '_.'"
     sql = f"WITH {STAGED_PEOPLE_SQL} SELECT count(*), count(*) FILTER (age >= 25), ({files}), 0 FROM staged_people"
     assert_rows(report.agg(*map(F.zeroifnull, sums)), exact(archive, sql))

@@ -96,8 +96,9 @@ def test_the_history_of_a_hot_person_is_built_by_many_tasks(spark, exports):
 
 
 def test_alerts_split_a_hot_person_and_read_only_the_touched_periods(spark, exports, warehouse, db):
-    rows = exports.selectExpr("id", "row_id", "name AS producer", "row_id + 1 AS at", "0L AS period_no", "0L AS batch_id")
-    request = spark.sql("SELECT 0L AS id, 0L AS at, 1L AS request_id, 0L AS period_no, 0L AS batch_id")
+    first = "0L AS period_no", "0L AS batch_id"
+    rows = exports.selectExpr("id", "row_id", "name AS producer", "row_id + 1 AS at", *first)
+    request = spark.range(1).selectExpr("id", "0L AS at", "1L AS request_id", *first)
     events = rows.union(rows.withColumn("period_no", F.lit(5))).unionByName(request, allowMissingColumns=True)
     seen = warehouse.versioned(f"{db}.seen")
     seen.create(events.schema, partition_by="period_no")

@@ -34,7 +34,8 @@ def test_semicolons_in_quotes_and_comments_end_no_statement():
 def test_later_processes_find_whatever_jobs_and_sql_made(spark, db, tmp_path):
     warehouse = Warehouse(spark.newSession(), str(tmp_path / "Jo's warehouse"))
     rows = warehouse.spark.range(3)
-    plain, dropped, upserted = warehouse.table(f"{db}.plain"), warehouse.table(f"{db}.gone"), warehouse.upserted(f"{db}.up")
+    plain, dropped = warehouse.table(f"{db}.plain"), warehouse.table(f"{db}.gone")
+    upserted = warehouse.upserted(f"{db}.up")
     for table in (plain, dropped, upserted, warehouse.versioned(f"{db}.versioned")):
         table.append(rows)
     plain.add_column("note", "string")
