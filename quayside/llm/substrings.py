@@ -118,8 +118,10 @@ def _candidate_excerpts(rows: DataFrame, window: int, shard_excerpts: int) -> Da
 
 def _quote_excerpts(batch: pa.RecordBatch) -> Columns:
     words = Words(batch["text"])
-    wanted = batch["wanted"].flatten()
-    firsts = words.first[pc.list_parent_indices(batch["wanted"]).to_numpy()] + wanted.field("start").to_numpy()
+    # Repeated rows are all asked for the same excerpts, and one answer is enough.
+    _, once = np.unique(batch["wanted"].flatten().field("digest").to_numpy(), return_index=True)
+    wanted, owners = batch["wanted"].flatten().take(once), pc.list_parent_indices(batch["wanted"]).take(once)
+    firsts = words.first[owners.to_numpy()] + wanted.field("start").to_numpy()
     quotes = list(map(words.span, firsts, firsts + wanted.field("n_words").to_numpy()))
     return wanted.field("anchor"), wanted.field("digest"), wanted.field("n_copies"), quotes
 
@@ -202,7 +204,7 @@ def _cut_out(texts: pa.Array, covered: pa.Array) -> Columns:
 def _attach(rows: DataFrame, details: DataFrame, name: str, how: str) -> DataFrame:
     """Add to each document the list of its ``details``. One shuffle of ``rows`` serves all such joins of a plan."""
     item = F.struct(*(column for column in details.columns if column not in _DOCUMENT))
-    listed = details.groupBy(*_DOCUMENT).agg(F.collect_list(item)).toDF("listed_id", "listed_hash", name)
+    listed = details.groupBy(*_DOCUMENT).agg(F.collect_set(item)).toDF("listed_id", "listed_hash", name)
     same_document = F.expr("doc_id <=> listed_id AND text_hash <=> listed_hash")
     return rows.join(listed, same_document, how).drop("listed_id", "listed_hash")
 
@@ -226,8 +228,9 @@ def remove_repeated_passages(
     rows = enclose(docs).withColumn("text_hash", F.hash("text"))
     excerpts = _candidate_excerpts(rows, window, shard_excerpts)
 
-    # All the firsts of a group are taken from one of its rows, and any of them will do.
-    witness = [F.first(name).alias(name) for name in (*_DOCUMENT, "start", "n_words")]
+    # Any copy can supply the text, but a task that is run again must choose the same one.
+    lot = F.xxhash64(*_DOCUMENT, "start")
+    witness = [F.min_by(name, lot).alias(name) for name in (*_DOCUMENT, "start", "n_words")]
     distinct = excerpts.groupBy("anchor", "digest").agg(F.count("*").alias("n_copies"), *witness)
     quoted = map_texts(
         _attach(rows, distinct, "wanted", "inner"),
