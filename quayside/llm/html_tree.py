@@ -6,6 +6,8 @@ from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+from quayside.functions.csv_fields import BYTE_ORDER_MARK
+
 TEXT = "#text"
 
 # Elements by how HTML treats them.
@@ -15,7 +17,9 @@ _BLOCKS = HEADINGS | frozenset(
     "form header hgroup hr li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNREAD = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNREAD = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 
 # For a start tag: the open elements that it ends, and those beyond which it does not look for them.
 _ENDS_OPEN = {
@@ -46,6 +50,7 @@ class Node:
     tag: str
     parent: int
     furniture: bool = False
+    classes: str = ""
     parts: list[str] = field(default_factory=list)
     chars: int = 0
     link_chars: int = 0
@@ -112,7 +117,7 @@ class _TreeBuilder(HTMLParser):
         furniture = _is_furniture(tag, attributes)
         unread = unread or tag in _UNREAD or _is_hidden(attributes)
         if tag in _BLOCKS and not unread:
-            self.nodes.append(Node(tag, block, furniture))
+            self.nodes.append(Node(tag, block, furniture, attributes.get("class", "")))
             block, self._text = len(self.nodes) - 1, None
         elif not unread:
             text = self._current_text()
@@ -144,6 +149,7 @@ def parse_blocks(html: str) -> list[Node]:
     """The nodes in page order, the body first. Scripts, styles, controls and hidden elements are left out."""
     builder = _TreeBuilder()
     # Python's parser raises errors on marked sections and on numbers that it finds too long.
-    builder.feed(_ENDLESS_REFERENCE.sub("�", html.removeprefix("﻿").replace("<![", "<! [")))
+    harmless = _ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.replace("<![", "<! ["))
+    builder.feed(harmless.removeprefix(BYTE_ORDER_MARK))
     builder.close()
     return builder.nodes

@@ -7,6 +7,7 @@ must reach. Where a page declares its article or its furniture, the declaration
 """
 
 import math
+from collections import defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,6 +21,7 @@ from quayside.llm.tasks import Columns, text_function
 _PARTS = HEADINGS | {TEXT, *"blockquote dd dl dt figcaption figure li ol p pre ul".split()}
 _LEAST_SHARE_OF_PEAK = 1 / 3
 _MENU_LINK_SHARE = 0.8
+_LONGEST_BYLINE = 60
 
 
 def composite_density(node: Node, body: Node) -> float:
@@ -48,6 +50,7 @@ class _Page:
             self.end[node.parent] = max(self.end[node.parent], self.end[no])
             holds_title[node.parent] |= holds_title[no]
 
+        self._mark_threads(holds_title)
         self.article, self.in_main, self.excluded = [0], [False], [False]
         for no, node in enumerate(nodes[1:], 1):
             self.article.append(self.article[node.parent] or no * (node.tag == "article"))
@@ -59,6 +62,22 @@ class _Page:
         for node, density in zip(nodes[1:], self.density[1:]):
             self.density_sum[node.parent] += density
 
+    def _mark_threads(self, holds_title: list[bool]) -> None:
+        """Take for readers' comments, which are as dense as content, like siblings that each open with a byline."""
+        siblings, opening = defaultdict(list), self.nodes[0]
+        for no in range(len(self.nodes) - 1, 0, -1):
+            node = self.nodes[no]
+            if node.tag == TEXT and node.chars:
+                opening = node
+            elif node.tag in ("div", "article") and node.chars > 2 * node.link_chars and not holds_title[no]:
+                is_byline = opening.tags and opening.chars <= min(_LONGEST_BYLINE, node.chars - 1)
+                if is_byline and self.nodes[opening.parent].tag not in HEADINGS:
+                    siblings[node.parent, node.tag, node.classes].append(node)
+        for (_, _, classes), posts in siblings.items():
+            if len(posts) >= (2 if classes else 3):
+                for post in posts:
+                    post.furniture = True
+
     def _surrounds_content(self, node: Node, holds_title: bool) -> bool:
         """Whether a node is a list of links or declared furniture, other than a wrapper around most of the page."""
         if node.tag not in (TEXT, "p") and node.link_tags > 1 and node.link_chars > _MENU_LINK_SHARE * node.chars:
@@ -99,7 +118,7 @@ class _Page:
         return no
 
     def content(self) -> list[Node]:
-        """The text nodes under the content roots, with the headline that stands just ahead or in the article's header."""
+        """The text nodes under the content roots, with a headline from just ahead or from the article's header."""
         (roots, threshold), until, skip_until, kept, ahead = self._content_roots(), 0, 0, [], []
         for no, node in enumerate(self.nodes):
             until = max(until, self.end[no] if no in roots else 0)

@@ -18,6 +18,7 @@ from tests.llm.corpus import with_clashing
 ONE, TWO, THREE = (f"Paragraph {name} tells of the harbour at some length. " * 6 + "End." for name in "abc")
 MENU = "<ul>" + "".join(f'<li><a href="/{no}">Section {no}</a>' for no in range(8)) + "</ul>"
 CHATTER = "<p>A reader goes on and on about the story. " * 40
+FRAGMENTS = "< > </ <! <![ &# x <p> </p> <a> </a> <li> <td> <article> <nav> <svg> </div> <b>".split()
 
 PAGES = {
     "declared": (
@@ -35,13 +36,19 @@ PAGES = {
         f"<div>{MENU}</div><div><p>{ONE}<p>{TWO}</div><div><a href='/'>Buy now</a> today</div><div><p>{THREE}</div>",
         [ONE, TWO, THREE],
     ),
+    "with undeclared comments": (
+        f"<div>{MENU}</div><div><h1>Title</h1><p>{ONE}</div><div>" + f"<div><b>Jo</b> wrote<p>{TWO}</div>" * 3,
+        ["Title", ONE],
+    ),
     "in a table": (f"<table><tr><td>{MENU}<td>{ONE}<br>{TWO}<tr><td>Since 1999</table>", [f"{ONE} {TWO}"]),
     "inside one form": (
-        f'<form><div class="has-sidebar">{MENU}<div><h1>Title</h1><p>{ONE}</div><div class="sidebar">{TWO}</div></form>',
+        f'<form><div class="has-sidebar">{MENU}<div><h1>Title</h1><p>{ONE}</div>'
+        f'<div class="sidebar">{TWO}</div></form>',
         ["Title", ONE],
     ),
     "with lists and quotations": (
-        f"<article>Lead<p>{ONE}<ul><li>a <a href='/'>link</a> inside<li>b</ul><blockquote>Said</blockquote>tail</article>",
+        f"<article>Lead<p>{ONE}<ul><li>a <a href='/'>link</a> inside<li>b</ul>"
+        "<blockquote>Said</blockquote>tail</article>",
         ["Lead", ONE, "a link inside", "b", "Said", "tail"],
     ),
     "with things unseen": (
@@ -69,7 +76,7 @@ def test_density_follows_its_formula_and_falls_with_links():
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ <! <![ &# x <p> </p> <a> </a> <li> <td> <article> <nav> <svg> </div> <b>".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_gives_tidy_blocks(parts):
     text = main_text("".join(parts))
     assert not text or all(block and block == " ".join(block.split()) for block in text.split("\n\n"))
