@@ -181,7 +181,7 @@ class BytePairCodec:
         return self._call(PrefixCoder.decode, ids)
 
     def round_trip(self, text: Column | str) -> Column:
-        """A struct of a text's ``ids`` and the bytes ``decoded`` from them, at the cost of one Python worker, not two."""
+        """A struct of a text's ``ids`` and the bytes ``decoded`` from them, in one Python worker, not two."""
         return text_function(self._spark, partial(_round_trip, self._rank_file), "ids binary, decoded binary")(text)
 
     def edit(self, ids: Column | str, start: Column | str, n_removed: Column | str, inserted: Column | str) -> Column:

@@ -180,15 +180,21 @@ class PartitionIndex:
 
 
 def nearest_neighbours(
-    embeddings: DataFrame, queries: DataFrame, k: int = 20, recall: float = 0.95, block_rows: int = BLOCK_ROWS
+    embeddings: DataFrame,
+    queries: DataFrame,
+    k: int = 20,
+    recall: float = 0.95,
+    sample_rows: int = SAMPLE_ROWS,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """For each query, the ``k`` rows found with the largest inner product, other than the row with its own id.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored, and so are the rows that
     ``usable_vectors`` leaves out. The result has ``query_id``, ``rank`` from 1, ``vec_id`` and the exact
     ``score`` in double precision. Ties go to the smaller id. A query gets fewer than ``k`` rows only if
-    the table has no more, and an empty table on either side gives no rows.
+    the table has no more, and an empty table on either side gives no rows. The parts are learned from at
+    most ``sample_rows`` vectors, 32 or more for each, so a very large table wants a larger sample.
     """
-    index = PartitionIndex.build(embeddings)
+    index = PartitionIndex.build(embeddings, sample_rows)
     hits = index.search(queries, k, recall, block_rows) if index else queries.sparkSession.createDataFrame([], _HITS)
     return _best(hits, k).select("query_id", "rank", "vec_id", "score")

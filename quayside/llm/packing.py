@@ -42,11 +42,13 @@ def _bulk_encoder(definition: bytes) -> BulkEncoder:
     # A byte-level token is spelled with one character for each byte.
     widths = np.array([len(tokenizer.id_to_token(no) or "") for no in range(tokenizer.get_vocab_size())])
 
+    def encode_in_a_row(chunks: list[str]) -> list[int]:
+        return tokenizer.encode_batch_fast([chunks], is_pretokenized=True, add_special_tokens=False)[0].ids
+
     def encode_chunks(chunks: list[bytes]) -> list[bytes]:
         texts = [chunk.decode() for chunk in chunks]
         calls = (texts[done : done + _CHUNKS_PER_CALL] for done in range(0, len(texts), _CHUNKS_PER_CALL))
-        encoded = (tokenizer.encode_batch_fast([call], is_pretokenized=True, add_special_tokens=False) for call in calls)
-        ids = np.fromiter(chain.from_iterable(encoding.ids for (encoding,) in encoded), ID_TYPE)
+        ids = np.fromiter(chain.from_iterable(map(encode_in_a_row, calls)), ID_TYPE)
         cuts = np.searchsorted(bounds_of(widths[ids]), bounds_of(np.fromiter(map(len, chunks), int)))
         return binaries(ids, cuts * ID_TYPE.itemsize).to_numpy(zero_copy_only=False).tolist()
 

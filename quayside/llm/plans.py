@@ -21,7 +21,7 @@ from quayside.llm.tokens import ID_TYPE
 from quayside.sources.archive import Archive
 
 
-def is_held_out() -> Column:
+def _is_held_out() -> Column:
     """The fifth of all documents that models do not learn from, so that their accuracy can be measured."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
@@ -48,7 +48,7 @@ def neighbour_search(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_id(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language, by prototypes learned from those that are not held out."""
-    docs = Archive(spark, folder).table("documents").select("doc_id", "text", "lang", is_held_out().alias("held_out"))
+    docs = Archive(spark, folder).table("documents").select("doc_id", "text", "lang", _is_held_out().alias("held_out"))
     model = LanguageModel.fit(docs.where(~docs.held_out))
     return model.identify(docs).select("doc_id", "held_out", "lang_pred", "score")
 
@@ -96,14 +96,14 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     Documents have no URL, so a source stands for the host and its section in a language for the path.
     """
     corpus = Archive(spark, folder)
-    labels = corpus.table("labels").where(~is_held_out())
+    labels = corpus.table("labels").where(~_is_held_out())
     scored = score_documents(corpus.table("documents"), labels, F.col("source"), F.col("lang"), ("quality", "toxic"))
     return scored.select(
         "doc_id",
         F.expr("quality_score >= 0.5 AND toxic_score <= 0.5").alias("keep"),
         *(f"{target}_{level}" for target in ("quality", "toxic") for level in ("score", "text", "host", "path")),
         *("host", "path"),
-        is_held_out().alias("held_out"),
+        _is_held_out().alias("held_out"),
     )
 
 

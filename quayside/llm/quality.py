@@ -125,7 +125,7 @@ def score_documents(
     targets: Sequence[str] = ("quality",),
     max_examples: int = MAX_EXAMPLES,
 ) -> DataFrame:
-    """Each row's ``doc_id``, ``host`` and ``path``, and its probability of each 0/1 column of ``labels`` in ``targets``.
+    """Each row's ``doc_id``, ``host`` and ``path``, and its chance of each 0/1 column of ``labels`` in ``targets``.
 
     That is given by the text alone (``<target>_text``), by its host and its path (``_host``, ``_path``) and
     by all together (``_score``). The classifier learns from at most ``max_examples`` labelled documents,

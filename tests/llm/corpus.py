@@ -18,7 +18,7 @@ SHUFFLED_JOINS = {
 }
 
 ODD_TEXTS = [
-    None, "", " ", "\n\n", " \t\r\n\v\f", "one", "One two", "É é ß İ", "a b c d", "12 34 !?", "\0",
+    None, "", " ", "\n\n", " \t\r\n\v\f", "one", "One two", "É é ß İ", "a\u00a0b\u2003c d", "12 34 !?", "\0",
     "😀 日本語のテキスト", "it's we'll  \n\n  end ", "<|endoftext|>", "x" * 5000,
 ]
 

@@ -18,7 +18,7 @@ from quayside.llm.tokens import ID_TYPE, SPLIT_PATTERN, read_vocabulary
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing
 
-TEXTS = st.text("aaeilstv'1.-= \n\t\r  　\x1c\x85éж日😀", max_size=40)
+TEXTS = st.text("aaeilstv'1.-= \n\t\r\u00a0\u2003\u3000\x1c\x85éж日😀", max_size=40)
 QUICK = settings(max_examples=400, deadline=None, database=None)
 
 

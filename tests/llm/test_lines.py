@@ -36,7 +36,7 @@ def plain_dedup(rows: list[tuple]) -> list[tuple]:
 @pytest.fixture(scope="module")
 def rows() -> list[tuple]:
     pick = random.Random(1)
-    pool = [*(prose(pick, 9) for _ in range(60)), "é" * 39, "é" * 40, "É" * 40, "", f" {NOTICE}"]
+    pool = [*(prose(pick, 9) for _ in range(60)), "é" * 39, "é" * 40, "É" * 40, "", f"\u00a0{NOTICE}"]
 
     def variant(line: str) -> str:
         return pick.choice(["", " \t"]) + pick.choice([line, line.encode().upper().decode()]) + pick.choice(["", "\r"])

@@ -30,7 +30,7 @@ def test_lengths_follow_the_binary_digits():
 def test_every_id_lies_in_exactly_one_sequence(spark, ids_of):
     pick = random.Random(1)
     # Made-up text, dense in what the split pattern treats specially.
-    noise = ["".join(pick.choices("ast1'.é  \n\t  \x1c\x85日😀", k=200)) for _ in range(200)]
+    noise = ["".join(pick.choices("ast1'.é  \n\t\u00a0\u2003\x1c\x85日😀", k=200)) for _ in range(200)]
     texts = [*ODD_TEXTS, *noise, prose(pick, 30_000)]
     docs = with_clashing(documents(spark, enumerate(texts)), "length", "ids", "task")
     pieces = pack_documents(docs).orderBy("doc_id", "start").collect()

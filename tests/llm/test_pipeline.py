@@ -8,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from quayside.llm.__main__ import main
 from quayside.llm.packing import TOKENIZER
 from quayside.llm.tokens import ID_TYPE, read_vocabulary
 from quayside.storage import materialize
@@ -58,3 +59,8 @@ def test_each_stage_takes_odd_rows_and_returns_the_columns_it_was_given(spark):
 
 def test_an_empty_corpus_gives_no_sequences(run_over):
     assert run_over([]).isEmpty()
+
+
+def test_one_operator_runs_from_the_command_line(spark, data_dir, tmp_path):
+    main(["page_texts", str(data_dir / "sf0.001"), str(tmp_path / "texts")])
+    assert spark.read.parquet(str(tmp_path / "texts")).columns == ["page_id", "url", "text", "n_chars"]

@@ -43,7 +43,7 @@ def test_sites_decide_where_texts_cannot_and_sparse_ones_stay_near_the_prior(spa
     rates["site1.example/spam"] = 0.0
     labelled = [(site, int(pick.random() < rate)) for site, rate in rates.items() for _ in range(40)]
     labelled.append(("sparse.example/news", 0))
-    asked = ["site0.example/news", "site1.example/news", "site1.example/spam", "site1.example/new", "sparse.example/news"]
+    asked = ["site0.example/news", *(f"site1.example/{path}" for path in ("news", "spam", "new")), labelled[-1][0]]
     sites = [*asked, *(site for site, _ in labelled)]
     pages = [(no, prose(pick, 40), f"http://{site}/page") for no, site in enumerate(sites)]
     labels = [(no, label) for no, (_, label) in enumerate(labelled, len(asked))]

@@ -66,7 +66,8 @@ def test_no_link_is_lost_or_invented(spark, index):
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     pick = random.Random(1)
     text, other = prose(pick, 3000), prose(pick, 50)
-    rows = [(7, text), (3, text.upper()), (3, text.upper()), (9, f"{text} end"), (5, other), (None, other), (2, None), (4, "")]
+    rows = [(7, text), (3, text.upper()), (3, text.upper()), (9, f"{text} end")]
+    rows += [(5, other), (None, other), (2, None), (4, "")]
     docs = with_clashing(documents(spark, rows), "fingerprint", "component_id")
     groups = near_duplicate_groups(docs).drop("fingerprint")
     assert_rows(groups, [(7, 3), (3, 3), (3, 3), (9, 3), (5, 5), (2, 2), (4, 2)])
