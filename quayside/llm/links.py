@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.tasks import Columns, arrow_schema, as_batch, ship_library
+from quayside.llm.tasks import Columns, arrow_schema, as_batch, prepare_workers
 from quayside.operators.graphs import connected_components
 from quayside.operators.skew import broadcast_if_small
 from quayside.session import task_count
@@ -28,7 +28,7 @@ def map_tiles(
     side, sorted by ``id``, so a cell of any size is spread over many tasks of bounded memory.
     """
     spark = members.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     layout = arrow_schema(schema)
     sides = members.select("cell", F.lit("member").alias("side")).union(visitors.select("cell", F.lit("visitor")))
     blocks = [F.ceil(F.count_if(F.col("side") == side) / block_rows).alias(side) for side in ("member", "visitor")]

@@ -27,11 +27,18 @@ Columns = Sequence[Any]
 # Working arrays take some tens of bytes for each byte of text.
 SLICE_BYTES = 2 * 2**20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHIPPING_LOCK = Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable in the session's Python workers, wherever they were started."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable in the session's Python workers, wherever they were started.
+
+    Unless the session's owner has chosen a size, Arrow batches are also kept small. They lie outside
+    the JVM's heap, on both sides, where an executor has the least memory to spare.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * SLICE_BYTES)
     with _SHIPPING_LOCK:
         _ship_once(spark.sparkContext)
 
@@ -77,7 +84,7 @@ def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """The rows that ``function`` makes of each partition's non-empty batches."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     layout = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +138,7 @@ def text_function(spark: SparkSession, function: Callable[..., Columns], schema:
 
     Columns that are not passed to it stay in the JVM.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     layout = arrow_schema(schema)
 
     def run(*arrays: pa.Array) -> pa.Array:

@@ -10,11 +10,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from quayside.llm.arrays import binaries, bytes_of, is_blank
 
 ID_TYPE = np.dtype("<u4")
 CACHED_CHUNKS = 2**19
+_LONGEST_CACHED = 32
 
 # How byte-level vocabularies split text before any merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -61,19 +63,29 @@ class BulkEncoder:
 
     def __init__(self, encode_chunks: Callable[[list[bytes]], list[bytes]]):
         self._encode_chunks = encode_chunks
-        self._known: dict[bytes, bytes] = {}
+        # Arrow arrays hold the same in a quarter of the memory of a dictionary.
+        self._chunks = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. A null text has none."""
         data, text_bounds = bytes_of(texts)
         bounds = chunk_bounds(data, text_bounds)
         coded = binaries(data, bounds).dictionary_encode()
-        chunks = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._known.get, chunks))
-        unknown = [no for no, ids in enumerate(encoded) if ids is None]
-        for no, ids in zip(unknown, self._encode_chunks([chunks[no] for no in unknown]), strict=True):
-            encoded[no] = ids
-            if len(self._known) < CACHED_CHUNKS and len(chunks[no]) <= 32:
-                self._known[chunks[no]] = ids
-        ids, id_bounds = bytes_of(pa.array(encoded, pa.large_binary()).take(coded.indices))
+        ids, id_bounds = bytes_of(self._ids_of(coded.dictionary).take(coded.indices))
         return binaries(ids, id_bounds[np.searchsorted(bounds, text_bounds)])
+
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        wanted_at = pc.index_in(self._chunks, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
+        unknown = distinct.filter(places < 0)
+        fresh = pa.array(self._encode_chunks(unknown.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        places[places < 0] = len(self._ids) + np.arange(len(fresh))
+        found = pa.concat_arrays([self._ids, fresh]).take(places)
+
+        is_short = pc.binary_length(unknown).to_numpy() <= _LONGEST_CACHED
+        kept = np.flatnonzero(is_short)[: CACHED_CHUNKS - len(self._chunks)]
+        if len(kept):
+            self._chunks = pa.concat_arrays([self._chunks, unknown.take(kept)])
+            self._ids = pa.concat_arrays([self._ids, fresh.take(kept)])
+        return found
