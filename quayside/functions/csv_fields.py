@@ -32,9 +32,10 @@ class Dialect:
 
     def raw_fields(self, text: Column) -> Column:
         """The fields of one record as an array, still in their quotes."""
-        pattern = F.lit(f"(?s),({self.quoted_field}|[^,]*+)")
-        quoted = F.regexp_extract_all(F.concat(F.lit(","), text), pattern, 1)
-        return F.when(text.contains('"'), quoted).otherwise(F.split(text, ","))
+        return F.when(text.contains('"'), self._split_quoted(text)).otherwise(F.split(text, ","))
+
+    def _split_quoted(self, text: Column) -> Column:
+        return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f"(?s),({self.quoted_field}|[^,]*+)"), 1)
 
     def raw_fields_once(self, text: Column) -> Column:
         """``raw_fields`` as a generator of one row, for a column of its own.
@@ -55,7 +56,12 @@ class Dialect:
 
     def fields(self, text: Column) -> Column:
         """The values of all fields of one record. Nothing is trimmed, typed or made null."""
-        return F.transform(self.raw_fields(text), self.unquote)
+        quoted = F.transform(self._split_quoted(text), self.unquote)
+        return F.when(text.contains('"'), quoted).otherwise(F.split(text, ","))
+
+    def fields_once(self, text: Column) -> Column:
+        """``fields`` as a generator of one row, like ``raw_fields_once``. It suits readers that use every field."""
+        return F.explode(F.array(self.fields(text)))
 
 
 # Objects in the store double their quotes. Staged files escape them with a backslash, as Spark does.

@@ -44,14 +44,14 @@ def parse_people(lines: DataFrame) -> DataFrame:
 
     ``n_fields`` counts the line's fields, and ``has_age`` is whether the third holds any text.
     """
-    raw = F.col("_raw_fields")
-    id_text, name, age_text, gender = (STAGED_CSV.field(raw, position) for position in range(4))
-    return lines.withColumn("_raw_fields", STAGED_CSV.raw_fields_once(F.col("line_text"))).select(
+    fields = F.col("_fields")
+    id_text, name, age_text, gender = (F.get(fields, position) for position in range(4))
+    return lines.withColumn("_fields", STAGED_CSV.fields_once(F.col("line_text"))).select(
         *lines.columns,
         strict_integer(id_text).alias("id"),
         null_if_empty(name).alias("name"),
         strict_integer(age_text).alias("age"),
         null_if_empty(gender).alias("gender"),
-        F.size(raw).alias("n_fields"),
+        F.size(fields).alias("n_fields"),
         null_if_empty(age_text).isNotNull().alias("has_age"),
     )

@@ -57,14 +57,14 @@ class Workspace:
     def restore_objects(self, wanted: Column) -> list[Row]:
         """Put the wanted objects that have a header in ``store``; return their addresses, oldest first."""
         objects = self.archive.table("csv_objects").where(wanted)
-        listing = self.store.restore(objects, self.archive.spread("csv_records"))
+        listing = self.store.restore(objects, self.archive.table("csv_records"))
         return sorted(listing.select(F.unix_micros("uploaded_at"), "object_id", "bucket_name", "object_key").collect())
 
     def deliver_staged_files(self, *cut_offs: datetime) -> Iterator[StagingFolder]:
         """Add the archive's CSV files to one staging folder, yielding it after each instalment."""
         staging = StagingFolder(self.spark, self.path("staging"))
         for files in instalments(self.archive.table("staged_files"), *cut_offs):
-            restore_staged_lines(files, self.archive.spread("staged_lines"), staging.path)
+            restore_staged_lines(files, self.archive.table("staged_lines"), staging.path)
             yield staging
 
     def staged_files(self) -> StagingFolder:

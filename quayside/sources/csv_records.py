@@ -9,14 +9,19 @@ share it; only if a field does span lines are they numbered and joined first.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.csv_fields import BYTE_ORDER_MARK, OBJECT_CSV
-from quayside.sources.numbered_lines import is_first_line, number_lines
+from quayside.functions.csv_fields import OBJECT_CSV
+from quayside.sources.numbered_lines import (
+    COMPRESSED,
+    SPLIT_ABOVE_BYTES,
+    is_first_line,
+    is_large_file,
+    number_lines,
+    whole_text,
+)
 from quayside.storage import SharedPath, literal_path, materialize
 
-SPLIT_ABOVE_BYTES = 32 * 2**20
 UNCLOSED_QUOTE = "a quoted field is never closed"
 
-_COMPRESSED = (".bz2", ".deflate", ".gz", ".lz4", ".snappy", ".zst")
 _QUOTING = rf'(?<![^,\r\n]){OBJECT_CSV.quoted_field}|(?<=[^,\r\n])"'
 _CLOSED = rf'\A(?:[^"]++|{_QUOTING})*+\z'
 _RECORD = rf'\G(?!\z)((?:[^"\r\n]++|{_QUOTING})*+)(?:\r\n?|\n|\z)'
@@ -28,14 +33,11 @@ def read_records(spark: SparkSession, path: str, split_above_bytes: int = SPLIT_
     A quoted field that is never closed fails the job that reads it, with ``UNCLOSED_QUOTE``.
     """
     whole = _scan(spark, path, wholetext=True)
-    compressed = F.regexp_extract("_metadata.file_name", r"\.[^.]*\z", 0).isin(*_COMPRESSED)
-    is_large = compressed | (F.col("_metadata.file_size") > split_above_bytes)
-    text = F.col("line_text")
-    unmarked = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    chunks = whole.where(~is_large).select(F.lit(True).alias("is_first"), unmarked.alias("chunk"))
+    is_large, text = is_large_file(split_above_bytes), F.col("line_text")
+    chunks = whole.where(~is_large).select(F.lit(True).alias("is_first"), whole_text().alias("chunk"))
 
     too_large = SharedPath(spark, path).usage().n_bytes > split_above_bytes
-    if too_large or any(file.endswith(_COMPRESSED) for file in whole.inputFiles()):
+    if too_large or any(file.endswith(COMPRESSED) for file in whole.inputFiles()):
         separator = _separator(spark, path)
         lines = _scan(spark, path, lineSep=separator).where(is_large)
         if lines.where(_ends_inside(text)).isEmpty():
@@ -60,7 +62,7 @@ def _separator(spark: SparkSession, path: str) -> str:
     place = SharedPath(spark, path)
     if not place.is_file():
         place /= next((name for name in place.names() if name[0] not in "_."), "")
-    start = place.read_start(2**16) if place.is_file() and not place.uri.endswith(_COMPRESSED) else b""
+    start = place.read_start(2**16) if place.is_file() and not place.uri.endswith(COMPRESSED) else b""
     return "\r" if start.count(b"\r") > 2 * start.count(b"\n") else "\n"
 
 

@@ -1,11 +1,30 @@
 """Line numbers and other running totals within text files, however many tasks share a file."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.functions.csv_fields import BYTE_ORDER_MARK
 from quayside.operators.sorting import first_in_task
 from quayside.storage import materialize
 
+SPLIT_ABOVE_BYTES = 32 * 2**20
+COMPRESSED = (".bz2", ".deflate", ".gz", ".lz4", ".snappy", ".zst")
+
+
+def is_large_file(split_above_bytes: int) -> Column:
+    """Whether a scan must read a file line by line. Any other may be read as one value, which shows its start."""
+    compressed = reduce(or_, map(F.col("_metadata.file_name").endswith, COMPRESSED))
+    return compressed | (F.col("_metadata.file_size") > split_above_bytes)
+
+
+def whole_text() -> Column:
+    """A file that a scan has read as one ``line_text``, without the byte order mark that line readers drop."""
+    text = F.col("line_text")
+    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+
 
 def is_first_line() -> Column:
     """Whether a row of a text scan is line 0 of its file. It must be selected before any line is filtered out."""

@@ -57,8 +57,8 @@ def read_object(spark: SparkSession, path: str, split_above_bytes: int = SPLIT_A
     if header is None:
         raise UnreadableObject(f"the object at {path} has no header")
     names = column_names(header[0])
-    split = records.where(~records.is_header & ~is_blank(text)).select(OBJECT_CSV.raw_fields_once(text).alias("raw"))
-    return split.select(*(null_if_empty(OBJECT_CSV.field(split.raw, no)) for no in range(len(names)))).toDF(*names)
+    split = records.where(~records.is_header & ~is_blank(text)).select(OBJECT_CSV.fields_once(text).alias("fields"))
+    return split.select(*(null_if_empty(F.get(split.fields, no)) for no in range(len(names)))).toDF(*names)
 
 
 @contextmanager

@@ -37,7 +37,7 @@ class RestoredStore(ObjectStore):
 
 def restore_staged_lines(files: DataFrame, lines: DataFrame, folder: str) -> None:
     """Deliver the listed files to a staging folder with their own headers and blank lines; hidden ones stay hidden."""
-    header_key = F.sha2("header", 256).alias("layout")
+    header_key = F.xxhash64("header").alias("layout")
     described = materialize(_with_headers(files, lines).select("file_id", "hidden", "header", header_key))
     draft = _draft_in(files, folder)
     body = F.when(F.col("line_no") > 0, F.col("line_text"))

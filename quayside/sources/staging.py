@@ -11,7 +11,7 @@ from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 from quayside.errors import FolderInUse, QuaysideError
 from quayside.functions.csv_fields import STAGED_CSV, comparable_names, is_blank, null_if_empty, strict_integer
 from quayside.operators.rows import as_schema, quote_name
-from quayside.sources.numbered_lines import is_first_line
+from quayside.sources.numbered_lines import SPLIT_ABOVE_BYTES, is_first_line, is_large_file, whole_text
 from quayside.storage import SharedPath, literal_path
 
 # The fields of a staged people row, in the order in which they bind.
@@ -33,7 +33,6 @@ FORMAT_OPTIONS = {
 }
 
 _LEFT_BY_SPARK = {"_SUCCESS", "_temporary"}
-_NAMED_BY_SPARK = r"^part-[0-9]+-[0-9a-f-]{36}[-.]c[0-9]+\.csv"
 
 NewReader = Callable[[], DataFrameReader | DataStreamReader]
 
@@ -46,9 +45,9 @@ class StagingFolder:
     error. A field that is empty, absent or unparsable is null, and extra fields are ignored. Files
     and subfolders whose names start with ``_`` or a dot are not read.
 
-    In a producer's file every line after the first that is not blank is a row, so a bulk file is shared
-    among tasks. Only in the part files that Spark writes, which are as large as one task made them,
-    may a quoted value span lines.
+    In a producer's file every line after the first that is not blank is a row, so one of more than
+    ``split_above_bytes`` is shared among tasks. Only in the part files that Spark writes, which are as
+    large as one task made them, may a quoted value span lines.
     """
 
     spark: SparkSession
@@ -57,6 +56,7 @@ class StagingFolder:
     file_format: str = "csv"
     check_header: bool = False
     max_files_per_batch: int | None = None
+    split_above_bytes: int = SPLIT_ABOVE_BYTES
 
     def __post_init__(self) -> None:
         if self.file_format not in FORMAT_OPTIONS:
@@ -91,7 +91,7 @@ class StagingFolder:
         """Like ``stream``, but unparsed and line by line: ``file_path`` and ``line_text`` of each CSV data line."""
         if self.file_format != "csv":
             raise QuaysideError(f"{self.file_format} files have no lines to read")
-        return self._data_lines(self._load(self._stream_reader, "text", "line_text string"))
+        return self._data_lines(self._stream_reader, F.lit(True))
 
     def _load(self, new_reader: NewReader, file_format: str, schema: StructType | str, **options: object) -> DataFrame:
         options |= FORMAT_OPTIONS.get(file_format, {})
@@ -101,18 +101,27 @@ class StagingFolder:
         if self.file_format != "csv":
             return self._load(new_reader, self.file_format, self.schema)
         schema = as_schema(self.schema)
-        by_spark = F.col("_metadata.file_name").rlike(_NAMED_BY_SPARK)
-        lines = self._data_lines(self._load(new_reader, "text", "line_text string").where(~by_spark))
-        split = lines.select(STAGED_CSV.raw_fields_once(lines.line_text).alias("raw"))
-        delivered = split.select(*(_typed(STAGED_CSV.field(split.raw, no), field) for no, field in enumerate(schema)))
+        by_spark = _is_spark_part(F.col("_metadata.file_name"))
+        lines = self._data_lines(new_reader, ~by_spark)
+        split = lines.select(STAGED_CSV.fields_once(lines.line_text).alias("fields"))
+        delivered = split.select(*(_typed(F.get(split.fields, no), field) for no, field in enumerate(schema)))
 
         as_text = StructType([StructField(name, StringType()) for name in schema.names])
         parts = self._load(new_reader, "csv", as_text, multiLine=True, enforceSchema=not self.check_header)
         written = parts.where(by_spark).select(*(_typed(F.col(quote_name(field.name)), field) for field in schema))
         return delivered.union(written)
 
-    def _data_lines(self, scan: DataFrame) -> DataFrame:
-        lines = scan.select(F.col("_metadata.file_path"), "line_text", is_first_line().alias("is_header"))
+    def _lines(self, new_reader: NewReader, files: Column) -> DataFrame:
+        """Every line of the chosen files, and whether it ``is_header``. Lines end at LF, CRLF or CR."""
+        is_large, path = is_large_file(self.split_above_bytes), F.col("_metadata.file_path")
+        bulk = self._load(new_reader, "text", "line_text string").where(files & is_large)
+        small = self._load(new_reader, "text", "line_text string", wholetext=True).where(files & ~is_large)
+        split = small.select(path, F.posexplode(F.split(whole_text(), r"\r\n?|\n")))
+        marked = bulk.select(path, "line_text", is_first_line().alias("is_header"))
+        return marked.union(split.selectExpr("file_path", "col", "pos = 0"))
+
+    def _data_lines(self, new_reader: NewReader, files: Column) -> DataFrame:
+        lines = self._lines(new_reader, files)
         header_stays = F.lit(False)
         if self.check_header:
             expected = F.lit([name.lower() for name in as_schema(self.schema).names])
@@ -153,6 +162,12 @@ class StagingFolder:
         return reader.option("maxFilesPerTrigger", self.max_files_per_batch) if self.max_files_per_batch else reader
 
 
+def _is_spark_part(name: Column) -> Column:
+    """Whether a name reads ``part-<task>-<uuid>-c<file>.csv``. It is asked again for every row, so it is no pattern."""
+    before_counter = F.substring_index(name, "-", 7)
+    return name.startswith("part-") & name.endswith(".csv") & name.startswith(F.concat(before_counter, F.lit("-c")))
+
+
 def _typed(value: Column, field: StructField) -> Column:
     if isinstance(field.dataType, IntegralType):
         return strict_integer(value, field.dataType.simpleString()).alias(field.name)

@@ -24,6 +24,8 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows of the state, which only feeds a metric, costs a read for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Otherwise every stream compiles its code anew and starts Python workers of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

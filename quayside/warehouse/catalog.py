@@ -95,7 +95,8 @@ class Warehouse:
 
         ``parameters`` fills ``:name`` markers, and table names through ``IDENTIFIER(:name)``. Only the
         tables whose names occur in either are looked at. What the statement creates, alters or drops
-        is noted for later sessions. Spark refuses an insert into a versioned table, which is a view.
+        is noted for later sessions, and a new namespace always lies in the warehouse folder. Spark refuses
+        an insert into a versioned table, which is a view.
         """
         parameters = dict(parameters or {})
         words = words_in(" ".join([text, *map(str, parameters.values())]))

@@ -2,6 +2,7 @@
 
 import shutil
 from dataclasses import replace
+from itertools import cycle
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -68,9 +69,11 @@ def test_boundaries_and_malformed_lines(staging, people, run):
     )
 
 
-def test_awkward_files_as_producers_leave_them(staging, people, run):
-    for name, lines in STAGED.items():
-        write_file(local(staging.path) / name, "".join(f"{line or ''}\n" for line in lines))
+@pytest.mark.parametrize("split_above_bytes", [0, 10**9], ids=["split", "whole"])
+def test_awkward_files_as_producers_leave_them(staging, people, run, split_above_bytes):
+    staging = replace(staging, split_above_bytes=split_above_bytes)
+    for (name, lines), line_end in zip(STAGED.items(), cycle(["\n", "\r\n", "\r"])):
+        write_file(local(staging.path) / name, "".join(f"{line or ''}{line_end}" for line in lines))
     wait_for(start_people_etl(staging, people, run))
     from_each_dirty_file = [
         *[(2, "lowest", "young", "female")] * 2,

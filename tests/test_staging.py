@@ -167,6 +167,7 @@ def test_a_bulk_file_is_shared_among_tasks_next_to_staged_parts(spark, tmp_path,
     staging.append(frame(spark, staging.schema, [(-1, "two\nlines", 30, "F")]))
     lines = [f"{no},Ada,30,F" for no in range(2000)]
     write_file(tmp_path / "staging/desk/bulk.csv", "\n".join(["7,header,30,F", *lines]))
+    staging = replace(staging, split_above_bytes=2000)
     with configured(spark, TINY_SPLITS):
         assert staging.read().select(F.spark_partition_id()).distinct().count() > 10
         assert_rows(staging.read(), [(-1, "two\nlines", 30, "F"), *((no, "Ada", 30, "F") for no in range(2000))])
