@@ -45,7 +45,7 @@ def test_sites_decide_where_texts_cannot_and_sparse_ones_stay_near_the_prior(spa
     labelled.append(("sparse.example/news", 0))
     asked = ["site0.example/news", *(f"site1.example/{path}" for path in ("news", "spam", "new")), labelled[-1][0]]
     sites = [*asked, *(site for site, _ in labelled)]
-    pages = [(no, prose(pick, 40), f"http://{site}/page") for no, site in enumerate(sites)]
+    pages = [(no, "the same text everywhere", f"http://{site}/page") for no, site in enumerate(sites)]
     labels = [(no, label) for no, (_, label) in enumerate(labelled, len(asked))]
 
     scores = dict(rows_of(score(spark, pages, labels, max_examples=1000).select("doc_id", "quality_score")))
