@@ -1,48 +1,24 @@
 """Banding ages under rule sets that are kept in a table."""
 
-from itertools import groupby
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.ranges import in_range
 from quayside.storage import materialize
 
-INLINE_RULES = 256
-
 _LAST_BLOCK = 32
 
 
-def band_by_rules(rows: DataFrame, rules: DataFrame, inline_rules: int = INLINE_RULES) -> DataFrame:
+def band_by_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row once per ``scheme``, with the ``rule_no`` and ``band`` that its ``age`` has there.
 
     A rule covers ``from_age <= age < below_age``, a null bound being no limit, and the lowest
-    matching ``rule_no`` wins. Where none matches, rule and band are null. A small rule table
-    becomes an expression, which needs no join; a larger one is matched against the distinct ages.
+    matching ``rule_no`` wins. Where none matches, rule and band are null. The rules are matched against
+    the distinct ages only. That lookup is stored, so Spark knows its size and broadcasts it if it is
+    small; otherwise Spark splits the partitions of common ages as it runs.
     """
-    first_rules = rules.take(inline_rules + 1)
-    if 0 < len(first_rules) <= inline_rules:
-        matched = rows.select("*", F.inline(_as_expression(first_rules)))
-    else:
-        lookup = materialize(_matches_per_age(rows, rules))
-        matched = rows.join(lookup, F.col("age").eqNullSafe(F.col("_age")))
-    return matched.select(*rows.columns, "scheme", "match.*")
-
-
-def _as_expression(rules: list[Row]) -> Column:
-    """An array that holds each scheme with its first matching rule."""
-    schemes = []
-    in_order = sorted(rules, key=lambda rule: (rule.scheme, rule.rule_no))
-    for scheme, its_rules in groupby(in_order, key=lambda rule: rule.scheme):
-        matches = [
-            F.when(
-                in_range(F.col("age"), rule.from_age, rule.below_age),
-                F.struct(F.lit(rule.rule_no).cast("bigint").alias("rule_no"), F.lit(rule.band).alias("band")),
-            )
-            for rule in its_rules
-        ]
-        schemes.append(F.struct(F.lit(scheme).alias("scheme"), F.coalesce(*matches).alias("match")))
-    return F.array(*schemes)
+    lookup = materialize(_matches_per_age(rows, rules))
+    return rows.join(lookup, F.col("age").eqNullSafe(F.col("_age"))).select(*rows.columns, "scheme", "match.*")
 
 
 def _matches_per_age(rows: DataFrame, rules: DataFrame) -> DataFrame:
