@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.links import map_tiles
 from quayside.llm.tasks import Columns, map_batches
-from quayside.llm.vectors import collect_sample, unit_rows, usable_vectors, values_of
+from quayside.llm.vectors import collect_sample, unit_rows, usable_vectors, value_hashes, values_of
 from quayside.storage import materialize
 
 SAMPLE_ROWS = 16_384
@@ -132,6 +132,16 @@ def _nearest(k: int, members: pa.RecordBatch, queries: pa.RecordBatch) -> Column
     return query_ids[query], member_ids[member], scores, members["cell"].take(member)
 
 
+def _contenders(members: DataFrame, k: int) -> DataFrame:
+    """The members that can be among a query's ``k`` best.
+
+    Ties go to the smaller id and a query skips only itself, so of equal vectors none after the first
+    ``k + 1`` can ever be returned. Spark applies that limit in each task, before the shuffle.
+    """
+    copy_no = F.row_number().over(Window.partitionBy(*value_hashes().values()).orderBy("id"))
+    return members.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1).drop("copy_no")
+
+
 def _best(hits: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.withColumn("rank", rank).where(F.col("rank") <= k)
@@ -176,7 +186,7 @@ class PartitionIndex:
         route = partial(self.router.route, probes, self.sizes, k)
         routed = materialize(map_batches(usable.rows, route, f"{usable.layout}, cells array<int>"))
         visitors = routed.select("id", "vector", F.explode("cells").alias("cell"))
-        return map_tiles(self.members, visitors, partial(_nearest, k), _HITS, block_rows)
+        return map_tiles(materialize(_contenders(self.members, k)), visitors, partial(_nearest, k), _HITS, block_rows)
 
 
 def nearest_neighbours(

@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import matrix_of
@@ -38,6 +38,11 @@ def usable_vectors(embeddings: DataFrame) -> Vectors:
     return Vectors(stored.where(F.size("vector") == length), size)
 
 
+def value_hashes() -> dict[str, Column]:
+    """Two named 64-bit hashes of ``vector``, by which exact copies are told from other vectors."""
+    return {"hash_1": F.xxhash64("vector"), "hash_2": F.xxhash64(F.lit(2), "vector")}
+
+
 def collect_sample(rows: DataFrame, max_rows: int) -> pa.RecordBatch | None:
     """At most ``max_rows`` of the rows in the order of their ids, or nothing if there are none."""
     sample = bounded_sample(rows, "id", max_rows).toArrow()

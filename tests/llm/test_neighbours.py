@@ -59,6 +59,12 @@ def test_ties_go_to_the_smaller_id_across_blocks(spark):
     assert_rows(found.drop("score"), [(1, 1, 0), (1, 2, 2), (1, 3, 3)])
 
 
+def test_queries_do_not_meet_every_block_of_a_crowd_of_copies(spark):
+    table = embeddings(spark, [(no, clustered(1)[0]) for no in range(1000)])
+    hits = PartitionIndex.build(table).search(table.where("vec_id % 20 = 0"), k=3, recall=0.95, block_rows=50)
+    assert hits.count() == 50 * 3
+
+
 def test_unusable_and_repeated_rows_take_no_part(spark):
     rows = [*enumerate(ODD_VECTORS, 10), (None, [9.0] * 16), *[(1, [1.0] * 16), (2, [-2.0] * 16)] * 2]
     table = with_clashing(embeddings(spark, rows), "cell", "score", "vector")
