@@ -4,12 +4,16 @@ Unit vectors are filed in the list of their nearest coarse centroid, and what is
 with a byte per subspace. Each vector then visits its own list and all whose border is within reach, looks
 up its distance to their codes in tables, and has the close ones checked by exact cosine. A code comes
 with its own error, which widens the cut-off for it, so the table lookups never lose a link.
+
+A crowd of near copies would attract many centroids, and all its vectors would meet one another. It gets
+a *tight* list instead, for the vectors whose exact cosine puts them within half the linking angle of its
+centre. Any two of those are linked by the triangle inequality, so only outsiders visit such a list.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +23,7 @@ from pyspark.sql import functions as F
 from quayside.llm.arrays import lists, matrix_of, rows_as_lists
 from quayside.llm.links import Forest, map_tiles, with_components
 from quayside.llm.tasks import Columns, map_batches
-from quayside.llm.vectors import Vectors, collect_sample, unit_rows, usable_vectors, values_of
+from quayside.llm.vectors import Vectors, collect_sample, unit_rows, usable_vectors, value_hashes, values_of
 from quayside.operators.skew import salted_join
 from quayside.storage import materialize, materialize_and_measure
 
@@ -30,9 +34,11 @@ BLOCK_ROWS = 2048
 _SUBSPACE_WIDTH = 8
 _CODEWORDS = 256
 _SAMPLE_ROWS_PER_LIST = 32
+_MAX_TIGHT_LISTS = 256
 _STRIP_ROWS = 2048
-# Covers the rounding of distances in single precision.
+# These cover the rounding of distances in single precision, and of cosines in double precision.
 _SLACK = 2e-3
+_COSINE_SLACK = 1e-9
 _TALLIES = "id long, n_links long, lowest long"
 
 
@@ -59,15 +65,41 @@ def _k_means(points: np.ndarray, n_centres: int, random: np.random.Generator) ->
     return centres
 
 
+def _tight_cosine(threshold: float) -> float:
+    """Vectors that have at least this cosine with one centre are all linked with each other."""
+    return math.cos(math.acos(threshold) / 2) + _COSINE_SLACK
+
+
+def _split_off_crowds(
+    points: np.ndarray, threshold: float, least_size: int, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """The centres of the large tight crowds that random seeds fall into, and the points outside them."""
+    centres, free = [], np.ones(len(points), bool)
+    for seed in random.permutation(len(points))[:_MAX_TIGHT_LISTS]:
+        if not free[seed]:
+            continue
+        total = points[free & (points @ points[seed] >= threshold)].sum(axis=0)
+        centre = unit_rows(total[None])[0] if total.any() else points[seed]
+        inside = free & (points @ centre >= _tight_cosine(threshold))
+        if inside.sum() >= least_size:
+            centres.append(centre)
+            free &= ~inside
+    return np.reshape(centres, (-1, points.shape[1])), points[free]
+
+
 def _subspaces(points: np.ndarray) -> list[np.ndarray]:
     return np.split(points.astype(np.float32), range(_SUBSPACE_WIDTH, points.shape[1], _SUBSPACE_WIDTH), axis=1)
 
 
 @dataclass(frozen=True)
 class Quantiser:
-    """Coarse centroids and a codebook for each subspace, for finding the links at one threshold."""
+    """Coarse centroids and a codebook for each subspace, for finding the links at one threshold.
+
+    The first ``n_tight`` centroids are the centres of tight lists.
+    """
 
     centroids: np.ndarray
+    n_tight: int
     codebooks: list[np.ndarray]
     threshold: float
     reach_share: float
@@ -75,10 +107,11 @@ class Quantiser:
     @classmethod
     def fit(cls, sample: np.ndarray, n_lists: int, threshold: float, reach_share: float) -> Quantiser:
         random, points = np.random.default_rng(0), unit_rows(sample)
-        centroids = _k_means(points, n_lists, random)
-        residuals = points - centroids[_nearest_centre(points, centroids)]
-        codebooks = [_k_means(part, _CODEWORDS, random) for part in _subspaces(residuals)]
-        return cls(centroids, codebooks, threshold, reach_share)
+        centres, rest = _split_off_crowds(points, threshold, len(points) // n_lists, random)
+        centroids = np.concatenate([centres, _k_means(rest if len(rest) else centres, n_lists, random)])
+        coarse = cls(centroids, len(centres), [], threshold, reach_share)
+        residuals = points - centroids[coarse._place(points)[0]]
+        return replace(coarse, codebooks=[_k_means(part, _CODEWORDS, random) for part in _subspaces(residuals)])
 
     @property
     def radius(self) -> float:
@@ -91,17 +124,35 @@ class Quantiser:
         return self.reach_share * self.radius / 2 + _SLACK
 
     def _borders(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each point's own list, and its distance to the plane halfway to every other list's centroid."""
-        distances = _squared_distances(points, self.centroids)
-        homes = distances.argmin(axis=1)
-        apart = np.sqrt(_squared_distances(self.centroids, self.centroids).clip(1e-12))
-        return homes, (distances - distances.min(axis=1, keepdims=True)) / (2 * apart[homes])
+        """Among the ordinary lists: each point's nearest, and its distance to the plane halfway to every other."""
+        centroids = self.centroids[self.n_tight :]
+        distances = _squared_distances(points, centroids)
+        nearest = distances.argmin(axis=1)
+        apart = np.sqrt(_squared_distances(centroids, centroids).clip(1e-12))
+        return self.n_tight + nearest, (distances - distances.min(axis=1, keepdims=True)) / (2 * apart[nearest])
+
+    def _place_strip(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        nearest, gaps = self._borders(points)
+        cosines, tight_nos = points @ self.centroids[: self.n_tight].T, np.arange(self.n_tight)
+        admitting = np.where(cosines >= _tight_cosine(self.threshold), tight_nos, nearest[:, None])
+        homes = np.column_stack([admitting, nearest]).min(axis=1, keepdims=True)
+        within_reach = cosines >= math.cos(min(1.5 * math.acos(self.threshold), math.pi)) - _COSINE_SLACK
+        visits = within_reach & (tight_nos < homes), (gaps <= self.reach) & (homes >= self.n_tight)
+        return homes[:, 0], np.column_stack(visits)
+
+    def _place(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each point's own list, and which lists it visits.
+
+        Its own is the first tight list that admits it, or else the nearest ordinary one. A link with a
+        member of a tight list is always found from the other end, which lies in a later list.
+        """
+        homes, visits = map(np.concatenate, zip(*map(self._place_strip, _strips(points))))
+        return homes, visits
 
     def encode(self, batch: pa.RecordBatch) -> Columns:
         """The rows with their own list, the lists they visit, their codes and the error of these."""
         points = unit_rows(values_of(batch))
-        placed = [(homes, gaps <= self.reach) for homes, gaps in map(self._borders, _strips(points))]
-        homes, visits = map(np.concatenate, zip(*placed))
+        homes, visits = self._place(points)
         residuals = points - self.centroids[homes]
         codes = [_nearest_centre(part, book) for part, book in zip(_subspaces(residuals), self.codebooks)]
         decoded = np.column_stack([book[code] for book, code in zip(self.codebooks, codes)])
@@ -140,6 +191,13 @@ class Quantiser:
         return ids[n_links > 0], n_links[n_links > 0], forest.lowest()[n_links > 0]
 
 
+def _tally_tight_lists(coded: DataFrame, n_tight: int) -> DataFrame:
+    """The links inside tight lists, from their sizes alone. At most ``_MAX_TIGHT_LISTS`` rows are broadcast."""
+    inside = coded.where(F.col("home") < n_tight)
+    totals = inside.groupBy("home").agg(F.sum("n_copies").alias("size"), F.min("id").alias("lowest"))
+    return inside.join(F.broadcast(totals), "home").selectExpr("id", "size - n_copies AS n_links", "lowest")
+
+
 def _tally_links(
     distinct: Vectors, threshold: float, reach_share: float, sample_rows: int, block_rows: int
 ) -> DataFrame:
@@ -152,7 +210,8 @@ def _tally_links(
     coded = materialize(map_batches(distinct.rows, quantiser.encode, layout))
     visitors = coded.select("id", "vector", "n_copies", "home", F.explode("probes").alias("cell"))
     members = coded.withColumnRenamed("home", "cell")
-    return materialize(map_tiles(members, visitors, quantiser.link, _TALLIES, block_rows))
+    visited = map_tiles(members, visitors, quantiser.link, _TALLIES, block_rows)
+    return materialize(visited.union(_tally_tight_lists(coded, quantiser.n_tight)))
 
 
 def near_duplicate_vectors(
@@ -174,7 +233,7 @@ def near_duplicate_vectors(
     """
     if not -1 < threshold < 1:
         raise ValueError("the threshold must lie between -1 and 1")
-    value = {"hash_1": F.xxhash64("vector"), "hash_2": F.xxhash64(F.lit(2), "vector")}
+    value = value_hashes()
     vectors = usable_vectors(embeddings).rows.withColumns(value)
     merged = F.min("id").alias("id"), F.first("vector").alias("vector"), F.count("*").alias("n_copies")
     distinct, size = materialize_and_measure(vectors.groupBy(*value).agg(*merged), F.count("*"))
