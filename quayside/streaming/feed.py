@@ -11,6 +11,7 @@ from quayside.functions.people import STANDARD_AGES, AgeRules
 from quayside.functions.times import micros, micros_between, period_no, utc_day, utc_hour
 from quayside.operators.grouping import latest_records
 from quayside.operators.rows import replace_columns
+from quayside.operators.skew import LANE
 from quayside.streaming.run import StreamRun
 from quayside.warehouse import UpsertTable, VersionedTable
 from quayside.warehouse.versioned import Notes
@@ -20,25 +21,19 @@ BURST_GAP = timedelta(minutes=30)
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, however late its copies come. For the update output mode.
+    """Each distinct row of a stream once, however late its copies come.
 
-    ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregate merges the copies
-    first; a row is new if the first batch that held it is also the last.
+    A single ``dropDuplicates`` would shuffle every copy of a row to one task. The copies are therefore first
+    thinned to one for each task that read them.
     """
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+    return stream.withColumn(LANE, F.spark_partition_id()).dropDuplicates().drop(LANE).dropDuplicates()
 
 
 def start_dedupe(feed: DataFrame, exports: VersionedTable, run: StreamRun) -> StreamingQuery:
     """Append each export once, although retries and restaging deliver it again."""
     new_exports = first_sightings(feed.select(*EXPORT_COLUMNS))
     exports.create(new_exports.schema)
-    return run.commit_batches(new_exports, {exports: exports.append}, "update")
+    return run.commit_batches(new_exports, {exports: exports.append})
 
 
 def start_upsert(
@@ -116,7 +111,7 @@ def start_export_spans(
         spans.append(_merge_spans(batch, "period_no"), notes)
 
     spans.create(new_rows.schema)
-    return run.commit_batches(new_rows, {spans: append_spans}, "update")
+    return run.commit_batches(new_rows, {spans: append_spans})
 
 
 def bursts_of(spans: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:

@@ -38,6 +38,14 @@ def test_an_export_is_appended_once_however_late_its_copies_come(warehouse, db,
     assert_rows(exports.read().select("name"), [("Ada",), (None,), ("",)])
 
 
+def test_copies_that_many_tasks_read_are_appended_once(spark, warehouse, db, feed, run):
+    exports = warehouse.versioned(f"{db}.exports")
+    for n_files in (2, 7):
+        feed.append(frame(spark, "people_feed", [feed_row(no) for no in range(100)]).repartition(n_files))
+        wait_for(start_dedupe(feed.stream(), exports, run))
+    assert_rows(exports.read().select("name"), [("Ada",)])
+
+
 def test_an_older_row_neither_replaces_a_newer_one_nor_undoes_a_removal(warehouse, db, play):
     people = warehouse.upserted(f"{db}.people")
     play(
