@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.csv_fields import BYTE_ORDER_MARK, is_blank
+from quayside.functions.csv_fields import BYTE_ORDER_MARK
 from quayside.operators.sorting import first_in_task
 from quayside.operators.staged_lines import is_hidden
 from quayside.sources.objects import ObjectStore
@@ -35,13 +35,16 @@ class RestoredStore(ObjectStore):
         return listing.select(*objects.columns)
 
 
-def restore_staged_lines(files: DataFrame, lines: DataFrame, folder: str) -> None:
-    """Deliver the listed files to a staging folder with their own headers and blank lines; hidden ones stay hidden."""
+def restore_staged_lines(files: DataFrame, lines: DataFrame, folder: str, keep_apart: bool = False) -> None:
+    """Deliver the listed files to a staging folder with their own headers and blank lines; hidden ones stay hidden.
+
+    Files with one header share their parts, unless ``keep_apart`` gives each a subfolder of its own.
+    """
     header_key = F.xxhash64("header").alias("layout")
     described = materialize(_with_headers(files, lines).select("file_id", "hidden", "header", header_key))
     draft = _draft_in(files, folder)
     body = F.when(F.col("line_no") > 0, F.col("line_text"))
-    _write_parts(lines.join(described, "file_id"), body, ["hidden", "layout"], draft.uri)
+    _write_parts(lines.join(described, "file_id"), body, ["hidden", "file_id" if keep_apart else "layout"], draft.uri)
     _deliver(draft, folder)
 
 
@@ -52,7 +55,7 @@ def restore_staged_files(files: DataFrame, lines: DataFrame, folder: str) -> Non
     _write_parts(listed, F.when(F.col("line_no") > 0, F.col("line_text")), ["hidden", "file_id"], draft.uri)
 
     written = files.sparkSession.read.format("binaryFile").load(draft.uri, recursiveFileLookup=True)
-    paths = written.withColumn("file_id", F.regexp_extract("path", r"file_id=(-?\d+)/[^/]*\z", 1).cast("long"))
+    paths = written.select("path", archived_file_id(written.path))
     first_stamp = time.time_ns() // 10**6 - written.count()
     in_order = paths.join(files, "file_id").orderBy("arrived_at", "file_id").select("path")
     for stamp, (path,) in enumerate(in_order.toLocalIterator(), first_stamp):
@@ -60,16 +63,9 @@ def restore_staged_files(files: DataFrame, lines: DataFrame, folder: str) -> Non
     _deliver(draft, folder)
 
 
-def tag_with_file_ids(lines: DataFrame) -> DataFrame:
-    """Give every line that is not blank a first field, which tells the archived file that it is from."""
-    line = F.col("line_text")
-    return lines.withColumn("line_text", F.when(is_blank(line), line).otherwise(F.concat_ws(",", "file_id", line)))
-
-
-def split_off_file_ids(lines: DataFrame) -> DataFrame:
-    """The ``file_id`` and original ``line_text`` of lines that ``tag_with_file_ids`` made."""
-    parts = F.split("line_text", ",", 2)
-    return lines.select(parts[0].cast("bigint").alias("file_id"), parts[1].alias("line_text"))
+def archived_file_id(path: Column) -> Column:
+    """The ``file_id`` that a restored part is from, if files were kept apart."""
+    return F.regexp_extract(path, r"file_id=(-?\d+)/[^/]*\z", 1).cast("long").alias("file_id")
 
 
 def restore_tally_runs(tally_lines: DataFrame, folder: str) -> None:
