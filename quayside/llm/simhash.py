@@ -23,7 +23,7 @@ from quayside.llm.arrays import Words, bytes_of, enumerate_segments
 from quayside.llm.documents import enclose, release
 from quayside.llm.links import Forest, map_tiles, with_components
 from quayside.llm.tasks import Columns, map_small_groups, map_texts
-from quayside.operators.skew import broadcast_if_small, salted_join
+from quayside.operators.skew import broadcast_if_small, salted_join, with_key_totals
 from quayside.storage import materialize, materialize_and_measure
 
 SHINGLE_WORDS = 4
@@ -33,6 +33,8 @@ _HASH_SEED = 42
 _N_BYTES = 8
 _SHINGLES_AT_ONCE = 2**14
 _EDGES = "a long, b long"
+# The text's hash tells apart rows that share an id.
+_DOCUMENT = ["doc_id", "text_hash"]
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -41,8 +43,12 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     Shingles are taken with repeats from the text with A-Z in lower case, and hashed with XXH64. A text of
     fewer words is one shingle. A null text, or one without words, has the fingerprint zero.
     """
-    compute = partial(_fingerprint_batch, shingle_words)
-    return map_texts(docs.select("doc_id", "text"), compute, "doc_id long, fingerprint long")
+    return _fingerprint_rows(docs, shingle_words).drop("text_hash")
+
+
+def _fingerprint_rows(docs: DataFrame, shingle_words: int) -> DataFrame:
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    return map_texts(texts, partial(_fingerprint_batch, shingle_words), "doc_id long, text_hash long, fingerprint long")
 
 
 def _fingerprint_batch(shingle_words: int, batch: pa.RecordBatch) -> Columns:
@@ -64,7 +70,7 @@ def _fingerprint_batch(shingle_words: int, batch: pa.RecordBatch) -> Columns:
         starts = np.flatnonzero(np.diff(owner, prepend=-1))
         votes[owner[starts]] += np.add.reduceat(bits, starts, dtype=np.int16)
     majority = np.packbits(2 * votes > n_shingles[:, None], bitorder="little")
-    return batch["doc_id"], majority.view("<i8")
+    return batch["doc_id"], batch["text_hash"], majority.view("<i8")
 
 
 @dataclass(frozen=True)
@@ -138,26 +144,40 @@ class ByteIndex:
         return forest.edges()
 
 
+def _group_leaders(prints: DataFrame, index: ByteIndex) -> DataFrame:
+    """Each distinct ``fingerprint`` of stored rows with the ``leader`` of its group, the least of its documents.
+
+    Fingerprints are the nodes of the graph, so texts that merely share an id connect nothing.
+    """
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(F.struct(*_DOCUMENT)).alias("first")))
+    nodes = distinct.withColumn("id", F.col("fingerprint"))
+    grouped = materialize(with_components(nodes, materialize(index.edges(nodes))).drop("id"))
+    return with_key_totals(grouped, ["component_id"], leader=F.min("first")).select("fingerprint", "leader")
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, index: ByteIndex = ByteIndex()
 ) -> DataFrame:
     """Each row's ``doc_id``, ``fingerprint`` and ``component_id``, the lowest id that links connect it to.
 
     Null and wordless texts share the fingerprint zero and link like any others. Rows without an id take
-    no part, a repeated row is returned each time, and columns other than ``doc_id`` and ``text`` are
-    ignored. Equal fingerprints enter the index once, so exact copies cost no comparisons.
+    no part, a repeated row is returned each time, and rows that share an id are grouped each by its own
+    text. Other columns are ignored. Equal fingerprints enter the index once, so copies cost no comparisons.
     """
-    prints = materialize(fingerprints(docs.where(F.col("doc_id").isNotNull()), shingle_words))
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")))
-    components = with_components(distinct, materialize(index.edges(distinct))).drop("id")
+    prints = materialize(_fingerprint_rows(docs.where(F.col("doc_id").isNotNull()), shingle_words))
+    components = _group_leaders(prints, index).selectExpr("fingerprint", "leader.doc_id AS component_id")
     return salted_join(prints, components, ["fingerprint"]).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, index: ByteIndex = ByteIndex()
 ) -> DataFrame:
-    """Of each group, one row with its lowest ``doc_id``, with all its columns. Rows without an id all stay."""
-    groups = near_duplicate_groups(docs, shingle_words, index)
-    rows = enclose(docs)
-    firsts = rows.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
-    return release(firsts.dropDuplicates(["doc_id"]).unionByName(rows.where("doc_id IS NULL")), docs, {})
+    """Of each group, one row with its lowest ``doc_id``, with all its columns. Rows without an id all stay.
+
+    Unrelated texts under one id each stay for their own group. Within a group, such a tie goes to the
+    text with the lower hash.
+    """
+    prints = materialize(_fingerprint_rows(docs.where(F.col("doc_id").isNotNull()), shingle_words))
+    rows = enclose(docs).withColumn("text_hash", F.xxhash64("text"))
+    firsts = rows.join(_group_leaders(prints, index).select("leader.*").distinct(), _DOCUMENT, "left_semi")
+    return release(firsts.dropDuplicates(_DOCUMENT).unionByName(rows.where("doc_id IS NULL")), docs, {})

@@ -76,6 +76,13 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert_rows(kept.select("doc_id", "component_id"), [(key, "component_id") for key in (3, 5, None, 2)])
 
 
+def test_texts_that_share_an_id_are_grouped_and_kept_by_themselves(spark):
+    one, two, three = (prose(random.Random(seed), 80) for seed in range(3))
+    docs = documents(spark, [(1, one), (5, one), (5, two), (5, three), (8, three)])
+    assert_rows(near_duplicate_groups(docs).drop("fingerprint"), [(1, 1), (5, 1), (5, 5), (5, 5), (8, 5)])
+    assert_rows(drop_near_duplicates(docs), [(1, one), (5, two), (5, three)])
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
 
