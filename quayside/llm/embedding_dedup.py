@@ -13,7 +13,9 @@ centre. Any two of those are linked by the triangle inequality, so only outsider
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +31,13 @@ from quayside.storage import materialize, materialize_and_measure
 
 THRESHOLD = 0.95
 SAMPLE_ROWS = 32_768
-BLOCK_ROWS = 2048
+BLOCK_VALUES = 2**21
 
 _SUBSPACE_WIDTH = 8
 _CODEWORDS = 256
 _SAMPLE_ROWS_PER_LIST = 32
 _MAX_TIGHT_LISTS = 256
+_LEAST_CELLS = 4
 _STRIP_ROWS = 2048
 # These cover the rounding of distances in single precision, and of cosines in double precision.
 _SLACK = 2e-3
@@ -163,34 +166,48 @@ class Quantiser:
     def _close_by_code(self, members: pa.RecordBatch, visiting: np.ndarray) -> np.ndarray:
         """Which members may be within the radius of which visiting vectors, going by the members' codes."""
         codes = matrix_of(members["codes"], len(self.codebooks)).view(np.uint8)
-        residuals = _subspaces(visiting - self.centroids[members["cell"][0].as_py()])
+        residuals = _subspaces(visiting - self.centroids[members["home"][0].as_py()])
         distances = np.zeros((len(members), len(visiting)), np.float32)
         for book, part, code in zip(self.codebooks, residuals, codes.T):
             distances += _squared_distances(book, part)[code]
         return distances <= (self.radius + _SLACK + members["error"].to_numpy()[:, None]) ** 2
 
-    def link(self, members: pa.RecordBatch, visitors: pa.RecordBatch) -> Columns:
-        """One tile's links, as a count for each vector and as edges that connect the same; never as pairs."""
-        member_ids, visitor_ids = members["id"].to_numpy(), visitors["id"].to_numpy()
-        resident, visiting = unit_rows(values_of(members)), unit_rows(values_of(visitors))
+    def _compare(self, members: pa.RecordBatch, visitors: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of one list's members and visitors, those that codes bring close, and which of them exact cosines link."""
+        visiting = unit_rows(values_of(visitors))
         visits = np.zeros((len(members), len(self.centroids)), bool)
         visits[members["probes"].value_parent_indices(), members["probes"].flatten()] = True
         # Two that visit each other's lists meet twice, and count where the lower id is the visitor.
-        counts_here = (member_ids[:, None] > visitor_ids) | ~visits[:, visitors["home"].to_numpy()]
-        close = counts_here & self._close_by_code(members, visiting)
+        is_higher = members["id"].to_numpy()[:, None] > visitors["id"].to_numpy()
+        close = (is_higher | ~visits[:, visitors["home"].to_numpy()]) & self._close_by_code(members, visiting)
 
         rows, columns = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
-        linked = close[np.ix_(rows, columns)] & (resident[rows] @ visiting[columns].T >= self.threshold)
-        ids = np.concatenate([member_ids[rows], visitor_ids[columns]])
-        member_copies, visitor_copies = members["n_copies"].to_numpy()[rows], visitors["n_copies"].to_numpy()[columns]
-        n_links = np.concatenate([linked @ visitor_copies, member_copies @ linked])
-        forest = Forest(ids)
-        for done in range(0, len(rows), 256):
-            member, visitor = np.nonzero(linked[done : done + 256])
-            forest.link(done + member, len(rows) + visitor)
+        cosines = unit_rows(values_of(members))[rows] @ visiting[columns].T
+        return rows, columns, close[np.ix_(rows, columns)] & (cosines >= self.threshold)
+
+    def link(self, members: pa.RecordBatch, visitors: pa.RecordBatch) -> Columns:
+        """One tile's links, as a count for each vector and as edges that connect the same; never as pairs."""
+        ids, copies = (np.concatenate([members[name], visitors[name]]) for name in ("id", "n_copies"))
+        n_links, forest = np.zeros(len(ids), np.int64), Forest(ids)
+        for member_nos, visitor_nos in _meetings(members, visitors):
+            rows, columns, linked = self._compare(members.take(member_nos), visitors.take(visitor_nos))
+            left, right = member_nos[rows], len(members) + visitor_nos[columns]
+            n_links[left] += linked @ copies[right]
+            n_links[right] += copies[left] @ linked
+            for done in range(0, len(left), 256):
+                member, visitor = np.nonzero(linked[done : done + 256])
+                forest.link(left[done + member], right[visitor])
         return ids[n_links > 0], n_links[n_links > 0], forest.lowest()[n_links > 0]
 
 
+def _meetings(members: pa.RecordBatch, visitors: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each list in a tile, the row numbers of its members and of its visitors, a strip of each at a time."""
+    homes, probes = members["home"].to_numpy(), visitors["probes"]
+    visited, visitor_nos = probes.flatten().to_numpy(), probes.value_parent_indices().to_numpy()
+    for home in np.intersect1d(homes, visited):
+        yield from product(_strips(np.flatnonzero(homes == home)), _strips(visitor_nos[visited == home]))
+
+
 def _tally_tight_lists(coded: DataFrame, n_tight: int) -> DataFrame:
     """The links inside tight lists, from their sizes alone. At most ``_MAX_TIGHT_LISTS`` rows are broadcast."""
     inside = coded.where(F.col("home") < n_tight)
@@ -199,8 +216,9 @@ def _tally_tight_lists(coded: DataFrame, n_tight: int) -> DataFrame:
 
 
 def _tally_links(
-    distinct: Vectors, threshold: float, reach_share: float, sample_rows: int, block_rows: int
+    distinct: Vectors, threshold: float, reach_share: float, sample_rows: int, block_rows: int | None
 ) -> DataFrame:
+    """Short lists share a cell of the shuffle, so a vector travels once to each cell and not once to each list."""
     if not distinct.size:
         return distinct.rows.sparkSession.createDataFrame([], _TALLIES)
     sample = values_of(collect_sample(distinct.rows, sample_rows))
@@ -208,8 +226,15 @@ def _tally_links(
     quantiser = Quantiser.fit(sample, n_lists, threshold, reach_share)
     layout = f"{distinct.layout}, n_copies long, home int, probes array<int>, codes array<byte>, error double"
     coded = materialize(map_batches(distinct.rows, quantiser.encode, layout))
-    visitors = coded.select("id", "vector", "n_copies", "home", F.explode("probes").alias("cell"))
-    members = coded.withColumnRenamed("home", "cell")
+
+    block_rows = block_rows or math.ceil(BLOCK_VALUES / sample.shape[1])
+    n_cells = max(2 * distinct.size // block_rows, _LEAST_CELLS)
+    members = coded.withColumn("cell", F.col("home") % n_cells)
+    visitors = (
+        coded.drop("codes", "error")
+        .withColumn("cell", F.explode(F.array_distinct(F.transform("probes", lambda probe: probe % n_cells))))
+        .withColumn("probes", F.filter("probes", lambda probe: probe % n_cells == F.col("cell")))
+    )
     visited = map_tiles(members, visitors, quantiser.link, _TALLIES, block_rows)
     return materialize(visited.union(_tally_tight_lists(coded, quantiser.n_tight)))
 
@@ -219,7 +244,7 @@ def near_duplicate_vectors(
     threshold: float = THRESHOLD,
     reach_share: float = 1.0,
     sample_rows: int = SAMPLE_ROWS,
-    block_rows: int = BLOCK_ROWS,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Link the vectors whose cosine, in double precision, is at least ``threshold``.
 
@@ -227,6 +252,7 @@ def near_duplicate_vectors(
     is connected to, and ``kept`` if that is its own. No link is false and none is missed. A
     ``reach_share`` below 1 saves probes, and gives up a few of the links that are close to the threshold.
     The quantiser is fitted on at most ``sample_rows`` vectors, and all are indexed, exact copies once.
+    A task holds two blocks of about ``block_rows`` vectors, by default of ``BLOCK_VALUES`` components each.
 
     Vectors that ``usable_vectors`` leaves out link with nothing. Rows with one id give one row, those
     without an id none, and columns other than ``vec_id`` and ``embedding`` are ignored.
