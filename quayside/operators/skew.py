@@ -34,9 +34,13 @@ def merge_task(spark: SparkSession) -> Column:
     return F.pmod(F.spark_partition_id(), F.lit(math.isqrt(task_count(spark)))).alias("merge_task")
 
 
+def _share_count(spark: SparkSession) -> int:
+    return min(_SHARES_PER_TASK * task_count(spark), _MAX_SHARES)
+
+
 def share_boundaries(rows: DataFrame, *values: Column) -> list[list[float]]:
     """For each non-null number, the quantiles that cut the rows into shares smaller than a task's."""
-    shares = min(_SHARES_PER_TASK * task_count(rows.sparkSession), _MAX_SHARES)
+    shares = _share_count(rows.sparkSession)
     fractions = F.expr(f"array({', '.join(f'{no / shares}D' for no in range(shares + 1))})")
     names = [f"value_{no}" for no in range(len(values))]
     quantiles = [F.percentile_approx(name, fractions, 4 * shares).alias(name) for name in names]
@@ -69,6 +73,13 @@ class HotKeys:
         hashes = tuple(int(value) for value, times in Counter(boundaries).items() if times > 1)
         return cls(tuple(keys), hashes, lanes=max(len(boundaries) - 1, 1))
 
+    @classmethod
+    def from_counts(cls, counts: DataFrame, keys: Sequence[str], n_rows: Column, total: int) -> HotKeys:
+        """Where the rows of each key have been counted already, and ``total`` is at least the sum of ``n_rows``."""
+        shares = _share_count(counts.sparkSession)
+        hot = counts.where(n_rows > total / shares).select(F.hash(*keys)).collect()
+        return cls(tuple(keys), tuple(value for (value,) in hot), lanes=shares)
+
     def match(self) -> Column:
         return F.hash(*self.keys).isin(*self.hashes)
 
@@ -93,7 +104,7 @@ class HotKeys:
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to a lookup that has one row per key, splitting the rows of hot keys.
+    """Join rows to a lookup that has few rows per key, splitting the rows of hot keys.
 
     The keys of ``rows`` are read once beforehand, so the rows should be stored or cheap.
     """

@@ -10,6 +10,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable
+from contextvars import ContextVar
 from functools import cached_property
 from typing import Any, NamedTuple
 from weakref import WeakKeyDictionary
@@ -125,6 +126,7 @@ class SharedPath:
 
 
 _MATERIALIZED: WeakKeyDictionary[DataFrame, SharedPath] = WeakKeyDictionary()
+_MADE_IN_STEP: ContextVar[list[DataFrame]] = ContextVar("made_in_step")
 
 
 def literal_path(path: str) -> str:
@@ -170,6 +172,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(f"{folder}/rows")
     stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
     _MATERIALIZED[stored] = SharedPath(spark, folder)
+    _MADE_IN_STEP.get([]).append(stored)
+    return stored
+
+
+def materialize_step(step: Callable[..., DataFrame], *arguments: Any) -> DataFrame:
+    """Materialize ``step(*arguments)``, and then free whatever the step itself materialized on the way."""
+    token = _MADE_IN_STEP.set(intermediates := [])
+    try:
+        rows = step(*arguments)
+    finally:
+        _MADE_IN_STEP.reset(token)
+    stored = materialize(rows)
+    discard(*(frame for frame in intermediates if frame in _MATERIALIZED))
     return stored
 
 

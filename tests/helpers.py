@@ -59,6 +59,10 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def largest_task(rows: DataFrame) -> int:
+    return max(rows.rdd.glom().map(len).collect())
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, object]):
     """Change session settings for the length of a block."""

@@ -15,7 +15,7 @@ from quayside.plans import estimates, objects, people, staging, tables, text
 from quayside.sources.archive import Archive
 from quayside.storage import materialize
 from quayside.streaming.alerts import alerts_in
-from tests.helpers import configured, local, plan_of
+from tests.helpers import configured, largest_task, local, plan_of
 
 AS_ON_A_CLUSTER = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
 SMALL_PARTITIONS = {
@@ -58,10 +58,6 @@ def exports(spark):
     )
 
 
-def largest_task(rows) -> int:
-    return max(rows.rdd.glom().map(len).collect())
-
-
 @pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.__name__)
 def test_no_report_crosses_tables_or_leaves_the_jvm(spark, archive, report):
     with configured(spark, AS_ON_A_CLUSTER):

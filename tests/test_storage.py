@@ -6,7 +6,7 @@ import pytest
 
 from quayside.errors import ConcurrentWrite, QuaysideError
 from quayside.session import session_defaults
-from quayside.storage import SharedPath, checkpoint_root, materialize
+from quayside.storage import SharedPath, checkpoint_root, discard, materialize, materialize_step
 
 
 def test_intermediate_results_lie_under_the_checkpoint_folder(spark):
@@ -15,6 +15,20 @@ def test_intermediate_results_lie_under_the_checkpoint_folder(spark):
     assert SharedPath(spark, file).qualified().uri.startswith(f"{root}/")
 
 
+def test_a_step_frees_its_own_intermediates_and_nothing_else(spark):
+    given, files = materialize(spark.range(3)), []
+
+    def doubled(rows):
+        discard(materialize(rows))
+        stored = materialize(rows.union(rows))
+        files.extend(stored.inputFiles())
+        return stored
+
+    result = materialize_step(lambda rows: doubled(materialize_step(doubled, rows)), given)
+    assert (result.count(), given.count()) == (12, 3)
+    assert files and not any(SharedPath(spark, file).exists() for file in files)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(QuaysideError, match="spark.checkpoint.dir"):
