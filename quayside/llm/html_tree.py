@@ -34,9 +34,10 @@ _ENDS_OPEN = {
 FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "copyright footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
-    "related replies share sharing sidebar social sponsor sponsored subscribe widget".split()
+    "ad adbox ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
+    "commentlist comments consent cookie cookies copyright disqus footer gdpr header masthead menu modal nav navbar "
+    "navigation newsletter notice pagination popup promo related replies reply share sharing sidebar signup social "
+    "sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _DESCRIBES_LAYOUT = re.compile(r"(^|[-_])(has|no|with|without|category|tag)[-_]")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -57,6 +58,11 @@ class Node:
     tags: int = 0
     link_tags: int = 0
 
+    @property
+    def text(self) -> str:
+        """The node's own text, trimmed and with single spaces."""
+        return " ".join("".join(self.parts).split())
+
 
 class _Open(NamedTuple):
     tag: str
@@ -117,7 +123,8 @@ class _TreeBuilder(HTMLParser):
         furniture = _is_furniture(tag, attributes)
         unread = unread or tag in _UNREAD or _is_hidden(attributes)
         if tag in _BLOCKS and not unread:
-            self.nodes.append(Node(tag, block, furniture, attributes.get("class", "")))
+            acts_as = attributes["role"] if attributes.get("role") in ("article", "main") else tag
+            self.nodes.append(Node(acts_as, block, furniture, attributes.get("class", "")))
             block, self._text = len(self.nodes) - 1, None
         elif not unread:
             text = self._current_text()

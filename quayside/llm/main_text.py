@@ -3,10 +3,12 @@
 Content has many characters for each tag and few of them in links. A node's *density* measures that, and
 its *density sum* adds up those of its children, so it peaks at the element that holds the paragraphs.
 The least density on the path from the body to that element is the threshold that any further content
-must reach. Where a page declares its article or its furniture, the declaration narrows the search.
+must reach. Where a page declares its article or its furniture, the declaration narrows the search, and
+its headline marks where the text begins.
 """
 
 import math
+from bisect import bisect_left
 from collections import defaultdict
 
 import pyarrow as pa
@@ -34,6 +36,10 @@ def composite_density(node: Node, body: Node) -> float:
     return node.chars / tags * math.log(node.chars / link_chars * tags / link_tags, base)
 
 
+def _is_menu(node: Node) -> bool:
+    return node.tag not in (TEXT, "p") and node.link_tags > 1 and node.link_chars > _MENU_LINK_SHARE * node.chars
+
+
 class _Page:
     """A page's nodes with their densities. A node's subtree is the range of numbers up to its ``end``."""
 
@@ -50,6 +56,8 @@ class _Page:
             self.end[node.parent] = max(self.end[node.parent], self.end[no])
             holds_title[node.parent] |= holds_title[no]
 
+        self.headlines = [no for no, node in enumerate(nodes) if node.tag == "h1" and node.chars]
+        self.menus = [no for no, node in enumerate(nodes) if node.tag == "nav" or _is_menu(node)]
         self._mark_threads(holds_title)
         self.article, self.in_main, self.excluded = [0], [False], [False]
         for no, node in enumerate(nodes[1:], 1):
@@ -62,6 +70,10 @@ class _Page:
         for node, density in zip(nodes[1:], self.density[1:]):
             self.density_sum[node.parent] += density
 
+    def _count_within(self, no: int, sorted_nos: list[int]) -> int:
+        """How many of some nodes lie in a node's subtree."""
+        return bisect_left(sorted_nos, self.end[no]) - bisect_left(sorted_nos, no)
+
     def _mark_threads(self, holds_title: list[bool]) -> None:
         """Take for readers' comments, which are as dense as content, like siblings that each open with a byline."""
         siblings, opening = defaultdict(list), self.nodes[0]
@@ -70,7 +82,8 @@ class _Page:
             if node.tag == TEXT and node.chars:
                 opening = node
             elif node.tag in ("div", "article") and node.chars > 2 * node.link_chars and not holds_title[no]:
-                is_byline = opening.tags and opening.chars <= min(_LONGEST_BYLINE, node.chars - 1)
+                is_short = opening.chars <= min(_LONGEST_BYLINE, node.chars - 1)
+                is_byline = opening.tags and is_short and not opening.text.endswith(("?", "!"))
                 if is_byline and self.nodes[opening.parent].tag not in HEADINGS:
                     siblings[node.parent, node.tag, node.classes].append(node)
         for (_, _, classes), posts in siblings.items():
@@ -80,19 +93,30 @@ class _Page:
 
     def _surrounds_content(self, node: Node, holds_title: bool) -> bool:
         """Whether a node is a list of links or declared furniture, other than a wrapper around most of the page."""
-        if node.tag not in (TEXT, "p") and node.link_tags > 1 and node.link_chars > _MENU_LINK_SHARE * node.chars:
+        if _is_menu(node):
             return node.furniture or not holds_title
         is_wrapper = holds_title and node.tag not in FURNITURE_TAGS and 2 * node.chars > self.nodes[0].chars
         return node.furniture and not is_wrapper
 
-    def _content_roots(self) -> tuple[set[int], float]:
-        """The nodes whose subtrees hold the content, and the threshold."""
+    def _scope(self) -> list[int]:
+        """The nodes among which to search. Articles are mere teasers if a denser text has the headline instead."""
         readable = [no for no, node in enumerate(self.nodes) if node.chars and not self.excluded[no]]
         scope = [no for no in readable if self.in_main[no]] or readable
         articles = [no for no in scope if self.article[no]]
-        if not scope:
+        others = [no for no in scope if not self._count_within(no, articles)]
+        if articles and others and not any(self.article[no] for no in self.headlines):
+            declared, rival = (max(nos, key=self.density_sum.__getitem__) for nos in (articles, others))
+            whole = self._up_to_headline(self._whole_text(rival))
+            stands_alone = self._count_within(whole, self.headlines) and not self._count_within(whole, articles)
+            if stands_alone and self.density_sum[rival] > self.density_sum[declared]:
+                return others
+        return articles or scope
+
+    def _content_roots(self) -> tuple[set[int], float]:
+        """The nodes whose subtrees hold the content, and the threshold."""
+        if not (scope := self._scope()):
             return set(), 0.0
-        peak = max(articles or scope, key=self.density_sum.__getitem__)
+        peak = max(scope, key=self.density_sum.__getitem__)
         threshold, no = self.density[peak], peak
         while no:
             no = self.nodes[no].parent
@@ -106,8 +130,11 @@ class _Page:
             parent = self.nodes[no].parent
             densest[parent] = max(densest[parent], densest[no], key=self.density_sum.__getitem__)
         least_sum = _LEAST_SHARE_OF_PEAK * self.density_sum[peak]
-        chosen = {densest[no] for no in articles or scope if reached[no]}
-        return {self._whole_text(no) for no in chosen if self.density_sum[no] >= least_sum}, threshold
+        chosen = {densest[no] for no in scope if reached[no]}
+        roots = sorted({self._whole_text(no) for no in chosen if self.density_sum[no] >= least_sum})
+        titled = [no for no in roots if self._count_within(no, self.headlines)]
+        start = titled[0] if titled else self._up_to_headline(roots[0])
+        return {start, self._whole_text(peak), *(no for no in roots if no > start)}, threshold
 
     def _whole_text(self, no: int) -> int:
         """The element that holds all of the text of which a node may be only a part."""
@@ -117,8 +144,16 @@ class _Page:
             no = self.nodes[no].parent
         return no
 
+    def _up_to_headline(self, root: int) -> int:
+        """Widen a text to the element that has its headline too, unless that is the body or brings a menu along."""
+        no = root
+        while no and not self._count_within(no, self.headlines):
+            no = self.nodes[no].parent
+        brings_menu = self._count_within(no, self.menus) > self._count_within(root, self.menus)
+        return root if self.article[root] or not no or brings_menu else no
+
     def content(self) -> list[Node]:
-        """The text nodes under the content roots, with a headline from just ahead or from the article's header."""
+        """The text nodes under the content roots, with a headline from just ahead or from their own header."""
         (roots, threshold), until, skip_until, kept, ahead = self._content_roots(), 0, 0, [], []
         for no, node in enumerate(self.nodes):
             until = max(until, self.end[no] if no in roots else 0)
@@ -129,7 +164,7 @@ class _Page:
                 continue
             holder = self.nodes[node.parent].tag
             if self.excluded[no]:
-                if no < until and self.article[no] and holder == "h1":
+                if no < until and holder == "h1" and (self.article[no] or 0 not in roots):
                     kept.append(node)
             elif no < until:
                 kept += [node] if self.article[no] else [*ahead, node]
@@ -141,7 +176,7 @@ class _Page:
 
 def main_text(html: str | None) -> str:
     """One page's main text, as ``extract_main_text`` describes it."""
-    return "\n\n".join(" ".join("".join(node.parts).split()) for node in _Page(html or "").content())
+    return "\n\n".join(node.text for node in _Page(html or "").content())
 
 
 def _extract(pages: pa.Array) -> Columns:

@@ -18,7 +18,7 @@ from tests.llm.corpus import with_clashing
 ONE, TWO, THREE = (f"Paragraph {name} tells of the harbour at some length. " * 6 + "End." for name in "abc")
 MENU = "<ul>" + "".join(f'<li><a href="/{no}">Section {no}</a>' for no in range(8)) + "</ul>"
 CHATTER = "<p>A reader goes on and on about the story. " * 40
-FRAGMENTS = "< > </ <! <![ &# x <p> </p> <a> </a> <li> <td> <article> <nav> <svg> </div> <b>".split()
+FRAGMENTS = "< > </ <! <![ &# x <p> </p> <a> </a> <li> <td> <article> <nav> <svg> <div> </div> <b> <h1> <main>".split()
 
 PAGES = {
     "declared": (
@@ -40,6 +40,41 @@ PAGES = {
         f"<div>{MENU}</div><div><h1>Title</h1><p>{ONE}</div><div>" + f"<div><b>Jo</b> wrote<p>{TWO}</div>" * 3,
         ["Title", ONE],
     ),
+    "with articles as teasers": (
+        f"<div>{MENU}</div><div><h1>Title</h1><p>{ONE}<p>{TWO}</div><div>"
+        + "<article><h3><a href='/'>More</a></h3><p>What else happened today.</article>" * 3,
+        ["Title", ONE, TWO],
+    ),
+    "with a short article and a long rest": (f"<article><p>Short.</article><div><p>{ONE}<p>{TWO}</div>", ["Short."]),
+    "with the headline in its own header": (
+        f'<nav>{MENU}</nav><div><div class="post-header"><h1>Title</h1>By Jo</div><div><p>{ONE}<p>{TWO}</div></div>',
+        ["Title", ONE, TWO],
+    ),
+    "with a headline for the site and one for the text": (
+        f"<header><h1>Site</h1></header><main><header><h1>Title</h1></header><p>{ONE}<p>{TWO}</main>",
+        ["Title", ONE, TWO],
+    ),
+    "with a headline for the site only": (
+        f"<div><div><h1>Site</h1>News daily</div>{MENU}<div><p>{ONE}<p>{TWO}</div><div>Since 1999</div></div>",
+        [ONE, TWO],
+    ),
+    "densest in a subsection": (
+        f"<nav>{MENU}</nav><main><h1>Title</h1><p>Lead<div><h2>Part</h2><p>{ONE}<p>{TWO}</div><p>Last</main>",
+        ["Title", "Lead", "Part", ONE, TWO, "Last"],
+    ),
+    "densest in a table row": (
+        f"<div>{MENU}</div><div><h1>Title</h1><p>Lead<table><tr><td>{ONE}<td>{TWO}<tr><td>a<td>b</table></div>",
+        ["Title", "Lead", ONE, TWO, "a", "b"],
+    ),
+    "after an undeclared notice": (
+        f"<div><p>{THREE}<button>OK</button></div><div>{MENU}</div><div><h1>Title</h1><p>{ONE}<p>{TWO}</div>",
+        ["Title", ONE, TWO],
+    ),
+    "declared by role": (f'<div>{CHATTER}</div><div role="main"><h1>Title</h1><p>{ONE}</div>', ["Title", ONE]),
+    "of questions and answers": (
+        "<article><h1>Title</h1>" + f'<div class="turn"><p><b>Why?</b><p>{ONE}</div><div class="adbox">Buy</div>' * 2,
+        ["Title", "Why?", ONE, "Why?", ONE],
+    ),
     "in a table": (f"<table><tr><td>{MENU}<td>{ONE}<br>{TWO}<tr><td>Since 1999</table>", [f"{ONE} {TWO}"]),
     "inside one form": (
         f'<form><div class="has-sidebar">{MENU}<div><h1>Title</h1><p>{ONE}</div>'
