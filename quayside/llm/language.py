@@ -3,31 +3,39 @@
 Every letter has a random vector of signs. A trigram's vector binds those of its letters, each permuted
 by its place, and a text's profile bundles the vectors of all its trigrams. A language's prototype is
 the profile of all its training text, and a document gets the language whose prototype is nearest by cosine.
+
+A trigram weighs the square root of its count. Neither a word that a text repeats without end nor a text
+that the corpus repeats without end can then drown out the rest.
 """
 
 from __future__ import annotations
 
 import sys
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cache, partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.errors import QuaysideError
 from quayside.llm.arrays import scramble
 from quayside.llm.documents import enclose, release
-from quayside.llm.tasks import Columns, map_texts, text_function
+from quayside.llm.tasks import Columns, map_batches, map_partitions, text_function, text_slices
 
 UNDETERMINED = "und"
 DIMENSIONS = 2048
 MAX_LANGUAGES = 2048
 
 _CODE_BITS = 21
+_CHARS_AT_ONCE = 2**18
 _TRIGRAMS_AT_ONCE = 512
+_TRIGRAMS_PER_TASK = 2**20
 
 
 @cache
@@ -37,34 +45,80 @@ def _folded_letters() -> np.ndarray:
     return np.array([ord(character.lower()[0]) if character.isalpha() else 0 for character in characters], np.uint64)
 
 
+class _Trigrams(NamedTuple):
+    """Distinct trigrams, each as three code points in one integer, and how often they occur."""
+
+    codes: np.ndarray = np.zeros(0, np.uint64)
+    counts: np.ndarray = np.zeros(0, np.int64)
+
+    @classmethod
+    def of(cls, text: str) -> _Trigrams:
+        """One around each letter, with a gap beyond a word's ends. A long text is counted a stretch at a time."""
+        padded = f" {text} "
+        stretches = (padded[start : start + _CHARS_AT_ONCE + 2] for start in range(0, len(text) or 1, _CHARS_AT_ONCE))
+        return reduce(cls.plus, map(cls._inside, stretches))
+
+    @classmethod
+    def _inside(cls, stretch: str) -> _Trigrams:
+        letters = _folded_letters()[np.frombuffer(stretch.encode("utf-32-le"), "<u4")]
+        codes = letters[:-2] << 2 * _CODE_BITS | letters[1:-1] << _CODE_BITS | letters[2:]
+        return cls(*np.unique(codes[letters[1:-1] > 0], return_counts=True))
+
+    def plus(self, other: _Trigrams) -> _Trigrams:
+        codes, places = np.unique(np.concatenate([self.codes, other.codes]), return_inverse=True)
+        return _Trigrams(codes, np.bincount(places, np.concatenate([self.counts, other.counts])).astype(np.int64))
+
+    def bundle(self, dimensions: int) -> np.ndarray:
+        """The sum of the trigrams' vectors, each weighted by the rounded square root of its count.
+
+        Signs are packed as bits, so that binding is XOR. A letter's vector is a hash of its code point, and
+        the permutation turns a vector by 64 places.
+        """
+        spelled = np.stack([self.codes >> turns * _CODE_BITS & 2**_CODE_BITS - 1 for turns in range(3)])
+        alphabet, spelled = np.unique(spelled, return_inverse=True)
+        vectors = scramble(alphabet[:, None] << 32 | np.arange(dimensions // 64, dtype=np.uint64))
+        last, middle, first = (np.roll(vectors, turns, axis=1) for turns in range(3))
+
+        weights = np.rint(np.sqrt(self.counts))
+        total = int(weights.sum())
+        weights, negative = weights.astype(np.min_scalar_type(total)), np.zeros(dimensions, np.int64)
+        for done in range(0, len(weights), _TRIGRAMS_AT_ONCE):
+            part = slice(done, done + _TRIGRAMS_AT_ONCE)
+            bound = last[spelled[0, part]] ^ middle[spelled[1, part]] ^ first[spelled[2, part]]
+            negative += np.einsum("t,td->d", weights[part], np.unpackbits(bound.view(np.uint8), axis=1))
+        return total - 2 * negative
+
+
 def profile(text: str, dimensions: int = DIMENSIONS) -> np.ndarray:
-    """The sum of the vectors of a text's trigrams: one around each letter, with a gap beyond a word's ends.
-
-    Signs are packed as bits, so that binding is XOR. A letter's vector is a hash of its code point, and
-    the permutation turns a vector by 64 places.
-    """
-    letters = _folded_letters()[np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4")]
-    codes = letters[:-2] << 2 * _CODE_BITS | letters[1:-1] << _CODE_BITS | letters[2:]
-    trigrams, counts = np.unique(codes[letters[1:-1] > 0], return_counts=True)
-    spelled = np.stack([trigrams >> turns * _CODE_BITS & 2**_CODE_BITS - 1 for turns in range(3)])
-    alphabet, spelled = np.unique(spelled, return_inverse=True)
-    vectors = scramble(alphabet[:, None] << 32 | np.arange(dimensions // 64, dtype=np.uint64))
-    last, middle, first = (np.roll(vectors, turns, axis=1) for turns in range(3))
-
-    weights = counts.astype(np.min_scalar_type(counts.sum()))
-    negative = np.zeros(dimensions, np.int64)
-    for done in range(0, len(trigrams), _TRIGRAMS_AT_ONCE):
-        part = slice(done, done + _TRIGRAMS_AT_ONCE)
-        bound = last[spelled[0, part]] ^ middle[spelled[1, part]] ^ first[spelled[2, part]]
-        negative += np.einsum("t,td->d", weights[part], np.unpackbits(bound.view(np.uint8), axis=1))
-    return counts.sum() - 2 * negative
-
-
-def _profiles_by_language(dimensions: int, batch: pa.RecordBatch) -> Columns:
-    texts = defaultdict(list)
-    for language, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-        texts[language].append(text)
-    return list(texts), [profile(" ".join(own), dimensions) for own in texts.values()]
+    """The bundle of all trigrams of a text."""
+    return _Trigrams.of(text).bundle(dimensions)
+
+
+def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """A task's trigram counts for each language. They are handed on early if they grow too many to hold."""
+    held = defaultdict(_Trigrams)
+
+    def hand_on() -> Iterator[Columns]:
+        while held:
+            language, trigrams = held.popitem()
+            yield pa.repeat(language, len(trigrams.codes)), *trigrams
+
+    for docs in (batch[part] for batch in batches for part in text_slices(batch["text"])):
+        for language, own in _by_language(docs).items():
+            held[language] = held[language].plus(_Trigrams.of(" ".join(own["text"].to_pylist())))
+        if sum(len(trigrams.codes) for trigrams in held.values()) > _TRIGRAMS_PER_TASK:
+            yield from hand_on()
+    yield from hand_on()
+
+
+def _bundle_by_language(dimensions: int, batch: pa.RecordBatch) -> Columns:
+    shares = _by_language(batch)
+    trigrams = (_Trigrams(own["trigram"].to_numpy().view(np.uint64), own["n"].to_numpy()) for own in shares.values())
+    return list(shares), [own.bundle(dimensions) for own in trigrams]
+
+
+def _by_language(batch: pa.RecordBatch) -> dict[str, pa.RecordBatch]:
+    return {language.as_py(): batch.filter(pc.equal(batch["lang"], language)) for language in batch["lang"].unique()}
 
 
 @dataclass(frozen=True)
@@ -84,8 +138,13 @@ class LanguageModel:
         if dimensions % 64 or dimensions < 256:
             raise ValueError("dimensions must be a multiple of 64, and at least 256")
         examples = docs.select(F.col("lang").cast("string"), "text").dropna()
+        counted = (
+            map_partitions(examples, _count_by_language, "lang string, trigram long, n long")
+            .groupBy("lang", "trigram")
+            .agg(F.sum("n").alias("n"))
+        )
         bundled = (
-            map_texts(examples, partial(_profiles_by_language, dimensions), "lang string, profile array<long>")
+            map_batches(counted, partial(_bundle_by_language, dimensions), "lang string, profile array<long>")
             .select("lang", F.posexplode("profile").alias("dimension", "value"))
             .groupBy("lang", "dimension")
             .agg(F.sum("value").alias("value"))

@@ -31,10 +31,29 @@ def test_a_profile_bundles_the_bound_and_permuted_letter_vectors():
         packed = scramble(np.uint64(ord(letter) << 32) | np.arange(4, dtype=np.uint64))
         return 1 - 2 * np.unpackbits(packed.view(np.uint8)).astype(int)
 
-    trigrams = ["\0ab", "abé", "bé\0", "\0ab", "ab\0"]
-    expected = sum(np.roll(signs(a), 128) * np.roll(signs(b), 64) * signs(c) for a, b, c in trigrams)
-    assert (profile("AbÉ, 12 ab", 256) == expected).all()
-    assert (profile("AbÉ, 12 ab " * 70_000, 256) == 70_000 * expected).all()
+    counts = {"\0ab": 2, "abé": 1, "bé\0": 1, "ab\0": 1}
+    vectors = [np.roll(signs(a), 128) * np.roll(signs(b), 64) * signs(c) for a, b, c in counts]
+    for times in (1, 70_000):
+        expected = sum(round((times * count) ** 0.5) * vector for count, vector in zip(counts.values(), vectors))
+        assert (profile("AbÉ, 12 ab " * times, 256) == expected).all()
+
+
+@pytest.mark.parametrize("stretch", [1, 2, 7])
+def test_a_profile_is_the_same_wherever_a_long_text_is_divided(stretch, monkeypatch):
+    text = prose(random.Random(4), 30, "de")
+    whole = profile(text)
+    monkeypatch.setattr(language, "_CHARS_AT_ONCE", stretch)
+    assert (profile(text) == whole).all()
+
+
+def test_a_prototype_is_the_profile_of_all_text_in_its_language(tagged, model):
+    whole = profile(" ".join(text for text, name in rows_of(tagged) if name == "de"))
+    assert model.prototypes[0] == pytest.approx(whole / np.linalg.norm(whole))
+
+
+def test_one_repeated_word_does_not_decide_the_language(spark, model):
+    docs = documents(spark, [(1, prose(random.Random(5), 200, "de") + " the" * 200)])
+    assert_rows(model.identify(docs).select("lang_pred"), [("de",)])
 
 
 def test_the_model_ignores_partitioning_and_languages_without_letters(tagged, model):
