@@ -24,6 +24,7 @@ from quayside.functions.ranges import in_range
 from quayside.llm.arrays import lists
 from quayside.llm.documents import enclose, release
 from quayside.llm.tasks import Columns, map_texts, text_function
+from quayside.operators.skew import salted_join
 from quayside.session import lasting_partition_count
 from quayside.storage import SharedPath, materialize, scratch_folder
 
@@ -126,19 +127,17 @@ class LineIndex:
         totals = _add_up(self._read(chain(*self.levels)))
         return totals.where(totals.n_docs >= self.rule.min_docs).select("line_hash", "owner")
 
+    def surplus(self, sightings: DataFrame) -> DataFrame:
+        """The stored sightings of boilerplate outside its owner. A very common line is dealt over many tasks."""
+        return salted_join(sightings, materialize(self.boilerplate()), ["line_hash"]).where("doc_id != owner")
+
     def clean(self, docs: DataFrame, sightings: DataFrame | None = None) -> DataFrame:
         """Take the boilerplate known so far out of documents, as ``drop_repeated_lines`` describes.
 
-        Their ``sightings`` are computed unless they are passed. The boilerplate is stored before the
-        join, so that Spark is free to split the partition of a line that very many documents hold.
+        Their ``sightings`` are computed unless stored ones are passed.
         """
         sightings = materialize(self.rule.sightings(docs)) if sightings is None else sightings
-        unwanted = (
-            sightings.join(materialize(self.boilerplate()), "line_hash")
-            .where("doc_id != owner")
-            .groupBy("doc_id")
-            .agg(F.collect_list("line_hash").alias("unwanted"))
-        )
+        unwanted = self.surplus(sightings).groupBy("doc_id").agg(F.collect_list("line_hash").alias("unwanted"))
         strip = text_function(self.spark, self.rule.strip, "text string, n_dropped long")
         touched = F.col("unwanted").isNotNull()
         rows = enclose(docs).join(unwanted, "doc_id", "left")

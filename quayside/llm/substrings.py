@@ -26,7 +26,8 @@ from xxhash import xxh3_64_intdigest
 from quayside.llm.arrays import Words, enumerate_segments, scramble
 from quayside.llm.documents import enclose, release
 from quayside.llm.tasks import Columns, map_small_groups, map_texts, text_function
-from quayside.storage import materialize, materialize_and_measure
+from quayside.operators.skew import HotKeys, salted_join
+from quayside.storage import materialize_and_measure, materialize_step
 
 WINDOW_WORDS = 35
 SHARD_EXCERPTS = 1024
@@ -111,9 +112,12 @@ def _candidate_excerpts(rows: DataFrame, window: int, shard_excerpts: int) -> Da
     is_crowded = F.col("varied") & (F.col("n_excerpts") > max(shard_excerpts, total // _MAX_CROWDED_ANCHORS))
     crowded = np.sort(recurring.where(is_crowded).select("anchor").toArrow()["anchor"].to_numpy())
 
-    excerpts = map_texts(texts, replace(cutter, crowded=crowded).cut, _EXCERPTS)
-    marked = excerpts.join(recurring.select("anchor", F.lit(True).alias("recurs")), "anchor", "left")
-    return materialize(marked.where("recurs OR anchor = digest").drop("recurs"))
+    # A window that is its own anchor stays in any case, so it may meet the counts in any task.
+    route = F.when(F.expr("anchor = digest"), F.xxhash64(*_DOCUMENT, "start")).otherwise(F.col("anchor"))
+    excerpts = map_texts(texts, replace(cutter, crowded=crowded).cut, _EXCERPTS).withColumn("route", route)
+    counts = recurring.selectExpr("anchor AS route", "n_excerpts")
+    marked = HotKeys.from_counts(counts, ["route"], counts.n_excerpts, total).join(excerpts, counts, "left")
+    return marked.where("n_excerpts IS NOT NULL OR anchor = digest").drop("route", "n_excerpts")
 
 
 def _quote_excerpts(batch: pa.RecordBatch) -> Columns:
@@ -226,7 +230,7 @@ def remove_repeated_passages(
     if window < 1:
         raise ValueError("a window needs at least one word")
     rows = enclose(docs).withColumn("text_hash", F.hash("text"))
-    excerpts = _candidate_excerpts(rows, window, shard_excerpts)
+    excerpts = materialize_step(_candidate_excerpts, rows, window, shard_excerpts)
 
     # Any copy can supply the text, but a task that is run again must choose the same one.
     lot = F.xxhash64(*_DOCUMENT, "start")
@@ -240,7 +244,7 @@ def remove_repeated_passages(
     located = map_small_groups(
         quoted, "anchor", _Shard(window).locate, "anchor long, digest long, begin int, end int", shard_excerpts // 4 + 1
     )
-    occurrences = excerpts.join(located, ["anchor", "digest"]).selectExpr(
+    occurrences = salted_join(excerpts, located, ["anchor", "digest"]).selectExpr(
         *_DOCUMENT, "start + begin AS start", "start + end AS end"
     )
 

@@ -17,6 +17,9 @@ SHUFFLED_JOINS = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": 50,
 }
 
+# Only the library's own salting can balance a join under these.
+UNAIDED_JOINS = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
+
 ODD_TEXTS = [
     None, "", " ", "\n\n", " \t\r\n\v\f", "one", "One two", "É é ß İ", "a\u00a0b\u2003c d", "12 34 !?", "\0",
     "😀 日本語のテキスト", "it's we'll  \n\n  end ", "<|endoftext|>", "x" * 5000,

@@ -8,10 +8,10 @@ import pytest
 from quayside.errors import QuaysideError
 from quayside.llm import plans
 from quayside.llm.lines import LineIndex, LineRule, drop_repeated_lines
-from quayside.storage import SharedPath
+from quayside.storage import SharedPath, materialize
 from tests.compare import assert_matches_sql, assert_rows
-from tests.helpers import configured
-from tests.llm.corpus import ODD_TEXTS, SHUFFLED_JOINS, documents, prose, with_clashing
+from tests.helpers import configured, largest_task
+from tests.llm.corpus import ODD_TEXTS, SHUFFLED_JOINS, UNAIDED_JOINS, documents, prose, with_clashing
 
 NOTICE = "All rights reserved by the makers of this made-up site."
 
@@ -92,3 +92,12 @@ def test_an_empty_table_stays_empty(spark):
 def test_the_sample_corpus(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     assert_matches_sql(plans.line_dedup(spark, folder), plans.LINES_OUTSIDE_BOILERPLATE_SQL, folder)
+
+
+def test_a_line_in_every_document_is_dealt_over_many_tasks(spark, tmp_path):
+    index = LineIndex(spark, str(tmp_path))
+    sightings = materialize(index.rule.sightings(documents(spark, ((no, NOTICE) for no in range(6000)))))
+    index.add_sightings(sightings)
+    with configured(spark, UNAIDED_JOINS):
+        surplus = index.surplus(sightings)
+        assert surplus.count() == 5999 and largest_task(surplus) < 2000

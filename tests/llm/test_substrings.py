@@ -9,8 +9,8 @@ from quayside.llm import plans
 from quayside.llm.documents import enclose
 from quayside.llm.substrings import _candidate_excerpts, remove_repeated_passages
 from tests.compare import assert_matches_sql, assert_rows, rows_of
-from tests.helpers import configured, plan_of
-from tests.llm.corpus import ODD_TEXTS, SHUFFLED_JOINS, documents, prose, with_clashing
+from tests.helpers import configured, largest_task, plan_of
+from tests.llm.corpus import ODD_TEXTS, SHUFFLED_JOINS, UNAIDED_JOINS, documents, prose, with_clashing
 
 
 def words_of(text: str | None) -> tuple[bytes, ...]:
@@ -88,3 +88,12 @@ def test_an_empty_table_stays_empty(spark):
 def test_the_sample_corpus(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     assert_matches_sql(plans.substring_dedup(spark, folder), plans.WORDS_OUTSIDE_REPEATS_SQL, folder)
+
+
+@pytest.mark.parametrize("shard_excerpts", [2**20, 1], ids=["hot anchor", "crowded anchor"])
+def test_a_passage_in_every_document_is_dealt_over_many_tasks(spark, shard_excerpts):
+    passage = prose(random.Random(6), 35)
+    rows = documents(spark, ((no, passage) for no in range(6000))).selectExpr("*", "hash(text) AS text_hash")
+    with configured(spark, UNAIDED_JOINS):
+        excerpts = _candidate_excerpts(rows, 35, shard_excerpts)
+        assert excerpts.count() == 6000 and largest_task(excerpts) < 2000
