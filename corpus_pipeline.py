@@ -13,7 +13,7 @@ from quayside.llm.lines import drop_repeated_lines
 from quayside.llm.packing import pack_documents, with_checksums
 from quayside.llm.simhash import drop_near_duplicates
 from quayside.llm.substrings import remove_repeated_passages
-from quayside.storage import discard, materialize
+from quayside.storage import discard, materialize_step
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,11 +54,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``.
 
     What a stage keeps is written to shared scratch space for the next to read, and freed once that has run.
+    Its working tables are freed as soon as it has finished.
     """
     *filters, (_, last) = STAGES
     docs, stored = spark.read.parquet(f"{sf_dir}/documents.parquet"), []
     for _, stage in filters:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_step(stage, spark, docs, sf_dir)
         discard(*stored)
         stored = [docs]
     return last(spark, docs, sf_dir)

@@ -24,7 +24,7 @@ from quayside.llm.documents import enclose, release
 from quayside.llm.links import Forest, map_tiles, with_components
 from quayside.llm.tasks import Columns, map_small_groups, map_texts
 from quayside.operators.skew import broadcast_if_small, salted_join, with_key_totals
-from quayside.storage import materialize, materialize_and_measure
+from quayside.storage import materialize, materialize_and_measure, materialize_step
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -151,7 +151,7 @@ def _group_leaders(prints: DataFrame, index: ByteIndex) -> DataFrame:
     """
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(F.struct(*_DOCUMENT)).alias("first")))
     nodes = distinct.withColumn("id", F.col("fingerprint"))
-    grouped = materialize(with_components(nodes, materialize(index.edges(nodes))).drop("id"))
+    grouped = materialize_step(lambda: with_components(nodes, materialize_step(index.edges, nodes)).drop("id"))
     return with_key_totals(grouped, ["component_id"], leader=F.min("first")).select("fingerprint", "leader")
 
 
