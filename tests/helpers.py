@@ -1,5 +1,6 @@
 """Small builders and probes that several test modules use."""
 
+from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
 from io import StringIO
@@ -63,6 +64,13 @@ def largest_task(rows: DataFrame) -> int:
     return max(rows.rdd.glom().map(len).collect())
 
 
+def listing_work(spark: SparkSession) -> Counter:
+    """How many ``files`` the application has listed so far, and how many ``jobs`` it has started to list them."""
+    metrics = getattr(spark._jvm, "org.apache.spark.metrics.source.HiveCatalogMetrics")
+    files, jobs = metrics.METRIC_FILES_DISCOVERED(), metrics.METRIC_PARALLEL_LISTING_JOB_COUNT()
+    return Counter(files=files.getCount(), jobs=jobs.getCount())
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, object]):
     """Change session settings for the length of a block."""
