@@ -1,5 +1,7 @@
 """What a stream spends on each file and each batch, which adds up when files are many. All people are made up."""
 
+import pytest
+
 from quayside.plans import people_stream
 from quayside.sources import restore
 from quayside.sources.staging import StagingFolder
@@ -61,3 +63,28 @@ def test_progress_takes_the_files_in_their_order_of_arrival(spark, tmp_path):
     report = people_stream.people_etl_progress(spark, archive, files_per_batch=2)
     expected = [(0, 2, 9, 3), (1, 2, 5, 1), (2, 1, 1, 0)]
     assert_rows(report.select("batch_id", "n_files", "n_read", "backlog_files"), expected)
+
+
+def test_quarantine_names_each_file_without_listing_each(spark, tmp_path):
+    # The faulty lines are made up for the test, and no two files have the same header.
+    file_ids = range(-250, 250)
+    files = [(no, f"{no}.csv", "desk", at()) for no in file_ids]
+    lines = [(no, *line) for no in file_ids for line in enumerate([f"header {no}", "1,Ada,30,F", f"{no},short"])]
+    archive, before = write_archive(tmp_path, {"staged_files": files, "staged_lines": lines}), listing_work(spark)
+    quarantine = people_stream.stream_quarantine(spark, archive)
+    assert_rows(quarantine, [(no, f"{no},short", "field_count") for no in file_ids])
+    assert (listing_work(spark) - before)["files"] < len(file_ids)
+
+
+@pytest.mark.parametrize("split_above_bytes", [0, 10**9], ids=["split", "whole"])
+def test_labelled_lines_come_back_unchanged(spark, tmp_path, warehouse, db, run, split_above_bytes):
+    # The odd lines are made up for the test.
+    texts, visible = ["7:a", ":", " padded ", "\t", "\ufeffmark", "é😀", HEADER], [-(2**63), 0, 2**63 - 1]
+    files = [(1, "_hidden.csv", None, at()), *((no, f"{no}.csv", None, at()) for no in visible)]
+    lines = [(no, *line) for no in (1, 2, *visible) for line in enumerate([HEADER, "", *texts, "  "])]
+    staging = StagingFolder(spark, str(tmp_path / "staging"), split_above_bytes=split_above_bytes)
+    tables = frame(spark, "staged_files", files), frame(spark, "staged_lines", lines)
+    restore.restore_staged_lines(*tables, staging.path, labelled=True)
+    table = warehouse.table(f"{db}.lines")
+    wait_for(run.append(restore.split_labels(staging.stream_lines()), table))
+    assert_rows(table.read(), [(no, text) for no in visible for text in texts])
