@@ -61,13 +61,16 @@ def start_with_quarantine(
         .when(F.col("age").isNull(), "bad_age")
         .when(F.col("id").isNull(), "bad_id")
     )
-    checked = parse_people(lines).withColumn("reason", reason)
+    is_faulty = F.col("reason").isNotNull()
+    # Each batch is cached for the two writes, and neither needs the text or the origin of a sound line.
+    raw_if_faulty = (F.when(is_faulty, F.col(name)).alias(name) for name in lines.columns)
+    checked = parse_people(lines).withColumn("reason", reason).select(*raw_if_faulty, *PEOPLE_COLUMNS, "reason")
 
     def sound(rows: DataFrame) -> DataFrame:
-        return curate_people(rows.where(F.col("reason").isNull()).select(*PEOPLE_COLUMNS), rules)
+        return curate_people(rows.where(~is_faulty).select(*PEOPLE_COLUMNS), rules)
 
     def faulty(rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("reason").isNotNull()).select(*lines.columns, "reason")
+        return rows.where(is_faulty).select(*lines.columns, "reason")
 
     people.create(sound(checked).schema)
     quarantine.create(faulty(checked).schema)

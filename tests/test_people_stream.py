@@ -224,6 +224,30 @@ def test_a_stop_between_the_two_writes_loses_and_repeats_nothing(staging, wareho
     assert_rows(quarantine.read().where("file_path LIKE '%/a.csv'").drop("file_path"), faults.items())
 
 
+def test_the_batch_cached_for_both_tables_holds_only_faulty_lines_raw(spark, staging, warehouse, db, run, monkeypatch):
+    people, quarantine = warehouse.versioned(f"{db}.people"), warehouse.versioned(f"{db}.quarantine")
+    # The faulty line is made up for the test.
+    deliver(staging, "a.csv", "1,sound,30,F", "2,too young,24,F", "3,short")
+    cached = []
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda batch: cached.extend(batch.collect()))
+    wait_for(start_with_quarantine(staging.stream_lines(), people, quarantine, run))
+    assert [row.line_text for row in cached if row.line_text or row.file_path] == ["3,short"]
+    assert set(cached[0].asDict()) == {*people.read().columns, *quarantine.read().columns}
+
+
+def test_null_empty_and_repeated_lines_reach_the_right_table(spark, staging, warehouse, db, run):
+    people, quarantine = warehouse.versioned(f"{db}.people"), warehouse.versioned(f"{db}.quarantine")
+    # The lines and their faults are made up for the test.
+    sound = [(1, "1,Ada,30,F"), (1, "1,Ada,30,F"), (None, "1,,50,"), (1, "2,too young,24,F")]
+    faulty = [(1, None, "missing_age"), (1, "", "field_count"), (None, ",,,", "missing_age")]
+    faulty += [(2, "x,too young,9,F", "bad_id")] * 2
+    lines = replace(staging, schema="file_id bigint, line_text string", file_format="parquet")
+    lines.append(frame(spark, lines.schema, [line[:2] for line in sound + faulty]))
+    wait_for(start_with_quarantine(lines.stream(), people, quarantine, run))
+    assert_rows(people.read(), [(1, "Ada", "young", "f"), (1, "Ada", "young", "f"), (1, None, "senior", None)])
+    assert_rows(quarantine.read(), faulty)
+
+
 def test_band_counts_are_current_after_every_batch(staging, warehouse, db, run):
     counts = warehouse.upserted(f"{db}.counts")
     deliver(staging, "a.csv", "1,a,25,", "2,b,60,M")
