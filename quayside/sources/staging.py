people_etl_restart: stop tracking producers' files a third time

Symptom: The stream's reader for Spark's own part files logged and looked up every staged file, for each batch and again at each restart, only to skip all those that producers wrote.
Evidence: On 2.4 million lines, 18 of 45 stages and 810 of 944 tasks only looked up files, a third of them for this reader, which read no row.
Fix: That reader now lists only part-*.csv, so a batch without such files has no lookup and no CSV scan. Under a limit on files per batch it lists all files as before, to keep the batches the same. Existing checkpoints still resume.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 757 -> 876 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 3.26 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 239 -> 239 MB; at 6 GB of input CPU 2950 -> 2061 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 19.84 -> 19.84 GB, longest task 31 -> 36 s, peak JVM execution memory of a task 493 -> 493 MB; with hot keys, at 1 GB of input CPU 892 -> 741 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 3.26 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 239 -> 239 MB.

@@ -33,6 +33,8 @@ FORMAT_OPTIONS = {
 }
 
 _LEFT_BY_SPARK = {"_SUCCESS", "_temporary"}
+# Every name that ``_is_spark_part`` accepts matches this glob.
+_SPARK_PART_GLOB = "part-*.csv"
 
 # Above this many paths, 32 by default, Spark starts a job with a task per file just to look up a batch's files.
 _LISTING_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
@@ -111,7 +113,12 @@ class StagingFolder:
         delivered = split.select(*(_typed(F.get(split.fields, no), field) for no, field in enumerate(schema)))
 
         as_text = StructType([StructField(name, StringType()) for name in schema.names])
-        parts = self._load(new_reader, "csv", as_text, multiLine=True, enforceSchema=not self.check_header)
+        # A stream logs and looks up every file that a reader lists, even one that the reader goes on to skip.
+        # But each reader counts a limit by itself, so under one they must all list the same files.
+        listed = "*" if self.max_files_per_batch else _SPARK_PART_GLOB
+        parts = self._load(
+            new_reader, "csv", as_text, multiLine=True, enforceSchema=not self.check_header, pathGlobFilter=listed
+        )
         written = parts.where(by_spark).select(*(_typed(F.col(quote_name(field.name)), field) for field in schema))
         return delivered.union(written)
 

@@ -111,6 +111,41 @@ def test_each_file_is_read_once_by_its_name(staging, people, run):
     assert load(staging, people, run) == [1, 1, 2]
 
 
+def test_a_batch_of_producers_files_has_no_scan_for_staged_parts(staging, warehouse, db, run, capsys):
+    deliver_ids(staging, "a.csv", 1)
+    query = start_people_etl(staging, warehouse.table(f"{db}.people"), run)
+    wait_for(query)
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "FileScan text" in plan and "FileScan csv" not in plan
+
+
+def test_staged_parts_and_producers_files_land_once_whichever_a_run_finds(spark, staging, people, run):
+    # The odd lines and file names are made up for the test.
+    deliver(staging, "a.csv", "1,Ada,30,F", "1,Ada,30,F", "", ",,,")
+    assert load(staging, people, run) == [1, 1]
+    staging.append(frame(spark, staging.schema, [(2, "two\nlines", 40, None), (None,) * 4]))
+    assert load(staging, people, run) == [1, 1, 2]
+    deliver_ids(staging, "desk/no suffix", 3)
+    assert load(staging, people, run) == [1, 1, 2, 3]
+    cut_off_last_batch(run.checkpoint_of(people))
+    deliver(staging, "part-time.csv", ",,50,")
+    replace(staging, path=f"{staging.path}/desk").append(frame(spark, staging.schema, [(4, None, 50, "M")]))
+    for _ in range(2):
+        wait_for(start_people_etl(staging, people, run))
+    young = [(person, "Ada", "young", "f") for person in (1, 1, 3)]
+    older = [(2, "two\nlines", "middle-aged", None), (4, None, "senior", "m"), (None, None, "senior", None)]
+    assert_rows(people.read(), young + older)
+
+
+def test_a_limit_counts_staged_parts_and_producers_files_together(spark, staging, warehouse, db, run):
+    people = warehouse.versioned(f"{db}.people")
+    deliver_ids(staging, "a.csv", 1)
+    staging.append(frame(spark, staging.schema, [(2, "Jo", 30, "M")]).coalesce(1))
+    assert load(replace(staging, max_files_per_batch=1), people, run) == [1, 2]
+    assert people.read(version=1).count() == 1
+
+
 def test_a_batch_cut_off_after_its_write_is_not_repeated(staging, people, run):
     deliver_ids(staging, "a.csv", 1)
     load(staging, people, run)
