stream_band_counts: look up a batch's files without a task per file

Symptom: Unless its files per batch were limited, a stream with over 32 files in a batch started a job for each reader, with a task per file, just to look them up, and again at each restart.
Evidence: On 2.4 million lines these lookups were 10 of 33 stages and 450 of 584 tasks, and nearly all their cost was starting the tasks.
Fix: Every staging stream now looks up as many as 100 files without a job, as limited streams did, and shares more files among as many tasks as there are shuffle partitions. The two Spark settings stay in the session; values that its owner chose are kept.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1015 -> 787 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 3.01 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 239 -> 239 MB; at 6 GB of input CPU 2945 -> 2158 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 18.37 -> 18.37 GB, longest task 36 -> 36 s, peak JVM execution memory of a task 493 -> 493 MB; with hot keys, at 1 GB of input CPU 922 -> 995 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 3.01 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 239 -> 239 MB.

@@ -11,6 +11,7 @@ from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 from quayside.errors import FolderInUse, QuaysideError
 from quayside.functions.csv_fields import STAGED_CSV, comparable_names, is_blank, null_if_empty, strict_integer
 from quayside.operators.rows import as_schema, quote_name
+from quayside.session import lasting_partition_count
 from quayside.sources.numbered_lines import SPLIT_ABOVE_BYTES, is_first_line, is_large_file, whole_text
 from quayside.storage import SharedPath, literal_path
 
@@ -39,6 +40,8 @@ _SPARK_PART_GLOB = "part-*.csv"
 # Above this many paths, 32 by default, Spark starts a job with a task per file just to look up a batch's files.
 _LISTING_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 _PATHS_LISTED_WITHOUT_JOB = 100
+# The most tasks of such a job, 10,000 by default. Starting a task costs far more than looking up a file.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 NewReader = Callable[[], DataFrameReader | DataStreamReader]
 
@@ -169,11 +172,13 @@ class StagingFolder:
     def _stream_reader(self) -> DataStreamReader:
         """A stream may start before the first delivery, but only on a folder that exists."""
         self._folder.make_folder()
+        # A file source asks this session at every batch, not the query's own copy, so the settings have to stay.
+        listing = {_LISTING_THRESHOLD: _PATHS_LISTED_WITHOUT_JOB, _LISTING_TASKS: lasting_partition_count(self.spark)}
+        for key, value in listing.items():
+            if self.spark.conf.get(key, None) is None:
+                self.spark.conf.set(key, value)
         if not self.max_files_per_batch:
             return self.spark.readStream
-        # A file source asks this session at every batch, not the query's own copy, so the setting has to stay.
-        if self.spark.conf.get(_LISTING_THRESHOLD, None) is None:
-            self.spark.conf.set(_LISTING_THRESHOLD, _PATHS_LISTED_WITHOUT_JOB)
         return self.spark.readStream.option("maxFilesPerTrigger", self.max_files_per_batch)
 
 

@@ -5,11 +5,21 @@ import pytest
 from quayside.plans import people_stream
 from quayside.sources import restore
 from quayside.sources.staging import StagingFolder
-from quayside.streaming.people import start_people_etl
+from quayside.streaming.people import start_band_counts, start_people_etl
 from quayside.streaming.run import wait_for
 from tests.awkward_archive import HEADER, write_archive
 from tests.compare import assert_rows
-from tests.helpers import at, data_files, frame, listing_work, write_file
+from tests.helpers import at, configured, data_files, frame, listing_work, write_file
+
+LISTING_SETTINGS = [f"spark.sql.sources.parallelPartitionDiscovery.{name}" for name in ("threshold", "parallelism")]
+
+
+@pytest.fixture
+def first_staging(spark, tmp_path) -> StagingFolder:
+    """A staging folder in a session without the listing settings that earlier streams left."""
+    for key in LISTING_SETTINGS:
+        spark.conf.unset(key)
+    return StagingFolder(spark, str(tmp_path / "staging"))
 
 
 def test_a_small_batch_starts_no_job_to_look_up_its_files(spark, tmp_path, warehouse, db, run):
@@ -22,6 +32,34 @@ def test_a_small_batch_starts_no_job_to_look_up_its_files(spark, tmp_path, wareh
     assert_rows(people.read().select("id"), [(person,) for person in range(80)])
 
 
+def test_small_deliveries_and_restarts_start_no_lookup_jobs(spark, tmp_path, first_staging, warehouse, db, run):
+    counts, before = warehouse.upserted(f"{db}.counts"), listing_work(spark)
+    for file_nos in (range(0), range(40), range(40, 80)):
+        for no in file_nos:
+            # The repeated, blank and incomplete lines are made up for the test.
+            write_file(tmp_path / f"staging/{no}.csv", f"{HEADER}\n1,Ada,30,F\n1,Ada,30,F\n\n,,,\n,,60,\n")
+        wait_for(start_band_counts(first_staging, counts, run))
+    assert_rows(counts.read(), [("young", "f", 160, 30.0), ("senior", None, 80, 60.0)])
+    assert (listing_work(spark) - before)["jobs"] == 0
+
+
+def test_a_large_batch_is_looked_up_without_a_task_per_file(spark, tmp_path, first_staging, warehouse, db, run):
+    for person in range(150):
+        write_file(tmp_path / f"staging/{person}.csv", f"{HEADER}\n{person},Ada,30,F\n")
+    counts, tracker = warehouse.upserted(f"{db}.counts"), spark.sparkContext.statusTracker()
+    query = start_band_counts(first_staging, counts, run)
+    wait_for(query)
+    assert_rows(counts.read(), [("young", "f", 150, 30.0)])
+    (lookup,) = tracker.getJobInfo(min(tracker.getJobIdsForGroup(query.runId))).stageIds
+    assert tracker.getStageInfo(lookup).numTasks == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_a_stream_keeps_the_listing_settings_of_the_sessions_owner(spark, first_staging):
+    with configured(spark, dict.fromkeys(LISTING_SETTINGS, 5)):
+        first_staging.stream()
+        assert [spark.conf.get(key) for key in LISTING_SETTINGS] == ["5", "5"]
+
+
 def test_a_batch_shows_in_the_session_without_listing_earlier_batches(spark, warehouse, db):
     spark.catalog.clearCache()
     table, row = warehouse.table(f"{db}.numbers"), spark.range(1)
